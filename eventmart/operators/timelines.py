@@ -1,0 +1,59 @@
+"""Following users and counts through time, when one user may hold a large share of all events.
+
+A window over a user's events would put all of them into one task. Instead, events are handled within
+short blocks of time, and only one summary row per block meets the user's other blocks. The calendar
+bounds how many of those there are, however active the user is.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from eventmart.functions.events import known
+from eventmart.functions.times import MINUTE, micros_between, time_block
+
+SESSION_GAP = 30 * MINUTE
+BLOCK_LENGTH = 10 * MINUTE
+
+
+def in_blocks(events: DataFrame, time: str, length: int = BLOCK_LENGTH) -> DataFrame:
+    """The rows with a user and a time, each with the ``block`` of time that it falls into."""
+    return events.where(known("user_id", time)).withColumn("block", time_block(time, length))
+
+
+def activity_spans(events: DataFrame, time: str, gap: int = SESSION_GAP) -> DataFrame:
+    """``started``, ``ended`` and ``events`` per user and block. A block is too short to hold a session break."""
+    return (
+        in_blocks(events, time, gap)
+        .groupBy("user_id", "block")
+        .agg(F.min(time).alias("started"), F.max(time).alias("ended"), F.count("*").alias("events"))
+    )
+
+
+def number_sessions(spans: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Add ``session_no`` to spans, which may overlap. A session ends after more than ``gap`` of silence."""
+    in_order = Window.partitionBy("user_id").orderBy("started", "ended")
+    silent_since = F.max("ended").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(micros_between(silent_since, "started") > gap, F.lit(True))
+    session_no = F.count_if("_opens").over(in_order).cast("int")
+    return spans.withColumn("_opens", opens).withColumn("session_no", session_no).drop("_opens")
+
+
+def merge_sessions(numbered: DataFrame) -> DataFrame:
+    """One row for each session of :func:`number_sessions`."""
+    return numbered.groupBy("user_id", "session_no").agg(
+        F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("events").alias("events")
+    )
+
+
+def fill_calendar(counts: DataFrame, day: str, step: int = 1) -> DataFrame:
+    """Add rows of zeros for the missing dates between the first and the last ``day``, ``step`` days apart."""
+    until_next = F.coalesce(F.datediff(F.lead(day).over(Window.orderBy(day)), day), F.lit(step))
+    measures = [name for name in counts.columns if name != day]
+    return (
+        counts.withColumn("_until_next", until_next)
+        .withColumn("_offset", F.explode(F.sequence(F.lit(0), F.col("_until_next") - step, F.lit(step))))
+        .select(
+            F.date_add(day, F.col("_offset")).alias(day),
+            *(F.when(F.col("_offset") == 0, F.col(name)).otherwise(0).alias(name) for name in measures),
+        )
+    )
