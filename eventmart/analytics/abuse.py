@@ -1,0 +1,156 @@
+"""Accounts that act too fast, in step with each other, or on the same content. All results are exact."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from eventmart.functions.columns import first_row, total_if
+from eventmart.functions.events import filled, is_reaction, known
+from eventmart.functions.times import MINUTE, epoch_micros, event_date, time_block
+from eventmart.operators.joins import salted_join
+from eventmart.operators.overlap import engagements, meet, with_group_size, withhold_most_crowded
+from eventmart.operators.timelines import BLOCK_LENGTH, in_blocks
+from eventmart.sources.scratch import intermediate_tables, materialize
+
+# Contents of equal crowd are put into this many places of the order, so that a cutoff can fall among them.
+_PLACES_PER_CROWD = 16
+
+
+def burst_accounts(fact: DataFrame, min_events: int = 10, span: int = MINUTE) -> DataFrame:
+    """Accounts with at least ``min_events`` distinct events within ``span``: their peak, and on how many days.
+
+    Each block of time is counted by itself, together with the end of the block before it.
+    """
+    length = max(BLOCK_LENGTH, span)
+    micros, block = F.col("micros"), F.col("block")
+    counted_in = F.when(micros + span > block + length, F.array(block, block + length)).otherwise(F.array(block))
+    in_block = Window.partitionBy("user_id", "counted_in").orderBy("micros")
+
+    def events_until(offset: int) -> Column:
+        """Two growing frames take linear time, where one sliding frame is recounted for every row."""
+        return F.count("*").over(in_block.rangeBetween(Window.unboundedPreceding, offset))
+
+    peak = first_row([F.col("load").alias("peak_events"), F.col("event_time").alias("peak_time")], [-F.col("load"), micros])
+    return (
+        in_blocks(fact.select("user_id", "event_time", "event_id").distinct(), "event_time", length)
+        .withColumn("micros", epoch_micros("event_time"))
+        .withColumn("counted_in", F.explode(counted_in))
+        .withColumn("load", events_until(0) - events_until(-span))
+        .where((F.col("counted_in") == block) & (F.col("load") >= min_events))
+        .groupBy("user_id")
+        .agg(peak.alias("peak"), F.count_distinct(event_date("event_time")).alias("burst_days"))
+        .select("user_id", "peak.*", "burst_days")
+    )
+
+
+def coordinated_accounts(fact: DataFrame, min_contents: int = 5, span: int = 5 * MINUTE) -> DataFrame:
+    """Pairs of accounts that made the same reaction within ``span`` on at least ``min_contents`` contents.
+
+    Accounts meet only in the same or the next slot of time, and never on their own most crowded contents,
+    which are checked afterwards for the pairs that met elsewhere (see ``operators.overlap``).
+    """
+    if min_contents < 2:
+        raise ValueError("min_contents must be at least 2, or one viral post pairs up everybody")
+    place = ["content_id", "event_type", "meeting"]
+    with intermediate_tables(fact.sparkSession) as store:
+        slots = store(_reaction_slots(fact, span))
+        visits = slots.withColumn("meeting", F.explode(F.array("slot", F.col("slot") + span))).drop("slot")
+        members = with_group_size(engagements(slots), "content_id", "crowd", at_least=2)
+        offered = withhold_most_crowded(store(members), "user_id", "content_id", min_contents - 1).drop("crowd")
+        offers = store(visits.join(offered, ["user_id", "content_id"]))
+        candidates = store(
+            meet(offers, place, "user_id")
+            .where(_within(span, "a.times", "b.times"))
+            .groupBy("a.user_id", F.col("b.user_id").alias("partner"), "a.withheld")
+            .agg(F.count_distinct("content_id").alias("contents"))
+        )
+        lookups = candidates.select("user_id", "partner", F.inline("withheld"))
+        partner_visits = visits.withColumnsRenamed({"user_id": "partner", "times": "partner_times"})
+        found = (
+            salted_join(lookups, visits, ["user_id", "content_id"])
+            .join(partner_visits, ["partner", *place])
+            .where(_within(span, "times", "partner_times"))
+            .groupBy("user_id", "partner")
+            .agg(F.count_distinct("content_id").alias("contents"))
+        )
+        pairs = candidates.drop("withheld").unionByName(found).groupBy(*_ordered_pair())
+        totals = pairs.agg(F.sum("contents").alias("contents"))
+        return materialize(totals.where(F.col("contents") >= min_contents), "coordinated")
+
+
+def similar_accounts(fact: DataFrame, min_jaccard: float = 0.5, min_contents: int = 10) -> DataFrame:
+    """All pairs of accounts whose sets of contents have a Jaccard similarity of at least ``min_jaccard``.
+
+    Such a pair shares at least that fraction of either set, so an account can withhold just under that
+    fraction, its most crowded contents, from pairing (see ``operators.overlap``).
+    """
+    if not 0 < min_jaccard <= 1:
+        raise ValueError("min_jaccard must be above 0 and at most 1")
+
+    def jaccard(shared: Column) -> Column:
+        return shared / (F.col("sizes") - shared)
+
+    place = F.col("crowd") * _PLACES_PER_CROWD + F.pmod(F.hash("content_id"), F.lit(_PLACES_PER_CROWD))
+    with intermediate_tables(fact.sparkSession) as store:
+        sets = store(with_group_size(engagements(fact), "user_id", "size", at_least=min_contents))
+        placed = store(with_group_size(sets, "content_id", "crowd", at_least=2).withColumn("place", place))
+        members = store(salted_join(placed, _cutoffs(placed, min_jaccard), ["user_id"]))
+        is_offered = F.col("place") <= F.col("cutoff")
+        candidates = store(
+            meet(members.where(is_offered).drop("crowd", "place"), ["content_id"], "user_id")
+            .where(F.least("a.size", "b.size") / F.greatest("a.size", "b.size") >= min_jaccard)
+            .groupBy(
+                "a.user_id",
+                F.col("b.user_id").alias("partner"),
+                (F.col("a.size") + F.col("b.size")).alias("sizes"),
+                "a.withheld",
+            )
+            .agg(F.count("*").alias("shared"))
+            .where(jaccard(F.col("shared") + F.col("withheld")) >= min_jaccard)
+            .drop("withheld")
+        )
+        lookups = salted_join(members.where(~is_offered).select("user_id", "content_id"), candidates, ["user_id"])
+        partner_sets = members.select(F.col("user_id").alias("partner"), "content_id")
+        found = lookups.join(partner_sets, ["partner", "content_id"], "left_semi")
+        counted = (
+            candidates.unionByName(found.drop("content_id").withColumn("shared", F.lit(1)))
+            .groupBy(*_ordered_pair(), "sizes")
+            .agg(F.sum("shared").alias("shared"))
+            .select("user_a", "user_b", "shared", jaccard(F.col("shared")).alias("jaccard"))
+        )
+        return materialize(counted.where(F.col("jaccard") >= min_jaccard), "similar")
+
+
+def _reaction_slots(fact: DataFrame, span: int) -> DataFrame:
+    """Reactions in one slot are always close enough, so only a slot's first and last ``times`` matter."""
+    micros = epoch_micros("event_time")
+    return (
+        fact.where(is_reaction() & known("event_time") & filled("user_id", "content_id"))
+        .groupBy("user_id", "content_id", "event_type", time_block("event_time", span).alias("slot"))
+        .agg(F.struct(F.min(micros).alias("first"), F.max(micros).alias("last")).alias("times"))
+    )
+
+
+def _within(span: int, one: str, other: str) -> Column:
+    return F.greatest(f"{one}.first", f"{other}.first") - F.least(f"{one}.last", f"{other}.last") <= span
+
+
+def _ordered_pair() -> list[Column]:
+    return [F.least("user_id", "partner").alias("user_a"), F.greatest("user_id", "partner").alias("user_b")]
+
+
+def _cutoffs(placed: DataFrame, min_jaccard: float) -> DataFrame:
+    """Per account, the last place that it offers and how many contents it withholds beyond that.
+
+    The window runs over an account's occupied places, which are few even if its contents are countless.
+    An account that could withhold all its shared contents is similar to nobody and gets no row.
+    """
+    from_the_top = F.sum("count").over(Window.partitionBy("user_id").orderBy(F.desc("place")))
+    is_withheld = F.col("from_the_top") / F.col("size") < min_jaccard
+    return (
+        placed.groupBy("user_id", "size", "place")
+        .count()
+        .withColumn("from_the_top", from_the_top)
+        .groupBy("user_id")
+        .agg(F.max(F.when(~is_withheld, F.col("place"))).alias("cutoff"), total_if(is_withheld, "count").alias("withheld"))
+        .where(known("cutoff"))
+    )
