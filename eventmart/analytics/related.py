@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventmart.functions.columns import or_zero
 from eventmart.functions.events import known
 from eventmart.operators.joins import rows_per_slice, salted_join
-from eventmart.operators.overlap import engagements, meet, with_group_size, withhold_most_crowded
+from eventmart.operators.overlap import engagements, meet, most_crowded_first, with_group_size, withhold_most_crowded
 from eventmart.operators.ranking import largest_first, top_per_group, top_rows
 from eventmart.operators.staging import union_batches
 from eventmart.sources.scratch import Store, intermediate_tables, materialize
@@ -31,7 +31,7 @@ def related_content(fact: DataFrame, k: int = 5, min_shared: int = 3) -> DataFra
         audiences = store(with_group_size(engagements(fact), "content_id", "audience", min_shared).drop("audience"))
         members = store(_with_crowds_and_bits(audiences))
         masks = store(members.where(known("bit")).groupBy("content_id").agg(F.bit_or("bit").alias("mask")))
-        met = store(_pairs_with_an_ordinary_user(members, masks, min_shared))
+        met = store(_pairs_with_an_ordinary_user(members, masks, min_shared, store))
         mirrored = met.select(
             F.col("related_id").alias("content_id"), F.col("content_id").alias("related_id"), "shared_users"
         )
@@ -48,13 +48,13 @@ def related_content(fact: DataFrame, k: int = 5, min_shared: int = 3) -> DataFra
 def _with_crowds_and_bits(audiences: DataFrame) -> DataFrame:
     """Add each user's number of contents and, if their pairs alone would overfill a task, their mask bit."""
     heavy_from = math.isqrt(rows_per_slice(audiences.sparkSession))
-    busy = audiences.groupBy("user_id").count().where(F.col("count") > heavy_from)
-    heaviest = top_rows(busy, largest_first("count", ["user_id"]), _MASK_BITS)
+    busy = audiences.groupBy("user_id").agg(F.count("*").alias("crowd")).where(F.col("crowd") > heavy_from)
+    heaviest = top_rows(busy, most_crowded_first("user_id"), _MASK_BITS)
     bits = heaviest.select("user_id", F.expr("shiftleft(1L, position - 1)").alias("bit"))
     return with_group_size(audiences, "user_id", "crowd", at_least=2).join(F.broadcast(bits), "user_id", "left")
 
 
-def _pairs_with_an_ordinary_user(members: DataFrame, masks: DataFrame, min_shared: int) -> DataFrame:
+def _pairs_with_an_ordinary_user(members: DataFrame, masks: DataFrame, min_shared: int, store: Store) -> DataFrame:
     """Every related pair that shares a user without a bit, once, with its exact ``shared_users``."""
     offered = withhold_most_crowded(members, "content_id", "user_id", min_shared - 1).where(~known("bit"))
     to_look_up = F.filter("withheld", lambda user: user["bit"].isNull())["user_id"]
@@ -62,7 +62,7 @@ def _pairs_with_an_ordinary_user(members: DataFrame, masks: DataFrame, min_share
         "user_id", "content_id", "cutoff", to_look_up.alias("withheld"), or_zero("mask").alias("mask")
     )
     candidates = (
-        meet(materialize(offers, "offers"), ["user_id"], "content_id")
+        meet(store(offers), ["user_id"], "content_id")
         .groupBy("a.content_id", F.col("b.content_id").alias("related_id"), "a.withheld")
         .agg((F.count("*") + F.max(_common_bits("a.mask", "b.mask"))).alias("so_far"))
         .where(F.col("so_far") + F.size("withheld") >= min_shared)
@@ -93,7 +93,8 @@ def _best_by_heavy_users(masks: DataFrame, k: int, min_shared: int, store: Store
     classes = contents.select("mask").distinct()
     offers = classes.withColumn("bit", F.explode(own_bits)).where(F.bit_count(busier) >= min_shared - 1)
     common = F.col("a.mask").bitwiseAND(F.col("b.mask"))
-    met = meet(store(offers.withColumn("cutoff", F.lit(0))), ["bit"], "mask").where(F.shiftright(common, 1) < F.col("bit"))
+    counts_here = (F.shiftright(common, 1) < F.col("bit")) & (F.bit_count(common) >= min_shared)
+    met = meet(store(offers.withColumn("cutoff", F.lit(0))), ["bit"], "mask").where(counts_here)
     both_ways = F.array(*(F.struct(f"{x}.mask", F.col(f"{y}.mask").alias("other")) for x, y in ("ab", "ba")))
     class_pairs = met.select(F.inline(both_ways)).unionByName(classes.withColumn("other", F.col("mask")))
     stand_ins = top_per_group(contents, ["mask"], [F.asc("content_id")], k + 1).select(

@@ -1,0 +1,287 @@
+"""Run the warehouse's jobs from the command line."""
+
+import argparse
+import inspect
+import logging
+import time
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from eventmart import schemas
+from eventmart.maintenance.archive import archive_old_events
+from eventmart.maintenance.compaction import compact_fact_files
+from eventmart.maintenance.merging import append_fact_days, merge_user_dimensions, upsert_fact_events
+from eventmart.maintenance.purge import purge_automated_accounts
+from eventmart.maintenance.region_report import RegionReport
+from eventmart.models import accounts, churn, popularity
+from eventmart.models.linear import LinearModel
+from eventmart.plans.end_to_end import run_warehouse, write_reports
+from eventmart.plans.evolving import union_evolving_batches
+from eventmart.plans.incremental import ingest_new_files
+from eventmart.plans.ingest import ingest_and_stage, restage_nanoseconds, validate_raw_events
+from eventmart.plans.load import build_star_schema, load_warehouse
+from eventmart.plans.publish import PublishedWarehouse
+from eventmart.registry import all_queries
+from eventmart.reports.dashboard import refresh_reports
+from eventmart.session import build_session
+from eventmart.sources.landing import land_batches, read_batch_files, write_raw_batch
+from eventmart.sources.parquet import read_staging, scan_parquet, scan_star, star_table, star_tables
+from eventmart.sources.synthetic import synthetic_events
+from eventmart.streaming import content, counts, users
+from eventmart.streaming.ingest import stream_deduplicate, stream_files_to_star
+from eventmart.streaming.replay import wait_for, watch_folder
+
+_COMMANDS: list[Callable[..., None]] = []
+_PARSERS = {int: int, date: date.fromisoformat}
+_SHOWN_ROWS = 50
+
+# The streams that need nothing but events, with the schema of the events that each one reads.
+_STREAMS = {
+    "deduplicate": (stream_deduplicate, schemas.DELIVERED),
+    "hourly-counts": (counts.stream_hourly_counts, schemas.DELIVERED),
+    "live-kpis": (counts.stream_live_kpis, schemas.STAGED),
+    "trending-content": (content.stream_trending_content, schemas.STAGED),
+    "post-reactions": (content.stream_post_reactions, schemas.STAGED),
+    "sessions": (users.stream_sessions, schemas.STAGED),
+    "user-state": (users.stream_user_state, schemas.STAGED),
+}
+
+
+def command(job: Callable[..., None]) -> Callable[..., None]:
+    """Offer a function as a command. Its parameters become arguments, and those with a default options."""
+    _COMMANDS.append(job)
+    return job
+
+
+@command
+def generate(spark: SparkSession, landing: str, events: int = 2000, users: int = 50, seed: int = 0) -> None:
+    """Land one batch of made-up events. Without a seed, every batch has new users."""
+    now = datetime.now()
+    batch = synthetic_events(spark, events, users, seed=seed or time.time_ns(), anchor=now)
+    print(f"landed {write_raw_batch(batch, landing, now)}")
+
+
+@command
+def land(spark: SparkSession, delivered: str, landing: str) -> None:
+    """Land a Parquet table of delivered events as one JSON batch per batch time."""
+    print(f"landed {len(land_batches(scan_parquet(spark, delivered, schemas.DELIVERED), landing))} new batches")
+
+
+@command
+def run(spark: SparkSession, landing: str, root: str, database: str = "eventmart") -> None:
+    """Ingest, model, load and report, resuming a run that was stopped."""
+    _show(run_warehouse(spark, landing, root, database)["kpis"])
+
+
+@command
+def ingest(spark: SparkSession, landing: str, staging: str, quarantine: str | None = None, strict: bool = False) -> None:
+    """Replace staging by the valid events of all landed files."""
+    for outcome, rows in sorted(ingest_and_stage(spark, landing, staging, quarantine, strict).items()):
+        print(f"{outcome}: {rows}")
+
+
+@command
+def ingest_new(spark: SparkSession, landing: str, staging: str, state: str) -> None:
+    """Add the events of newly landed files to staging."""
+    print(f"finished run {ingest_new_files(spark, landing, staging, state)}")
+
+
+@command
+def validate(spark: SparkSession, raw: str, staging: str, quarantine: str) -> None:
+    """Split a Parquet table of raw events into staging and quarantine."""
+    validate_raw_events(scan_parquet(spark, raw), staging, quarantine)
+
+
+@command
+def restage(spark: SparkSession, source: str, staging: str) -> None:
+    """Restage files with nanosecond times in microseconds."""
+    restage_nanoseconds(spark, source, staging)
+
+
+@command
+def combine(spark: SparkSession, landing: str, output: str) -> None:
+    """Write all landed events as one table that keeps undeclared keys."""
+    union_evolving_batches(read_batch_files(spark, landing), output).printSchema()
+
+
+@command
+def model(spark: SparkSession, staging: str, star: str) -> None:
+    """Rebuild the star schema's files from staging."""
+    build_star_schema(spark, staging, star)
+
+
+@command
+def load(spark: SparkSession, star: str, database: str, location: str | None = None) -> None:
+    """Publish the star schema's files as named tables."""
+    _show(load_warehouse(spark, star, database, location))
+
+
+@command
+def report(spark: SparkSession, database: str, output: str) -> None:
+    """Write the five reports and the headline numbers of a database."""
+    _show(write_reports(refresh_reports(spark, database), output)["kpis"])
+
+
+@command
+def append(spark: SparkSession, staging: str, star: str, load_id: str) -> None:
+    """Add a load of staged events to the star schema, once."""
+    fact, *dimensions = star_tables(spark, star).values()
+    merge_user_dimensions(*dimensions, read_staging(spark, staging))
+    print("added" if append_fact_days(fact, read_staging(spark, staging), load_id) else "already loaded")
+
+
+@command
+def upsert(spark: SparkSession, staging: str, star: str) -> None:
+    """Merge staged events into the star schema by event id."""
+    fact, *dimensions = star_tables(spark, star).values()
+    merge_user_dimensions(*dimensions, read_staging(spark, staging))
+    _show(upsert_fact_events(fact, read_staging(spark, staging)).groupBy("action").count())
+
+
+@command
+def build_region_report(spark: SparkSession, star: str, root: str) -> None:
+    """Store the regional report in a form that later loads can update."""
+    tables = scan_star(spark, star)
+    RegionReport(spark, root).rebuild(tables["fact_events"], tables["dim_users"])
+
+
+@command
+def update_region_report(spark: SparkSession, staging: str, root: str, load_id: str) -> None:
+    """Count a load of staged events into the stored regional report, once."""
+    stored = RegionReport(spark, root)
+    stored.update(read_staging(spark, staging), load_id)
+    _show(stored.read().orderBy("activity", ascending=False))
+
+
+@command
+def purge(spark: SparkSession, star: str, labels: str) -> None:
+    """Delete the accounts labelled as automated from the star schema's files."""
+    _show(purge_automated_accounts(star_tables(spark, star), scan_parquet(spark, labels, schemas.ACCOUNT_LABELS)))
+
+
+@command
+def compact(spark: SparkSession, star: str, target_mib: int = 128) -> None:
+    """Merge the small files of the fact table's days."""
+    print(f"compacted {len(compact_fact_files(star_table(spark, star, 'fact_events'), target_mib * 2**20))} days")
+
+
+@command
+def archive(spark: SparkSession, star: str, archive: str, before: date) -> None:
+    """Move the events before a day from the fact table to an archive."""
+    archive_old_events(star_table(spark, star, "fact_events"), archive, before)
+
+
+@command
+def publish(spark: SparkSession, star: str, root: str) -> None:
+    """Switch readers to a copy of the star schema, all tables at once."""
+    print(f"release {PublishedWarehouse(spark, root).publish(scan_star(spark, star))} is current")
+
+
+@command
+def roll_back(spark: SparkSession, root: str) -> None:
+    """Switch readers back to the version published before."""
+    print(f"release {PublishedWarehouse(spark, root).roll_back()} is current")
+
+
+@command
+def score_accounts(spark: SparkSession, star: str, model: str, output: str, labels: str | None = None) -> None:
+    """Score accounts as automated with the stored model; with labels, train and store a new one first."""
+    behaviour = accounts.account_behaviour(_fact(spark, star))
+    if labels:
+        labelled = accounts.with_verdicts(behaviour, scan_parquet(spark, labels, schemas.ACCOUNT_LABELS))
+        accounts.train_automation_model(labelled).save(spark, model)
+    accounts.score_automation(behaviour, LinearModel.load(spark, model)).write.parquet(output)
+
+
+@command
+def score_churn(spark: SparkSession, star: str, model: str, output: str, day: date, train: bool = False) -> None:
+    """Score who will fall silent from a day on, with the stored model or a newly trained one."""
+    if train:
+        churn.train_churn_model(_fact(spark, star), day).save(spark, model)
+    churn.score_churn(_fact(spark, star), day, LinearModel.load(spark, model)).write.parquet(output)
+
+
+@command
+def score_posts(
+    spark: SparkSession, star: str, model: str, output: str, start: date, end: date, train: bool = False
+) -> None:
+    """Predict the later reactions to a period's posts, with the stored model or a newly trained one."""
+    if train:
+        popularity.train_popularity_model(_fact(spark, star), start).save(spark, model)
+    popularity.predict_popularity(_fact(spark, star), start, end, LinearModel.load(spark, model)).write.parquet(output)
+
+
+@command
+def watch_landing(spark: SparkSession, landing: str, star: str, every: str | None = None) -> None:
+    """Stream landed files into a star schema: those there now, or continuously at an interval."""
+    wait_for(stream_files_to_star(spark, landing, star, every))
+
+
+@command
+def watch_regions(spark: SparkSession, staging: str, star: str, root: str, every: str | None = None) -> None:
+    """Keep daily activity per region current from arriving staged events."""
+    dim = star_table(spark, star, "dim_users").read()
+    wait_for(counts.stream_region_activity(watch_folder(spark, staging, schemas.STAGED), dim, root, every))
+
+
+@command
+def stream(spark: SparkSession, name: str, source: str, root: str, every: str | None = None) -> None:
+    """Run a named stream on the Parquet files that arrive in a folder."""
+    start, schema = _choose(_STREAMS, name)
+    wait_for(start(watch_folder(spark, source, schema), root, every))
+
+
+@command
+def query(spark: SparkSession, name: str, dataset: str, output: str | None = None) -> None:
+    """Run a named query on a dataset folder, and show its first rows or write it to a new folder."""
+    result = _choose(all_queries(), name)(spark, dataset)
+    if output:
+        result.write.parquet(output)
+    else:
+        _show(result)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
+    arguments = vars(_parser().parse_args(argv))
+    if job := arguments.pop("job"):
+        logging.basicConfig(format="%(levelname)s %(message)s")
+        logging.getLogger("eventmart").setLevel(logging.INFO)
+        job(build_session(), **arguments)
+    else:
+        for name, function in all_queries().items():
+            print(f"{name:30} {function.__doc__}")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="eventmart", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for job in _COMMANDS:
+        usage = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+        usage.set_defaults(job=job)
+        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            option, parse = f"--{parameter.name.replace('_', '-')}", _PARSERS.get(parameter.annotation, str)
+            if parameter.default is parameter.empty:
+                usage.add_argument(parameter.name, type=parse)
+            elif parameter.annotation is bool:
+                usage.add_argument(option, action="store_true")
+            else:
+                usage.add_argument(option, type=parse, default=parameter.default)
+    commands.add_parser("queries", help="List the named queries.").set_defaults(job=None)
+    return parser
+
+
+def _choose(choices: dict, name: str):
+    if name not in choices:
+        raise SystemExit(f"unknown name {name!r}; choose from: {', '.join(choices)}")
+    return choices[name]
+
+
+def _fact(spark: SparkSession, star: str) -> DataFrame:
+    return star_table(spark, star, "fact_events").read()
+
+
+def _show(result: DataFrame) -> None:
+    result.show(_SHOWN_ROWS, truncate=60)

@@ -66,12 +66,11 @@ def purge_automated_accounts(spark: SparkSession, dataset: str) -> DataFrame:
     return purge.purge_automated_accounts(dict(zip(schemas.STAR, copies)), labels)
 
 
-def compact_fact_files(spark: SparkSession, dataset: str, writers_per_day: int = 4) -> DataFrame:
-    """Each day's rows and files around compacting a fact table whose days were each written in parts."""
-    fact = _new_table(spark, "fact_events", by_day=True)
-    writer = F.pmod(F.hash("event_id"), F.lit(writers_per_day))
-    parts = read_table(spark, dataset, "fact_events").withColumn("writer", writer)
-    parts.hint("rebalance", DAY_COLUMN, "writer").drop("writer").write.partitionBy(DAY_COLUMN).parquet(fact.path)
+def compact_fact_files(spark: SparkSession, dataset: str, files_per_day: int = 4) -> DataFrame:
+    """Each day's rows and files around compacting a fact table that has about ``files_per_day`` small files."""
+    rows, fact = read_table(spark, dataset, "fact_events"), _new_table(spark, "fact_events", by_day=True)
+    rows_per_day = rows.groupBy(DAY_COLUMN).count().agg(F.median("count")).first()[0] or 0
+    fact.writer(rows).option("maxRecordsPerFile", max(int(rows_per_day / files_per_day), 1)).parquet(fact.path)
     before = materialize(compaction.files_by_day(fact))
     compaction.compact_fact_files(fact)
     after = compaction.files_by_day(fact).withColumnsRenamed({"rows": "row_count", "files": "files_after"})

@@ -13,7 +13,12 @@ EMPTY_FILE = "empty_file"
 
 ANY_KEYS = MapType(StringType(), StringType())
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PARSER_TROUBLE = "trouble"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _PARSER_TROUBLE,
+}
 
 
 def is_batch_file() -> Column:
@@ -25,18 +30,26 @@ def with_objects(files: DataFrame, element: StructType | MapType) -> DataFrame:
     """Add ``objects``: the array in ``body``, or null if the file is malformed.
 
     ``element`` is a struct with an ``event_id``, or a map. Spark's parser stops after the first value and
-    takes a lone object for an array. So the body is parsed as the first item of a list whose second item
-    holds the body's own hash: only exactly one array leaves that closing item in its place.
+    takes a lone object for an array. So the body is parsed as the middle item of a list, between two seals
+    that hold its own hash: only exactly one array leaves both seals in their places.
     """
     seal = F.xxhash64("body").cast("string")
-    sealed = F.concat(F.lit("["), "body", F.lit(',[{"event_id":"'), seal, F.lit('"}]]'))
-    items = F.col("_items")
-    objects, closing = F.get(items, 0), F.get(F.get(items, 1), 0)
-    intact = (F.size(items) == 2) & (closing["event_id"] == seal) & F.is_valid_utf8("body")
+    seal_item = F.concat(F.lit('[{"event_id":"'), seal, F.lit('"}]'))
+    sealed = F.concat(F.lit('{"items":['), F.concat_ws(",", seal_item, "body", seal_item), F.lit("]}"))
+    schema = StructType().add("items", ArrayType(ArrayType(element))).add(_PARSER_TROUBLE, StringType())
+    items = F.col("_parsed.items")
+    opening, objects, closing = (F.get(items, index) for index in range(3))
+    seals_hold = (F.get(opening, 0)["event_id"] == seal) & (F.get(closing, 0)["event_id"] == seal)
+    is_one_array = (F.size(items) == 3) & seals_hold & F.is_valid_utf8("body")
+    # The parser carries on after a field of the wrong type, but also after some syntax errors. Only a file
+    # that gave it trouble is parsed again, without types, to tell the two apart.
+    untyped = F.from_json(F.concat(F.lit("["), sealed, F.lit("]")), "array<string>", _STANDARD_JSON)
+    is_json = F.col("_parsed")[_PARSER_TROUBLE].isNull() | untyped.isNotNull()
+    well_formed = is_one_array & F.forall(objects, lambda item: item.isNotNull()) & is_json
     return (
-        files.withColumn("_items", F.from_json(sealed, ArrayType(ArrayType(element)), _STANDARD_JSON))
-        .withColumn("objects", F.when(intact & F.forall(objects, lambda item: item.isNotNull()), objects))
-        .drop("_items")
+        files.withColumn("_parsed", F.from_json(sealed, schema, _STANDARD_JSON))
+        .withColumn("objects", F.when(well_formed, objects))
+        .drop("_parsed")
     )
 
 

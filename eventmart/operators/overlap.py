@@ -11,7 +11,7 @@ starts to withhold, and below the lower of two cutoffs neither set withholds any
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.events import filled
@@ -30,6 +30,11 @@ def with_group_size(rows: DataFrame, key: str, name: str, at_least: int = 1) ->
     return salted_join(rows, sizes.where(F.col(name) >= at_least), [key], hot=hot_keys(sizes, [key], weight=name))
 
 
+def most_crowded_first(item: str) -> list[Column]:
+    """The one order of items that all sets must agree on."""
+    return [F.desc("crowd"), F.desc(item)]
+
+
 def withhold_most_crowded(members: DataFrame, owner: str, item: str, count: int) -> DataFrame:
     """Leave out each owner's ``count`` rows with the largest ``crowd``.
 
@@ -38,7 +43,7 @@ def withhold_most_crowded(members: DataFrame, owner: str, item: str, count: int)
     place = F.struct("crowd", item)
     details = [name for name in members.columns if name not in (owner, "crowd")]
     held_back = (
-        top_per_group(members, [owner], [F.desc("crowd"), F.desc(item)], count)
+        top_per_group(members, [owner], most_crowded_first(item), count)
         .groupBy(owner)
         .agg(F.min(place).alias("cutoff"), F.sort_array(F.collect_list(F.struct(*details))).alias("withheld"))
     )

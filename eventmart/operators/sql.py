@@ -13,9 +13,11 @@ CAN_BE_STAGED = f"""(event_id IS NOT NULL AND (coalesce("timestamp", '') = '' OR
 
 SEGMENT = "CASE WHEN region = 'US' THEN 'Domestic' ELSE 'International' END"
 
-# The objects in a file's body, or null if it is not one JSON array of objects.
-OBJECTS = """
+# The objects in a file's body, or null if it is not one JSON array of objects. DuckDB alone would let
+# trailing commas, NaN and Infinity pass, so those are looked for outside the strings.
+OBJECTS = r"""
     CASE WHEN NOT json_valid(body) THEN NULL
+         WHEN regexp_matches(regexp_replace(body, '"([^"\\]|\\.)*"', '0', 'g'), '(?i),\s*[\]}]|nan|inf') THEN NULL
          WHEN json_type(body) <> 'ARRAY' THEN NULL
          WHEN len(list_filter(json_type(body, '$[*]'), lambda kind: kind <> 'OBJECT')) = 0
          THEN json_extract(body, '$[*]')

@@ -20,7 +20,7 @@ EVENTS_BY_PLATFORM = """
 
 USER_ACTIVITY = """
     SELECT user_id, region, platform, count(*) AS events
-    FROM fact_events JOIN dim_user_platforms USING (user_id) GROUP BY ALL"""
+    FROM fact_events JOIN (SELECT DISTINCT * FROM dim_user_platforms) USING (user_id) GROUP BY ALL"""
 
 RANKED_USER_ACTIVITY = f"""
     SELECT *, row_number() OVER (ORDER BY events DESC, user_id, region, platform)::INT AS position

@@ -1,6 +1,7 @@
 """The warehouse as named tables in Spark's catalog."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ def ensure_database(spark: SparkSession, db: str, location: str | None = None) -
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(db)}")
     else:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(db)} LOCATION :location", args={"location": location})
-    return spark.catalog.getDatabase(db).locationUri
+    return unquote(spark.catalog.getDatabase(db).locationUri)
 
 
 def replace_table(df: DataFrame, name: str, path: str, partition_by: Sequence[str] = ()) -> None:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventmart.functions.columns import is_among
-from eventmart.sources.locations import Location, WorkFolder
+from eventmart.sources.locations import CommitLog, Location, WorkFolder
 from eventmart.sources.tables import DAY_COLUMN, StoredTable, days_of
 
 logger = logging.getLogger(__name__)
@@ -128,13 +128,32 @@ def append_once(table: StoredTable, rows: DataFrame, load_id: str) -> bool:
     return is_new
 
 
-def _changes_folder(table: StoredTable) -> Location:
+def rebuild(table: StoredTable, rows: DataFrame) -> None:
+    """Start the table afresh from ``rows``. It forgets its loads, whose rows are gone as well."""
+    finish_changes(table)
+    rebuilds = _rebuilds(table)
+    if rebuilds.folder.exists():
+        rebuilds.commit(rebuilds.latest() + 1)
+    table.overwrite(rows)
+
+
+def _beside(table: StoredTable, suffix: str) -> Location:
+    """Bookkeeping stays outside the table's folder, which a write in overwrite mode clears."""
     location = table.location
-    return location.parent / f"{location.name}.changes"
+    return location.parent / f"{location.name}.{suffix}"
+
+
+def _changes_folder(table: StoredTable) -> Location:
+    return _beside(table, "changes")
+
+
+def _rebuilds(table: StoredTable) -> CommitLog:
+    return CommitLog(_beside(table, "loads"))
 
 
 def _load_marker(table: StoredTable, load_id: str) -> Location:
-    return table.location / "_loads" / f"{quote(load_id, safe='')}.json"
+    rebuilds = _rebuilds(table)
+    return rebuilds.folder / f"since-{rebuilds.latest()}" / f"load-{quote(load_id, safe='')}.json"
 
 
 def _carry_out(folder: Location) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from eventmart import schemas
 from eventmart.functions.times import from_epoch_micros
 from eventmart.session import run_together
-from eventmart.sources.changes import finish_changes
+from eventmart.sources.changes import rebuild
 from eventmart.sources.tables import StoredTable
 
 
@@ -46,17 +46,16 @@ def star_table(spark: SparkSession, warehouse: str, name: str) -> StoredTable:
     return StoredTable.open(spark, f"{warehouse}/{name}", schemas.STAR[name])
 
 
-def write_star(tables: Mapping[str, DataFrame], path: str) -> None:
-    """Replace each given table's folder under ``path``. A new fact table is divided by day."""
+def star_tables(spark: SparkSession, warehouse: str) -> dict[str, StoredTable]:
+    """The fact table, the user dimension and the platform dimension of a warehouse folder, in that order."""
+    return {name: star_table(spark, warehouse, name) for name in schemas.STAR}
 
-    def write(name: str) -> None:
-        table = star_table(tables[name].sparkSession, path, name)
-        finish_changes(table)
-        table.overwrite(tables[name])
 
-    run_together(write, tables)
+def write_star(tables: Mapping[str, DataFrame], path: str) -> None:
+    """Replace each given table's folder under ``path``. A new fact table is divided by day."""
+    run_together(lambda name: rebuild(star_table(tables[name].sparkSession, path, name), tables[name]), tables)
 
 
 def scan_star(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """The fact table and both dimensions in a warehouse folder, by name."""
-    return {name: star_table(spark, path, name).read() for name in schemas.STAR}
+    return {name: table.read() for name, table in star_tables(spark, path).items()}

@@ -11,7 +11,7 @@ from eventmart.operators.batches import decode_batches, quarantined_rows
 from eventmart.operators.staging import drop_null_ids, staged_rows
 from eventmart.sources.landing import read_zero_byte_files, stream_batch_files
 from eventmart.sources.locations import Location, require_apart
-from eventmart.sources.parquet import star_table
+from eventmart.sources.parquet import star_tables
 from eventmart.sources.scratch import cached
 from eventmart.streaming.sinks import appended_rows, for_each_batch
 
@@ -29,7 +29,7 @@ def stream_files_to_star(
     table knows it by its load id, the dimensions only gain what they lack, and its quarantine is replaced.
     """
     require_apart(spark, landing, root)
-    fact, users, platforms = (star_table(spark, root, name) for name in ("fact_events", "dim_users", "dim_user_platforms"))
+    fact, users, platforms = star_tables(spark, root).values()
     stream_id = _stream_id(Location(spark, f"{root}/checkpoint/load-prefix.json"))
 
     def quarantine(decoded: DataFrame, label: str) -> None:
