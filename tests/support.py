@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -124,8 +125,8 @@ def bag(result: DataFrame) -> Counter:
 
 def statement_of(query: Query) -> str | None:
     """The SQL that states a query's whole result, if there is any."""
-    package = query.__module__.removesuffix(".queries")
-    return getattr(import_module(f"{package}.sql"), query.__name__.upper(), None)
+    module = query.__module__.removesuffix("queries") + "sql"
+    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
 
 
 def run_sql(statement: str, dataset: str) -> pa.Table:
