@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.columns import first_row, total_if
 from eventmart.functions.events import filled, is_reaction, known
-from eventmart.functions.times import MINUTE, epoch_micros, event_date, time_block
+from eventmart.functions.times import MINUTE, epoch_micros, event_date, from_epoch_micros, time_block
 from eventmart.operators.joins import salted_join
-from eventmart.operators.overlap import engagements, meet, with_group_size, withhold_most_crowded
-from eventmart.operators.timelines import BLOCK_LENGTH, in_blocks
+from eventmart.operators.overlap import engagements, meet, most_crowded_items, with_group_size, withhold
+from eventmart.operators.timelines import BLOCK_KEY, in_clock_blocks, with_running_total
 from eventmart.sources.scratch import intermediate_tables, materialize
 
 # Contents of equal crowd are put into this many places of the order, so that a cutoff can fall among them.
@@ -18,26 +18,36 @@ _PLACES_PER_CROWD = 16
 def burst_accounts(fact: DataFrame, min_events: int = 10, span: int = MINUTE) -> DataFrame:
     """Accounts with at least ``min_events`` distinct events within ``span``: their peak, and on how many days.
 
-    Each block of time is counted by itself, together with the end of the block before it.
+    An event raises its account's load, and lowers it again ``span`` later. That running total is needed only
+    where two adjacent blocks of time hold enough rows for a burst, which a count per block tells first.
     """
-    length = max(BLOCK_LENGTH, span)
-    micros, block = F.col("micros"), F.col("block")
-    counted_in = F.when(micros + span > block + length, F.array(block, block + length)).otherwise(F.array(block))
-    in_block = Window.partitionBy("user_id", "counted_in").orderBy("micros")
-
-    def events_until(offset: int) -> Column:
-        """Two growing frames take linear time, where one sliding frame is recounted for every row."""
-        return F.count("*").over(in_block.rangeBetween(Window.unboundedPreceding, offset))
-
-    peak = first_row([F.col("load").alias("peak_events"), F.col("event_time").alias("peak_time")], [-F.col("load"), micros])
+    block, micros, load = F.col("block"), F.col("micros"), F.col("load")
+    events = in_clock_blocks(fact, "event_time", span).select(*BLOCK_KEY, "event_time", "event_id")
+    busy_blocks = (
+        events.select("user_id", F.explode(F.array(block, block + span)).alias("block"))
+        .groupBy(*BLOCK_KEY)
+        .count()
+        .where(F.col("count") >= min_events)
+        .select("user_id", F.explode(F.array(block, block - span)).alias("block"))
+    )
+    effects = [
+        F.struct((epoch_micros("event_time") + delay).alias("micros"), F.lit(change).alias("change"))
+        for delay, change in [(0, 1), (span, -1)]
+    ]
+    changes = (
+        salted_join(events, busy_blocks, BLOCK_KEY, "left_semi")
+        .distinct()
+        .select("user_id", F.inline(F.array(*effects)))
+        .groupBy("user_id", "micros")
+        .agg(F.sum("change").alias("net"), F.bool_or(F.col("change") > 0).alias("has_event"))
+    )
+    time = from_epoch_micros(micros)
+    peak = first_row([load.alias("peak_events"), time.alias("peak_time")], [-load, micros])
     return (
-        in_blocks(fact.select("user_id", "event_time", "event_id").distinct(), "event_time", length)
-        .withColumn("micros", epoch_micros("event_time"))
-        .withColumn("counted_in", F.explode(counted_in))
-        .withColumn("load", events_until(0) - events_until(-span))
-        .where((F.col("counted_in") == block) & (F.col("load") >= min_events))
+        with_running_total(changes, "micros", "net", "load")
+        .where(F.col("has_event") & (load >= min_events))
         .groupBy("user_id")
-        .agg(peak.alias("peak"), F.count_distinct(event_date("event_time")).alias("burst_days"))
+        .agg(peak.alias("peak"), F.count_distinct(event_date(time)).alias("burst_days"))
         .select("user_id", "peak.*", "burst_days")
     )
 
@@ -46,22 +56,24 @@ def coordinated_accounts(fact: DataFrame, min_contents: int = 5, span: int = 5 *
     """Pairs of accounts that made the same reaction within ``span`` on at least ``min_contents`` contents.
 
     Accounts meet only in the same or the next slot of time, and never on their own most crowded contents,
-    which are checked afterwards for the pairs that met elsewhere (see ``operators.overlap``).
+    which are checked afterwards for the pairs that met elsewhere (see ``operators.overlap``). They withhold
+    one content fewer than they could, so that a single chance meeting is not worth checking.
     """
     if min_contents < 2:
         raise ValueError("min_contents must be at least 2, or one viral post pairs up everybody")
-    place = ["content_id", "event_type", "meeting"]
+    place, withheld = ["content_id", "event_type", "meeting"], max(min_contents - 2, 1)
     with intermediate_tables(fact.sparkSession) as store:
         slots = store(_reaction_slots(fact, span))
-        visits = slots.withColumn("meeting", F.explode(F.array("slot", F.col("slot") + span))).drop("slot")
-        members = with_group_size(engagements(slots), "content_id", "crowd", at_least=2)
-        offered = withhold_most_crowded(store(members), "user_id", "content_id", min_contents - 1).drop("crowd")
-        offers = store(visits.join(offered, ["user_id", "content_id"]))
+        everywhere = slots.withColumn("meeting", F.explode(F.array("slot", F.col("slot") + span))).drop("slot")
+        visits = store(with_group_size(everywhere, place, "company", at_least=2).drop("company"))
+        members = with_group_size(engagements(visits), ["content_id"], "crowd", at_least=2)
+        held_back = most_crowded_items(members, "user_id", "content_id", withheld)
         candidates = store(
-            meet(offers, place, "user_id")
+            meet(store(withhold(visits, held_back, "user_id", "content_id")), place, "user_id")
             .where(_within(span, "a.times", "b.times"))
             .groupBy("a.user_id", F.col("b.user_id").alias("partner"), "a.withheld")
             .agg(F.count_distinct("content_id").alias("contents"))
+            .where(F.col("contents") + withheld >= min_contents)
         )
         lookups = candidates.select("user_id", "partner", F.inline("withheld"))
         partner_visits = visits.withColumnsRenamed({"user_id": "partner", "times": "partner_times"})
@@ -91,8 +103,8 @@ def similar_accounts(fact: DataFrame, min_jaccard: float = 0.5, min_contents: in
 
     place = F.col("crowd") * _PLACES_PER_CROWD + F.pmod(F.hash("content_id"), F.lit(_PLACES_PER_CROWD))
     with intermediate_tables(fact.sparkSession) as store:
-        sets = store(with_group_size(engagements(fact), "user_id", "size", at_least=min_contents))
-        placed = store(with_group_size(sets, "content_id", "crowd", at_least=2).withColumn("place", place))
+        sets = store(with_group_size(engagements(fact), ["user_id"], "size", at_least=min_contents))
+        placed = store(with_group_size(sets, ["content_id"], "crowd", at_least=2).withColumn("place", place))
         members = store(salted_join(placed, _cutoffs(placed, min_jaccard), ["user_id"]))
         is_offered = F.col("place") <= F.col("cutoff")
         candidates = store(
@@ -146,11 +158,12 @@ def _cutoffs(placed: DataFrame, min_jaccard: float) -> DataFrame:
     """
     from_the_top = F.sum("count").over(Window.partitionBy("user_id").orderBy(F.desc("place")))
     is_withheld = F.col("from_the_top") / F.col("size") < min_jaccard
+    cutoff = F.max(F.when(~is_withheld, F.col("place")))
     return (
         placed.groupBy("user_id", "size", "place")
         .count()
         .withColumn("from_the_top", from_the_top)
         .groupBy("user_id")
-        .agg(F.max(F.when(~is_withheld, F.col("place"))).alias("cutoff"), total_if(is_withheld, "count").alias("withheld"))
+        .agg(cutoff.alias("cutoff"), total_if(is_withheld, "count").alias("withheld"))
         .where(known("cutoff"))
     )

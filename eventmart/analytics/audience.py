@@ -58,10 +58,11 @@ def growth_accounting(fact: DataFrame) -> DataFrame:
     """Each week's active users split into new, retained and returning, beside those who lapsed."""
     in_order = Window.partitionBy("user_id").orderBy("week")
     since_previous = F.datediff("week", F.lag("week").over(in_order))
+    standing = F.when(since_previous.isNull(), "new").when(since_previous == 7, "retained").otherwise("returning")
     following_week = F.date_add("week", 7)
     user_weeks = _active_weeks(fact).select(
         "week",
-        F.when(since_previous.isNull(), "new").when(since_previous == 7, "retained").otherwise("returning").alias("kind"),
+        standing.alias("kind"),
         (~following_week.eqNullSafe(F.lead("week").over(in_order))).alias("about_to_lapse"),
     )
     kinds = [F.count_if(F.col("kind") == kind).alias(f"{kind}_users") for kind in ("new", "retained", "returning")]

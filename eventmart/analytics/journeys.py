@@ -2,20 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmart.functions.columns import or_zero
 from eventmart.functions.events import is_type, known
 from eventmart.functions.times import HOUR, micros_between
-from eventmart.operators.joins import hot_keys, salted_join
+from eventmart.operators.joins import salted_join
 from eventmart.operators.staging import union_batches
 from eventmart.operators.timelines import (
-    BLOCK_LENGTH,
+    BLOCK_KEY,
     SESSION_GAP,
     activity_spans,
-    in_blocks,
-    merge_sessions,
+    in_clock_blocks,
+    in_even_blocks,
     number_sessions,
 )
 from eventmart.sources.scratch import materialize
@@ -24,47 +23,55 @@ FUNNEL = ("like", "comment", "share", "post")
 
 
 def user_sessions(fact: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """Each user's visits, separated by more than ``gap`` of silence, with their events and distinct contents."""
-    spans = number_sessions(activity_spans(fact, "event_time", gap), gap)
-    span_key, session_key = ["user_id", "block"], ["user_id", "session_no"]
-    touched = in_blocks(fact, "event_time", gap).where(known("content_id")).select(*span_key, "content_id")
-    contents = (
-        salted_join(touched, spans.select(*span_key, "session_no"), span_key, hot=hot_keys(spans, span_key, "events"))
-        .groupBy(*session_key)
-        .agg(F.count_distinct("content_id").alias("contents"))
+    """Each user's visits, separated by more than ``gap`` of silence, with their events and distinct contents.
+
+    Sessions are found among the blocks of time in which a user was active, and events then look up theirs.
+    """
+    numbers = number_sessions(activity_spans(fact, "event_time", gap), gap).select(*BLOCK_KEY, "session_no")
+    events = in_clock_blocks(fact, "event_time", gap).select(*BLOCK_KEY, "event_time", "content_id")
+    return (
+        salted_join(events, numbers, BLOCK_KEY)
+        .groupBy("user_id", "session_no")
+        .agg(
+            F.min("event_time").alias("started"),
+            F.max("event_time").alias("ended"),
+            F.count("*").alias("events"),
+            F.count_distinct("content_id").alias("contents"),
+        )
     )
-    return merge_sessions(spans).join(contents, session_key, "left").withColumn("contents", or_zero("contents"))
 
 
 def event_transitions(fact: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """How often each type of event directly follows each other within a visit, and with what probability.
 
-    Neighbours are found inside blocks of time, and then between each block's last event and the next
-    block's first. Redelivered rows count once.
+    Neighbours are found inside the blocks of a user's timeline, and then between each block's last event
+    and the next block's first. Redelivered rows count once.
     """
     order = ["event_time", "event_id", "event_type"]
-    events = fact.where(known(*order)).select("user_id", *order).distinct()
-    in_block = Window.partitionBy("user_id", "block").orderBy(*order)
-    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    opens_block = ~known("from_type")
+    events = fact.where(known("user_id", *order)).select("user_id", *order).distinct()
+    event = F.struct("event_time", "event_type")
+    in_block = Window.partitionBy(*BLOCK_KEY).orderBy(*order)
+    is_at_edge = ~known("previous") | F.lead("event_time").over(in_block).isNull()
     counted = materialize(
-        in_blocks(events, "event_time", min(gap, BLOCK_LENGTH))
-        .withColumn("from_type", F.lag("event_type").over(in_block))
-        .withColumn("last", F.last(F.struct("event_time", "event_type")).over(whole_block))
-        .groupBy("user_id", "block", "last", "from_type", F.col("event_type").alias("to_type"))
-        .agg(F.count("*").alias("transitions"), F.min("event_time").alias("event_time")),
+        in_even_blocks(events, order)
+        .withColumn("previous", F.lag(event).over(in_block))
+        .withColumn("edge", F.when(is_at_edge, F.struct(*BLOCK_KEY, known("previous").alias("closes"), "event_time")))
+        .groupBy("edge", _type_before(gap), "event_type")
+        .count(),
         "transitions",
     )
     between_blocks = (
-        counted.where(opens_block)
-        .withColumn("previous", F.lag("last").over(Window.partitionBy("user_id").orderBy("block")))
-        .where(micros_between("previous.event_time", "event_time") <= gap)
-        .select(F.col("previous.event_type").alias("from_type"), "to_type", "transitions")
+        counted.where(known("edge"))
+        .select("edge.*", "event_type", "count")
+        .withColumn("previous", F.lag(event).over(Window.partitionBy("user_id").orderBy("block", "closes")))
+        .where(~F.col("closes"))
+        .select(_type_before(gap), "event_type", "count")
     )
     return (
-        between_blocks.unionByName(counted.where(~opens_block).select(*between_blocks.columns))
-        .groupBy("from_type", "to_type")
-        .agg(F.sum("transitions").alias("transitions"))
+        between_blocks.unionByName(counted.drop("edge"))
+        .where(known("from_type"))
+        .groupBy("from_type", F.col("event_type").alias("to_type"))
+        .agg(F.sum("count").alias("transitions"))
         .withColumn("probability", F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_type")))
     )
 
@@ -91,3 +98,8 @@ def engagement_funnel(fact: DataFrame, steps: Sequence[str] = FUNNEL) -> DataFra
         )
     conversion = F.try_divide("users", F.lag("users").over(Window.orderBy("step")))
     return union_batches(*summaries).select("step", "event_type", "users", conversion.alias("conversion"), "mean_hours")
+
+
+def _type_before(gap: int) -> Column:
+    is_close = micros_between("previous.event_time", "event_time") <= gap
+    return F.when(is_close, F.col("previous.event_type")).alias("from_type")

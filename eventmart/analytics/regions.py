@@ -7,11 +7,9 @@ from eventmart.functions.events import known, own_region
 from eventmart.operators.joins import null_safe_join, salted_join
 from eventmart.operators.ranking import largest_first, top_per_group
 from eventmart.operators.star import user_segment
-from eventmart.operators.timelines import in_blocks
+from eventmart.operators.timelines import BLOCK_KEY, in_even_blocks
 from eventmart.sources.scratch import materialize
 
-_BLOCK_KEY = ("user_id", "block")
-
 
 def top_users_per_region(staged: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` users who made most events in each region, with their share of its events."""
@@ -36,7 +34,7 @@ def region_audience_overlap(dim: DataFrame) -> DataFrame:
     )
     sizes = combinations.select(F.explode("regions").alias("region"), "count").groupBy("region").agg(F.sum("count"))
     later_regions = F.slice("regions", F.col("index") + 2, F.size("regions"))
-    shared = F.col("shared_users")
+    jaccard = F.col("shared_users") / (F.col("users_a") + F.col("users_b") - F.col("shared_users"))
     return (
         combinations.select("regions", "count", F.posexplode("regions").alias("index", "region_a"))
         .select("region_a", F.explode(later_regions).alias("region_b"), "count")
@@ -44,7 +42,7 @@ def region_audience_overlap(dim: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("shared_users"))
         .join(sizes.toDF("region_a", "users_a"), "region_a")
         .join(sizes.toDF("region_b", "users_b"), "region_b")
-        .select("region_a", "region_b", shared, (shared / (F.col("users_a") + F.col("users_b") - shared)).alias("jaccard"))
+        .select("region_a", "region_b", "shared_users", jaccard.alias("jaccard"))
     )
 
 
@@ -54,7 +52,7 @@ def user_region_history(staged: DataFrame) -> DataFrame:
     ``valid_to`` is exclusive, and null for the current period. Changes are found within blocks of time.
     One summary row per block then tells it how many periods came before it and when the next one begins.
     """
-    in_block = Window.partitionBy(*_BLOCK_KEY).orderBy("timestamp")
+    in_block = Window.partitionBy(*BLOCK_KEY).orderBy("timestamp")
     runs = materialize(
         _regions_by_instant(staged.where(known("metadata.region")))
         .withColumn("previous", F.lag("region").over(in_block))
@@ -63,7 +61,7 @@ def user_region_history(staged: DataFrame) -> DataFrame:
         .drop("previous"),
         "runs",
     )
-    periods = runs.join(_block_context(runs), list(_BLOCK_KEY)).where(F.col("run") > F.col("continued"))
+    periods = runs.join(_block_context(runs), BLOCK_KEY).where(F.col("run") > F.col("continued"))
     return user_segment(periods).select(
         "user_id",
         (F.col("periods_before") + F.col("run") - F.col("continued")).cast("int").alias("version"),
@@ -81,7 +79,7 @@ def fill_missing_regions(staged: DataFrame) -> DataFrame:
     region of their own pass through without joining anything.
     """
     instants = _regions_by_instant(staged)
-    in_block = Window.partitionBy(*_BLOCK_KEY).orderBy("timestamp")
+    in_block = Window.partitionBy(*BLOCK_KEY).orderBy("timestamp")
     is_last = F.lead("timestamp").over(in_block).isNull()
     marks = materialize(
         instants.withColumns({"region": F.last("region", ignorenulls=True).over(in_block), "is_last": is_last})
@@ -92,7 +90,7 @@ def fill_missing_regions(staged: DataFrame) -> DataFrame:
     inherited = F.last("region", ignorenulls=True).over(earlier_blocks)
     last_seen = (
         marks.where("incomplete")
-        .join(marks.where("is_last").select(*_BLOCK_KEY, inherited.alias("inherited")), list(_BLOCK_KEY))
+        .join(marks.where("is_last").select(*BLOCK_KEY, inherited.alias("inherited")), BLOCK_KEY)
         .select("user_id", "timestamp", F.coalesce("region", "inherited").alias("region"))
     )
     events = staged.select("event_id", "user_id", "timestamp", own_region())
@@ -106,18 +104,19 @@ def fill_missing_regions(staged: DataFrame) -> DataFrame:
 
 
 def _regions_by_instant(staged: DataFrame) -> DataFrame:
-    """Per user and instant, the smallest region, and whether any event there lacks one."""
-    return (
-        in_blocks(staged, "timestamp")
-        .groupBy(*_BLOCK_KEY, "timestamp")
+    """Per user and instant, the smallest region, whether any event there lacks one, and its block."""
+    instants = (
+        staged.where(known("user_id", "timestamp"))
+        .groupBy("user_id", "timestamp")
         .agg(F.min("metadata.region").alias("region"), F.bool_or(~known("metadata.region")).alias("incomplete"))
     )
+    return in_even_blocks(instants, ["timestamp"])
 
 
 def _block_context(runs: DataFrame) -> DataFrame:
     """Per block: whether its first run ``continued`` a period (1 or 0), ``periods_before``, ``next_period``."""
     run = F.col("run")
-    blocks = runs.groupBy(*_BLOCK_KEY).agg(
+    blocks = runs.groupBy(*BLOCK_KEY).agg(
         F.count("*").alias("runs"),
         F.min_by("region", run).alias("first_region"),
         F.max_by("region", run).alias("last_region"),
@@ -130,7 +129,7 @@ def _block_context(runs: DataFrame) -> DataFrame:
     periods = F.col("runs") - F.col("continued")
     first_period = F.when(F.col("continued") == 1, F.col("second_start")).otherwise(F.col("first_start"))
     return blocks.withColumn("continued", continued).select(
-        *_BLOCK_KEY,
+        *BLOCK_KEY,
         "continued",
         (F.sum(periods).over(forwards) - periods).alias("periods_before"),
         F.min(first_period).over(later_blocks).alias("next_period"),

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from eventmart.functions.columns import or_zero
 from eventmart.functions.events import known
 from eventmart.operators.joins import rows_per_slice, salted_join
-from eventmart.operators.overlap import engagements, meet, most_crowded_first, with_group_size, withhold_most_crowded
+from eventmart.operators.overlap import (
+    engagements,
+    meet,
+    most_crowded_first,
+    most_crowded_items,
+    with_group_size,
+    withhold,
+)
 from eventmart.operators.ranking import largest_first, top_per_group, top_rows
 from eventmart.operators.staging import union_batches
 from eventmart.sources.scratch import Store, intermediate_tables, materialize
@@ -28,20 +35,18 @@ def related_content(fact: DataFrame, k: int = 5, min_shared: int = 3) -> DataFra
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2, or one busy account relates everything")
     with intermediate_tables(fact.sparkSession) as store:
-        audiences = store(with_group_size(engagements(fact), "content_id", "audience", min_shared).drop("audience"))
+        audiences = store(with_group_size(engagements(fact), ["content_id"], "audience", min_shared).drop("audience"))
         members = store(_with_crowds_and_bits(audiences))
         masks = store(members.where(known("bit")).groupBy("content_id").agg(F.bit_or("bit").alias("mask")))
-        met = store(_pairs_with_an_ordinary_user(members, masks, min_shared, store))
-        mirrored = met.select(
-            F.col("related_id").alias("content_id"), F.col("content_id").alias("related_id"), "shared_users"
-        )
-        # A pair found both ways has its full count in the first and only its heavy accounts in the second.
+        met = _pairs_with_an_ordinary_user(members, masks, min_shared, store)
+        by_anybody = _best(met.select(_both_ways("content_id", "related_id"), "shared_users"), "content_id", k)
+        # A pair in both lists has its full count in the first, and only its heavy accounts in the second.
         related = (
-            union_batches(met, mirrored, _best_by_heavy_users(masks, k, min_shared, store))
+            union_batches(by_anybody, _best_by_heavy_users(masks, k, min_shared, store))
             .groupBy("content_id", "related_id")
             .agg(F.max("shared_users").alias("shared_users"))
         )
-        best = top_per_group(related, ["content_id"], largest_first("shared_users", ["related_id"]), k)
+        best = _best(related, "content_id", k)
         return materialize(best.select("content_id", "position", "related_id", "shared_users"), "related")
 
 
@@ -51,14 +56,14 @@ def _with_crowds_and_bits(audiences: DataFrame) -> DataFrame:
     busy = audiences.groupBy("user_id").agg(F.count("*").alias("crowd")).where(F.col("crowd") > heavy_from)
     heaviest = top_rows(busy, most_crowded_first("user_id"), _MASK_BITS)
     bits = heaviest.select("user_id", F.expr("shiftleft(1L, position - 1)").alias("bit"))
-    return with_group_size(audiences, "user_id", "crowd", at_least=2).join(F.broadcast(bits), "user_id", "left")
+    return with_group_size(audiences, ["user_id"], "crowd", at_least=2).join(F.broadcast(bits), "user_id", "left")
 
 
 def _pairs_with_an_ordinary_user(members: DataFrame, masks: DataFrame, min_shared: int, store: Store) -> DataFrame:
     """Every related pair that shares a user without a bit, once, with its exact ``shared_users``."""
-    offered = withhold_most_crowded(members, "content_id", "user_id", min_shared - 1).where(~known("bit"))
+    held_back = most_crowded_items(members, "content_id", "user_id", min_shared - 1).join(masks, "content_id", "left")
     to_look_up = F.filter("withheld", lambda user: user["bit"].isNull())["user_id"]
-    offers = salted_join(offered, masks, ["content_id"], "left").select(
+    offers = withhold(members.where(~known("bit")), held_back, "content_id", "user_id").select(
         "user_id", "content_id", "cutoff", to_look_up.alias("withheld"), or_zero("mask").alias("mask")
     )
     candidates = (
@@ -95,15 +100,22 @@ def _best_by_heavy_users(masks: DataFrame, k: int, min_shared: int, store: Store
     common = F.col("a.mask").bitwiseAND(F.col("b.mask"))
     counts_here = (F.shiftright(common, 1) < F.col("bit")) & (F.bit_count(common) >= min_shared)
     met = meet(store(offers.withColumn("cutoff", F.lit(0))), ["bit"], "mask").where(counts_here)
-    both_ways = F.array(*(F.struct(f"{x}.mask", F.col(f"{y}.mask").alias("other")) for x, y in ("ab", "ba")))
-    class_pairs = met.select(F.inline(both_ways)).unionByName(classes.withColumn("other", F.col("mask")))
+    different = met.select("a.mask", F.col("b.mask").alias("other")).select(_both_ways("mask", "other"))
+    class_pairs = different.unionByName(classes.withColumn("other", F.col("mask")))
     stand_ins = top_per_group(contents, ["mask"], [F.asc("content_id")], k + 1).select(
         F.col("mask").alias("other"), F.col("content_id").alias("related_id")
     )
     partners = salted_join(class_pairs, stand_ins, ["other"]).withColumn("shared_users", _common_bits("mask", "other"))
-    best = top_per_group(partners, ["mask"], largest_first("shared_users", ["related_id"]), k + 1)
-    offered = salted_join(contents, best, ["mask"]).where(F.col("content_id") != F.col("related_id"))
-    return offered.select("content_id", "related_id", "shared_users")
+    offered = salted_join(contents, _best(partners, "mask", k + 1), ["mask"])
+    return offered.where(F.col("content_id") != F.col("related_id")).select("content_id", "related_id", "shared_users")
+
+
+def _best(pairs: DataFrame, group: str, k: int) -> DataFrame:
+    return top_per_group(pairs, [group], largest_first("shared_users", ["related_id"]), k)
+
+
+def _both_ways(one: str, other: str) -> Column:
+    return F.inline(F.array(F.struct(one, other), F.struct(F.col(other).alias(one), F.col(one).alias(other))))
 
 
 def _common_bits(one: str, other: str) -> Column:

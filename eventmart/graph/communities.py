@@ -31,8 +31,9 @@ def interaction_communities(links: DataFrame, sweeps: Sequence[int] = (10, 3)) -
         total_degree = max(edges.count(), 1)
         members = _sweep(edges.withColumn("weight", F.lit(1)), total_degree, sweeps[0], store)
         for count in sweeps[1:]:
-            collapsed = relabel_ends(edges, members).groupBy("user_id", "neighbour").agg(F.count("*").alias("weight"))
-            members = store(follow_merges(members, _sweep(store(collapsed), total_degree, count, store)))
+            between = relabel_ends(edges, members, total_degree).groupBy("user_id", "neighbour")
+            merged = _sweep(store(between.agg(F.count("*").alias("weight"))), total_degree, count, store)
+            members = store(follow_merges(members, merged, total_degree))
         named = name_groups(members).select("user_id", "degree", F.col("name").alias("community"))
         return materialize(named, "communities")
 
@@ -43,13 +44,15 @@ def _sweep(edges: DataFrame, total_degree: int, sweeps: int, store: Store) -> Da
     is_loop = F.col("user_id") == F.col("neighbour")
     # A weightless loop lets each node hear of its own group along with its neighbours' groups.
     loops = nodes.withColumns({"neighbour": F.col("user_id"), "weight": F.lit(0)})
-    outward = salted_join(edges.where(~is_loop), nodes, ["user_id"], hot=hot_keys(nodes, ["user_id"], "degree"))
+    hubs = hot_keys(nodes, ["user_id"], weight="degree", at_most=total_degree)
+    outward = salted_join(edges.where(~is_loop), nodes, ["user_id"], hot=hubs)
+    population = nodes.count()
     members = nodes.withColumn("group", F.col("user_id"))
     with repeated_join(store(outward.unionByName(loops)), ["neighbour"], store) as tell_neighbours:
         for sweep in range(sweeps):
             volumes = members.groupBy("group").agg(F.sum("degree").alias("volume"))
-            hot = hot_keys(volumes, ["group"], "volume")
-            news = salted_join(members.select(F.col("user_id").alias("neighbour"), "group"), volumes, ["group"], hot=hot)
+            senders = members.select(F.col("user_id").alias("neighbour"), "group")
+            news = salted_join(senders, volumes, ["group"], hot=hot_keys(senders, ["group"], at_most=population))
             may_move = F.pmod(F.xxhash64(F.lit(sweep), "user_id"), F.lit(100)) < _MOVING_PERCENT
             options = (
                 tell_neighbours(news)

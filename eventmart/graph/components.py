@@ -19,19 +19,22 @@ def interaction_components(links: DataFrame) -> DataFrame:
     """Each linked user's ``component``, named by its smallest user, and the ``component_size``."""
     with intermediate_tables(links.sparkSession) as store:
         edges, merges = store(neighbours(links)), []
-        while not merges or not edges.isEmpty():
+        size = remaining = edges.count()
+        while remaining or not merges:
             merge = store(_choose_groups(edges, step=len(merges)))
             merges.append(merge.drop("degree"))
-            edges = store(_edges_between_groups(edges, merge))
-        groups = reduce(lambda later, earlier: store(follow_merges(earlier, later)), reversed(merges))
+            relabelled = relabel_ends(edges, merge, remaining)
+            edges = store(relabelled.where(F.col("user_id") != F.col("neighbour")).distinct())
+            remaining = edges.count()
+        groups = store(reduce(lambda later, earlier: follow_merges(earlier, later, size), reversed(merges)))
         named = name_groups(groups).withColumnsRenamed({"name": "component", "size": "component_size"})
         return materialize(named, "components")
 
 
-def follow_merges(earlier: DataFrame, later: DataFrame) -> DataFrame:
+def follow_merges(earlier: DataFrame, later: DataFrame, edge_count: int) -> DataFrame:
     """Move each user of ``earlier`` on to the ``group`` that their group joined, as a user, in ``later``."""
     moves = later.select(F.col("user_id").alias("group"), F.col("group").alias("joined"))
-    moved = salted_join(earlier, moves, ["group"], "left")
+    moved = salted_join(earlier, moves, ["group"], "left", hot_keys(earlier, ["group"], at_most=edge_count))
     return moved.withColumn("group", F.coalesce("joined", "group")).select(*earlier.columns)
 
 
@@ -41,9 +44,9 @@ def name_groups(groups: DataFrame) -> DataFrame:
     return salted_join(groups, names, ["group"]).drop("group")
 
 
-def relabel_ends(edges: DataFrame, groups: DataFrame) -> DataFrame:
+def relabel_ends(edges: DataFrame, groups: DataFrame, edge_count: int) -> DataFrame:
     """Replace both ends of every edge by their ``group``. ``groups`` also gives each user's ``degree``."""
-    hot = hot_keys(groups, ["user_id"], weight="degree")
+    hot = hot_keys(groups, ["user_id"], weight="degree", at_most=edge_count)
     for end in ("user_id", "neighbour"):
         labelled = salted_join(edges, groups.select(F.col("user_id").alias(end), "group"), [end], hot=hot)
         edges = labelled.drop(end).withColumnRenamed("group", end)
@@ -56,7 +59,3 @@ def _choose_groups(edges: DataFrame, step: int) -> DataFrame:
 
     group = F.least(F.min(drawn("neighbour")), drawn("user_id"))["user"]
     return edges.groupBy("user_id").agg(group.alias("group"), F.count("*").alias("degree"))
-
-
-def _edges_between_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
-    return relabel_ends(edges, groups).where(F.col("user_id") != F.col("neighbour")).distinct()

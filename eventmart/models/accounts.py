@@ -17,7 +17,7 @@ PACE = ("events_per_day", "events_per_minute", "peak_per_minute", "hours_per_day
 BEHAVIOUR = ("volume", *PACE, *(f"{kind}_share" for kind in EVENT_TYPES))
 
 # Signs of an unusual account. Each is a share or the logarithm of a count, so it lies between 0 and 44.
-_SIGNS = (*PACE, "regions", "devices")
+_SIGNS = (*PACE, "regions", "platforms")
 _LEVELS_PER_UNIT = 20
 
 
@@ -88,11 +88,8 @@ def unusual_account_scores(staged: DataFrame) -> DataFrame:
     (after ECOD; Li et al., 2022). ``main_sign`` adds most. Values are compared in steps of a twentieth, so
     the broadcast table of surprises has under a thousand rows per sign.
     """
-    variety = (
-        dim_user_platforms(staged)
-        .groupBy("user_id")
-        .agg(F.log1p(F.count_distinct("region")).alias("regions"), F.log1p(F.count_distinct("platform")).alias("devices"))
-    )
+    distinct = [F.log1p(F.count_distinct(column)).alias(f"{column}s") for column in ("region", "platform")]
+    variety = dim_user_platforms(staged).groupBy("user_id").agg(*distinct)
     accounts = materialize(account_behaviour(staged, "timestamp").join(variety, "user_id"), "accounts")
     level = F.floor(F.col("value") * _LEVELS_PER_UNIT)
     signs = accounts.unpivot(["user_id", "events"], _SIGNS, "sign", "value").withColumn("level", level)

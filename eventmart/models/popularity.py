@@ -3,12 +3,12 @@
 from datetime import date, timedelta
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.analytics.content import posting_times, reactions_after
 from eventmart.functions.events import is_type
-from eventmart.functions.times import DAY, HOUR, is_between, wall_clock
+from eventmart.functions.times import DAY, HOUR, is_between
 from eventmart.models.linear import LinearModel, fit_regressor
 
 _WEEK_DAYS = 7
@@ -20,23 +20,24 @@ _COUNTS = ("early", "early_users", "early_shares", *_PHASES)
 
 def train_popularity_model(fact: DataFrame, cutoff: date) -> LinearModel:
     """Learn from the posts whose first week was over by ``cutoff``."""
-    finished = _posts(fact, F.col("posted_at") <= wall_clock(cutoff - timedelta(_WEEK_DAYS)))
+    finished = _posts(fact, date.min, cutoff - timedelta(_WEEK_DAYS))
     return fit_regressor(finished, [f"log_{name}" for name in _COUNTS], F.log1p("later"))
 
 
 def predict_popularity(fact: DataFrame, start: date, end: date, model: LinearModel) -> DataFrame:
     """For content posted from ``start`` until before ``end``: reactions ``early``, ``later`` and ``predicted``."""
     predicted = F.greatest(F.expm1(model.value()), F.lit(0.0))
-    posts = _posts(fact, is_between("posted_at", start, end))
+    posts = _posts(fact, start, end)
     return posts.select("content_id", "early", "later", predicted.alias("predicted"))
 
 
-def _posts(fact: DataFrame, chosen: Column) -> DataFrame:
-    posts = posting_times(fact).where(chosen)
+def _posts(fact: DataFrame, start: date, end: date) -> DataFrame:
+    posts = posting_times(fact).where(is_between("posted_at", start, end))
+    first_weeks = fact.where(is_between("event_time", start, end + timedelta(_WEEK_DAYS)))
     delay = F.col("delay")
     is_early = delay < DAY
     counts = (
-        reactions_after(fact, posts)
+        reactions_after(first_weeks, posts)
         .where(delay < _WEEK_DAYS * DAY)
         .groupBy("content_id")
         .agg(
@@ -45,8 +46,8 @@ def _posts(fact: DataFrame, chosen: Column) -> DataFrame:
             F.count_distinct(F.when(is_early, F.col("user_id"))).alias("early_users"),
             F.count_if(is_early & is_type("share")).alias("early_shares"),
             *(
-                F.count_if((delay >= start * HOUR) & (delay < end * HOUR)).alias(name)
-                for name, (start, end) in _PHASES.items()
+                F.count_if((delay >= since * HOUR) & (delay < until * HOUR)).alias(name)
+                for name, (since, until) in _PHASES.items()
             ),
         )
     )

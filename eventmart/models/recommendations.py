@@ -29,17 +29,18 @@ def creator_recommendations(links: DataFrame, k: int = 10) -> DataFrame:
         links = store(links.select("source", "target"))
         counts = store(link_counts(links))
         circles = interaction_communities(links, _CIRCLE_SWEEPS).select("user_id", F.col("community").alias("circle"))
-        fans = store(with_group_size(counts.where("links_out > 0").join(circles, "user_id"), "circle", "members"))
+        fans = store(with_group_size(counts.where("links_out > 0").join(circles, "user_id"), ["circle"], "members"))
         creators = counts.where("links_in > 0").select(F.col("user_id").alias("creator_id"), "links_in")
         overall = store(rank_by_count(creators, "links_in", ["creator_id"]))
         existing = links.toDF("user_id", "creator_id")
 
         wanted = store(_positions_to_try(fans, k))
-        candidates = salted_join(wanted, _circle_lists(existing, fans, overall, store), ["circle", "position"])
-        candidates = candidates.unionByName(salted_join(wanted, overall, ["position"]).withColumn("in_circle", F.lit(0)))
+        from_circle = salted_join(wanted, _circle_lists(existing, fans, overall, store), ["circle", "position"])
+        from_overall = salted_join(wanted, overall, ["position"]).withColumn("in_circle", F.lit(0))
         prior = F.col("links_in") / (fans.count() + 1)
         scored = (
-            candidates.where(F.col("user_id") != F.col("creator_id"))
+            from_circle.unionByName(from_overall)
+            .where(F.col("user_id") != F.col("creator_id"))
             .groupBy("user_id", "creator_id")
             .agg(F.max((F.col("in_circle") + prior) / (F.col("members") + 1)).alias("score"))
             .join(existing, ["user_id", "creator_id"], "left_anti")
@@ -55,7 +56,8 @@ def _circle_lists(existing: DataFrame, fans: DataFrame, overall: DataFrame, stor
         .groupBy("circle", "creator_id")
         .agg(F.count("*").alias("in_circle"))
     )
-    listed = store(salted_join(store(known_to_circle), overall.withColumnRenamed("position", "overall"), ["creator_id"]))
+    standings = overall.withColumnRenamed("position", "overall")
+    listed = store(salted_join(store(known_to_circle), standings, ["creator_id"]))
     tier = [-F.col("in_circle"), F.floor(F.col("overall") / _POSITIONS_PER_TASK)]
     return with_position(listed, largest_first("in_circle", ["overall"]), tier, within=["circle"]).drop("overall")
 

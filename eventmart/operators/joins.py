@@ -11,12 +11,12 @@ from eventmart.sources.scratch import Store, cached
 ROWS_PER_SLICE_SETTING = "spark.eventmart.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 250_000
 
-# Enough slices to occupy every core of a large cluster with one key.
-MAX_SLICES = 8192
+# Keys are counted in this many hash buckets, which bounds both the counting shuffle and the broadcast.
+KEY_BUCKETS = 16_384
 
-# The broadcast list of hot keys has at most this many entries, of 12 bytes each. A key that is not among
-# them holds less than 1 / MAX_HOT_KEYS of the rows, and is joined in the ordinary way.
-MAX_HOT_KEYS = 10_000
+# A key gets no more than its share of this many slices. So a key with under 1/4096 of the rows is joined in
+# the ordinary way, and copying whole buckets grows the other side by about a quarter at most.
+TOTAL_SLICES = 4096
 
 
 def rows_per_slice(spark: SparkSession) -> int:
@@ -24,26 +24,24 @@ def rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
 
 
-def slices_for(rows: Column, per_slice: int) -> Column:
-    """Into how many slices a key with that many rows is cut: at least 1."""
-    return F.least(F.greatest(F.ceil(rows / per_slice), F.lit(1)), F.lit(MAX_SLICES)).cast("int")
+def hot_keys(rows: DataFrame, on: Sequence[str], weight: str | None = None, at_most: int | None = None) -> DataFrame:
+    """The buckets of keys that :func:`salted_join` should split, and into how many slices.
 
-
-def hot_keys(
-    rows: DataFrame, on: Sequence[str], weight: str | None = None, per_slice: int | None = None
-) -> DataFrame:
-    """The keys that :func:`salted_join` should split. A row stands for ``weight`` rows, if that is given."""
-    per_slice = per_slice or rows_per_slice(rows.sparkSession)
-    size = F.count("*") if weight is None else F.sum(weight)
+    A row stands for ``weight`` rows, if that is given. A caller who knows that there are ``at_most`` so
+    many rows in all saves the count whenever even those would fit one slice.
+    """
+    per_slice = rows_per_slice(rows.sparkSession)
+    if at_most is not None and at_most <= per_slice:
+        return _no_hot_keys(rows.sparkSession)
+    size = F.col("size")
+    slices = F.ceil(F.least(size / per_slice, size / F.col("total") * TOTAL_SLICES))
     return (
-        rows.groupBy(*on)
-        .agg(size.alias("_rows"))
-        .where(F.col("_rows") > per_slice)
-        .select(F.xxhash64(*on).alias("_key"), "_rows")
-        .orderBy(F.desc("_rows"), "_key")
-        .limit(MAX_HOT_KEYS)
-        .groupBy("_key")
-        .agg(slices_for(F.max("_rows"), per_slice).alias("_slices"))
+        rows.groupBy(_bucket(on).alias("_bucket"))
+        .agg((F.count("*") if weight is None else F.sum(weight)).alias("size"))
+        .agg(F.sum(size).alias("total"), F.collect_list(F.when(size > per_slice, F.struct("*"))).alias("large"))
+        .select("total", F.inline("large"))
+        .select("_bucket", slices.cast("int").alias("_slices"))
+        .where(F.col("_slices") > 1)
     )
 
 
@@ -54,8 +52,8 @@ def salted_join(
 
     Adaptive execution splits a skewed join only if both sides are shuffled for it, which is not so when
     ``other`` was just aggregated by the key. Here each row of a hot key goes to one slice, by a hash of
-    its values so that retries agree, and the matching rows of ``other`` go to every slice. Other keys are
-    not copied. Identical rows share a slice, which adaptive execution is now able to split.
+    its values so that retries agree, and the matching rows of ``other`` go to every slice. Identical rows
+    share a slice, which adaptive execution is now able to split.
 
     ``hot`` is the result of :func:`hot_keys`, for callers that have the key counts already.
     """
@@ -72,7 +70,8 @@ def repeated_join(rows: DataFrame, on: Sequence[str], store: Store) -> Iterator[
     ``rows`` is sliced, shuffled and sorted once and then cached, so that each step moves only the other side.
     """
     hot = store(hot_keys(rows, on))
-    hot = None if hot.isEmpty() else hot
+    if hot.isEmpty():
+        hot = _no_hot_keys(rows.sparkSession)
     key = [*on, "_slice"]
     arranged = _in_one_slice(rows, on, hot).repartition(*key).sortWithinPartitions(*key)
     with cached(arranged):
@@ -86,16 +85,23 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _in_one_slice(rows: DataFrame, on: Sequence[str], hot: DataFrame | None) -> DataFrame:
+def _no_hot_keys(spark: SparkSession) -> DataFrame:
+    """The optimizer can see that this is empty, and drops every join with it."""
+    return spark.sql("SELECT 0L AS _bucket, 1 AS _slices WHERE false")
+
+
+def _bucket(on: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*on), F.lit(KEY_BUCKETS))
+
+
+def _in_one_slice(rows: DataFrame, on: Sequence[str], hot: DataFrame) -> DataFrame:
     return _sliced(rows, on, hot, F.coalesce(F.pmod(F.hash(*rows.columns), "_slices"), F.lit(0)))
 
 
-def _in_every_slice(rows: DataFrame, on: Sequence[str], hot: DataFrame | None) -> DataFrame:
+def _in_every_slice(rows: DataFrame, on: Sequence[str], hot: DataFrame) -> DataFrame:
     return _sliced(rows, on, hot, F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1)))
 
 
-def _sliced(rows: DataFrame, on: Sequence[str], hot: DataFrame | None, number: Column) -> DataFrame:
-    if hot is None:
-        return rows.withColumn("_slice", F.lit(0))
-    marked = rows.withColumn("_key", F.xxhash64(*on)).join(F.broadcast(hot), "_key", "left")
+def _sliced(rows: DataFrame, on: Sequence[str], hot: DataFrame, number: Column) -> DataFrame:
+    marked = rows.withColumn("_bucket", _bucket(on)).join(F.broadcast(hot), "_bucket", "left")
     return marked.select(*rows.columns, number.alias("_slice"))

@@ -24,10 +24,10 @@ def engagements(fact: DataFrame) -> DataFrame:
     return fact.where(filled("user_id", "content_id")).select("user_id", "content_id").distinct()
 
 
-def with_group_size(rows: DataFrame, key: str, name: str, at_least: int = 1) -> DataFrame:
+def with_group_size(rows: DataFrame, key: Sequence[str], name: str, at_least: int = 1) -> DataFrame:
     """The rows whose ``key`` has ``at_least`` that many rows, with their number as ``name``."""
-    sizes = rows.groupBy(key).agg(F.count("*").alias(name))
-    return salted_join(rows, sizes.where(F.col(name) >= at_least), [key], hot=hot_keys(sizes, [key], weight=name))
+    sizes = rows.groupBy(*key).agg(F.count("*").alias(name))
+    return salted_join(rows, sizes.where(F.col(name) >= at_least), key, hot=hot_keys(sizes, key, weight=name))
 
 
 def most_crowded_first(item: str) -> list[Column]:
@@ -35,19 +35,19 @@ def most_crowded_first(item: str) -> list[Column]:
     return [F.desc("crowd"), F.desc(item)]
 
 
-def withhold_most_crowded(members: DataFrame, owner: str, item: str, count: int) -> DataFrame:
-    """Leave out each owner's ``count`` rows with the largest ``crowd``.
-
-    The remaining rows carry their owner's ``cutoff``, and the rows left out as the array ``withheld``.
-    """
-    place = F.struct("crowd", item)
-    details = [name for name in members.columns if name not in (owner, "crowd")]
-    held_back = (
+def most_crowded_items(members: DataFrame, owner: str, item: str, count: int) -> DataFrame:
+    """Per owner, the ``count`` rows with the largest ``crowd`` as the array ``withheld``, and their ``cutoff``."""
+    details = F.struct(*(name for name in members.columns if name not in (owner, "crowd")))
+    return (
         top_per_group(members, [owner], most_crowded_first(item), count)
         .groupBy(owner)
-        .agg(F.min(place).alias("cutoff"), F.sort_array(F.collect_list(F.struct(*details))).alias("withheld"))
+        .agg(F.min(F.struct("crowd", item)).alias("cutoff"), F.sort_array(F.collect_list(details)).alias("withheld"))
     )
-    return salted_join(members, held_back, [owner]).where(place < F.col("cutoff"))
+
+
+def withhold(rows: DataFrame, held_back: DataFrame, owner: str, item: str) -> DataFrame:
+    """The rows that their owners do not withhold, each with the columns of :func:`most_crowded_items`."""
+    return salted_join(rows, held_back, [owner]).where(~F.array_contains(f"withheld.{item}", F.col(item)))
 
 
 def meet(offers: DataFrame, on: Sequence[str], owner: str) -> DataFrame:

@@ -1,30 +1,51 @@
 """Following users and counts through time, when one user may hold a large share of all events.
 
-A window over a user's events would put all of them into one task. Instead, events are handled within
-short blocks of time, and only one summary row per block meets the user's other blocks. The calendar
-bounds how many of those there are, however active the user is.
+A window over a user's events would put all of them into one task. Instead, a user's timeline is cut into
+blocks that are handled apart, and only one summary row per block meets the user's other blocks. Blocks are
+cut by the clock where an aggregate can summarise them, and by size where their rows must be seen in order.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions.events import known
 from eventmart.functions.times import MINUTE, micros_between, time_block
+from eventmart.sources.scratch import materialize
 
 SESSION_GAP = 30 * MINUTE
-BLOCK_LENGTH = 10 * MINUTE
+BLOCK_KEY = ["user_id", "block"]
 
 
-def in_blocks(events: DataFrame, time: str, length: int = BLOCK_LENGTH) -> DataFrame:
-    """The rows with a user and a time, each with the ``block`` of time that it falls into."""
+def in_clock_blocks(events: DataFrame, time: str, length: int) -> DataFrame:
+    """The rows with a user and a time, each with the ``block`` of ``length`` microseconds that it falls into."""
     return events.where(known("user_id", time)).withColumn("block", time_block(time, length))
 
 
+def in_even_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``block``: the range partition, by user and ``order``, that each of the distinct rows falls into.
+
+    No block outgrows a task, however much a user does in however short a time. The ranges are drawn anew
+    for every execution, so store whatever is derived from them before using it twice.
+    """
+    return rows.repartitionByRange("user_id", *order).withColumn("block", F.spark_partition_id())
+
+
+def with_running_total(rows: DataFrame, time: str, change: str, name: str) -> DataFrame:
+    """Add each user's sum of ``change`` so far, to rows that are unique by user and ``time``."""
+    in_block = F.sum(change).over(Window.partitionBy(*BLOCK_KEY).orderBy(time))
+    blocks = materialize(in_even_blocks(rows, [time]).withColumn(name, in_block), "running")
+    earlier = F.sum("_net").over(Window.partitionBy("user_id").orderBy("block")) - F.col("_net")
+    carried = blocks.groupBy(*BLOCK_KEY).agg(F.sum(change).alias("_net")).withColumn("_earlier", earlier)
+    return blocks.join(carried, BLOCK_KEY).select(*rows.columns, (F.col(name) + F.col("_earlier")).alias(name))
+
+
 def activity_spans(events: DataFrame, time: str, gap: int = SESSION_GAP) -> DataFrame:
     """``started``, ``ended`` and ``events`` per user and block. A block is too short to hold a session break."""
     return (
-        in_blocks(events, time, gap)
-        .groupBy("user_id", "block")
+        in_clock_blocks(events, time, gap)
+        .groupBy(*BLOCK_KEY)
         .agg(F.min(time).alias("started"), F.max(time).alias("ended"), F.count("*").alias("events"))
     )
 

@@ -12,6 +12,8 @@ from eventmart.sources.locations import require_apart
 from eventmart.sources.parquet import read_nanosecond_staging, write_staging
 from eventmart.sources.scratch import cached
 
+_EVENTS_PER_STAGING_FILE = 2_000_000
+
 
 class RejectedInput(ValueError):
     """A strict ingest met a malformed file or an event with a bad time."""
@@ -42,7 +44,9 @@ def stage_decoded(decoded: DataFrame, staging: str, quarantine: str, strict: boo
             f"{outcomes[MALFORMED_FILE]} malformed files and {outcomes[BAD_TIME]} events with a bad time; "
             f"see {quarantine}"
         )
-    write_staging(staged_rows(decoded), staging)
+    # Many small batches make many small partitions, and each would become a file of its own.
+    writers = max(decoded.sparkSession.sparkContext.defaultParallelism, outcomes[STAGED] // _EVENTS_PER_STAGING_FILE)
+    write_staging(staged_rows(decoded).coalesce(writers), staging)
     return outcomes
 
 

@@ -85,15 +85,17 @@ def read_batch_files(spark: SparkSession, landing: str, names: Sequence[str] | N
 
     The lines of a JSON Lines file come joined into one array, so all well-formed bodies look alike.
     """
-    root = Location(spark, landing)
-    paths = landing if names is None else [f"{landing}/{_escape_glob(name)}" for name in names]
-    files = _binary_files(spark, paths)
-    return _bodies(files, root).unionByName(_zero_byte_files(files, root))
+    root, files = Location(spark, landing), _binary_files(spark, landing)
+    # A condition on the path alone is applied to Spark's listing, so other files are never opened.
+    is_wanted = F.lit(True) if names is None else _is_named(names)
+    bodies = _bodies(files, root).where(is_wanted)
+    return bodies.unionByName(_zero_byte_files(_listed_names(files, root).where(is_wanted), bodies))
 
 
 def read_zero_byte_files(spark: SparkSession, landing: str) -> DataFrame:
     """Like :func:`read_batch_files`, for just the files that :func:`stream_batch_files` cannot show."""
-    return _zero_byte_files(_binary_files(spark, landing), Location(spark, landing))
+    root, files = Location(spark, landing), _binary_files(spark, landing)
+    return _zero_byte_files(_listed_names(files, root), _bodies(files, root))
 
 
 def stream_batch_files(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -145,16 +147,18 @@ def _batch_names(landing: Location) -> list[str]:
     return [name.removesuffix(".json") for name in landing.child_names() if name.startswith(_BATCH_PREFIX)]
 
 
-def _escape_glob(name: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
+def _is_named(names: Sequence[str]) -> Column:
+    """As SQL text, a long list reaches Spark in one call. Written in hexadecimal, no name needs quoting."""
+    listed = ", ".join(f"'{name.encode().hex().upper()}'" for name in names)
+    return F.expr(f"hex(file_name) IN ({listed})") if names else F.lit(False)
 
 
 def _names_frame(spark: SparkSession, column: str, names: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({column: pa.array(names, pa.string())}))
 
 
-def _binary_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    return spark.read.format("binaryFile").options(**_JSON_FILES).load(paths)
+def _binary_files(spark: SparkSession, landing: str) -> DataFrame:
+    return spark.read.format("binaryFile").options(**_JSON_FILES).load(landing)
 
 
 def _file_name(uri: Column, root: Location) -> Column:
@@ -178,7 +182,6 @@ def _bodies(files: DataFrame, root: Location) -> DataFrame:
     )
 
 
-def _zero_byte_files(files: DataFrame, root: Location) -> DataFrame:
+def _zero_byte_files(listed: DataFrame, scanned: DataFrame) -> DataFrame:
     """Spark lists files without content but never scans them, so they are the difference of the two."""
-    scanned = _bodies(files, root).select("file_name")
-    return _listed_names(files, root).join(scanned, "file_name", "left_anti").withColumn("body", F.lit(""))
+    return listed.join(scanned, "file_name", "left_anti").withColumn("body", F.lit(""))

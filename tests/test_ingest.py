@@ -15,7 +15,7 @@ from eventmart.plans.ingest import RejectedInput, ingest_and_stage, restage_nano
 from eventmart.sources.datasets import read_table
 from eventmart.sources.locations import CommitLog
 from eventmart.sources.parquet import read_staging
-from tests.support import bag, batch_body, data_files, frame, ordered, write_files
+from tests.support import bag, batch_body, data_files, frame, ordered, settings, write_files
 
 
 @pytest.fixture
@@ -84,13 +84,14 @@ def test_an_incremental_run_opens_only_new_files(spark, tmp_path, staging):
     landing = write_files(tmp_path / "landing", {"a.json": batch_body("a"), "zero.json": ""})
     ingest_new_files(spark, landing, staging, state)
     first_files = data_files(staging)
-    write_files(tmp_path / "landing", {"a.json": batch_body("changed"), "copy [1]+%.json": batch_body("a")})
-    assert [ingest_new_files(spark, landing, staging, state) for _ in range(2)] == [2, 3]
+    write_files(tmp_path / "landing", {"a.json": "too long to be opened" * 100, "copy's [1]+%é.json": batch_body("a")})
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": 1000}):
+        assert [ingest_new_files(spark, landing, staging, state) for _ in range(2)] == [2, 3]
     assert staged_ids(spark, staging) == ["a", "a"]
     assert first_files.items() <= data_files(staging).items()
     assert sorted(ordered(read_ledger(spark, state))) == [
         ("a.json", 1, "loaded", 1),
-        ("copy [1]+%.json", 2, "loaded", 1),
+        ("copy's [1]+%é.json", 2, "loaded", 1),
         ("zero.json", 1, "rejected", 0),
     ]
 

@@ -14,7 +14,7 @@ from eventmart.analytics.abuse import coordinated_accounts, similar_accounts
 from eventmart.analytics.related import related_content
 from eventmart.functions.times import MINUTE
 from eventmart.operators import joins
-from eventmart.operators.overlap import meet, with_group_size, withhold_most_crowded
+from eventmart.operators.overlap import meet, most_crowded_items, with_group_size, withhold
 from eventmart.operators.percentiles import exact_percentiles
 from eventmart.operators.ranking import order_by_measure
 from tests.awkward import ODD_TEXT
@@ -51,8 +51,9 @@ def sets_by(rows, owner, item):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one_even_with_more_hot_keys_than_it_lists(spark, skewed, monkeypatch, how):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 5)
+@pytest.mark.parametrize("buckets", [5, joins.KEY_BUCKETS])
+def test_a_salted_join_equals_a_plain_one_also_when_keys_share_a_bucket(spark, skewed, monkeypatch, how, buckets):
+    monkeypatch.setattr(joins, "KEY_BUCKETS", buckets)
     other = frame(spark, [(-1, "a"), (-1, "b"), (2, "c"), (7, "d"), (None, "e"), (99, "f")], "key long, value string")
     assert bag(joins.salted_join(skewed, other, ["key"], how)) == bag(skewed.join(other, ["key"], how))
 
@@ -93,8 +94,9 @@ def test_percentiles_are_exact_for_any_spread_of_values(spark):
 
 def test_an_item_that_everybody_holds_forms_no_pairs(spark):
     items = F.array(F.lit(-1), F.lit(-2), F.floor(F.col("id") / 2))
-    members = with_group_size(spark.range(2000).withColumn("item", F.explode(items)), "item", "crowd")
-    assert meet(withhold_most_crowded(members, "id", "item", 2), ["item"], "id").count() == 1000
+    members = with_group_size(spark.range(2000).withColumn("item", F.explode(items)), ["item"], "crowd")
+    offers = withhold(members, most_crowded_items(members, "id", "item", 2), "id", "item")
+    assert meet(offers, ["item"], "id").count() == 1000
 
 
 @pytest.mark.parametrize(("rows_per_slice", "k", "min_shared"), [(4, 5, 3), (4, 2, 2), (150, 3, 4), (10**6, 5, 3)])
