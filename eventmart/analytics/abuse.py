@@ -6,46 +6,41 @@ from pyspark.sql import functions as F
 from eventmart.functions.columns import first_row, total_if
 from eventmart.functions.events import filled, is_reaction, known
 from eventmart.functions.times import MINUTE, epoch_micros, event_date, from_epoch_micros, time_block
-from eventmart.operators.joins import salted_join
+from eventmart.operators.joins import hot_keys, salted_join
 from eventmart.operators.overlap import engagements, meet, most_crowded_items, with_group_size, withhold
-from eventmart.operators.timelines import BLOCK_KEY, in_clock_blocks, with_running_total
-from eventmart.sources.scratch import intermediate_tables, materialize
+from eventmart.operators.timelines import Timeline, per_timeline
+from eventmart.sources.scratch import Store, intermediate_tables, materialize
 
-# Contents of equal crowd are put into this many places of the order, so that a cutoff can fall among them.
-_PLACES_PER_CROWD = 16
+# Where two accounts can coincide: a meeting covers one slot of time and the slot before.
+_PLACE = ("content_id", "event_type", "meeting")
+
+# Contents of equal crowd are put into this many ranks of the order, so that a cutoff can fall among them.
+_RANKS_PER_CROWD = 16
 
 
 def burst_accounts(fact: DataFrame, min_events: int = 10, span: int = MINUTE) -> DataFrame:
     """Accounts with at least ``min_events`` distinct events within ``span``: their peak, and on how many days.
 
-    An event raises its account's load, and lowers it again ``span`` later. That running total is needed only
-    where two adjacent blocks of time hold enough rows for a burst, which a count per block tells first.
+    An event raises its account's load, and lowers it again ``span`` later. Unlike a sliding window, that
+    running total costs the same however many events fall within the span.
     """
-    block, micros, load = F.col("block"), F.col("micros"), F.col("load")
-    events = in_clock_blocks(fact, "event_time", span).select(*BLOCK_KEY, "event_time", "event_id")
-    busy_blocks = (
-        events.select("user_id", F.explode(F.array(block, block + span)).alias("block"))
-        .groupBy(*BLOCK_KEY)
-        .count()
-        .where(F.col("count") >= min_events)
-        .select("user_id", F.explode(F.array(block, block - span)).alias("block"))
-    )
+    micros, load = F.col("micros"), F.col("load")
     effects = [
-        F.struct((epoch_micros("event_time") + delay).alias("micros"), F.lit(change).alias("change"))
+        F.struct((micros + delay).alias("micros"), F.lit(change).alias("change"))
         for delay, change in [(0, 1), (span, -1)]
     ]
-    changes = (
-        salted_join(events, busy_blocks, BLOCK_KEY, "left_semi")
-        .distinct()
-        .select("user_id", F.inline(F.array(*effects)))
-        .groupBy("user_id", "micros")
-        .agg(F.sum("change").alias("net"), F.bool_or(F.col("change") > 0).alias("has_event"))
-    )
+
+    def loads(events: DataFrame, timeline: Timeline) -> DataFrame:
+        changes = events.distinct().select("user_id", F.inline(F.array(*effects)))
+        # Within an instant the load falls before it rises, so the last rise shows the instant's true load.
+        return timeline.with_running_total(changes, ["micros", "change"], F.col("change"), "load")
+
+    events = fact.where(known("user_id", "event_time"))
     time = from_epoch_micros(micros)
     peak = first_row([load.alias("peak_events"), time.alias("peak_time")], [-load, micros])
     return (
-        with_running_total(changes, "micros", "net", "load")
-        .where(F.col("has_event") & (load >= min_events))
+        per_timeline(events.select("user_id", "event_id", epoch_micros("event_time").alias("micros")), loads)
+        .where((F.col("change") > 0) & (load >= min_events))
         .groupBy("user_id")
         .agg(peak.alias("peak"), F.count_distinct(event_date(time)).alias("burst_days"))
         .select("user_id", "peak.*", "burst_days")
@@ -61,15 +56,14 @@ def coordinated_accounts(fact: DataFrame, min_contents: int = 5, span: int = 5 *
     """
     if min_contents < 2:
         raise ValueError("min_contents must be at least 2, or one viral post pairs up everybody")
-    place, withheld = ["content_id", "event_type", "meeting"], max(min_contents - 2, 1)
+    withheld = max(min_contents - 2, 1)
     with intermediate_tables(fact.sparkSession) as store:
-        slots = store(_reaction_slots(fact, span))
-        everywhere = slots.withColumn("meeting", F.explode(F.array("slot", F.col("slot") + span))).drop("slot")
-        visits = store(with_group_size(everywhere, place, "company", at_least=2).drop("company"))
-        members = with_group_size(engagements(visits), ["content_id"], "crowd", at_least=2)
+        visits = store(_visits_in_company(fact, span, store))
+        busy, viral = hot_keys(visits, ["user_id"]), hot_keys(visits, ["content_id"])
+        members = with_group_size(engagements(visits), ["content_id"], "crowd", at_least=2, hot=viral)
         held_back = most_crowded_items(members, "user_id", "content_id", withheld)
         candidates = store(
-            meet(store(withhold(visits, held_back, "user_id", "content_id")), place, "user_id")
+            meet(store(withhold(visits, held_back, "user_id", "content_id", busy)), _PLACE, "user_id")
             .where(_within(span, "a.times", "b.times"))
             .groupBy("a.user_id", F.col("b.user_id").alias("partner"), "a.withheld")
             .agg(F.count_distinct("content_id").alias("contents"))
@@ -79,7 +73,7 @@ def coordinated_accounts(fact: DataFrame, min_contents: int = 5, span: int = 5 *
         partner_visits = visits.withColumnsRenamed({"user_id": "partner", "times": "partner_times"})
         found = (
             salted_join(lookups, visits, ["user_id", "content_id"])
-            .join(partner_visits, ["partner", *place])
+            .join(partner_visits, ["partner", *_PLACE])
             .where(_within(span, "times", "partner_times"))
             .groupBy("user_id", "partner")
             .agg(F.count_distinct("content_id").alias("contents"))
@@ -101,14 +95,15 @@ def similar_accounts(fact: DataFrame, min_jaccard: float = 0.5, min_contents: in
     def jaccard(shared: Column) -> Column:
         return shared / (F.col("sizes") - shared)
 
-    place = F.col("crowd") * _PLACES_PER_CROWD + F.pmod(F.hash("content_id"), F.lit(_PLACES_PER_CROWD))
+    rank = F.col("crowd") * _RANKS_PER_CROWD + F.pmod(F.hash("content_id"), F.lit(_RANKS_PER_CROWD))
+    busy = hot_keys(fact, ["user_id"])
     with intermediate_tables(fact.sparkSession) as store:
-        sets = store(with_group_size(engagements(fact), ["user_id"], "size", at_least=min_contents))
-        placed = store(with_group_size(sets, ["content_id"], "crowd", at_least=2).withColumn("place", place))
-        members = store(salted_join(placed, _cutoffs(placed, min_jaccard), ["user_id"]))
-        is_offered = F.col("place") <= F.col("cutoff")
+        sets = store(with_group_size(engagements(fact), ["user_id"], "size", at_least=min_contents, hot=busy))
+        ranked = store(with_group_size(sets, ["content_id"], "crowd", at_least=2).withColumn("rank", rank))
+        members = store(salted_join(ranked, _cutoffs(ranked, min_jaccard), ["user_id"], hot=busy))
+        is_offered = F.col("rank") <= F.col("cutoff")
         candidates = store(
-            meet(members.where(is_offered).drop("crowd", "place"), ["content_id"], "user_id")
+            meet(members.where(is_offered).drop("crowd", "rank"), ["content_id"], "user_id")
             .where(F.least("a.size", "b.size") / F.greatest("a.size", "b.size") >= min_jaccard)
             .groupBy(
                 "a.user_id",
@@ -120,7 +115,8 @@ def similar_accounts(fact: DataFrame, min_jaccard: float = 0.5, min_contents: in
             .where(jaccard(F.col("shared") + F.col("withheld")) >= min_jaccard)
             .drop("withheld")
         )
-        lookups = salted_join(members.where(~is_offered).select("user_id", "content_id"), candidates, ["user_id"])
+        held_back = members.where(~is_offered).select("user_id", "content_id")
+        lookups = salted_join(held_back, candidates, ["user_id"], hot=busy)
         partner_sets = members.select(F.col("user_id").alias("partner"), "content_id")
         found = lookups.join(partner_sets, ["partner", "content_id"], "left_semi")
         counted = (
@@ -132,13 +128,25 @@ def similar_accounts(fact: DataFrame, min_jaccard: float = 0.5, min_contents: in
         return materialize(counted.where(F.col("jaccard") >= min_jaccard), "similar")
 
 
-def _reaction_slots(fact: DataFrame, span: int) -> DataFrame:
-    """Reactions in one slot are always close enough, so only a slot's first and last ``times`` matter."""
-    micros = epoch_micros("event_time")
-    return (
+def _visits_in_company(fact: DataFrame, span: int, store: Store) -> DataFrame:
+    """Each account's slots of time at every place that has a second reaction, which most places lack.
+
+    Reactions in one slot are always close enough, so only a slot's first and last ``times`` matter.
+    """
+    micros, slot = epoch_micros("event_time"), F.col("slot")
+    reactions = (
         fact.where(is_reaction() & known("event_time") & filled("user_id", "content_id"))
-        .groupBy("user_id", "content_id", "event_type", time_block("event_time", span).alias("slot"))
+        .select("user_id", "content_id", "event_type", "event_time", time_block("event_time", span).alias("slot"))
+        .withColumn("meeting", F.explode(F.array(slot, slot + span)))
+        # Counting by hash keeps the shuffle narrow. A collision only lets a lone reaction through.
+        .withColumn("place", F.xxhash64(*_PLACE))
+    )
+    shared = store(reactions.groupBy("place").count().where(F.col("count") > 1))
+    return (
+        salted_join(reactions, shared, ["place"], "left_semi", hot_keys(shared, ["place"], weight="count"))
+        .groupBy("user_id", *_PLACE, slot)
         .agg(F.struct(F.min(micros).alias("first"), F.max(micros).alias("last")).alias("times"))
+        .drop("slot")
     )
 
 
@@ -150,17 +158,17 @@ def _ordered_pair() -> list[Column]:
     return [F.least("user_id", "partner").alias("user_a"), F.greatest("user_id", "partner").alias("user_b")]
 
 
-def _cutoffs(placed: DataFrame, min_jaccard: float) -> DataFrame:
-    """Per account, the last place that it offers and how many contents it withholds beyond that.
+def _cutoffs(ranked: DataFrame, min_jaccard: float) -> DataFrame:
+    """Per account, the last rank that it offers and how many contents it withholds beyond that.
 
-    The window runs over an account's occupied places, which are few even if its contents are countless.
+    The window runs over an account's occupied ranks, which are few even if its contents are countless.
     An account that could withhold all its shared contents is similar to nobody and gets no row.
     """
-    from_the_top = F.sum("count").over(Window.partitionBy("user_id").orderBy(F.desc("place")))
+    from_the_top = F.sum("count").over(Window.partitionBy("user_id").orderBy(F.desc("rank")))
     is_withheld = F.col("from_the_top") / F.col("size") < min_jaccard
-    cutoff = F.max(F.when(~is_withheld, F.col("place")))
+    cutoff = F.max(F.when(~is_withheld, F.col("rank")))
     return (
-        placed.groupBy("user_id", "size", "place")
+        ranked.groupBy("user_id", "size", "rank")
         .count()
         .withColumn("from_the_top", from_the_top)
         .groupBy("user_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventmart.functions.columns import first_row, total_if
 from eventmart.functions.events import EVENT_TYPES, is_type, known, own_platform, own_region
 from eventmart.functions.times import event_date, week_start
-from eventmart.operators.timelines import fill_calendar
+from eventmart.operators.calendar import fill_calendar
 
 _ACTIVITY_SPANS = {"dau": 1, "wau": 7, "mau": 30}
 

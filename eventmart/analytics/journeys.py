@@ -2,21 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions.events import is_type, known
-from eventmart.functions.times import HOUR, micros_between
-from eventmart.operators.joins import salted_join
+from eventmart.functions.times import HOUR, micros_between, time_block
+from eventmart.operators.joins import hot_keys, salted_join
+from eventmart.operators.sessions import SESSION_GAP, activity_spans, number_sessions
 from eventmart.operators.staging import union_batches
-from eventmart.operators.timelines import (
-    BLOCK_KEY,
-    SESSION_GAP,
-    activity_spans,
-    in_clock_blocks,
-    in_even_blocks,
-    number_sessions,
-)
+from eventmart.operators.timelines import Timeline, per_timeline
 from eventmart.sources.scratch import materialize
 
 FUNNEL = ("like", "comment", "share", "post")
@@ -25,60 +19,50 @@ FUNNEL = ("like", "comment", "share", "post")
 def user_sessions(fact: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Each user's visits, separated by more than ``gap`` of silence, with their events and distinct contents.
 
-    Sessions are found among the blocks of time in which a user was active, and events then look up theirs.
+    The busiest accounts' sessions are found among their blocks of time, and their events then look them up.
     """
-    numbers = number_sessions(activity_spans(fact, "event_time", gap), gap).select(*BLOCK_KEY, "session_no")
-    events = in_clock_blocks(fact, "event_time", gap).select(*BLOCK_KEY, "event_time", "content_id")
-    return (
-        salted_join(events, numbers, BLOCK_KEY)
-        .groupBy("user_id", "session_no")
-        .agg(
-            F.min("event_time").alias("started"),
-            F.max("event_time").alias("ended"),
+    time = F.col("event_time")
+
+    def sessions(events: DataFrame, timeline: Timeline) -> DataFrame:
+        if timeline.split:
+            blocks = number_sessions(activity_spans(events, "event_time", gap), gap)
+            numbered = salted_join(events.withColumn("block", time_block(time, gap)), blocks, ["user_id", "block"])
+        else:
+            numbered = number_sessions(events.withColumns({"started": time, "ended": time}), gap)
+        return numbered.groupBy("user_id", "session_no").agg(
+            F.min(time).alias("started"),
+            F.max(time).alias("ended"),
             F.count("*").alias("events"),
             F.count_distinct("content_id").alias("contents"),
         )
-    )
+
+    return per_timeline(fact.where(known("user_id", "event_time")).select("user_id", time, "content_id"), sessions)
 
 
 def event_transitions(fact: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """How often each type of event directly follows each other within a visit, and with what probability.
 
-    Neighbours are found inside the blocks of a user's timeline, and then between each block's last event
-    and the next block's first. Redelivered rows count once.
+    A redelivered row sorts next to its original, and following itself is no transition.
     """
     order = ["event_time", "event_id", "event_type"]
-    events = fact.where(known("user_id", *order)).select("user_id", *order).distinct()
-    event = F.struct("event_time", "event_type")
-    in_block = Window.partitionBy(*BLOCK_KEY).orderBy(*order)
-    is_at_edge = ~known("previous") | F.lead("event_time").over(in_block).isNull()
-    counted = materialize(
-        in_even_blocks(events, order)
-        .withColumn("previous", F.lag(event).over(in_block))
-        .withColumn("edge", F.when(is_at_edge, F.struct(*BLOCK_KEY, known("previous").alias("closes"), "event_time")))
-        .groupBy("edge", _type_before(gap), "event_type")
-        .count(),
-        "transitions",
+    event, previous = F.struct(*order), F.col("previous")
+    steps = per_timeline(
+        fact.where(known("user_id", *order)).select("user_id", *order),
+        lambda events, timeline: timeline.with_previous(events, order, event, "previous"),
     )
-    between_blocks = (
-        counted.where(known("edge"))
-        .select("edge.*", "event_type", "count")
-        .withColumn("previous", F.lag(event).over(Window.partitionBy("user_id").orderBy("block", "closes")))
-        .where(~F.col("closes"))
-        .select(_type_before(gap), "event_type", "count")
-    )
-    return (
-        between_blocks.unionByName(counted.drop("edge"))
-        .where(known("from_type"))
-        .groupBy("from_type", F.col("event_type").alias("to_type"))
-        .agg(F.sum("count").alias("transitions"))
-        .withColumn("probability", F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_type")))
+    counts = (
+        steps.where((previous != event) & (micros_between("previous.event_time", "event_time") <= gap))
+        .groupBy(previous["event_type"].alias("from_type"), F.col("event_type").alias("to_type"))
+        .agg(F.count("*").alias("transitions"))
     )
+    leaving = F.sum("transitions").over(Window.partitionBy("from_type"))
+    return counts.withColumn("probability", F.col("transitions") / leaving)
 
 
 def engagement_funnel(fact: DataFrame, steps: Sequence[str] = FUNNEL) -> DataFrame:
     """How many users take each step strictly after the one before, and how long that takes on average."""
     events = fact.where(known("user_id", "event_time"))
+    busy_users = hot_keys(fact.where(F.col("event_type").isin(*steps[1:])), ["user_id"])
     reached, summaries = None, []
     for number, kind in enumerate(steps, start=1):
         tries = events.where(is_type(kind)).select("user_id", "event_time")
@@ -86,7 +70,7 @@ def engagement_funnel(fact: DataFrame, steps: Sequence[str] = FUNNEL) -> DataFra
             tries = tries.withColumn("since", F.lit(None).cast("timestamp_ntz"))
         else:
             earlier = reached.select("user_id", F.col("reached_at").alias("since"))
-            tries = salted_join(tries, earlier, ["user_id"]).where(F.col("event_time") > F.col("since"))
+            tries = salted_join(tries, earlier, ["user_id"], hot=busy_users).where(F.col("event_time") > F.col("since"))
         reached = materialize(tries.groupBy("user_id", "since").agg(F.min("event_time").alias("reached_at")), "step")
         summaries.append(
             reached.agg(
@@ -98,8 +82,3 @@ def engagement_funnel(fact: DataFrame, steps: Sequence[str] = FUNNEL) -> DataFra
         )
     conversion = F.try_divide("users", F.lag("users").over(Window.orderBy("step")))
     return union_batches(*summaries).select("step", "event_type", "users", conversion.alias("conversion"), "mean_hours")
-
-
-def _type_before(gap: int) -> Column:
-    is_close = micros_between("previous.event_time", "event_time") <= gap
-    return F.when(is_close, F.col("previous.event_type")).alias("from_type")

@@ -1,14 +1,13 @@
 """Where users are, and where they have been."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.events import known, own_region
-from eventmart.operators.joins import null_safe_join, salted_join
+from eventmart.operators.joins import null_safe_join
 from eventmart.operators.ranking import largest_first, top_per_group
 from eventmart.operators.star import user_segment
-from eventmart.operators.timelines import BLOCK_KEY, in_even_blocks
-from eventmart.sources.scratch import materialize
+from eventmart.operators.timelines import Timeline, per_timeline
 
 
 def top_users_per_region(staged: DataFrame, k: int = 20) -> DataFrame:
@@ -49,88 +48,47 @@ def region_audience_overlap(dim: DataFrame) -> DataFrame:
 def user_region_history(staged: DataFrame) -> DataFrame:
     """A user dimension with validity periods: a new ``version`` begins whenever a user's region changes.
 
-    ``valid_to`` is exclusive, and null for the current period. Changes are found within blocks of time.
-    One summary row per block then tells it how many periods came before it and when the next one begins.
+    ``valid_to`` is exclusive, and null for the current period. Of several regions at one instant, the
+    smallest counts.
     """
-    in_block = Window.partitionBy(*BLOCK_KEY).orderBy("timestamp")
-    runs = materialize(
-        _regions_by_instant(staged.where(known("metadata.region")))
-        .withColumn("previous", F.lag("region").over(in_block))
-        .where(~F.col("region").eqNullSafe(F.col("previous")))
-        .withColumns({"run": F.row_number().over(in_block), "next_run": F.lead("timestamp").over(in_block)})
-        .drop("previous"),
-        "runs",
-    )
-    periods = runs.join(_block_context(runs), BLOCK_KEY).where(F.col("run") > F.col("continued"))
-    return user_segment(periods).select(
-        "user_id",
-        (F.col("periods_before") + F.col("run") - F.col("continued")).cast("int").alias("version"),
-        "region",
-        "user_segment",
-        F.col("timestamp").alias("valid_from"),
-        F.coalesce("next_run", "next_period").alias("valid_to"),
-    )
+    region, time, version = F.col("region"), F.col("timestamp"), F.col("version")
+
+    def periods(sightings: DataFrame, timeline: Timeline) -> DataFrame:
+        instants = sightings.groupBy("user_id", time).agg(F.min(region).alias("region"))
+        moves = timeline.with_previous(instants, [time], region, "left").where(~region.eqNullSafe(F.col("left")))
+        # Each move opens its own version and closes the one before.
+        opens = F.col("move") == version
+        return (
+            timeline.with_running_total(moves.drop("left"), [time], F.lit(1), "move")
+            .withColumn("version", F.explode(F.array("move", F.col("move") - 1).cast("array<int>")))
+            .where(version > 0)
+            .groupBy("user_id", version)
+            .agg(
+                F.max(F.when(opens, region)).alias("region"),
+                F.min(time).alias("valid_from"),
+                F.max(F.when(~opens, time)).alias("valid_to"),
+            )
+        )
+
+    sightings = staged.select("user_id", time, own_region()).dropna()
+    history = user_segment(per_timeline(sightings, periods))
+    return history.select("user_id", "version", "region", "user_segment", "valid_from", "valid_to")
 
 
 def fill_missing_regions(staged: DataFrame) -> DataFrame:
     """Give each event without a region the one in which its user was last seen at that time.
 
-    ``source`` says whether the region is the event's ``own``, ``last_seen`` or ``unknown``. Events with a
-    region of their own pass through without joining anything.
+    ``source`` says whether the region is the event's ``own``, ``last_seen`` or ``unknown``.
     """
-    instants = _regions_by_instant(staged)
-    in_block = Window.partitionBy(*BLOCK_KEY).orderBy("timestamp")
-    is_last = F.lead("timestamp").over(in_block).isNull()
-    marks = materialize(
-        instants.withColumns({"region": F.last("region", ignorenulls=True).over(in_block), "is_last": is_last})
-        .where(F.col("incomplete") | F.col("is_last")),
-        "marks",
-    )
-    earlier_blocks = Window.partitionBy("user_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = F.last("region", ignorenulls=True).over(earlier_blocks)
-    last_seen = (
-        marks.where("incomplete")
-        .join(marks.where("is_last").select(*BLOCK_KEY, inherited.alias("inherited")), BLOCK_KEY)
-        .select("user_id", "timestamp", F.coalesce("region", "inherited").alias("region"))
-    )
     events = staged.select("event_id", "user_id", "timestamp", own_region())
-    can_be_filled = ~known("region") & known("user_id", "timestamp")
-    filled_in = salted_join(events.where(can_be_filled).drop("region"), last_seen, ["user_id", "timestamp"])
-
-    def with_source(rows: DataFrame, source: str) -> DataFrame:
-        return rows.withColumn("source", F.when(known("region"), source).otherwise("unknown"))
-
-    return with_source(events.where(~can_be_filled), "own").unionByName(with_source(filled_in, "last_seen"))
-
-
-def _regions_by_instant(staged: DataFrame) -> DataFrame:
-    """Per user and instant, the smallest region, whether any event there lacks one, and its block."""
-    instants = (
-        staged.where(known("user_id", "timestamp"))
-        .groupBy("user_id", "timestamp")
-        .agg(F.min("metadata.region").alias("region"), F.bool_or(~known("metadata.region")).alias("incomplete"))
-    )
-    return in_even_blocks(instants, ["timestamp"])
-
-
-def _block_context(runs: DataFrame) -> DataFrame:
-    """Per block: whether its first run ``continued`` a period (1 or 0), ``periods_before``, ``next_period``."""
-    run = F.col("run")
-    blocks = runs.groupBy(*BLOCK_KEY).agg(
-        F.count("*").alias("runs"),
-        F.min_by("region", run).alias("first_region"),
-        F.max_by("region", run).alias("last_region"),
-        F.min("timestamp").alias("first_start"),
-        F.min(F.when(run == 2, F.col("timestamp"))).alias("second_start"),
+    on_a_timeline = known("user_id", "timestamp")
+    # Within an instant, the smallest region comes last, just before the events that lack one.
+    order = [F.asc("timestamp"), F.desc_nulls_last("region")]
+    looked_back = per_timeline(
+        events.where(on_a_timeline),
+        lambda rows, timeline: timeline.with_previous(rows, order, F.col("region"), "last_seen"),
     )
-    forwards = Window.partitionBy("user_id").orderBy("block")
-    later_blocks = Window.partitionBy("user_id").orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
-    continued = F.col("first_region").eqNullSafe(F.lag("last_region").over(forwards)).cast("int")
-    periods = F.col("runs") - F.col("continued")
-    first_period = F.when(F.col("continued") == 1, F.col("second_start")).otherwise(F.col("first_start"))
-    return blocks.withColumn("continued", continued).select(
-        *BLOCK_KEY,
-        "continued",
-        (F.sum(periods).over(forwards) - periods).alias("periods_before"),
-        F.min(first_period).over(later_blocks).alias("next_period"),
+    source = F.when(known("region"), "own").when(known("last_seen"), "last_seen").otherwise("unknown")
+    return looked_back.unionByName(events.where(~on_a_timeline), allowMissingColumns=True).select(
+        "event_id", "user_id", "timestamp", F.coalesce("region", "last_seen").alias("region"), source.alias("source")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.columns import or_zero
 from eventmart.functions.events import known
-from eventmart.operators.joins import rows_per_slice, salted_join
+from eventmart.operators.joins import HotKeys, hot_keys, rows_per_slice, salted_join
 from eventmart.operators.overlap import (
     engagements,
     meet,
@@ -34,11 +34,12 @@ def related_content(fact: DataFrame, k: int = 5, min_shared: int = 3) -> DataFra
     """For each content, the ``k`` others with most users in common, if that is at least ``min_shared``."""
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2, or one busy account relates everything")
+    viral = hot_keys(fact, ["content_id"])
     with intermediate_tables(fact.sparkSession) as store:
-        audiences = store(with_group_size(engagements(fact), ["content_id"], "audience", min_shared).drop("audience"))
-        members = store(_with_crowds_and_bits(audiences))
+        audiences = with_group_size(engagements(fact), ["content_id"], "audience", min_shared, viral).drop("audience")
+        members = store(_with_crowds_and_bits(store(audiences), store))
         masks = store(members.where(known("bit")).groupBy("content_id").agg(F.bit_or("bit").alias("mask")))
-        met = _pairs_with_an_ordinary_user(members, masks, min_shared, store)
+        met = _pairs_with_an_ordinary_user(store(_offers(members, masks, min_shared, viral)), members, min_shared)
         by_anybody = _best(met.select(_both_ways("content_id", "related_id"), "shared_users"), "content_id", k)
         # A pair in both lists has its full count in the first, and only its heavy accounts in the second.
         related = (
@@ -50,36 +51,49 @@ def related_content(fact: DataFrame, k: int = 5, min_shared: int = 3) -> DataFra
         return materialize(best.select("content_id", "position", "related_id", "shared_users"), "related")
 
 
-def _with_crowds_and_bits(audiences: DataFrame) -> DataFrame:
+def _with_crowds_and_bits(audiences: DataFrame, store: Store) -> DataFrame:
     """Add each user's number of contents and, if their pairs alone would overfill a task, their mask bit."""
-    heavy_from = math.isqrt(rows_per_slice(audiences.sparkSession))
-    busy = audiences.groupBy("user_id").agg(F.count("*").alias("crowd")).where(F.col("crowd") > heavy_from)
-    heaviest = top_rows(busy, most_crowded_first("user_id"), _MASK_BITS)
+    crowd = F.col("crowd")
+    crowds = store(audiences.groupBy("user_id").agg(F.count("*").alias("crowd")).where(crowd > 1))
+    heavy = crowds.where(crowd > math.isqrt(rows_per_slice(audiences.sparkSession)))
+    heaviest = top_rows(heavy, most_crowded_first("user_id"), _MASK_BITS)
     bits = heaviest.select("user_id", F.expr("shiftleft(1L, position - 1)").alias("bit"))
-    return with_group_size(audiences, ["user_id"], "crowd", at_least=2).join(F.broadcast(bits), "user_id", "left")
+    users = crowds.join(F.broadcast(bits), "user_id", "left")
+    return salted_join(audiences, users, ["user_id"], hot=hot_keys(crowds, ["user_id"], weight="crowd"))
 
 
-def _pairs_with_an_ordinary_user(members: DataFrame, masks: DataFrame, min_shared: int, store: Store) -> DataFrame:
-    """Every related pair that shares a user without a bit, once, with its exact ``shared_users``."""
+def _offers(members: DataFrame, masks: DataFrame, min_shared: int, viral: HotKeys) -> DataFrame:
+    """The users without a bit on whom each content pairs, with its mask and those that it has ``withheld``."""
     held_back = most_crowded_items(members, "content_id", "user_id", min_shared - 1).join(masks, "content_id", "left")
-    to_look_up = F.filter("withheld", lambda user: user["bit"].isNull())["user_id"]
-    offers = withhold(members.where(~known("bit")), held_back, "content_id", "user_id").select(
-        "user_id", "content_id", "cutoff", to_look_up.alias("withheld"), or_zero("mask").alias("mask")
-    )
-    candidates = (
-        meet(store(offers), ["user_id"], "content_id")
+    to_look_up = F.filter("withheld", lambda user: user["bit"].isNull())
+    held_back = held_back.withColumns({"withheld": to_look_up, "mask": or_zero("mask")})
+    offers = withhold(members.where(~known("bit")), held_back, "content_id", "user_id", viral)
+    return offers.select("user_id", "content_id", "cutoff", F.col("withheld.user_id").alias("withheld"), "mask")
+
+
+def _pairs_with_an_ordinary_user(offers: DataFrame, members: DataFrame, min_shared: int) -> DataFrame:
+    """Every related pair that shares a user without a bit, once, with its exact ``shared_users``.
+
+    Withheld users are looked up one at a time, since the first miss rules out most pairs.
+    """
+    shared, withheld = F.col("shared_users"), F.col("withheld")
+    pairs = (
+        meet(offers, ["user_id"], "content_id")
         .groupBy("a.content_id", F.col("b.content_id").alias("related_id"), "a.withheld")
-        .agg((F.count("*") + F.max(_common_bits("a.mask", "b.mask"))).alias("so_far"))
-        .where(F.col("so_far") + F.size("withheld") >= min_shared)
+        .agg((F.count("*") + F.max(_common_bits("a.mask", "b.mask"))).alias("shared_users"))
     )
-    lookups = candidates.select("content_id", "related_id", "so_far", F.explode_outer("withheld").alias("user_id"))
     answers = members.select(F.col("content_id").alias("related_id"), "user_id", F.lit(True).alias("found"))
-    return (
-        lookups.join(answers, ["related_id", "user_id"], "left")
-        .groupBy("content_id", "related_id")
-        .agg((F.max("so_far") + F.count("found")).alias("shared_users"))
-        .where(F.col("shared_users") >= min_shared)
-    )
+    is_found = known("found") & (F.size(withheld) > 0)
+    for _ in range(min_shared - 1):
+        pairs = (
+            pairs.where(shared + F.size(withheld) >= min_shared)
+            # A pair with nobody left to look up takes a key of its own, so that such pairs do not pile up.
+            .withColumn("user_id", F.coalesce(F.get(withheld, 0), "content_id"))
+            .join(answers, ["related_id", "user_id"], "left")
+            .withColumns({"shared_users": shared + is_found.cast("int"), "withheld": F.slice(withheld, 2, min_shared)})
+            .drop("user_id", "found")
+        )
+    return pairs.where(shared >= min_shared).drop("withheld")
 
 
 def _best_by_heavy_users(masks: DataFrame, k: int, min_shared: int, store: Store) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.events import known, own_platform
 from eventmart.functions.times import event_date
-from eventmart.operators.timelines import fill_calendar
+from eventmart.operators.calendar import fill_calendar
 
 
 def daily_volume(fact: DataFrame) -> DataFrame:

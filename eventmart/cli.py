@@ -24,8 +24,7 @@ from eventmart.plans.ingest import ingest_and_stage, restage_nanoseconds, valida
 from eventmart.plans.load import build_star_schema, load_warehouse
 from eventmart.plans.publish import PublishedWarehouse
 from eventmart.registry import all_queries
-from eventmart.reports.dashboard import refresh_reports
-from eventmart.session import build_session
+from eventmart.session import DEFAULT_SETTINGS, build_session, reading_many_files, using_defaults
 from eventmart.sources.landing import land_batches, read_batch_files, write_raw_batch
 from eventmart.sources.parquet import read_staging, scan_parquet, scan_star, star_table, star_tables
 from eventmart.sources.synthetic import synthetic_events
@@ -121,7 +120,7 @@ def load(spark: SparkSession, star: str, database: str, location: str | None = N
 @command
 def report(spark: SparkSession, database: str, output: str) -> None:
     """Write the five reports and the headline numbers of a database."""
-    _show(write_reports(refresh_reports(spark, database), output)["kpis"])
+    _show(write_reports(spark, database, output)["kpis"])
 
 
 @command
@@ -216,7 +215,8 @@ def score_posts(
 @command
 def watch_landing(spark: SparkSession, landing: str, star: str, every: str | None = None) -> None:
     """Stream landed files into a star schema: those there now, or continuously at an interval."""
-    wait_for(stream_files_to_star(spark, landing, star, every))
+    with reading_many_files(spark):
+        wait_for(stream_files_to_star(spark, landing, star, every))
 
 
 @command
@@ -249,7 +249,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     if job := arguments.pop("job"):
         logging.basicConfig(format="%(levelname)s %(message)s")
         logging.getLogger("eventmart").setLevel(logging.INFO)
-        job(build_session(), **arguments)
+        spark = build_session()
+        with using_defaults(spark, DEFAULT_SETTINGS):
+            job(spark, **arguments)
     else:
         for name, function in all_queries().items():
             print(f"{name:30} {function.__doc__}")

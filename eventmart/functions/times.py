@@ -25,6 +25,7 @@ _ISO_TIME = (
 )
 
 _EPOCH = date(1970, 1, 1)
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def wall_clock(moment: date) -> Column:
@@ -53,7 +54,8 @@ def event_date(time: ColumnOrName) -> Column:
 
 def date_key(time: ColumnOrName) -> Column:
     """The day of a time as ``yyyyMMdd`` text."""
-    return F.replace(event_date(time).cast("string"), F.lit("-"), F.lit(""))
+    day = event_date(time)
+    return F.lpad((F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)).cast("string"), 8, "0")
 
 
 def second_stamp(time: ColumnOrName) -> Column:
@@ -69,8 +71,7 @@ def week_start(time: ColumnOrName) -> Column:
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The exact number of microseconds from one time to another."""
-    seconds = (as_column(end) - as_column(start)).cast("decimal(20,6)")
-    return (seconds * SECOND).cast("long")
+    return F.call_function("div", as_column(end) - as_column(start), F.expr(_MICROSECOND))
 
 
 def epoch_micros(time: ColumnOrName) -> Column:
@@ -80,7 +81,7 @@ def epoch_micros(time: ColumnOrName) -> Column:
 
 def from_epoch_micros(micros: ColumnOrName) -> Column:
     """The inverse of :func:`epoch_micros`."""
-    return wall_clock(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * as_column(micros)
+    return wall_clock(_EPOCH) + F.expr(_MICROSECOND) * as_column(micros)
 
 
 def time_block(time: ColumnOrName, length: int) -> Column:

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.functions.columns import first_row
 from eventmart.graph.components import follow_merges, name_groups, relabel_ends
 from eventmart.graph.links import neighbours
 from eventmart.operators.joins import hot_keys, repeated_join, salted_join
@@ -21,17 +20,19 @@ from eventmart.sources.scratch import Store, intermediate_tables, materialize
 _MOVING_PERCENT = 70
 
 
-def interaction_communities(links: DataFrame, sweeps: Sequence[int] = (10, 3)) -> DataFrame:
+def interaction_communities(links: DataFrame, sweeps: Sequence[int] = (6, 4)) -> DataFrame:
     """Each linked user's ``degree`` and ``community``, which is named by its smallest user.
 
-    ``sweeps`` gives the number of sweeps at each level; more levels give larger communities.
+    ``sweeps`` gives the number of sweeps at each level; more levels give larger communities. Only the first
+    level runs on the whole network.
     """
     with intermediate_tables(links.sparkSession) as store:
         edges = store(neighbours(links))
         total_degree = max(edges.count(), 1)
         members = _sweep(edges.withColumn("weight", F.lit(1)), total_degree, sweeps[0], store)
         for count in sweeps[1:]:
-            between = relabel_ends(edges, members, total_degree).groupBy("user_id", "neighbour")
+            hubs = hot_keys(members, ["user_id"], weight="degree", at_most=total_degree)
+            between = relabel_ends(edges, members, hubs).groupBy("user_id", "neighbour")
             merged = _sweep(store(between.agg(F.count("*").alias("weight"))), total_degree, count, store)
             members = store(follow_merges(members, merged, total_degree))
         named = name_groups(members).select("user_id", "degree", F.col("name").alias("community"))
@@ -48,7 +49,7 @@ def _sweep(edges: DataFrame, total_degree: int, sweeps: int, store: Store) -> Da
     outward = salted_join(edges.where(~is_loop), nodes, ["user_id"], hot=hubs)
     population = nodes.count()
     members = nodes.withColumn("group", F.col("user_id"))
-    with repeated_join(store(outward.unionByName(loops)), ["neighbour"], store) as tell_neighbours:
+    with repeated_join(outward.unionByName(loops), ["neighbour"], hubs) as tell_neighbours:
         for sweep in range(sweeps):
             volumes = members.groupBy("group").agg(F.sum("degree").alias("volume"))
             senders = members.select(F.col("user_id").alias("neighbour"), "group")
@@ -68,5 +69,5 @@ def _best_options(options: DataFrame, total_degree: int) -> DataFrame:
     """Each node's group with most ties beyond those expected by chance. On a draw it stays where it is."""
     others_volume = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
     gain = F.col("ties") - F.col("degree") * (others_volume / total_degree)
-    best = first_row(["group"], [-gain, ~F.col("is_own"), "group"])["group"]
+    best = F.min(F.struct(-gain, ~F.col("is_own"), "group"))["group"]
     return options.groupBy("user_id", "degree").agg(best.alias("group"))

@@ -1,40 +1,31 @@
 """Groups of users that chains of links connect, whatever their direction.
 
-This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each step every user merges into
-the first, by a fresh hash order, of themselves and their neighbours. The network shrinks by a constant
-factor each time, so even a long chain takes only a logarithmic number of steps.
+This is randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020). In each step every user picks
+the first of their neighbours in a fresh hash order, and merges into that pick or into the pick's own pick,
+whichever comes first. Everybody around a hub merges at once and a chain shrinks by a constant factor, so
+any network takes only a logarithmic number of steps.
 """
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.graph.links import neighbours
-from eventmart.operators.joins import hot_keys, salted_join
-from eventmart.sources.scratch import intermediate_tables, materialize
+from eventmart.graph.links import link_ends
+from eventmart.operators.joins import HotKeys, hot_keys, salted_join
+from eventmart.sources.scratch import Store, intermediate_tables, materialize
 
 
 def interaction_components(links: DataFrame) -> DataFrame:
     """Each linked user's ``component``, named by its smallest user, and the ``component_size``."""
     with intermediate_tables(links.sparkSession) as store:
-        edges, merges = store(neighbours(links)), []
-        size = remaining = edges.count()
-        while remaining or not merges:
-            merge = store(_choose_groups(edges, step=len(merges)))
-            merges.append(merge.drop("degree"))
-            relabelled = relabel_ends(edges, merge, remaining)
-            edges = store(relabelled.where(F.col("user_id") != F.col("neighbour")).distinct())
-            remaining = edges.count()
-        groups = store(reduce(lambda later, earlier: follow_merges(earlier, later, size), reversed(merges)))
+        groups = _contract(store(links.select("source", "target")), store)
         named = name_groups(groups).withColumnsRenamed({"name": "component", "size": "component_size"})
         return materialize(named, "components")
 
 
-def follow_merges(earlier: DataFrame, later: DataFrame, edge_count: int) -> DataFrame:
-    """Move each user of ``earlier`` on to the ``group`` that their group joined, as a user, in ``later``."""
+def follow_merges(earlier: DataFrame, later: DataFrame, at_most: int) -> DataFrame:
+    """Move the ``at_most`` so many users of ``earlier`` on to the ``group`` that their group joined in ``later``."""
     moves = later.select(F.col("user_id").alias("group"), F.col("group").alias("joined"))
-    moved = salted_join(earlier, moves, ["group"], "left", hot_keys(earlier, ["group"], at_most=edge_count))
+    moved = salted_join(earlier, moves, ["group"], "left", hot_keys(earlier, ["group"], at_most=at_most))
     return moved.withColumn("group", F.coalesce("joined", "group")).select(*earlier.columns)
 
 
@@ -44,18 +35,24 @@ def name_groups(groups: DataFrame) -> DataFrame:
     return salted_join(groups, names, ["group"]).drop("group")
 
 
-def relabel_ends(edges: DataFrame, groups: DataFrame, edge_count: int) -> DataFrame:
-    """Replace both ends of every edge by their ``group``. ``groups`` also gives each user's ``degree``."""
-    hot = hot_keys(groups, ["user_id"], weight="degree", at_most=edge_count)
-    for end in ("user_id", "neighbour"):
-        labelled = salted_join(edges, groups.select(F.col("user_id").alias(end), "group"), [end], hot=hot)
+def relabel_ends(edges: DataFrame, groups: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Replace the users in both columns of ``edges`` by their ``group``."""
+    for end in edges.columns:
+        labelled = salted_join(edges, groups.select(F.col("user_id").alias(end), "group"), [end], hot=hubs)
         edges = labelled.drop(end).withColumnRenamed("group", end)
     return edges
 
 
-def _choose_groups(edges: DataFrame, step: int) -> DataFrame:
-    def drawn(user: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(step), user).alias("order"), F.col(user).alias("user"))
-
-    group = F.least(F.min(drawn("neighbour")), drawn("user_id"))["user"]
-    return edges.groupBy("user_id").agg(group.alias("group"), F.count("*").alias("degree"))
+def _contract(links: DataFrame, store: Store, step: int = 0) -> DataFrame:
+    """The ``group`` in which each ``user_id`` ends up once no link between groups is left."""
+    ends = 2 * links.count()
+    if not ends:
+        return links.toDF("user_id", "group")
+    drawn = F.struct(F.xxhash64(F.lit(step), "neighbour").alias("order"), F.col("neighbour").alias("user"))
+    picks = store(link_ends(links).groupBy("user_id").agg(F.min(drawn).alias("pick"), F.count("*").alias("degree")))
+    hubs = hot_keys(picks, ["user_id"], weight="degree", at_most=ends)
+    onward = picks.select(F.col("user_id").alias("picked"), F.col("pick").alias("onward"))
+    both = salted_join(picks.withColumn("picked", F.col("pick.user")), onward, ["picked"], hot=hubs)
+    groups = store(both.select("user_id", F.least("pick", "onward")["user"].alias("group")))
+    remaining = relabel_ends(links, groups, hubs).where(F.col("source") != F.col("target")).distinct()
+    return store(follow_merges(groups, _contract(store(remaining), store, step + 1), ends))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.columns import total
 from eventmart.graph.links import link_counts
-from eventmart.operators.joins import repeated_join
+from eventmart.operators.joins import hot_keys, repeated_join
 from eventmart.operators.ranking import largest_first
 from eventmart.operators.staging import union_batches
 from eventmart.sources.scratch import intermediate_tables, materialize
@@ -21,29 +21,25 @@ def influence_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85
 
     Users without outgoing links share their score among everybody.
     """
+    has_links, share = F.col("links_out") > 0, F.col("score") / F.col("links_out")
     with intermediate_tables(links.sparkSession) as store:
         links = store(links.select("source", "target"))
         users = store(link_counts(links))
         population = max(users.count(), 1)
         scores = users.withColumn("score", F.lit(1 / population))
-        with repeated_join(links, ["source"], store) as along_links:
+        with repeated_join(links, ["source"], hot_keys(users, ["user_id"], weight="links_out")) as along_links:
             for _ in range(iterations):
-                has_links = F.col("links_out") > 0
-                share = (F.col("score") / F.col("links_out")).alias("share")
-                sent = along_links(scores.where(has_links).select(F.col("user_id").alias("source"), share))
+                shares = scores.where(has_links).select(F.col("user_id").alias("source"), share.alias("share"))
+                sent = along_links(shares).select(F.col("target").alias("user_id"), "share")
                 unsent = scores.where(~has_links).agg(total("score")).scalar()
                 score = (1 - damping) / population + damping * (F.col("received") + unsent / population)
                 scores = store(
-                    union_batches(users, sent.select(F.col("target").alias("user_id"), "share"))
+                    union_batches(users, sent)
                     .groupBy("user_id")
-                    .agg(
-                        F.max("links_in").alias("links_in"),
-                        F.max("links_out").alias("links_out"),
-                        total("share").alias("received"),
-                    )
-                    .select(*users.columns, score.alias("score"))
+                    .agg(F.max("links_out").alias("links_out"), total("share").alias("received"))
+                    .select("user_id", "links_out", score.alias("score"))
                 )
-        return materialize(scores, "influence")
+        return materialize(users.join(scores.select("user_id", "score"), "user_id"), "influence")
 
 
 def hops_to_top_creator(links: DataFrame) -> DataFrame:
@@ -60,7 +56,7 @@ def hops_to_top_creator(links: DataFrame) -> DataFrame:
         reached = users.where(F.col("user_id") == creator).select(
             "user_id", F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via")
         )
-        with repeated_join(links, ["via"], store) as links_into:
+        with repeated_join(links, ["via"], hot_keys(users, ["user_id"], weight="links_in")) as links_into:
             for hops in count():
                 frontier = reached.where(F.col("hops") == hops).select(F.col("user_id").alias("via"))
                 if frontier.isEmpty():

@@ -5,23 +5,29 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.columns import total
 from eventmart.functions.events import filled, is_reaction, is_type
-from eventmart.operators.joins import hot_keys, salted_join
+from eventmart.operators.joins import hot_keys, is_hot, salted_join
+from eventmart.operators.staging import union_batches
 
 
 def reaction_links(fact: DataFrame) -> DataFrame:
     """One row per link from ``source`` to ``target``, with the number of ``reactions`` behind it.
 
-    A content can have several creators, so it is sliced by the links that it yields, not by its rows.
+    A content can have several creators, so it counts as hot by the rows that its join would yield. Its
+    reactions are then counted per user before they meet the creators, and sliced. On other content users
+    rarely repeat themselves, and counting first would only add a shuffle.
     """
-    events = fact.where(filled("user_id", "content_id"))
-    reactors = events.where(is_reaction()).groupBy("content_id", F.col("user_id").alias("source")).count()
-    creators = _posts(fact).withColumnRenamed("user_id", "target")
-    most_links = F.count_if(is_reaction()).cast("double") * F.count_if(is_type("post"))
-    hot = hot_keys(events.groupBy("content_id").agg(most_links.alias("links")), ["content_id"], weight="links")
+    most_rows = F.count_if(is_reaction()).cast("double") * F.count_if(is_type("post"))
+    yields = fact.where(filled("content_id")).groupBy("content_id").agg(most_rows.alias("rows"))
+    hot = hot_keys(yields, ["content_id"], weight="rows")
+    reactions = fact.where(is_reaction() & filled("user_id", "content_id")).select("content_id", "user_id")
+    reactors = union_batches(
+        reactions.where(is_hot(["content_id"], hot)).groupBy("content_id", "user_id").count(),
+        reactions.where(~is_hot(["content_id"], hot)).withColumn("count", F.lit(1)),
+    )
     return (
-        salted_join(reactors, creators, ["content_id"], hot=hot)
-        .where(F.col("source") != F.col("target"))
-        .groupBy("source", "target")
+        salted_join(reactors, _posts(fact).withColumnRenamed("user_id", "target"), ["content_id"], hot=hot)
+        .where(F.col("user_id") != F.col("target"))
+        .groupBy(F.col("user_id").alias("source"), "target")
         .agg(F.sum("count").alias("reactions"))
     )
 

@@ -1,80 +1,90 @@
 """Joins for keys that may be null, and for keys that may hold a large share of all rows."""
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.sources.scratch import Store, cached
+from eventmart.sources.scratch import cached
 
 ROWS_PER_SLICE_SETTING = "spark.eventmart.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 250_000
 
-# Keys are counted in this many hash buckets, which bounds both the counting shuffle and the broadcast.
+# Keys are counted in this many hash buckets, which bounds the counting shuffle, its result and the broadcast.
 KEY_BUCKETS = 16_384
 
-# A key gets no more than its share of this many slices. So a key with under 1/4096 of the rows is joined in
-# the ordinary way, and copying whole buckets grows the other side by about a quarter at most.
+# A key gets no more than its share of this many slices. So in a huge table only keys with over 1/4096 of the
+# rows are split, and copying whole buckets grows the other side of a join by a half at most.
 TOTAL_SLICES = 4096
 
+# The number of slices for each hash bucket that needs more than one. Empty if no key is hot.
+HotKeys = Mapping[int, int]
+
 
 def rows_per_slice(spark: SparkSession) -> int:
     """How many rows of one key a task should get."""
     return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str], weight: str | None = None, at_most: int | None = None) -> DataFrame:
-    """The buckets of keys that :func:`salted_join` should split, and into how many slices.
+def hot_keys(rows: DataFrame, on: Sequence[str], weight: str | None = None, at_most: int | None = None) -> HotKeys:
+    """Find the keys with more rows than one task should get. Runs a job that reads only the key columns.
 
     A row stands for ``weight`` rows, if that is given. A caller who knows that there are ``at_most`` so
-    many rows in all saves the count whenever even those would fit one slice.
+    many rows in all saves the job whenever even those would fit one slice.
     """
     per_slice = rows_per_slice(rows.sparkSession)
     if at_most is not None and at_most <= per_slice:
-        return _no_hot_keys(rows.sparkSession)
-    size = F.col("size")
-    slices = F.ceil(F.least(size / per_slice, size / F.col("total") * TOTAL_SLICES))
-    return (
-        rows.groupBy(_bucket(on).alias("_bucket"))
-        .agg((F.count("*") if weight is None else F.sum(weight)).alias("size"))
-        .agg(F.sum(size).alias("total"), F.collect_list(F.when(size > per_slice, F.struct("*"))).alias("large"))
-        .select("total", F.inline("large"))
-        .select("_bucket", slices.cast("int").alias("_slices"))
-        .where(F.col("_slices") > 1)
-    )
+        return {}
+    size = F.count("*") if weight is None else F.sum(weight)
+    large = dict(rows.groupBy(_bucket(on)).agg(size.alias("size")).where(F.col("size") > per_slice).collect())
+    per_slice = max(per_slice, sum(large.values()) / TOTAL_SLICES)
+    return {bucket: math.ceil(size / per_slice) for bucket, size in large.items() if size > per_slice}
+
+
+def is_hot(on: Sequence[str], hot: HotKeys) -> Column:
+    """Whether a row's key is hot, or shares its hash bucket with one that is."""
+    return _bucket(on).isin(*hot) if hot else F.lit(False)
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", hot: DataFrame | None = None
+    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
     """``rows.join(other, on, how)``, with the hot keys of ``rows`` spread over many tasks.
 
     Adaptive execution splits a skewed join only if both sides are shuffled for it, which is not so when
-    ``other`` was just aggregated by the key. Here each row of a hot key goes to one slice, by a hash of
-    its values so that retries agree, and the matching rows of ``other`` go to every slice. Identical rows
-    share a slice, which adaptive execution is now able to split.
+    ``other`` was just aggregated by the key. Here each row of a hot key goes to one slice, and the matching
+    rows of ``other`` go to every slice. Without hot keys it is the plain join.
 
-    ``hot`` is the result of :func:`hot_keys`, for callers that have the key counts already.
+    Finding the hot keys computes ``rows`` once more. Where that is costly, pass ``hot`` from a cheaper
+    table with the same keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched rows of the copied side")
     hot = hot_keys(rows, on) if hot is None else hot
-    return _in_one_slice(rows, on, hot).join(_in_every_slice(other, on, hot), [*on, "_slice"], how).drop("_slice")
+    return _in_one_slice(rows, on, hot).join(_in_every_slice(other, on, hot), _sliced_key(on, hot), how).drop("_slice")
+
+
+def expanding_join(rows: DataFrame, other: DataFrame, on: Sequence[str], hot: HotKeys) -> DataFrame:
+    """A salted inner join that yields far more rows than it reads.
+
+    Spark would size its tasks by the small input. Naming their number keeps them all.
+    """
+    key, tasks = _sliced_key(on, hot), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = _in_every_slice(other, on, hot).repartition(tasks, *key)
+    return _in_one_slice(rows, on, hot).repartition(tasks, *key).join(copies.hint("merge"), key).drop("_slice")
 
 
 @contextmanager
-def repeated_join(rows: DataFrame, on: Sequence[str], store: Store) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def repeated_join(rows: DataFrame, on: Sequence[str], hot: HotKeys) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a function for a salted inner join with ``rows``, to be called in every step of an iteration.
 
     ``rows`` is sliced, shuffled and sorted once and then cached, so that each step moves only the other side.
     """
-    hot = store(hot_keys(rows, on))
-    if hot.isEmpty():
-        hot = _no_hot_keys(rows.sparkSession)
-    key = [*on, "_slice"]
-    arranged = _in_one_slice(rows, on, hot).repartition(*key).sortWithinPartitions(*key)
-    with cached(arranged):
+    key = _sliced_key(on, hot)
+    with cached(_in_one_slice(rows, on, hot).repartition(*key).sortWithinPartitions(*key)) as arranged:
         yield lambda other: arranged.join(_in_every_slice(other, on, hot), key).drop("_slice")
 
 
@@ -85,23 +95,26 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _no_hot_keys(spark: SparkSession) -> DataFrame:
-    """The optimizer can see that this is empty, and drops every join with it."""
-    return spark.sql("SELECT 0L AS _bucket, 1 AS _slices WHERE false")
-
-
 def _bucket(on: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*on), F.lit(KEY_BUCKETS))
 
 
-def _in_one_slice(rows: DataFrame, on: Sequence[str], hot: DataFrame) -> DataFrame:
-    return _sliced(rows, on, hot, F.coalesce(F.pmod(F.hash(*rows.columns), "_slices"), F.lit(0)))
+def _sliced_key(on: Sequence[str], hot: HotKeys) -> list[str]:
+    return [*on, "_slice"] if hot else list(on)
+
+
+def _in_one_slice(rows: DataFrame, on: Sequence[str], hot: HotKeys) -> DataFrame:
+    """A retried task deals its rows the same way again, and the task's number parts identical rows."""
+    return _sliced(rows, on, hot, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), "_slices"))
 
 
-def _in_every_slice(rows: DataFrame, on: Sequence[str], hot: DataFrame) -> DataFrame:
-    return _sliced(rows, on, hot, F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1)))
+def _in_every_slice(rows: DataFrame, on: Sequence[str], hot: HotKeys) -> DataFrame:
+    return _sliced(rows, on, hot, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
 
 
-def _sliced(rows: DataFrame, on: Sequence[str], hot: DataFrame, number: Column) -> DataFrame:
-    marked = rows.withColumn("_bucket", _bucket(on)).join(F.broadcast(hot), "_bucket", "left")
-    return marked.select(*rows.columns, number.alias("_slice"))
+def _sliced(rows: DataFrame, on: Sequence[str], hot: HotKeys, number: Column) -> DataFrame:
+    if not hot:
+        return rows
+    slices = pa.table({"_bucket": pa.array(hot.keys(), pa.int64()), "_slices": pa.array(hot.values(), pa.int32())})
+    marked = rows.join(F.broadcast(rows.sparkSession.createDataFrame(slices)), _bucket(on) == F.col("_bucket"), "left")
+    return marked.fillna({"_slices": 1}).select(*rows.columns, number.alias("_slice"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.events import filled
-from eventmart.operators.joins import hot_keys, salted_join
+from eventmart.operators.joins import HotKeys, expanding_join, hot_keys, salted_join
 from eventmart.operators.ranking import top_per_group
 
 
@@ -24,10 +24,12 @@ def engagements(fact: DataFrame) -> DataFrame:
     return fact.where(filled("user_id", "content_id")).select("user_id", "content_id").distinct()
 
 
-def with_group_size(rows: DataFrame, key: Sequence[str], name: str, at_least: int = 1) -> DataFrame:
+def with_group_size(
+    rows: DataFrame, key: Sequence[str], name: str, at_least: int = 1, hot: HotKeys | None = None
+) -> DataFrame:
     """The rows whose ``key`` has ``at_least`` that many rows, with their number as ``name``."""
     sizes = rows.groupBy(*key).agg(F.count("*").alias(name))
-    return salted_join(rows, sizes.where(F.col(name) >= at_least), key, hot=hot_keys(sizes, key, weight=name))
+    return salted_join(rows, sizes.where(F.col(name) >= at_least), key, hot=hot)
 
 
 def most_crowded_first(item: str) -> list[Column]:
@@ -45,9 +47,9 @@ def most_crowded_items(members: DataFrame, owner: str, item: str, count: int) ->
     )
 
 
-def withhold(rows: DataFrame, held_back: DataFrame, owner: str, item: str) -> DataFrame:
+def withhold(rows: DataFrame, held_back: DataFrame, owner: str, item: str, hot: HotKeys | None = None) -> DataFrame:
     """The rows that their owners do not withhold, each with the columns of :func:`most_crowded_items`."""
-    return salted_join(rows, held_back, [owner]).where(~F.array_contains(f"withheld.{item}", F.col(item)))
+    return salted_join(rows, held_back, [owner], hot=hot).where(~F.array_contains(f"withheld.{item}", F.col(item)))
 
 
 def meet(offers: DataFrame, on: Sequence[str], owner: str) -> DataFrame:
@@ -59,5 +61,5 @@ def meet(offers: DataFrame, on: Sequence[str], owner: str) -> DataFrame:
     side = F.struct(*(name for name in offers.columns if name not in on))
     work = offers.groupBy(*on).agg(F.pow(F.count("*"), 2).alias("pairs"))
     hot = hot_keys(work, on, weight="pairs")
-    met = salted_join(offers.select(*on, side.alias("a")), offers.select(*on, side.alias("b")), on, hot=hot)
+    met = expanding_join(offers.select(*on, side.alias("a")), offers.select(*on, side.alias("b")), on, hot)
     return met.where(F.struct("a.cutoff", f"a.{owner}") < F.struct("b.cutoff", f"b.{owner}"))

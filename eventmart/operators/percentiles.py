@@ -6,8 +6,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The low bits that each pass ignores. A pass splits the previous one's bucket into at most 2**20.
-_IGNORED_BITS = (40, 20, 0)
+# The low bits that each pass ignores. A pass splits the previous one's bucket into at most 2**16.
+_IGNORED_BITS = (48, 32, 16, 0)
 
 
 def exact_percentiles(
@@ -15,8 +15,8 @@ def exact_percentiles(
 ) -> DataFrame:
     """For each of the named groups and each ``percent``, the ``value`` at rank ceil(``size`` * percent / 100).
 
-    Spark's own exact percentile gathers a group in one task. This narrows the rank down through three
-    histograms of the whole-number ``value`` instead, each an ordinary aggregation. ``rows`` is read three
+    Spark's own exact percentile gathers a group in one task. This narrows the rank down through four
+    histograms of the whole-number ``value`` instead, each an ordinary aggregation. ``rows`` is read four
     times, so it should be stored. The only thing broadcast is one row per group and percent.
     """
     rows = rows.where(F.col(group).isin(*groups) & F.col(value).isNotNull())

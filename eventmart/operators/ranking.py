@@ -15,7 +15,7 @@ def largest_first(measure: str, keys: Sequence[str]) -> list[Column]:
 
 def top_rows(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows with their ``position``. Each task hands on only its own best ``k``."""
-    return rows.orderBy(*order).limit(k).withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    return _numbered(rows.orderBy(*order).limit(k), order)
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
@@ -62,14 +62,17 @@ def rank_by_count(rows: DataFrame, count: str, keys: Sequence[str]) -> DataFrame
 
 
 def order_by_measure(report: DataFrame, measure: str, keys: Sequence[str]) -> DataFrame:
-    """Sort a report by its count, largest first, and add ``position``.
+    """Sort a report with one row per type, region or platform by its count, largest first, and add ``position``.
 
-    Labels are unvalidated text, so a report can be long and is numbered in parallel.
+    A table that grows with the users is numbered by :func:`rank_by_count` instead.
     """
-    return rank_by_count(report, measure, keys).orderBy("position")
+    return _numbered(report, largest_first(measure, keys))
 
 
 def order_by_date(by_day: DataFrame) -> DataFrame:
     """Sort a report with one row per ``date``, earliest first and null last, and add ``position``."""
-    position = F.row_number().over(Window.orderBy(F.asc_nulls_last("date")))
-    return by_day.withColumn("position", position).orderBy("position")
+    return _numbered(by_day, [F.asc_nulls_last("date")])
+
+
+def _numbered(few_rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    return few_rows.withColumn("position", F.row_number().over(Window.orderBy(*order))).orderBy("position")

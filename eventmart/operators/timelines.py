@@ -1,80 +1,82 @@
-"""Following users and counts through time, when one user may hold a large share of all events.
+"""Following users through time, when one user may hold a large share of all events.
 
-A window over a user's events would put all of them into one task. Instead, a user's timeline is cut into
-blocks that are handled apart, and only one summary row per block meets the user's other blocks. Blocks are
-cut by the clock where an aggregate can summarise them, and by size where their rows must be seen in order.
+A window over a user's events puts all of them into one task. That is the cheapest way for ordinary users,
+and no way at all for the busiest accounts. :func:`per_timeline` therefore runs an analysis on the two kinds
+apart, and the :class:`Timeline` that it hands over computes the same window functions for either.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from eventmart.functions.events import known
-from eventmart.functions.times import MINUTE, micros_between, time_block
+from eventmart.functions.columns import ColumnOrName, or_zero
+from eventmart.operators.joins import hot_keys, is_hot
 from eventmart.sources.scratch import materialize
 
-SESSION_GAP = 30 * MINUTE
-BLOCK_KEY = ["user_id", "block"]
+_USER = ["user_id"]
+_BLOCK = ["user_id", "_block"]
 
 
-def in_clock_blocks(events: DataFrame, time: str, length: int) -> DataFrame:
-    """The rows with a user and a time, each with the ``block`` of ``length`` microseconds that it falls into."""
-    return events.where(known("user_id", time)).withColumn("block", time_block(time, length))
+@dataclass(frozen=True)
+class Timeline:
+    """Window functions over each user's rows. Rows that tie in the given order come in any order.
+
+    With ``split``, a user's rows are cut into consecutive blocks that fit a task, however much the user does
+    in however short a time. Blocks are handled apart, and only the last row of each meets the user's others.
+    """
+
+    split: bool
+
+    def with_previous(self, rows: DataFrame, order: Sequence[ColumnOrName], value: Column, name: str) -> DataFrame:
+        """Add the last non-null ``value`` among the user's earlier rows."""
+        previous = F.last(value, ignorenulls=True).over(self._window(order, until=-1))
+        if not self.split:
+            return rows.withColumn(name, previous)
+        blocks = self._in_blocks(rows, order, previous, name)
+        carried = _with_carry(blocks, F.last(F.coalesce(value, name), ignorenulls=True))
+        return carried.select(*rows.columns, F.coalesce(name, "_carry").alias(name))
+
+    def with_running_total(self, rows: DataFrame, order: Sequence[ColumnOrName], value: Column, name: str) -> DataFrame:
+        """Add the sum of ``value``, which must not be null, over the user's rows up to this one."""
+        total = F.sum(value).over(self._window(order, until=0))
+        if not self.split:
+            return rows.withColumn(name, total)
+        carried = _with_carry(self._in_blocks(rows, order, total, name), F.sum(name))
+        return carried.select(*rows.columns, (F.col(name) + or_zero("_carry")).alias(name))
+
+    def _window(self, order: Sequence[ColumnOrName], until: int) -> WindowSpec:
+        in_order = Window.partitionBy(*(_BLOCK if self.split else _USER)).orderBy(*order)
+        return in_order.rowsBetween(Window.unboundedPreceding, until)
+
+    @staticmethod
+    def _in_blocks(rows: DataFrame, order: Sequence[ColumnOrName], result: Column, name: str) -> DataFrame:
+        """Blocks are range partitions. Those are drawn anew for every execution, so the result is stored."""
+        is_last = F.lead("_block").over(Window.partitionBy(*_BLOCK).orderBy(*order)).isNull()
+        blocks = (
+            # The task that a row came from lets a range end amid identical rows.
+            rows.withColumn("_origin", F.spark_partition_id())
+            .repartitionByRange("user_id", *order, "_origin")
+            .select(*rows.columns, F.spark_partition_id().alias("_block"))
+        )
+        return materialize(blocks.withColumns({name: result, "_is_last": is_last}), "blocks")
 
 
-def in_even_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``block``: the range partition, by user and ``order``, that each of the distinct rows falls into.
+def per_timeline(events: DataFrame, analyse: Callable[[DataFrame, Timeline], DataFrame]) -> DataFrame:
+    """The rows that ``analyse`` gives for the ordinary users, together with those for the busiest, if any.
 
-    No block outgrows a task, however much a user does in however short a time. The ranges are drawn anew
-    for every execution, so store whatever is derived from them before using it twice.
+    Ordinary users' events are shuffled once, by user, which serves every later window and grouping per user.
+    ``events`` is scanned more than once, so it should come straight from a stored table.
     """
-    return rows.repartitionByRange("user_id", *order).withColumn("block", F.spark_partition_id())
-
-
-def with_running_total(rows: DataFrame, time: str, change: str, name: str) -> DataFrame:
-    """Add each user's sum of ``change`` so far, to rows that are unique by user and ``time``."""
-    in_block = F.sum(change).over(Window.partitionBy(*BLOCK_KEY).orderBy(time))
-    blocks = materialize(in_even_blocks(rows, [time]).withColumn(name, in_block), "running")
-    earlier = F.sum("_net").over(Window.partitionBy("user_id").orderBy("block")) - F.col("_net")
-    carried = blocks.groupBy(*BLOCK_KEY).agg(F.sum(change).alias("_net")).withColumn("_earlier", earlier)
-    return blocks.join(carried, BLOCK_KEY).select(*rows.columns, (F.col(name) + F.col("_earlier")).alias(name))
-
-
-def activity_spans(events: DataFrame, time: str, gap: int = SESSION_GAP) -> DataFrame:
-    """``started``, ``ended`` and ``events`` per user and block. A block is too short to hold a session break."""
-    return (
-        in_clock_blocks(events, time, gap)
-        .groupBy(*BLOCK_KEY)
-        .agg(F.min(time).alias("started"), F.max(time).alias("ended"), F.count("*").alias("events"))
-    )
-
-
-def number_sessions(spans: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """Add ``session_no`` to spans, which may overlap. A session ends after more than ``gap`` of silence."""
-    in_order = Window.partitionBy("user_id").orderBy("started", "ended")
-    silent_since = F.max("ended").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.coalesce(micros_between(silent_since, "started") > gap, F.lit(True))
-    session_no = F.count_if("_opens").over(in_order).cast("int")
-    return spans.withColumn("_opens", opens).withColumn("session_no", session_no).drop("_opens")
-
-
-def merge_sessions(numbered: DataFrame) -> DataFrame:
-    """One row for each session of :func:`number_sessions`."""
-    return numbered.groupBy("user_id", "session_no").agg(
-        F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("events").alias("events")
-    )
-
-
-def fill_calendar(counts: DataFrame, day: str, step: int = 1) -> DataFrame:
-    """Add rows of zeros for the missing dates between the first and the last ``day``, ``step`` days apart."""
-    until_next = F.coalesce(F.datediff(F.lead(day).over(Window.orderBy(day)), day), F.lit(step))
-    measures = [name for name in counts.columns if name != day]
-    return (
-        counts.withColumn("_until_next", until_next)
-        .withColumn("_offset", F.explode(F.sequence(F.lit(0), F.col("_until_next") - step, F.lit(step))))
-        .select(
-            F.date_add(day, F.col("_offset")).alias(day),
-            *(F.when(F.col("_offset") == 0, F.col(name)).otherwise(0).alias(name) for name in measures),
-        )
-    )
+    hot = hot_keys(events, _USER)
+    ordinary = analyse(events.where(~is_hot(_USER, hot)).repartition("user_id"), Timeline(split=False))
+    if not hot:
+        return ordinary
+    return ordinary.unionByName(analyse(events.where(is_hot(_USER, hot)), Timeline(split=True)))
+
+
+def _with_carry(blocks: DataFrame, aggregate: Column) -> DataFrame:
+    """Add ``_carry``: an aggregate over the last rows of the user's earlier blocks."""
+    earlier = Window.partitionBy("user_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    return blocks.join(blocks.where("_is_last").select(*_BLOCK, aggregate.over(earlier).alias("_carry")), _BLOCK)

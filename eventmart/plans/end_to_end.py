@@ -1,19 +1,19 @@
 """The whole warehouse in one restartable job: ingest, model, load, report."""
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmart import schemas
+from eventmart.operators.star import events_per_user
 from eventmart.plans.ingest import ingest_and_stage
 from eventmart.plans.load import build_star_schema, load_warehouse
-from eventmart.reports.dashboard import refresh_reports
+from eventmart.reports.dashboard import dashboard_reports
 from eventmart.reports.kpis import kpi_summary
 from eventmart.session import run_together
-from eventmart.sources.catalog import quoted
+from eventmart.sources.catalog import quoted, scan_warehouse
 from eventmart.sources.locations import CommitLog, Location
-from eventmart.sources.scratch import write_and_read
+from eventmart.sources.scratch import cached, write_and_read
 
 logger = logging.getLogger(__name__)
 
@@ -41,12 +41,17 @@ def run_warehouse(spark: SparkSession, landing: str, root: str, db: str) -> dict
     # A catalog without a metastore forgets its tables along with the session that loaded them.
     if not all(spark.catalog.tableExists(quoted(db, name)) for name in schemas.STAR):
         stages["load"]()
-    reports = write_reports(refresh_reports(spark, db), f"{root}/reports")
+    reports = write_reports(spark, db, f"{root}/reports")
     runs.commit(run, database=db)
     return reports
 
 
-def write_reports(reports: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Store each report, and as ``kpis`` the headline numbers derived from the stored reports."""
-    stored = dict(zip(reports, run_together(lambda name: write_and_read(reports[name], f"{folder}/{name}"), reports)))
+def write_reports(spark: SparkSession, db: str, folder: str) -> dict[str, DataFrame]:
+    """Store the five reports of a database, and as ``kpis`` the headline numbers derived from the stored reports."""
+    star = scan_warehouse(spark, db)
+    # Three of the reports start from the events per user, which are thus counted once.
+    with cached(events_per_user(star["fact_events"])):
+        reports = dashboard_reports(star)
+        written = run_together(lambda name: write_and_read(reports[name], f"{folder}/{name}"), reports)
+    stored = dict(zip(reports, written))
     return stored | {"kpis": write_and_read(kpi_summary(stored), f"{folder}/kpis")}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from eventmart.operators.batches import MALFORMED_FILE, decode_batches
 from eventmart.operators.staging import STAGED
 from eventmart.plans.ingest import stage_decoded
+from eventmart.session import reading_many_files
 from eventmart.sources.landing import list_batch_files, read_batch_files
 from eventmart.sources.locations import CommitLog, Location, require_apart
 from eventmart.sources.scratch import cached
@@ -29,7 +30,7 @@ def ingest_new_files(spark: SparkSession, landing: str, staging: str, state: str
     # Spark's reader takes its files as a list, so the new names, and only those, are fetched.
     names = [row.file_name for row in unseen.collect()]
     if names or Location(spark, f"{state}/quarantine/run={run}").exists():
-        with cached(decode_batches(read_batch_files(spark, landing, names))) as decoded:
+        with reading_many_files(spark), cached(decode_batches(read_batch_files(spark, landing, names))) as decoded:
             stage_decoded(decoded, f"{staging}/run={run}", f"{state}/quarantine/run={run}")
             _ledger_entries(decoded).write.mode("overwrite").parquet(f"{state}/ledger/run={run}")
     runs.commit(run, files=len(names))

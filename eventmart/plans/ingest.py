@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from eventmart.operators.batches import MALFORMED_FILE, decode_batches, quarantined_rows
 from eventmart.operators.staging import BAD_TIME, NULL_ID, STAGED, staged_rows, validate_events, warn_of_null_ids
+from eventmart.session import reading_many_files
 from eventmart.sources.landing import read_batch_files
 from eventmart.sources.locations import require_apart
 from eventmart.sources.parquet import read_nanosecond_staging, write_staging
 from eventmart.sources.scratch import cached
 
-_EVENTS_PER_STAGING_FILE = 2_000_000
-
 
 class RejectedInput(ValueError):
     """A strict ingest met a malformed file or an event with a bad time."""
@@ -30,7 +29,7 @@ def ingest_and_stage(
     """
     quarantine = quarantine or f"{staging.rstrip('/')}_quarantine"
     require_apart(spark, landing, staging, quarantine)
-    with cached(decode_batches(read_batch_files(spark, landing))) as decoded:
+    with reading_many_files(spark), cached(decode_batches(read_batch_files(spark, landing))) as decoded:
         return stage_decoded(decoded, staging, quarantine, strict)
 
 
@@ -44,9 +43,7 @@ def stage_decoded(decoded: DataFrame, staging: str, quarantine: str, strict: boo
             f"{outcomes[MALFORMED_FILE]} malformed files and {outcomes[BAD_TIME]} events with a bad time; "
             f"see {quarantine}"
         )
-    # Many small batches make many small partitions, and each would become a file of its own.
-    writers = max(decoded.sparkSession.sparkContext.defaultParallelism, outcomes[STAGED] // _EVENTS_PER_STAGING_FILE)
-    write_staging(staged_rows(decoded).coalesce(writers), staging)
+    write_staging(staged_rows(decoded), staging)
     return outcomes
 
 

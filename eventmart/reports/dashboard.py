@@ -13,12 +13,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart import schemas
 from eventmart.functions.events import own_platform, own_region
 from eventmart.functions.times import event_date
 from eventmart.operators.ranking import largest_first, order_by_date, order_by_measure, top_rows
 from eventmart.operators.star import events_per_user
-from eventmart.sources.catalog import scan_table
+from eventmart.sources.catalog import scan_warehouse
 
 TOP_USERS = 20
 
@@ -107,4 +106,4 @@ def dashboard_reports(star: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 def refresh_reports(spark: SparkSession, db: str) -> dict[str, DataFrame]:
     """The five reports over the tables that database ``db`` holds now. Fails if one is missing."""
-    return dashboard_reports({name: scan_table(spark, db, name) for name in schemas.STAR})
+    return dashboard_reports(scan_warehouse(spark, db))

@@ -39,7 +39,8 @@ def user_activity(spark: SparkSession, dataset: str) -> DataFrame:
 
 def ranked_user_activity(spark: SparkSession, dataset: str) -> DataFrame:
     """The whole user activity report in order, with every row's position."""
-    return ranking.order_by_measure(user_activity(spark, dataset), "events", ["user_id", "region", "platform"])
+    ranked = ranking.rank_by_count(user_activity(spark, dataset), "events", ["user_id", "region", "platform"])
+    return ranked.orderBy("position")
 
 
 def top_users(spark: SparkSession, dataset: str) -> DataFrame:

@@ -1,17 +1,21 @@
-"""Session set-up for the command line. Library functions never change the settings of a session."""
+"""Session settings that suit the jobs, and running jobs side by side.
 
-from collections.abc import Callable, Iterable
+No result depends on these settings. They give way to any value that the session has, and are taken back.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
-from pyspark import SparkConf, SparkContext, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# What the command line runs with.
 DEFAULT_SETTINGS = {
-    "spark.ui.enabled": "false",
     # Split a skewed join partition even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams that remember every id or user hold more state than fits on the heap.
@@ -23,14 +27,31 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(name: str = "eventmart") -> SparkSession:
-    """The running session, or a new one with the defaults above wherever ``spark-submit`` set nothing."""
-    if running := SparkSession.getActiveSession():
-        return running
-    SparkContext._ensure_initialized()
-    settings = SparkConf()
-    for key, value in DEFAULT_SETTINGS.items():
-        settings.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=settings).appName(name).getOrCreate()
+    """The running session, or a new one without a web UI."""
+    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
+    return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
+@contextmanager
+def using_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of the settings that the session has no value of its own for, until the block ends."""
+    missing = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
+def reading_many_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which Spark does not start a task to list every path, nor one to read every 32 files."""
+    defaults = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+    return using_defaults(spark, defaults)
 
 
 def run_together(job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8) -> list[Result]:

@@ -6,6 +6,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmart import schemas
+
 
 def quoted(*parts: str) -> str:
     """A possibly qualified SQL identifier that is safe for any name."""
@@ -40,3 +42,8 @@ def scan_table(spark: SparkSession, db: str, name: str) -> DataFrame:
     """The current rows of a named table, even if another session has reloaded it. Fails if it is missing."""
     spark.catalog.refreshTable(quoted(db, name))
     return spark.table(quoted(db, name))
+
+
+def scan_warehouse(spark: SparkSession, db: str) -> dict[str, DataFrame]:
+    """The fact table and both dimensions that a database holds now, by name. Fails if one is missing."""
+    return {name: scan_table(spark, db, name) for name in schemas.STAR}

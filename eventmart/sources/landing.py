@@ -6,17 +6,20 @@ written and read by many tasks.
 """
 
 import re
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventmart import schemas
 from eventmart.functions.times import second_stamp
-from eventmart.sources.locations import Location, WorkFolder
+from eventmart.sources.locations import Location, WorkFolder, input_files
 
 EVENTS_PER_FILE = 100_000
 
@@ -77,7 +80,7 @@ def land_batches(delivered: DataFrame, path: str) -> list[str]:
 
 def list_batch_files(spark: SparkSession, landing: str) -> DataFrame:
     """The ``file_name`` of every landed ``.json`` file, relative to the folder. No file is opened."""
-    return _listed_names(_binary_files(spark, landing), Location(spark, landing))
+    return _names_frame(spark, "file_name", _listed_names(_binary_files(spark, landing), Location(spark, landing)))
 
 
 def read_batch_files(spark: SparkSession, landing: str, names: Sequence[str] | None = None) -> DataFrame:
@@ -86,10 +89,11 @@ def read_batch_files(spark: SparkSession, landing: str, names: Sequence[str] | N
     The lines of a JSON Lines file come joined into one array, so all well-formed bodies look alike.
     """
     root, files = Location(spark, landing), _binary_files(spark, landing)
-    # A condition on the path alone is applied to Spark's listing, so other files are never opened.
-    is_wanted = F.lit(True) if names is None else _is_named(names)
-    bodies = _bodies(files, root).where(is_wanted)
-    return bodies.unionByName(_zero_byte_files(_listed_names(files, root).where(is_wanted), bodies))
+    listed, bodies = _listed_names(files, root), _bodies(files, root)
+    if names is not None:
+        # A condition on the path alone is applied to Spark's listing, so other files are never opened.
+        listed, bodies = sorted(set(listed) & set(names)), bodies.where(_is_named(names))
+    return bodies.unionByName(_zero_byte_files(listed, bodies))
 
 
 def read_zero_byte_files(spark: SparkSession, landing: str) -> DataFrame:
@@ -118,14 +122,9 @@ def restore_batch_files(archive: DataFrame, landing: str) -> None:
 
 
 def _file_writer(folder_uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task function is self-contained, so executors do not need this package installed."""
+    """The task function uses nothing from this package, so executors do not need it installed."""
 
     def write_files(batches):
-        import uuid
-        from urllib.parse import quote
-
-        from pyarrow.fs import FileSystem
-
         system, folder = FileSystem.from_uri(quote(folder_uri.replace("s3a://", "s3://"), safe=":/@"))
         for batch in batches:
             for name, body in zip(batch["file_name"].to_pylist(), batch["body"]):
@@ -167,9 +166,9 @@ def _file_name(uri: Column, root: Location) -> Column:
     return F.substr(path, F.lit(len(root.bare_path.rstrip("/")) + 2))
 
 
-def _listed_names(files: DataFrame, root: Location) -> DataFrame:
-    listing = _names_frame(files.sparkSession, "uri", files.inputFiles())
-    return listing.select(_file_name(F.col("uri"), root).alias("file_name"))
+def _listed_names(files: DataFrame, root: Location) -> list[str]:
+    prefix = root.bare_path.rstrip("/") + "/"
+    return [unquote(urlsplit(uri).path).removeprefix(prefix) for uri in input_files(files)]
 
 
 def _bodies(files: DataFrame, root: Location) -> DataFrame:
@@ -182,6 +181,7 @@ def _bodies(files: DataFrame, root: Location) -> DataFrame:
     )
 
 
-def _zero_byte_files(listed: DataFrame, scanned: DataFrame) -> DataFrame:
+def _zero_byte_files(listed: Sequence[str], scanned: DataFrame) -> DataFrame:
     """Spark lists files without content but never scans them, so they are the difference of the two."""
-    return listed.join(scanned, "file_name", "left_anti").withColumn("body", F.lit(""))
+    empty = _names_frame(scanned.sparkSession, "file_name", listed).join(scanned, "file_name", "left_anti")
+    return empty.withColumn("body", F.lit(""))

@@ -11,7 +11,7 @@ import uuid
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -63,7 +63,8 @@ class Location:
         """The sorted names in this folder; none if it is missing."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        paths = self.spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        return sorted(path.rpartition("/")[2] for path in _texts(self.spark, paths))
 
     def make_folder(self) -> Location:
         """Create this folder and its parents where they are missing."""
@@ -139,3 +140,15 @@ def require_apart(spark: SparkSession, *paths: str) -> None:
         for other in locations[:index]:
             if location.overlaps(other):
                 raise ValueError(f"{other} and {location} must not overlap")
+
+
+def input_files(table: DataFrame) -> list[str]:
+    """What ``table.inputFiles()`` gives, but fast enough for folders of very many files."""
+    return _texts(table.sparkSession, table._jdf.inputFiles())
+
+
+def _texts(spark: SparkSession, java_array: Any) -> list[str]:
+    """Iterating over a Java array would cost two calls to the JVM for every element."""
+    elements = spark._jvm.org.apache.commons.collections4.iterators.ArrayIterator(java_array)
+    joined = spark._jvm.org.apache.commons.lang3.StringUtils.join(elements, "\0")
+    return joined.split("\0") if joined else []

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventmart.session import reading_many_files, run_together
 from eventmart.sources.locations import Location
 
 DAY_COLUMN = "date_key"
@@ -42,7 +43,8 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows stored now. Fails if the folder is missing."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        with reading_many_files(self.spark):
+            return self.spark.read.schema(self.schema).parquet(self.path)
 
     def read_or_empty(self) -> DataFrame:
         """The rows stored now; none if the table has not been written yet."""
@@ -72,15 +74,10 @@ class StoredTable:
 
     def empty_days(self, days: Iterable[str | None]) -> None:
         """Replace the given days by no rows, which a write of the remaining rows cannot express."""
-        view = f"days_{uuid.uuid4().hex}"
+        wanted = {_NULL_DAY_FOLDER if day is None else f"{DAY_COLUMN}={day}" for day in days}
+        folders = [f"{self.path}/{name}" for name in self.location.child_names() if unquote(name) in wanted]
         nothing = self._no_rows().drop(DAY_COLUMN)
-        self.read().createTempView(view)
-        try:
-            for day in days:
-                statement = f"INSERT OVERWRITE {view} PARTITION ({DAY_COLUMN} = :day) SELECT * FROM {{nothing}}"
-                self.spark.sql(statement, args={"day": day}, nothing=nothing)
-        finally:
-            self.spark.catalog.dropTempView(view)
+        run_together(lambda folder: nothing.write.mode("overwrite").parquet(folder), folders)
 
     def _no_rows(self) -> DataFrame:
         return no_rows(self.spark, self.schema)

@@ -4,8 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventmart.session import reading_many_files
 from eventmart.sources.datasets import read_table, restore_landing
-from eventmart.sources.landing import list_batch_files
 from eventmart.sources.parquet import star_table
 from eventmart.sources.scratch import scratch_path
 from eventmart.streaming import content, counts, ingest, users
@@ -15,8 +15,9 @@ from eventmart.streaming.replay import Started, replay, wait_for
 def stream_files_to_star(spark: SparkSession, dataset: str) -> DataFrame:
     """The fact table after the landed files have come in, in two micro-batches."""
     landing, root = restore_landing(spark, dataset), scratch_path(spark, "stream")
-    half = list_batch_files(spark, landing).count() // 2 + 1
-    wait_for(ingest.stream_files_to_star(spark, landing, root, files_per_trigger=half))
+    half = read_table(spark, dataset, "raw_batches").count() // 2 + 1
+    with reading_many_files(spark):
+        wait_for(ingest.stream_files_to_star(spark, landing, root, files_per_trigger=half))
     return star_table(spark, root, "fact_events").read_or_empty()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventmart.functions.columns import first_row
 from eventmart.functions.events import known, own_platform, own_region
 from eventmart.functions.times import epoch_micros
-from eventmart.operators.timelines import activity_spans, merge_sessions, number_sessions
+from eventmart.operators.sessions import activity_spans, merge_sessions, number_sessions
 from eventmart.sources.scratch import cached
 from eventmart.streaming.sinks import KeyedTable, for_each_batch
 
