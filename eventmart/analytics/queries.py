@@ -2,7 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.analytics import abuse, audience, content, estimates, journeys, regions, related, volume
+from eventmart.analytics import (
+    audience,
+    bursts,
+    content,
+    coordination,
+    estimates,
+    journeys,
+    regions,
+    related,
+    similarity,
+    volume,
+)
 from eventmart.sources.datasets import read_table
 from eventmart.sources.scratch import materialize
 
@@ -85,17 +96,17 @@ def related_content(spark: SparkSession, dataset: str) -> DataFrame:
 
 def burst_accounts(spark: SparkSession, dataset: str) -> DataFrame:
     """Accounts with ten or more events within a minute."""
-    return abuse.burst_accounts(read_table(spark, dataset, "fact_events"))
+    return bursts.burst_accounts(read_table(spark, dataset, "fact_events"))
 
 
 def coordinated_accounts(spark: SparkSession, dataset: str) -> DataFrame:
     """Pairs of accounts that repeatedly react alike within minutes."""
-    return abuse.coordinated_accounts(read_table(spark, dataset, "fact_events"))
+    return coordination.coordinated_accounts(read_table(spark, dataset, "fact_events"))
 
 
 def similar_accounts(spark: SparkSession, dataset: str) -> DataFrame:
     """Pairs of accounts that engage with largely the same content."""
-    return abuse.similar_accounts(read_table(spark, dataset, "fact_events"))
+    return similarity.similar_accounts(read_table(spark, dataset, "fact_events"))
 
 
 def top_users_per_region(spark: SparkSession, dataset: str) -> DataFrame:

@@ -7,16 +7,15 @@ Pairing all contents of each user would be quadratic in the most active accounts
   share of them is a bit count. Contents that share nobody else are compared as classes of equal mask.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.columns import or_zero
 from eventmart.functions.events import known
-from eventmart.operators.joins import HotKeys, hot_keys, rows_per_slice, salted_join
+from eventmart.operators.joins import HotKeys, hot_keys, salted_join
 from eventmart.operators.overlap import (
     engagements,
+    largest_pairable_crowd,
     meet,
     most_crowded_first,
     most_crowded_items,
@@ -55,7 +54,7 @@ def _with_crowds_and_bits(audiences: DataFrame, store: Store) -> DataFrame:
     """Add each user's number of contents and, if their pairs alone would overfill a task, their mask bit."""
     crowd = F.col("crowd")
     crowds = store(audiences.groupBy("user_id").agg(F.count("*").alias("crowd")).where(crowd > 1))
-    heavy = crowds.where(crowd > math.isqrt(rows_per_slice(audiences.sparkSession)))
+    heavy = crowds.where(crowd > largest_pairable_crowd(audiences.sparkSession))
     heaviest = top_rows(heavy, most_crowded_first("user_id"), _MASK_BITS)
     bits = heaviest.select("user_id", F.expr("shiftleft(1L, position - 1)").alias("bit"))
     users = crowds.join(F.broadcast(bits), "user_id", "left")

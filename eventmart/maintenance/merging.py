@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.operators.joins import null_safe_join, salted_join
+from eventmart.operators.joins import hot_keys, null_safe_join, salted_join
 from eventmart.operators.ranking import top_per_group
 from eventmart.operators.star import dim_user_platforms, fact_events, user_segment
 from eventmart.sources.changes import append_once, changing
@@ -34,9 +34,10 @@ def upsert_fact_events(fact: StoredTable, staged: DataFrame) -> DataFrame:
     winners = materialize(latest_versions(staged), "winners")
     with changing(fact) as change:
         stored_ids = fact.read().select("event_id", "date_key")
-        outdated = materialize(salted_join(stored_ids, winners, ["event_id"], "left_semi").distinct(), "outdated")
+        hot = hot_keys(stored_ids, ["event_id"])
+        outdated = materialize(salted_join(stored_ids, winners, ["event_id"], "left_semi", hot).distinct(), "outdated")
         change.rewrite(
-            lambda rows: rows.join(outdated, "event_id", "left_anti").unionByName(winners),
+            lambda rows: salted_join(rows, outdated, ["event_id"], "left_anti", hot).unionByName(winners),
             touching=outdated.unionByName(winners.select(*outdated.columns)),
         )
     replaced = outdated.select("event_id").distinct().withColumn("action", F.lit("replaced"))

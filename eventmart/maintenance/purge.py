@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.columns import total
+from eventmart.operators.joins import salted_join
 from eventmart.operators.star import stack
 from eventmart.session import run_together
 from eventmart.sources.changes import changing, leftover_folders
@@ -32,7 +33,7 @@ def _purge(table: StoredTable, accounts: DataFrame) -> DataFrame:
         rows_before = stored.count()
         counts = stored.groupBy(["user_id", DAY_COLUMN] if table.by_day else ["user_id"]).count()
         deleted = materialize(counts.join(accounts, "user_id", "left_semi"), "deleted")
-        change.rewrite(lambda rows: rows.join(accounts, "user_id", "left_anti"), touching=deleted)
+        change.rewrite(lambda rows: salted_join(rows, accounts, ["user_id"], "left_anti"), touching=deleted)
     for folder in leftover_folders(table):
         logger.warning("a stopped job left %s, which may hold copies of purged rows; remove it", folder)
     return deleted.agg(

@@ -29,6 +29,11 @@ def rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Into how many tasks the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_keys(rows: DataFrame, on: Sequence[str], weight: str | None = None, at_most: int | None = None) -> HotKeys:
     """Find the keys with more rows than one task should get. Runs a job that reads only the key columns.
 
@@ -72,7 +77,7 @@ def expanding_join(rows: DataFrame, other: DataFrame, on: Sequence[str], hot: Ho
 
     Spark would size its tasks by the small input. Naming their number keeps them all.
     """
-    key, tasks = _sliced_key(on, hot), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key, tasks = _sliced_key(on, hot), shuffle_tasks(rows.sparkSession)
     copies = _in_every_slice(other, on, hot).repartition(tasks, *key)
     return _in_one_slice(rows, on, hot).repartition(tasks, *key).join(copies.hint("merge"), key).drop("_slice")
 

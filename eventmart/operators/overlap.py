@@ -9,13 +9,14 @@ Only one side's withheld items need looking up. A set's ``cutoff`` is the place
 starts to withhold, and below the lower of two cutoffs neither set withholds anything.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.functions.events import filled
-from eventmart.operators.joins import HotKeys, expanding_join, hot_keys, salted_join
+from eventmart.operators.joins import HotKeys, expanding_join, hot_keys, rows_per_slice, salted_join
 from eventmart.operators.ranking import top_per_group
 
 
@@ -37,11 +38,22 @@ def most_crowded_first(item: str) -> list[Column]:
     return [F.desc("crowd"), F.desc(item)]
 
 
-def most_crowded_items(members: DataFrame, owner: str, item: str, count: int) -> DataFrame:
-    """Per owner, the ``count`` rows with the largest ``crowd`` as the array ``withheld``, and their ``cutoff``."""
+def largest_pairable_crowd(spark: SparkSession) -> int:
+    """The largest crowd whose pairs fit one task."""
+    return math.isqrt(rows_per_slice(spark))
+
+
+def most_crowded_items(
+    members: DataFrame, owner: str, item: str, count: int, only_if: Column | None = None
+) -> DataFrame:
+    """Per owner, the ``count`` rows with the largest ``crowd`` as the array ``withheld``, and their ``cutoff``.
+
+    ``only_if`` can end the array early, judging by a row's ``position`` and ``crowd``. It must keep the first.
+    """
     details = F.struct(*(name for name in members.columns if name not in (owner, "crowd")))
     return (
         top_per_group(members, [owner], most_crowded_first(item), count)
+        .where(F.lit(True) if only_if is None else only_if)
         .groupBy(owner)
         .agg(F.min(F.struct("crowd", item)).alias("cutoff"), F.sort_array(F.collect_list(details)).alias("withheld"))
     )
@@ -63,3 +75,8 @@ def meet(offers: DataFrame, on: Sequence[str], owner: str) -> DataFrame:
     hot = hot_keys(work, on, weight="pairs")
     met = expanding_join(offers.select(*on, side.alias("a")), offers.select(*on, side.alias("b")), on, hot)
     return met.where(F.struct("a.cutoff", f"a.{owner}") < F.struct("b.cutoff", f"b.{owner}"))
+
+
+def ordered_pair(one: str, other: str) -> list[Column]:
+    """Two users as ``user_a`` and ``user_b``, the smaller first."""
+    return [F.least(one, other).alias("user_a"), F.greatest(one, other).alias("user_b")]

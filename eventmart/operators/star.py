@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from eventmart import schemas
 from eventmart.functions.events import HOME_REGION, known, own_platform, own_region, segment_of
 from eventmart.functions.times import date_key, event_date
+from eventmart.operators.joins import salted_join
 from eventmart.operators.staging import union_batches
 
 
@@ -70,10 +71,9 @@ def events_per_user(events: DataFrame) -> DataFrame:
 def events_with_users(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Every event once for each dimension row of its user. Events of unknown users drop out.
 
-    Both sides go straight from their scans into the join, which is the shape in which adaptive execution
-    splits a very active user's partition. The dimension grows with the data, so no broadcast is forced.
+    The dimension grows with the data, so no broadcast is forced, and very active users are sliced.
     """
-    return fact.join(dim, "user_id").select(*fact.columns, "region", "user_segment")
+    return salted_join(fact, dim, ["user_id"]).select(*fact.columns, "region", "user_segment")
 
 
 def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventmart.functions.columns import ColumnOrName, or_zero
-from eventmart.operators.joins import hot_keys, is_hot
+from eventmart.operators.joins import hot_keys, is_hot, shuffle_tasks
 from eventmart.sources.scratch import materialize
 
 _USER = ["user_id"]
@@ -23,11 +23,16 @@ _BLOCK = ["user_id", "_block"]
 class Timeline:
     """Window functions over each user's rows. Rows that tie in the given order come in any order.
 
-    With ``split``, a user's rows are cut into consecutive blocks that fit a task, however much the user does
-    in however short a time. Blocks are handled apart, and only the last row of each meets the user's others.
+    With several ``blocks``, the rows are cut into that many equal ranges, however much a user does in
+    however short a time. Blocks are handled apart, and only the last row of each meets the user's others.
     """
 
-    split: bool
+    blocks: int = 1
+
+    @property
+    def split(self) -> bool:
+        """Whether the users are too busy for one task each."""
+        return self.blocks > 1
 
     def with_previous(self, rows: DataFrame, order: Sequence[ColumnOrName], value: Column, name: str) -> DataFrame:
         """Add the last non-null ``value`` among the user's earlier rows."""
@@ -50,15 +55,15 @@ class Timeline:
         in_order = Window.partitionBy(*(_BLOCK if self.split else _USER)).orderBy(*order)
         return in_order.rowsBetween(Window.unboundedPreceding, until)
 
-    @staticmethod
-    def _in_blocks(rows: DataFrame, order: Sequence[ColumnOrName], result: Column, name: str) -> DataFrame:
+    def _in_blocks(self, rows: DataFrame, order: Sequence[ColumnOrName], result: Column, name: str) -> DataFrame:
         """Blocks are range partitions. Those are drawn anew for every execution, so the result is stored."""
         is_last = F.lead("_block").over(Window.partitionBy(*_BLOCK).orderBy(*order)).isNull()
         blocks = (
             # The task that a row came from lets a range end amid identical rows.
             rows.withColumn("_origin", F.spark_partition_id())
-            .repartitionByRange("user_id", *order, "_origin")
+            .repartitionByRange(self.blocks, "user_id", *order, "_origin")
             .select(*rows.columns, F.spark_partition_id().alias("_block"))
+            .repartitionById(self.blocks, "_block")
         )
         return materialize(blocks.withColumns({name: result, "_is_last": is_last}), "blocks")
 
@@ -70,10 +75,11 @@ def per_timeline(events: DataFrame, analyse: Callable[[DataFrame, Timeline], Dat
     ``events`` is scanned more than once, so it should come straight from a stored table.
     """
     hot = hot_keys(events, _USER)
-    ordinary = analyse(events.where(~is_hot(_USER, hot)).repartition("user_id"), Timeline(split=False))
+    ordinary = analyse(events.where(~is_hot(_USER, hot)).repartition("user_id"), Timeline())
     if not hot:
         return ordinary
-    return ordinary.unionByName(analyse(events.where(is_hot(_USER, hot)), Timeline(split=True)))
+    blocks = max(sum(hot.values()), shuffle_tasks(events.sparkSession))
+    return ordinary.unionByName(analyse(events.where(is_hot(_USER, hot)), Timeline(blocks)))
 
 
 def _with_carry(blocks: DataFrame, aggregate: Column) -> DataFrame:

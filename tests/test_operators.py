@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventmart import schemas
-from eventmart.analytics.abuse import coordinated_accounts, similar_accounts
+from eventmart.analytics.coordination import coordinated_accounts
 from eventmart.analytics.related import related_content
+from eventmart.analytics.similarity import similar_accounts
 from eventmart.functions.times import MINUTE
 from eventmart.operators import joins
 from eventmart.operators.overlap import meet, most_crowded_items, with_group_size, withhold
