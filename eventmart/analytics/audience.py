@@ -40,6 +40,18 @@ def active_users(fact: DataFrame) -> DataFrame:
     )
 
 
+def activity_frequency(fact: DataFrame) -> DataFrame:
+    """Each month's users by their number of ``active_days``, which tells daily regulars from passers-by."""
+    return (
+        _active_periods(fact, event_date("event_time").alias("date"))
+        .groupBy("user_id", F.trunc("date", "month").alias("month"))
+        .agg(F.count("*").alias("active_days"))
+        .groupBy("month", "active_days")
+        .agg(F.count("*").alias("users"))
+        .withColumn("share", F.col("users") / F.sum("users").over(Window.partitionBy("month")))
+    )
+
+
 def cohort_retention(fact: DataFrame) -> DataFrame:
     """For the users first seen in each week, how many are active in each later week."""
     cohort_week = F.min("week").over(Window.partitionBy("user_id"))

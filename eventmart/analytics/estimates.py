@@ -16,6 +16,9 @@ _REGISTER_BITS = 14
 # Ranks are off by at most 1 / accuracy.
 _RANK_ACCURACY = 10_000
 
+# Each task hands on one summary per group, and a single task merges a group's summaries.
+_SUMMARIES_PER_GROUP = 4096
+
 
 def daily_user_sketches(staged: DataFrame) -> DataFrame:
     """Per day and region, the exact number of ``events`` and a mergeable ``sketch`` of their users."""
@@ -49,6 +52,7 @@ def approx_lag_quantiles(delivered: DataFrame, percentiles: Sequence[int] = (50,
     lags = F.percentile_approx(micros_between("event_time", "batch_time") / SECOND, fractions, _RANK_ACCURACY)
     return (
         timed_events(delivered)
+        .coalesce(_SUMMARIES_PER_GROUP)
         .groupBy(own_platform())
         .agg(F.count("*").alias("events"), F.lit(list(percentiles)).alias("percentile"), lags.alias("lag_seconds"))
         .select("platform", "events", F.inline(F.arrays_zip("percentile", "lag_seconds")))
@@ -74,7 +78,8 @@ def approx_heavy_hitters(
         for field in fields
     ]
     return (
-        fact.agg(F.array(*summaries).alias("summaries"))
+        fact.coalesce(_SUMMARIES_PER_GROUP)
+        .agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))
         .select("field", "rows", F.inline("top").alias("value", "estimate"))
         .where(known("value") & (F.col("estimate") >= F.col("rows") * share * 0.75))

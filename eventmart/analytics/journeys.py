@@ -1,11 +1,11 @@
-"""The order in which users do things: visits, next steps and the funnel."""
+"""The order in which users do things: visits, next steps, changes of device and the funnel."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmart.functions.events import is_type, known
+from eventmart.functions.events import is_type, known, own_platform
 from eventmart.functions.times import HOUR, micros_between, time_block
 from eventmart.operators.joins import hot_keys, salted_join
 from eventmart.operators.sessions import SESSION_GAP, activity_spans, number_sessions
@@ -59,6 +59,27 @@ def event_transitions(fact: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     return counts.withColumn("probability", F.col("transitions") / leaving)
 
 
+def platform_switches(staged: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """How often users go from one platform to another, how many users do, and how often ``within_visit``.
+
+    Events without a platform are passed over, and those at one instant are taken in the order of theirs.
+    """
+    order = ["timestamp", "platform"]
+    steps = per_timeline(
+        staged.select("user_id", "timestamp", own_platform()).dropna(),
+        lambda events, timeline: timeline.with_previous(events, order, F.struct(*order), "previous"),
+    )
+    return (
+        steps.where(F.col("previous.platform") != F.col("platform"))
+        .groupBy(F.col("previous.platform").alias("from_platform"), F.col("platform").alias("to_platform"))
+        .agg(
+            F.count("*").alias("switches"),
+            F.count_distinct("user_id").alias("users"),
+            F.count_if(micros_between("previous.timestamp", "timestamp") <= gap).alias("within_visit"),
+        )
+    )
+
+
 def engagement_funnel(fact: DataFrame, steps: Sequence[str] = FUNNEL) -> DataFrame:
     """How many users take each step strictly after the one before, and how long that takes on average."""
     events = fact.where(known("user_id", "event_time"))

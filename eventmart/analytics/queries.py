@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventmart.analytics import (
     audience,
     bursts,
+    concentration,
     content,
     coordination,
     estimates,
@@ -38,6 +39,16 @@ def active_users(spark: SparkSession, dataset: str) -> DataFrame:
     return audience.active_users(read_table(spark, dataset, "fact_events"))
 
 
+def activity_frequency(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each month's users by how many days they were active."""
+    return audience.activity_frequency(read_table(spark, dataset, "fact_events"))
+
+
+def engagement_concentration(spark: SparkSession, dataset: str) -> DataFrame:
+    """The share of all events that the busiest users and contents hold."""
+    return concentration.engagement_concentration(read_table(spark, dataset, "fact_events"))
+
+
 def cohort_retention(spark: SparkSession, dataset: str) -> DataFrame:
     """How many of each week's new users are active in later weeks."""
     return audience.cohort_retention(read_table(spark, dataset, "fact_events"))
@@ -69,6 +80,11 @@ def event_transitions(spark: SparkSession, dataset: str) -> DataFrame:
     return journeys.event_transitions(read_table(spark, dataset, "fact_events"))
 
 
+def platform_switches(spark: SparkSession, dataset: str) -> DataFrame:
+    """How users move between platforms."""
+    return journeys.platform_switches(read_table(spark, dataset, "staged_events"))
+
+
 def engagement_funnel(spark: SparkSession, dataset: str) -> DataFrame:
     """How many users go on from liking to commenting, sharing and posting."""
     return journeys.engagement_funnel(read_table(spark, dataset, "fact_events"))

@@ -18,7 +18,8 @@ DAILY_VOLUME = """
     GROUP BY date"""
 
 DAILY_TREND = f"""
-    SELECT *, avg(events) OVER (by_date ROWS 6 PRECEDING) AS avg_7d, (sum(events) OVER by_date)::BIGINT AS running_total,
+    SELECT *, avg(events) OVER (by_date ROWS 6 PRECEDING) AS avg_7d,
+           (sum(events) OVER by_date)::BIGINT AS running_total,
            100 * (events - lag(events, 7) OVER by_date) / nullif(lag(events, 7) OVER by_date, 0) AS week_change_pct
     FROM ({DAILY_VOLUME}) WINDOW by_date AS (ORDER BY date)"""
 
@@ -46,6 +47,27 @@ ACTIVE_USERS = f"""
     FROM (SELECT DISTINCT day AS date FROM seen) JOIN seen ON day BETWEEN date - 29 AND date
     GROUP BY date"""
 
+ACTIVITY_FREQUENCY = f"""
+    SELECT month, active_days, count(*) AS users, count(*) / sum(count(*)) OVER (PARTITION BY month) AS share
+    FROM (SELECT user_id, date_trunc('month', event_time)::DATE AS month,
+                 count(DISTINCT event_time::DATE) AS active_days
+          FROM ({USER_EVENTS}) GROUP BY ALL)
+    GROUP BY month, active_days"""
+
+ENGAGEMENT_CONCENTRATION = """
+    WITH counts(field, n) AS (
+        SELECT 'user_id', count(*) FROM fact_events WHERE user_id IS NOT NULL GROUP BY user_id
+        UNION ALL SELECT 'content_id', count(*) FROM fact_events WHERE content_id IS NOT NULL GROUP BY content_id),
+    ranked AS (
+        SELECT *, count(*) OVER same_field AS size, row_number() OVER (same_field ORDER BY n DESC) AS place
+        FROM counts WINDOW same_field AS (PARTITION BY field))
+    SELECT field, size AS distinct_values, sum(n)::BIGINT AS events,
+           sum(n) FILTER (place <= ceil(size / 100)) / events AS top_1_share,
+           sum(n) FILTER (place <= ceil(size / 10)) / events AS top_10_share,
+           sum(n) FILTER (place <= ceil(size / 2)) / events AS top_50_share,
+           sum(n * (size + 1 - 2 * place)) / size / events AS gini
+    FROM ranked GROUP BY field, size"""
+
 COHORT_RETENTION = f"""
     WITH weeks AS ({USER_WEEKS}),
     cohorts AS (
@@ -109,12 +131,23 @@ EVENT_TRANSITIONS = f"""
     WITH steps AS (
         SELECT lag(event_type) OVER in_order AS from_type, event_type AS to_type,
                event_time - lag(event_time) OVER in_order AS gap
-        FROM (SELECT DISTINCT user_id, event_time, event_id, event_type FROM ({USER_EVENTS}) WHERE event_type IS NOT NULL)
+        FROM (SELECT DISTINCT user_id, event_time, event_id, event_type FROM ({USER_EVENTS})
+              WHERE event_type IS NOT NULL)
         WINDOW in_order AS (PARTITION BY user_id ORDER BY event_time, event_id, event_type))
     SELECT from_type, to_type, count(*) AS transitions,
            count(*) / sum(count(*)) OVER (PARTITION BY from_type) AS probability
     FROM steps WHERE gap <= INTERVAL 30 MINUTE GROUP BY from_type, to_type"""
 
+PLATFORM_SWITCHES = f"""
+    WITH steps AS (
+        SELECT user_id, lag(device) OVER in_order AS from_platform, device AS to_platform,
+               "timestamp" - lag("timestamp") OVER in_order AS gap
+        FROM ({STAGED_EVENTS}) WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL AND device IS NOT NULL
+        WINDOW in_order AS (PARTITION BY user_id ORDER BY "timestamp", device))
+    SELECT from_platform, to_platform, count(*) AS switches, count(DISTINCT user_id) AS users,
+           count(*) FILTER (gap <= INTERVAL 30 MINUTE) AS within_visit
+    FROM steps WHERE from_platform <> to_platform GROUP BY ALL"""
+
 ENGAGEMENT_FUNNEL = f"""
     WITH RECURSIVE steps(step, event_type) AS (VALUES (1, 'like'), (2, 'comment'), (3, 'share'), (4, 'post')),
     tries AS (SELECT user_id, step, event_time FROM ({USER_EVENTS}) JOIN steps USING (event_type)),

@@ -17,7 +17,7 @@ from eventmart.sources.scratch import Store, intermediate_tables, materialize
 def interaction_components(links: DataFrame) -> DataFrame:
     """Each linked user's ``component``, named by its smallest user, and the ``component_size``."""
     with intermediate_tables(links.sparkSession) as store:
-        groups = _contract(store(links.select("source", "target")), store)
+        groups = _merge_groups(store(links.select("source", "target")), store)
         named = name_groups(groups).withColumnsRenamed({"name": "component", "size": "component_size"})
         return materialize(named, "components")
 
@@ -43,7 +43,7 @@ def relabel_ends(edges: DataFrame, groups: DataFrame, hubs: HotKeys) -> DataFram
     return edges
 
 
-def _contract(links: DataFrame, store: Store, step: int = 0) -> DataFrame:
+def _merge_groups(links: DataFrame, store: Store, step: int = 0) -> DataFrame:
     """The ``group`` in which each ``user_id`` ends up once no link between groups is left."""
     ends = 2 * links.count()
     if not ends:
@@ -55,4 +55,4 @@ def _contract(links: DataFrame, store: Store, step: int = 0) -> DataFrame:
     both = salted_join(picks.withColumn("picked", F.col("pick.user")), onward, ["picked"], hot=hubs)
     groups = store(both.select("user_id", F.least("pick", "onward")["user"].alias("group")))
     remaining = relabel_ends(links, groups, hubs).where(F.col("source") != F.col("target")).distinct()
-    return store(follow_merges(groups, _contract(store(remaining), store, step + 1), ends))
+    return store(follow_merges(groups, _merge_groups(store(remaining), store, step + 1), ends))

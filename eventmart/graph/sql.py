@@ -13,7 +13,8 @@ LINKS = f"""
 
 LINKED_USERS = """
     SELECT user_id, count(*) FILTER (NOT outgoing) AS links_in, count(*) FILTER (outgoing) AS links_out
-    FROM (SELECT source AS user_id, true AS outgoing FROM links UNION ALL SELECT target, false FROM links) GROUP BY ALL"""
+    FROM (SELECT source AS user_id, true AS outgoing FROM links UNION ALL SELECT target, false FROM links)
+    GROUP BY ALL"""
 
 CREATOR_REACH = f"""
     WITH links AS ({LINKS})
@@ -40,7 +41,8 @@ INFLUENCE_RANK = f"""
 
 HOPS_TO_TOP_CREATOR = f"""
     WITH RECURSIVE links AS MATERIALIZED ({LINKS}),
-    users AS MATERIALIZED (SELECT *, first(user_id) OVER (ORDER BY links_in DESC, user_id) AS creator FROM ({LINKED_USERS})),
+    users AS MATERIALIZED (
+        SELECT *, first(user_id) OVER (ORDER BY links_in DESC, user_id) AS creator FROM ({LINKED_USERS})),
     reached(user_id, hops, via) USING KEY (user_id) AS (
         SELECT user_id, 0, NULL::VARCHAR FROM users WHERE user_id = creator
         UNION ALL

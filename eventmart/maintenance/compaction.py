@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.columns import is_among
+from eventmart.session import reading_many_files
 from eventmart.sources.changes import changing
+from eventmart.sources.scratch import materialize
 from eventmart.sources.tables import DAY_COLUMN, StoredTable
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -22,20 +24,22 @@ def files_by_day(table: StoredTable) -> DataFrame:
     )
 
 
-def compact_fact_files(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> list[str | None]:
-    """Rewrite each day that has more files than its size calls for, and return those days.
+def compact_fact_files(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Rewrite each day that has more files than its size calls for.
 
-    A day's old files are given up only after a copy with the same number of rows is safely stored.
+    A day's old files are given up only after a copy with the same number of rows is safely stored. Returns
+    :func:`files_by_day` as it was before, and whether each day was ``compacted``.
     """
     if not table.by_day:
         raise ValueError(f"{table.path} is not divided by day")
-    with changing(table) as change:
-        days = files_by_day(table).withColumn("wanted", F.ceil(F.col("bytes") / target_bytes))
-        scattered = {day[DAY_COLUMN]: day for day in days.where(F.col("wanted") < F.col("files")).collect()}
+    wanted = F.ceil(F.col("bytes") / target_bytes)
+    with reading_many_files(table.spark), changing(table) as change:
+        days = materialize(files_by_day(table).withColumn("compacted", wanted < F.col("files")), "days")
+        scattered = {day[DAY_COLUMN]: day for day in days.where("compacted").withColumn("wanted", wanted).collect()}
         if scattered:
             rows = table.read().where(is_among(DAY_COLUMN, scattered))
             copy = change.replace(rows, list(scattered), {key: day.wanted for key, day in scattered.items()})
             copied = dict(copy.groupBy(DAY_COLUMN).count().collect())
             if wrong := [key for key, day in scattered.items() if copied.get(key) != day.rows]:
                 raise RowCountMismatch(f"row counts changed on days {wrong}")
-    return list(scattered)
+    return days

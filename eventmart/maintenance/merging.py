@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.operators.joins import hot_keys, null_safe_join, salted_join
-from eventmart.operators.ranking import top_per_group
-from eventmart.operators.star import dim_user_platforms, fact_events, user_segment
+from eventmart.operators.star import dim_user_platforms, fact_events, latest_versions, user_segment
 from eventmart.sources.changes import append_once, changing
 from eventmart.sources.scratch import cached, materialize
 from eventmart.sources.tables import StoredTable
@@ -19,19 +18,13 @@ def append_fact_days(fact: StoredTable, staged: DataFrame, load_id: str) -> bool
     return append_once(fact, fact_events(staged), load_id)
 
 
-def latest_versions(staged: DataFrame) -> DataFrame:
-    """One fact row per event id: the latest, and among those the smallest by user, type and content."""
-    order = [F.desc_nulls_last("event_time"), *map(F.asc_nulls_last, ["user_id", "event_type", "content_id"])]
-    return top_per_group(fact_events(staged), ["event_id"], order, 1).drop("position")
-
-
 def upsert_fact_events(fact: StoredTable, staged: DataFrame) -> DataFrame:
     """Put the latest staged version of each event in place of all its stored rows, or add it if it is new.
 
     Only the days that lose or gain a row are rewritten, and merging the same events again changes
     nothing. Returns each merged ``event_id`` with its ``action``, ``replaced`` or ``inserted``.
     """
-    winners = materialize(latest_versions(staged), "winners")
+    winners = materialize(latest_versions(fact_events(staged)), "winners")
     with changing(fact) as change:
         stored_ids = fact.read().select("event_id", "date_key")
         hot = hot_keys(stored_ids, ["event_id"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart import schemas
-from eventmart.maintenance import archive, compaction, merging, purge
+from eventmart.maintenance import archive, merging, purge, repairs
 from eventmart.maintenance.region_report import RegionReport
 from eventmart.operators.joins import null_safe_join, salted_join
 from eventmart.operators.star import fact_events, stack
@@ -25,7 +25,7 @@ def upsert_fact_events(spark: SparkSession, dataset: str) -> DataFrame:
 
 def merge_user_dimensions(spark: SparkSession, dataset: str) -> DataFrame:
     """Both dimensions after merging the staged events, stacked, with the gained rows marked."""
-    tables = {name: _exact_copy(spark, dataset, name) for name in ("dim_users", "dim_user_platforms")}
+    tables = {name: _exact_copy(spark, dataset, name) for name in schemas.DIMENSIONS}
     gained = merging.merge_user_dimensions(*tables.values(), read_table(spark, dataset, "staged_events"))
 
     def marked(name: str) -> DataFrame:
@@ -37,10 +37,11 @@ def merge_user_dimensions(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def append_fact_days(spark: SparkSession, dataset: str) -> DataFrame:
-    """Each day's rows before, in and after a load of the staged events."""
+    """Each day's rows before, in and after a load of the staged events, which is retried once."""
     original, staged = read_table(spark, dataset, "fact_events"), read_table(spark, dataset, "staged_events")
     fact = _new_table(spark, "fact_events", by_day=True).overwrite(original)
-    merging.append_fact_days(fact, staged, load_id="staged_events")
+    for _ in range(2):
+        merging.append_fact_days(fact, staged, load_id="staged_events")
     phases = {"rows_before": original, "rows_added": fact_events(staged), "rows_after": fact.read()}
     return (
         stack(phases, "phase")
@@ -66,18 +67,18 @@ def purge_automated_accounts(spark: SparkSession, dataset: str) -> DataFrame:
     return purge.purge_automated_accounts(dict(zip(schemas.STAR, copies)), labels)
 
 
-def compact_fact_files(spark: SparkSession, dataset: str, files_per_day: int = 4) -> DataFrame:
-    """Each day's rows and files around compacting a fact table that has about ``files_per_day`` small files."""
-    rows, fact = read_table(spark, dataset, "fact_events"), _new_table(spark, "fact_events", by_day=True)
-    rows_per_day = rows.groupBy(DAY_COLUMN).count().agg(F.median("count")).first()[0] or 0
-    fact.writer(rows).option("maxRecordsPerFile", max(int(rows_per_day / files_per_day), 1)).parquet(fact.path)
-    before = materialize(compaction.files_by_day(fact))
-    compaction.compact_fact_files(fact)
-    after = compaction.files_by_day(fact).withColumnsRenamed({"rows": "row_count", "files": "files_after"})
-    ids = fact.read().groupBy(DAY_COLUMN).agg(F.count_distinct("event_id").alias("event_ids"))
-    return null_safe_join(null_safe_join(after, ids, [DAY_COLUMN]), before, [DAY_COLUMN]).select(
-        DAY_COLUMN, "row_count", "event_ids", F.col("files").alias("files_before"), "files_after"
-    )
+def repair_date_keys(spark: SparkSession, dataset: str) -> DataFrame:
+    """The fact table after every row has been moved to the day of its own time."""
+    fact = _exact_copy(spark, dataset, "fact_events")
+    repairs.repair_date_keys(fact)
+    return fact.read()
+
+
+def remove_repeated_events(spark: SparkSession, dataset: str) -> DataFrame:
+    """The fact table after each redelivered event has been reduced to one row."""
+    fact = _exact_copy(spark, dataset, "fact_events")
+    repairs.remove_repeated_events(fact)
+    return fact.read()
 
 
 def archive_old_events(spark: SparkSession, dataset: str, cutoff: date = date(2025, 12, 1)) -> DataFrame:

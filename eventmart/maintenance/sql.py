@@ -47,10 +47,12 @@ PURGE_AUTOMATED_ACCOUNTS = f"""
     LEFT JOIN account_labels purged ON purged.user_id = stored.user_id AND automated = 1
     GROUP BY name"""
 
-# How many files a day has is up to the writer, so only the rows of compact_fact_files are stated.
-ROWS_PER_STORED_DAY = """
-    SELECT nullif(date_key, '') AS date_key, count(*) AS row_count, count(DISTINCT event_id) AS event_ids
-    FROM fact_events GROUP BY 1"""
+REPAIR_DATE_KEYS = "SELECT * REPLACE (strftime(event_time, '%Y%m%d') AS date_key) FROM fact_events"
+
+REMOVE_REPEATED_EVENTS = """
+    SELECT * FROM fact_events
+    QUALIFY event_id = '' OR row_number() OVER (
+        PARTITION BY event_id ORDER BY event_time DESC NULLS LAST, user_id, event_type, content_id, date_key) = 1"""
 
 ARCHIVE_OLD_EVENTS = """
     SELECT event_time::DATE AS date, event_type,

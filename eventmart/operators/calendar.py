@@ -1,8 +1,30 @@
-"""Time series with one row per day or week, which the calendar keeps small however many events there are."""
+"""Tables with one row per day or week, which the calendar keeps small however many events there are."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventmart.functions.times import date_key, event_date, week_start
+
+
+def dim_dates(fact: DataFrame) -> DataFrame:
+    """The dimension for ``date_key``: every day from the first event to the last. Monday is ``weekday`` 1."""
+    days = F.sequence(event_date(F.min("event_time")), event_date(F.max("event_time")))
+    weekday = F.weekday("date") + 1
+    return (
+        fact.agg(days.alias("days"))
+        .select(F.explode("days").alias("date"))
+        .select(
+            date_key("date").alias("date_key"),
+            "date",
+            F.year("date").alias("year"),
+            F.quarter("date").alias("quarter"),
+            F.month("date").alias("month"),
+            week_start("date").alias("week"),
+            weekday.alias("weekday"),
+            (weekday > 5).alias("is_weekend"),
+        )
+    )
+
 
 def fill_calendar(counts: DataFrame, day: str, step: int = 1) -> DataFrame:
     """Add rows of zeros for the missing dates between the first and the last ``day``, ``step`` days apart."""

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from eventmart import schemas
 from eventmart.functions import times
-from eventmart.operators import ranking, staging, star
+from eventmart.operators import calendar, ranking, staging, star
 from eventmart.operators.batches import event_objects
-from eventmart.sources.datasets import read_table
+from eventmart.sources.datasets import read_star, read_table
 
 
 def union_batches(spark: SparkSession, dataset: str) -> DataFrame:
@@ -72,6 +72,16 @@ def dim_users(spark: SparkSession, dataset: str) -> DataFrame:
     return star.dim_users(read_table(spark, dataset, "staged_events"))
 
 
+def dim_dates(spark: SparkSession, dataset: str) -> DataFrame:
+    """The date dimension of the fact table."""
+    return calendar.dim_dates(read_table(spark, dataset, "fact_events"))
+
+
+def complete_dimensions(spark: SparkSession, dataset: str) -> DataFrame:
+    """Both user dimensions with the rows added that they need to be in step, stacked."""
+    return star.stack(star.complete_dimensions(read_star(spark, dataset)), "table_name")
+
+
 def build_star(spark: SparkSession, dataset: str) -> DataFrame:
     """The number of rows that each table of the star schema gets from the staged events."""
     tables = star.build_star(read_table(spark, dataset, "staged_events"))

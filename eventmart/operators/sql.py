@@ -67,6 +67,27 @@ FACT_EVENTS = """
 
 DIM_USERS = f"SELECT DISTINCT user_id, region, user_segment FROM ({USER_SEGMENT})"
 
+DIM_DATES = """
+    SELECT strftime(date, '%Y%m%d') AS date_key, date, year(date)::INT AS year, quarter(date)::INT AS quarter,
+           month(date)::INT AS month, date_trunc('week', date)::DATE AS week, isodow(date)::INT AS weekday,
+           dayname(date) IN ('Saturday', 'Sunday') AS is_weekend
+    FROM (SELECT unnest(generate_series(min(event_time)::DATE, max(event_time)::DATE, INTERVAL 1 DAY))::DATE AS date
+          FROM fact_events)"""
+
+COMPLETE_DIMENSIONS = f"""
+    WITH listed AS (SELECT user_id, region FROM dim_users UNION SELECT user_id, region FROM dim_user_platforms),
+    needed AS (
+        FROM listed
+        UNION SELECT user_id, NULL FROM fact_events ANTI JOIN listed USING (user_id) WHERE user_id IS NOT NULL)
+    SELECT 'dim_users' AS table_name, * FROM dim_users
+    UNION ALL BY NAME
+    SELECT 'dim_users' AS table_name, *, {SEGMENT} AS user_segment
+    FROM (FROM needed EXCEPT SELECT user_id, region FROM dim_users)
+    UNION ALL BY NAME SELECT 'dim_user_platforms' AS table_name, * FROM dim_user_platforms
+    UNION ALL BY NAME
+    SELECT 'dim_user_platforms' AS table_name, *
+    FROM (FROM needed EXCEPT SELECT user_id, region FROM dim_user_platforms)"""
+
 BUILD_STAR = f"""
     SELECT 'fact_events' AS name, count(*) AS row_count FROM staged_events
     UNION ALL SELECT 'dim_users', count(*) FROM ({DIM_USERS})

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from eventmart import schemas
 from eventmart.functions.events import HOME_REGION, known, own_platform, own_region, segment_of
 from eventmart.functions.times import date_key, event_date
-from eventmart.operators.joins import salted_join
+from eventmart.operators.joins import null_safe_join, salted_join
+from eventmart.operators.ranking import largest_first, top_per_group
 from eventmart.operators.staging import union_batches
 
 
@@ -63,6 +64,28 @@ def build_star(staged: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def complete_dimensions(star: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Both dimensions, brought into step with each other and with the fact table, so that joins drop no event.
+
+    Each gains the pairs of user and region that only the other has. A user whom neither knows gets a row with
+    a null region. The platform of a gained row is null.
+    """
+    pair = ["user_id", "region"]
+    listed = union_batches(*(star[name].select(pair) for name in schemas.DIMENSIONS)).distinct()
+    unlisted = events_per_user(star["fact_events"]).select("user_id").join(listed, "user_id", "left_anti")
+    needed = user_segment(union_batches(listed, unlisted))
+    return {
+        name: union_batches(star[name], null_safe_join(needed, star[name], pair, "left_anti")).select(schema.names)
+        for name, schema in schemas.DIMENSIONS.items()
+    }
+
+
+def latest_versions(fact: DataFrame) -> DataFrame:
+    """One fact row per event id: the latest, and among those the smallest by user, type and content."""
+    order = largest_first("event_time", ["user_id", "event_type", "content_id", "date_key"])
+    return top_per_group(fact, ["event_id"], order, 1).drop("position")
+
+
 def events_per_user(events: DataFrame) -> DataFrame:
     """The number of rows, as ``events``, of each non-null user."""
     return events.where(known("user_id")).groupBy("user_id").agg(F.count("*").alias("events"))

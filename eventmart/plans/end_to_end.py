@@ -4,14 +4,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart import schemas
 from eventmart.operators.star import events_per_user
 from eventmart.plans.ingest import ingest_and_stage
-from eventmart.plans.load import build_star_schema, load_warehouse
+from eventmart.plans.load import attach_warehouse, build_star_schema, load_warehouse
 from eventmart.reports.dashboard import dashboard_reports
 from eventmart.reports.kpis import kpi_summary
 from eventmart.session import run_together
-from eventmart.sources.catalog import quoted, scan_warehouse
+from eventmart.sources.catalog import scan_warehouse
 from eventmart.sources.locations import CommitLog, Location
 from eventmart.sources.scratch import cached, write_and_read
 
@@ -24,11 +23,11 @@ def run_warehouse(spark: SparkSession, landing: str, root: str, db: str) -> dict
     Every finished stage leaves a marker, and a failure stops the stages after it. The next call resumes
     at the first stage without a marker. Once a run is complete, the next call begins a new one.
     """
-    staging, star = f"{root}/staging", f"{root}/star"
+    staging, star, database = f"{root}/staging", f"{root}/star", f"{root}/database"
     stages = {
         "ingest": lambda: ingest_and_stage(spark, landing, staging, f"{root}/quarantine"),
         "model": lambda: build_star_schema(spark, staging, star),
-        "load": lambda: load_warehouse(spark, star, db, f"{root}/database"),
+        "load": lambda: load_warehouse(spark, star, db, database),
     }
     runs = CommitLog(Location(spark, f"{root}/runs"))
     run = runs.latest() + 1
@@ -38,9 +37,7 @@ def run_warehouse(spark: SparkSession, landing: str, root: str, db: str) -> dict
             logger.info("run %d: %s", run, name)
             stage()
             marker.write_json({"stage": name})
-    # A catalog without a metastore forgets its tables along with the session that loaded them.
-    if not all(spark.catalog.tableExists(quoted(db, name)) for name in schemas.STAR):
-        stages["load"]()
+    attach_warehouse(spark, db, database)
     reports = write_reports(spark, db, f"{root}/reports")
     runs.commit(run, database=db)
     return reports

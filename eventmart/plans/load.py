@@ -9,10 +9,10 @@ from pyspark.sql.types import StringType, StructType
 from eventmart import schemas
 from eventmart.operators.star import build_star, stack
 from eventmart.session import run_together
-from eventmart.sources.catalog import ensure_database, list_tables, quoted, replace_table, scan_table
+from eventmart.sources.catalog import ensure_database, list_tables, quoted, register_table, replace_table, scan_table
 from eventmart.sources.changes import finish_changes
-from eventmart.sources.datasets import table_path
-from eventmart.sources.locations import Location, require_apart
+from eventmart.sources.datasets import find_table
+from eventmart.sources.locations import require_apart
 from eventmart.sources.parquet import read_staging, scan_parquet, write_star
 from eventmart.sources.scratch import scratch_path
 from eventmart.sources.tables import DAY_COLUMN, StoredTable
@@ -43,6 +43,17 @@ def load_warehouse(spark: SparkSession, path: str, db: str, location: str | None
     return list_tables(spark, db)
 
 
+def attach_warehouse(spark: SparkSession, db: str, location: str) -> None:
+    """Register the tables that an earlier load left at ``location``, where the catalog does not know them.
+
+    A catalog without a metastore forgets its tables along with the session that loaded them.
+    """
+    ensure_database(spark, db, location)
+    for name in schemas.STAR:
+        if not spark.catalog.tableExists(quoted(db, name)):
+            register_table(_open_source(spark, location, name), quoted(db, name))
+
+
 def load_trial_database(spark: SparkSession, path: str) -> str:
     """Load the star schema into a new database in the shared scratch folder, and return its name."""
     db = trial_database_name()
@@ -69,7 +80,7 @@ def describe_warehouse(spark: SparkSession, db: str) -> DataFrame:
 
 def _open_source(spark: SparkSession, path: str, name: str) -> StoredTable:
     """The source with the columns that its files have. Only a day key in folder names needs declaring."""
-    folder = f"{path}/{name}" if Location(spark, f"{path}/{name}").exists() else table_path(path, name)
+    folder = find_table(spark, path, name)
     table = StoredTable.open(spark, folder, schemas.STAR[name])
     finish_changes(table)
     schema = scan_parquet(spark, folder).schema

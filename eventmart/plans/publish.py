@@ -7,23 +7,25 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmart import schemas
-from eventmart.session import run_together
 from eventmart.sources.locations import CommitLog, Location, WorkFolder
-from eventmart.sources.parquet import scan_star, write_star
+from eventmart.sources.parquet import star_table, write_star
 
 Star = Mapping[str, DataFrame]
 
+# Gives the number of ``violations`` for each ``check_name``, like the audits in ``quality.warehouse``.
+Checks = Callable[[Star], DataFrame]
+
 
 class FailedCheck(ValueError):
-    """A new version did not pass its checks and was not published."""
+    """A new release did not pass its checks and was not published."""
 
 
 @dataclass(frozen=True)
 class PublishedWarehouse:
-    """Versions of the star schema in folders that never change, and a log that names the current one.
+    """Versions of the tables in folders that never change, and a log of releases that each name one per table.
 
     The switch is the creation of one small file. A reader resolves it once, and keeps a consistent set of
-    tables however many versions are published meanwhile.
+    tables however many releases follow meanwhile.
     """
 
     spark: SparkSession
@@ -39,37 +41,41 @@ class PublishedWarehouse:
 
     def read(self, release: int | None = None) -> dict[str, DataFrame]:
         """The three tables of one release, by default the current one."""
-        return scan_star(self.spark, f"{self.root}/versions/{self._entry(release)['version']}")
+        return self._tables(self._entry(self.current_release() if release is None else release)["versions"])
 
-    def publish(self, star: Star, check: Callable[[Star], bool] | None = None) -> int:
-        """Write a new version, check it as stored, switch readers to it, and return its release number.
+    def publish(self, tables: Star, checks: Checks | None = None) -> int:
+        """Write new versions of ``tables``, check the release as stored, switch readers to it, and return its number.
 
-        If a write fails or ``check`` returns false, the new files are removed and readers stay where they are.
+        Tables that are not given keep their current files. If a write fails or ``checks`` finds a violation,
+        the new files are removed and readers stay where they are.
         """
-        if missing := set(schemas.STAR) - set(star):
-            raise ValueError(f"a version needs all tables; missing: {sorted(missing)}")
         previous = self.current_release()
-        version = WorkFolder(Location(self.spark, f"{self.root}/versions"))
+        kept = self._entry(previous)["versions"] if previous else {}
+        if missing := set(schemas.STAR) - set(tables) - set(kept):
+            raise ValueError(f"the first release needs all tables; missing: {sorted(missing)}")
+        folder = WorkFolder(Location(self.spark, f"{self.root}/versions"))
+        versions = kept | dict.fromkeys(tables, folder.location.name)
         try:
-            write_star(star, str(version.location))
-            stored = scan_star(self.spark, str(version.location))
-            rows = dict(zip(stored, run_together(lambda table: table.count(), stored.values())))
-            if check is not None and not check(stored):
-                raise FailedCheck(f"the new version was refused; release {previous} stays current")
+            write_star(tables, str(folder.location))
+            if checks and (violations := dict(checks(self._tables(versions)).where("violations > 0").collect())):
+                raise FailedCheck(f"refused because of {violations}; release {previous} stays current")
         except Exception:
-            version.remove()
+            folder.remove()
             raise
-        self._releases.commit(previous + 1, version=version.location.name, rows=rows, previous=previous)
+        self._releases.commit(previous + 1, versions=versions, previous=previous)
         return previous + 1
 
     def roll_back(self) -> int:
-        """Switch readers to the version before the current one, as a new release, and return its number."""
+        """Switch readers to the tables that they had before, as a new release, and return its number."""
         current = self.current_release()
         self._releases.commit(current + 1, **self._entry(self._entry(current)["previous"]))
         return current + 1
 
-    def _entry(self, release: int | None) -> dict[str, Any]:
-        release = self.current_release() if release is None else release
-        if release == 0:
-            raise LookupError(f"{self.root} has no such release")
+    def _entry(self, release: int) -> dict[str, Any]:
+        if not 0 < release <= self.current_release():
+            raise LookupError(f"{self.root} has no release {release}")
         return self._releases.entry(release)
+
+    def _tables(self, versions: Mapping[str, str]) -> dict[str, DataFrame]:
+        folders = {name: f"{self.root}/versions/{versions[name]}" for name in schemas.STAR}
+        return {name: star_table(self.spark, folder, name).read() for name, folder in folders.items()}

@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from eventmart import schemas
 from eventmart.operators.staging import flatten_metadata
-from eventmart.operators.star import stack
+from eventmart.operators.star import complete_dimensions, stack
 from eventmart.plans import end_to_end, evolving, incremental, ingest, load
-from eventmart.plans.publish import PublishedWarehouse
-from eventmart.sources.datasets import read_star, read_table, restore_landing, table_path
+from eventmart.plans.publish import FailedCheck, PublishedWarehouse, Star
+from eventmart.quality.warehouse import tables_in_step
+from eventmart.sources.datasets import find_table, read_star, read_table, restore_landing
 from eventmart.sources.landing import restore_batch_files
 from eventmart.sources.parquet import read_staging, scan_star
 from eventmart.sources.scratch import scratch_path
@@ -53,7 +55,7 @@ def incremental_ingest(spark: SparkSession, dataset: str, second_run_from: str =
 def build_star_schema(spark: SparkSession, dataset: str) -> DataFrame:
     """The fact table and both dimensions as written from the staged events, stacked."""
     warehouse = scratch_path(spark, "star")
-    load.build_star_schema(spark, table_path(dataset, "staged_events"), warehouse)
+    load.build_star_schema(spark, find_table(spark, dataset, "staged_events"), warehouse)
     return stack(scan_star(spark, warehouse), "table_name")
 
 
@@ -74,12 +76,24 @@ def raw_files_to_reports(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def publish_warehouse_atomically(spark: SparkSession, dataset: str) -> DataFrame:
-    """The release, rows and users of each table that readers get once the star schema is published."""
-    warehouse = PublishedWarehouse(spark, scratch_path(spark, "published"))
-    release = warehouse.publish(read_star(spark, dataset))
+    """What readers get after each of two checked loads: the completed star schema, then the dimensions as they are.
+
+    The second is rolled back if those dimensions are out of step.
+    """
+    warehouse, star = PublishedWarehouse(spark, scratch_path(spark, "published")), read_star(spark, dataset)
+    loads = {"completed": star | complete_dimensions(star), "as_is": {name: star[name] for name in schemas.DIMENSIONS}}
     measures = F.count("*").alias("row_count"), F.count_distinct("user_id").alias("users")
-    seen = {name: table.agg(F.lit(release).alias("release"), *measures) for name, table in warehouse.read().items()}
-    return stack(seen, "table_name")
+
+    def attempt(tables: Star) -> DataFrame:
+        try:
+            warehouse.publish(tables, checks=tables_in_step)
+            outcome = "published"
+        except FailedCheck:
+            outcome = "rolled_back"
+        seen = stack({name: table.agg(*measures) for name, table in warehouse.read().items()}, "table_name")
+        return seen.select(F.lit(outcome).alias("outcome"), F.lit(warehouse.current_release()).alias("release"), "*")
+
+    return stack({name: attempt(tables) for name, tables in loads.items()}, "load_name")
 
 
 def union_evolving_batches(spark: SparkSession, dataset: str) -> DataFrame:

@@ -1,6 +1,15 @@
 """What the queries of this package return, stated plainly in DuckDB's SQL for the tests to compare with."""
 
-from eventmart.operators.sql import CAN_BE_STAGED, DIM_USERS, FACT_EVENTS, LANDED_EVENTS, OBJECTS, PARSED_TIME
+from eventmart.operators.sql import (
+    CAN_BE_STAGED,
+    COMPLETE_DIMENSIONS,
+    DIM_USERS,
+    FACT_EVENTS,
+    LANDED_EVENTS,
+    OBJECTS,
+    PARSED_TIME,
+)
+from eventmart.quality.sql import STAR_INTEGRITY_CHECK
 
 INGEST_AND_STAGE = f"""
     SELECT * EXCLUDE (file_name, event) REPLACE ({PARSED_TIME} AS "timestamp")
@@ -35,7 +44,22 @@ LOAD_WAREHOUSE = """
     UNION ALL
     SELECT 'dim_user_platforms', count(*), count(DISTINCT user_id), 'platform,region,user_id' FROM dim_user_platforms"""
 
-PUBLISH_WAREHOUSE_ATOMICALLY = f"""SELECT name AS table_name, 1 AS "release", row_count, users FROM ({LOAD_WAREHOUSE})"""
+PUBLISH_WAREHOUSE_ATOMICALLY = f"""
+    WITH stored AS ({LOAD_WAREHOUSE}),
+    completed AS (
+        SELECT name, count(table_name) AS row_count, count(DISTINCT user_id) AS users
+        FROM stored
+        LEFT JOIN (SELECT table_name, user_id FROM ({COMPLETE_DIMENSIONS})
+                   UNION ALL SELECT 'fact_events', user_id FROM fact_events) ON table_name = name
+        GROUP BY name),
+    faults AS (
+        SELECT * FROM ({STAR_INTEGRITY_CHECK})
+        WHERE check_name IN ('orphan_event', 'dimension_mismatch') AND violations > 0),
+    seen(load_name, outcome, "release", table_name, row_count, users) AS (
+        SELECT 'completed', 'published', 1, * FROM completed
+        UNION ALL SELECT 'as_is', 'rolled_back', 1, * FROM completed WHERE EXISTS (FROM faults)
+        UNION ALL SELECT 'as_is', 'published', 2, name, row_count, users FROM stored WHERE NOT EXISTS (FROM faults))
+    SELECT * FROM seen"""
 
 RAW_FILES_TO_REPORTS = f"""
     WITH kept AS MATERIALIZED ({INGEST_AND_STAGE})

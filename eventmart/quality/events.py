@@ -1,16 +1,22 @@
 """Audits of delivered and staged events."""
 
-import string
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart import schemas
-from eventmart.functions.columns import first_row, total_if
-from eventmart.functions.events import DEVICES, EVENT_TYPES
-from eventmart.functions.times import epoch_micros, event_date
-from eventmart.operators.staging import drop_null_ids, flatten_metadata, timed_events, warn_of_null_ids
+from eventmart.functions.columns import first_row, or_zero, total_if
+from eventmart.functions.times import DAY, HOUR, epoch_micros, event_date, micros_between
+from eventmart.operators.staging import (
+    BAD_TIME,
+    NULL_ID,
+    drop_null_ids,
+    flatten_metadata,
+    timed_events,
+    validate_events,
+    warn_of_null_ids,
+)
 from eventmart.sources.scratch import materialize
 
 PROFILED_FIELDS = (*schemas.EVENT_FIELDS, "timestamp", "metadata.device", "metadata.region")
@@ -53,30 +59,6 @@ def field_profile(raw: DataFrame, fields: Sequence[str] = PROFILED_FIELDS) -> Da
     )
 
 
-def value_domain_audit(staged: DataFrame) -> DataFrame:
-    """The event types, devices and regions outside their expected values, with the spelling probably meant.
-
-    A suggestion differs from the value only in surrounding spaces and ASCII case.
-    """
-    event_type, device, region = F.col("event_type"), F.col("metadata.device"), F.col("metadata.region")
-    checks = {
-        "event_type": (event_type, _listed_spelling(event_type, EVENT_TYPES)),
-        "device": (device, _listed_spelling(device, DEVICES)),
-        "region": (region, F.when(_folded(region).rlike(r"\A[A-Z]{2}\z"), _folded(region))),
-    }
-    cells = [
-        F.struct(F.lit(name).alias("field"), value.alias("value"), spelling.alias("suggestion"))
-        for name, (value, spelling) in checks.items()
-    ]
-    return (
-        staged.select("user_id", F.inline(F.array(*cells)))
-        .where(F.col("value").isNotNull() & ~F.col("value").eqNullSafe(F.col("suggestion")))
-        .groupBy("field", "value", "suggestion")
-        .agg(F.count("*").alias("events"), F.count_distinct("user_id").alias("users"))
-        .select("field", "value", "events", "users", "suggestion")
-    )
-
-
 def deduplicate_events(delivered: DataFrame) -> DataFrame:
     """The latest delivery of each event id, with the number of its ``deliveries`` and of their ``variants``.
 
@@ -107,11 +89,27 @@ def late_arrival_report(delivered: DataFrame) -> DataFrame:
     return per_delay.withColumn("cumulative_share", arrived / F.sum("events").over(Window.partitionBy()))
 
 
-def _folded(text: Column) -> Column:
-    """Unlike ``upper``, this never turns a non-ASCII letter into an ASCII one."""
-    return F.translate(F.trim(text), string.ascii_lowercase, string.ascii_uppercase)
+def delivery_health(delivered: DataFrame) -> DataFrame:
+    """One row per batch, to spot the one with which a producer broke or fell behind.
 
-
-def _listed_spelling(text: Column, allowed: Sequence[str]) -> Column:
-    by_folded = F.map_from_arrays(F.lit([value.upper() for value in allowed]), F.lit(list(allowed)))
-    return F.when(text.isin(*allowed), text).otherwise(by_folded[_folded(text)])
+    ``late`` events happened over a day before their batch. ``repeats`` have an id that came earlier, or
+    that the batch holds more than once. The window sees one row per batch.
+    """
+    outcome = F.col("outcome")
+    batches = (
+        validate_events(delivered)
+        .groupBy("batch_time")
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(outcome == NULL_ID).alias("null_ids"),
+            F.count_if(outcome == BAD_TIME).alias("bad_times"),
+            F.count_if(micros_between("event_time", "batch_time") > DAY).alias("late"),
+        )
+    )
+    first_deliveries = drop_null_ids(delivered).groupBy("event_id").agg(F.min("batch_time").alias("batch_time"))
+    silence = micros_between(F.lag("batch_time").over(Window.orderBy("batch_time")), "batch_time")
+    return batches.join(first_deliveries.groupBy("batch_time").count(), "batch_time", "left").select(
+        *batches.columns,
+        (F.col("events") - F.col("null_ids") - or_zero("count")).alias("repeats"),
+        (silence / HOUR).alias("hours_since_previous"),
+    )

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.quality import events, files, warehouse
+from eventmart.operators.staging import flatten_metadata
+from eventmart.quality import domains, events, files, warehouse
 from eventmart.sources.datasets import read_star, read_table
 
 
@@ -28,7 +29,12 @@ def field_profile(spark: SparkSession, dataset: str) -> DataFrame:
 
 def value_domain_audit(spark: SparkSession, dataset: str) -> DataFrame:
     """Unexpected event types, devices and regions, with the spelling probably meant."""
-    return events.value_domain_audit(read_table(spark, dataset, "staged_events"))
+    return domains.value_domain_audit(read_table(spark, dataset, "staged_events"))
+
+
+def standardize_values(spark: SparkSession, dataset: str) -> DataFrame:
+    """The staged events with misspelled types, devices and regions put right."""
+    return flatten_metadata(domains.standardize_values(read_table(spark, dataset, "staged_events")))
 
 
 def deduplicate_events(spark: SparkSession, dataset: str) -> DataFrame:
@@ -41,6 +47,11 @@ def late_arrival_report(spark: SparkSession, dataset: str) -> DataFrame:
     return events.late_arrival_report(read_table(spark, dataset, "raw_events"))
 
 
+def delivery_health(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each batch's events, faults and repeats, and how long it was in coming."""
+    return events.delivery_health(read_table(spark, dataset, "raw_events"))
+
+
 def star_integrity_check(spark: SparkSession, dataset: str) -> DataFrame:
     """The violations of each check on the star schema."""
     return warehouse.star_integrity_check(read_star(spark, dataset))
@@ -50,3 +61,9 @@ def join_fanout_audit(spark: SparkSession, dataset: str) -> DataFrame:
     """How much joining the user dimension overcounts events."""
     fact = read_table(spark, dataset, "fact_events")
     return warehouse.join_fanout_audit(fact, read_table(spark, dataset, "dim_users"))
+
+
+def upsert_preview(spark: SparkSession, dataset: str) -> DataFrame:
+    """How many events a merge of the staged ones would insert, leave alone or change, and in which fields."""
+    fact = read_table(spark, dataset, "fact_events")
+    return warehouse.upsert_preview(fact, read_table(spark, dataset, "staged_events"))

@@ -1,6 +1,6 @@
 """What the queries of this package return, stated plainly in DuckDB's SQL for the tests to compare with."""
 
-from eventmart.operators.sql import DELIVERED_EVENTS, LANDED_EVENTS, OBJECTS, PARSED_TIME, SEGMENT
+from eventmart.operators.sql import DELIVERED_EVENTS, LANDED_EVENTS, OBJECTS, PARSED_TIME, SEGMENT, STAGED_EVENTS
 
 RAW_FILE_AUDIT = f"""
     WITH files AS (SELECT *, CASE WHEN ends_with(file_name, '.json') THEN {OBJECTS} END AS objects FROM raw_batches)
@@ -54,7 +54,8 @@ VALUE_DOMAIN_AUDIT = """
         UNION ALL SELECT 'device', unnest(['iOS', 'Android', 'Web'])
         UNION ALL SELECT 'region', one.letter || two.letter FROM letters one, letters two),
     cells(user_id, field, value) AS (
-        SELECT user_id, unnest(['event_type', 'device', 'region']), unnest([event_type, metadata.device, metadata.region])
+        SELECT user_id, unnest(['event_type', 'device', 'region']),
+               unnest([event_type, metadata.device, metadata.region])
         FROM staged_events)
     SELECT cells.field, value, count(*) AS events, count(DISTINCT user_id) AS users, spelling AS suggestion
     FROM cells
@@ -63,6 +64,16 @@ VALUE_DOMAIN_AUDIT = """
     WHERE value IS NOT NULL AND value IS DISTINCT FROM spelling
     GROUP BY ALL"""
 
+STANDARDIZE_VALUES = f"""
+    WITH audit AS MATERIALIZED ({VALUE_DOMAIN_AUDIT})
+    SELECT staged.* REPLACE (coalesce(kinds.suggestion, event_type) AS event_type,
+                             coalesce(devices.suggestion, device) AS device,
+                             coalesce(regions.suggestion, region) AS region)
+    FROM ({STAGED_EVENTS}) staged
+    LEFT JOIN audit kinds ON kinds.field = 'event_type' AND kinds.value = event_type
+    LEFT JOIN audit devices ON devices.field = 'device' AND devices.value = device
+    LEFT JOIN audit regions ON regions.field = 'region' AND regions.value = region"""
+
 DEDUPLICATE_EVENTS = f"""
     SELECT *, count(*) OVER same_id AS deliveries,
            count(DISTINCT [user_id, event_type, content_id, "timestamp", device, region]) OVER same_id AS variants
@@ -78,6 +89,17 @@ LATE_ARRIVAL_REPORT = f"""
           FROM raw_events WHERE event_id IS NOT NULL GROUP BY 1)
     WHERE days_late IS NOT NULL"""
 
+DELIVERY_HEALTH = f"""
+    SELECT batch_time, count(*) AS events, count(*) FILTER (event_id IS NULL) AS null_ids,
+           count(event_id) FILTER ("timestamp" <> '' AND event_time IS NULL) AS bad_times,
+           count(event_id) FILTER (event_time < batch_time - INTERVAL 24 HOUR) AS late,
+           count(event_id) FILTER (delivery > 1) AS repeats,
+           (epoch_us(batch_time) - epoch_us(lag(batch_time) OVER (ORDER BY batch_time))) / 3.6e9 AS hours_since_previous
+    FROM (SELECT *, {PARSED_TIME} AS event_time,
+                 row_number() OVER (PARTITION BY event_id ORDER BY batch_time) AS delivery
+          FROM raw_events)
+    GROUP BY batch_time"""
+
 STAR_INTEGRITY_CHECK = f"""
     WITH one AS (SELECT user_id, region FROM dim_users), other AS (SELECT user_id, region FROM dim_user_platforms)
     SELECT 'repeated_event_id' AS check_name, count(*) - count(DISTINCT event_id) AS violations FROM fact_events
@@ -99,3 +121,19 @@ JOIN_FANOUT_AUDIT = """
     FROM (SELECT user_id, (SELECT count(*) FROM dim_users WHERE dim_users.user_id = fact_events.user_id) AS dim_rows
           FROM fact_events WHERE user_id IS NOT NULL)
     GROUP BY ALL"""
+
+UPSERT_PREVIEW = """
+    WITH winners AS (
+        SELECT * FROM staged_events
+        QUALIFY row_number() OVER (
+            PARTITION BY event_id ORDER BY "timestamp" DESC NULLS LAST, user_id, event_type, content_id) = 1),
+    compared AS (
+        SELECT event_id, count(*) AS stored_rows,
+               concat_ws(',', max('user_id') FILTER (stored.user_id IS DISTINCT FROM winners.user_id),
+                         max('event_type') FILTER (stored.event_type IS DISTINCT FROM winners.event_type),
+                         max('content_id') FILTER (stored.content_id IS DISTINCT FROM winners.content_id),
+                         max('event_time') FILTER (event_time IS DISTINCT FROM "timestamp")) AS listed
+        FROM winners JOIN fact_events stored USING (event_id) GROUP BY event_id)
+    SELECT CASE WHEN listed IS NULL THEN 'inserted' WHEN listed = '' THEN 'unchanged' ELSE 'changed' END AS effect,
+           nullif(listed, '') AS fields, count(*) AS events, coalesce(sum(stored_rows), 0)::BIGINT AS stored_rows
+    FROM winners LEFT JOIN compared USING (event_id) GROUP BY listed"""

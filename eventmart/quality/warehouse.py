@@ -5,11 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmart import schemas
 from eventmart.functions.columns import or_zero, total, total_if
 from eventmart.functions.events import known, segment_of
 from eventmart.functions.times import date_key
+from eventmart.operators.joins import salted_join
 from eventmart.operators.staging import union_batches
-from eventmart.operators.star import events_per_user, stack
+from eventmart.operators.star import events_per_user, fact_events, latest_versions, stack
+from eventmart.sources.scratch import materialize
 
 
 def star_integrity_check(star: Mapping[str, DataFrame]) -> DataFrame:
@@ -20,8 +23,33 @@ def star_integrity_check(star: Mapping[str, DataFrame]) -> DataFrame:
     """
     fact, users = star["fact_events"], star["dim_users"]
     repeats = fact.agg((F.count("*") - F.count_distinct("event_id")).alias("repeated_event_id"))
-    results = [repeats, _user_checks(fact, users), _dimension_mismatch(users, star["dim_user_platforms"])]
-    return union_batches(*(row.unpivot([], row.columns, "check_name", "violations") for row in results))
+    return _one_row_per_check(repeats, _user_checks(fact, users), _dimension_mismatch(star))
+
+
+def tables_in_step(star: Mapping[str, DataFrame]) -> DataFrame:
+    """Only the two checks that fail when the tables come from different loads."""
+    orphans = _user_checks(star["fact_events"], star["dim_users"]).select("orphan_event")
+    return _one_row_per_check(orphans, _dimension_mismatch(star))
+
+
+def upsert_preview(fact: DataFrame, staged: DataFrame) -> DataFrame:
+    """What merging the staged events by id would do, before anything is rewritten.
+
+    Counts the staged ids, as ``events``, and the ``stored_rows`` that they would replace, by ``effect``:
+    ``inserted``, ``unchanged`` or ``changed``. ``fields`` lists those in which any stored row differs.
+    """
+    fields = ["user_id", "event_type", "content_id", "event_time"]
+    winners = latest_versions(fact_events(staged)).select("event_id", F.struct(*fields).alias("new"))
+    winners = materialize(winners, "winners")
+    differences = [F.bool_or(~F.col(name).eqNullSafe(F.col("new")[name])).alias(name) for name in fields]
+    matched = salted_join(fact, winners, ["event_id"]).groupBy("event_id").agg(F.count("*").alias("rows"), *differences)
+    changed = F.nullif(F.concat_ws(",", *(F.when(F.col(name), name) for name in fields)), F.lit(""))
+    effect = F.when(~known("rows"), "inserted").when(changed.isNull(), "unchanged").otherwise("changed")
+    return (
+        winners.join(matched, "event_id", "left")
+        .groupBy(effect.alias("effect"), changed.alias("fields"))
+        .agg(F.count("*").alias("events"), total("rows").alias("stored_rows"))
+    )
 
 
 def join_fanout_audit(fact: DataFrame, dim: DataFrame) -> DataFrame:
@@ -36,6 +64,10 @@ def join_fanout_audit(fact: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
+def _one_row_per_check(*results: DataFrame) -> DataFrame:
+    return union_batches(*(row.unpivot([], row.columns, "check_name", "violations") for row in results))
+
+
 def _user_checks(fact: DataFrame, users: DataFrame) -> DataFrame:
     wrong_key = ~F.col("date_key").eqNullSafe(date_key("event_time"))
     wrong_segment = ~F.col("user_segment").eqNullSafe(segment_of("region"))
@@ -60,8 +92,8 @@ def _user_checks(fact: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def _dimension_mismatch(users: DataFrame, platforms: DataFrame) -> DataFrame:
-    in_users = F.col("dimension") == "users"
-    pairs = stack({"users": users, "platforms": platforms}, "dimension").groupBy("user_id", "region")
+def _dimension_mismatch(star: Mapping[str, DataFrame]) -> DataFrame:
+    in_users = F.col("dimension") == "dim_users"
+    pairs = stack({name: star[name] for name in schemas.DIMENSIONS}, "dimension").groupBy("user_id", "region")
     one_sided = pairs.agg((F.bool_and(in_users) == F.bool_or(in_users)).alias("one_sided"))
     return one_sided.agg(F.count_if("one_sided").alias("dimension_mismatch"))

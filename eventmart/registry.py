@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,10 +25,14 @@ _PACKAGES = (
 
 def all_queries() -> dict[str, Query]:
     """The public functions of every package's ``queries`` module."""
-    found = {}
-    for package in _PACKAGES:
-        module = import_module(f"eventmart.{package}.queries")
-        for name, member in vars(module).items():
-            if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = member
-    return found
+    modules = [import_module(f"eventmart.{package}.queries") for package in _PACKAGES]
+    return {name: query for module in modules for name, query in public_functions(module).items()}
+
+
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module defines and does not mark as private, in their order."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

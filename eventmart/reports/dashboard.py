@@ -1,8 +1,8 @@
 """The dashboard's reports.
 
 The reports by region and platform credit *all* events of a user to *each* region or platform in which the
-user was ever seen, so they add up to more than the number of events. :func:`events_by_origin` counts each
-event once instead.
+user was ever seen, so they add up to more than the number of events. :func:`apportioned_region_activity`
+and :func:`events_by_origin` count each event once instead.
 
 Events are counted per user before any join. The join then has one row per dimension row, however active
 a user is, and only the fact's ``user_id`` column is read.
@@ -60,7 +60,7 @@ def events_by_platform(fact: DataFrame, platforms: DataFrame) -> DataFrame:
 
 def user_activity(fact: DataFrame, platforms: DataFrame) -> DataFrame:
     """Each region and platform of every active user. All rows of a user carry that user's total."""
-    return platforms.select("user_id", "region", "platform").join(events_per_user(fact), "user_id").distinct()
+    return platforms.select("user_id", "region", "platform").join(events_per_user(fact), "user_id")
 
 
 def top_users(activity: DataFrame, k: int = TOP_USERS) -> DataFrame:
@@ -74,6 +74,19 @@ def region_share(by_region: DataFrame) -> DataFrame:
     return by_region.select("region", "activity", F.try_divide(F.col("activity") * 100.0, overall).alias("share_pct"))
 
 
+def apportioned_region_activity(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Each region's usual ``activity``, beside its ``events`` if a user's are divided equally among their regions.
+
+    These add up to the events of the users in the dimension, so they show how inflated each region's figure is.
+    """
+    regions = dim.groupBy("user_id").agg(F.count("*").alias("regions"))
+    return (
+        dim.join(events_per_user(fact).join(regions, "user_id"), "user_id")
+        .groupBy("region")
+        .agg(F.sum("events").alias("activity"), F.sum(F.col("events") / F.col("regions")).alias("events"))
+    )
+
+
 def events_by_origin(staged: DataFrame) -> DataFrame:
     """Events and distinct users by each event's own region, platform and type, with every subtotal.
 

@@ -53,6 +53,12 @@ def region_share(spark: SparkSession, dataset: str) -> DataFrame:
     return dashboard.region_share(_region_counts(spark, dataset))
 
 
+def apportioned_region_activity(spark: SparkSession, dataset: str) -> DataFrame:
+    """Regional activity with each user's events divided among their regions, free of double counting."""
+    fact = read_table(spark, dataset, "fact_events")
+    return dashboard.apportioned_region_activity(fact, read_table(spark, dataset, "dim_users"))
+
+
 def events_by_origin(spark: SparkSession, dataset: str) -> DataFrame:
     """Events and users by each event's own region, platform and type, with subtotals."""
     return dashboard.events_by_origin(read_table(spark, dataset, "staged_events"))

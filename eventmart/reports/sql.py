@@ -19,8 +19,8 @@ EVENTS_BY_PLATFORM = """
           GROUP BY ALL)"""
 
 USER_ACTIVITY = """
-    SELECT user_id, region, platform, count(*) AS events
-    FROM fact_events JOIN (SELECT DISTINCT * FROM dim_user_platforms) USING (user_id) GROUP BY ALL"""
+    SELECT * FROM dim_user_platforms
+    JOIN (SELECT user_id, count(*) AS events FROM fact_events GROUP BY ALL) USING (user_id)"""
 
 RANKED_USER_ACTIVITY = f"""
     SELECT *, row_number() OVER (ORDER BY events DESC, user_id, region, platform)::INT AS position
@@ -31,6 +31,11 @@ TOP_USERS = f"SELECT * FROM ({RANKED_USER_ACTIVITY}) WHERE position <= 20"
 REGION_SHARE = f"""
     SELECT region, activity, 100 * activity::DOUBLE / sum(activity) OVER () AS share_pct FROM ({ACTIVITY_BY_REGION})"""
 
+APPORTIONED_REGION_ACTIVITY = """
+    SELECT region, count(*) AS activity, sum(weight) AS events
+    FROM fact_events
+    JOIN (SELECT *, 1 / count(*) OVER (PARTITION BY user_id) AS weight FROM dim_users) USING (user_id) GROUP BY ALL"""
+
 EVENTS_BY_ORIGIN = """
     SELECT grouping(region, platform, event_type)::INT AS level, region, platform, event_type,
            count(*) AS events, count(DISTINCT user_id) AS users

@@ -26,4 +26,5 @@ DIM_USER_PLATFORMS = _schema(user_id=_TEXT, region=_TEXT, platform=_TEXT)
 
 ACCOUNT_LABELS = _schema(user_id=_TEXT, automated=IntegerType())
 
-STAR = {"fact_events": FACT_EVENTS, "dim_users": DIM_USERS, "dim_user_platforms": DIM_USER_PLATFORMS}
+DIMENSIONS = {"dim_users": DIM_USERS, "dim_user_platforms": DIM_USER_PLATFORMS}
+STAR = {"fact_events": FACT_EVENTS, **DIMENSIONS}

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart import schemas
+from eventmart.sources.locations import Location
+from eventmart.sources.tables import DAY_COLUMN, StoredTable
 
 
 def quoted(*parts: str) -> str:
@@ -19,7 +21,8 @@ def ensure_database(spark: SparkSession, db: str, location: str | None = None) -
     if location is None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(db)}")
     else:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(db)} LOCATION :location", args={"location": location})
+        folder = str(Location(spark, location))
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(db)} LOCATION :folder", args={"folder": folder})
     return unquote(spark.catalog.getDatabase(db).locationUri)
 
 
@@ -32,6 +35,15 @@ def replace_table(df: DataFrame, name: str, path: str, partition_by: Sequence[st
     (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(name)
 
 
+def register_table(table: StoredTable, name: str) -> None:
+    """Make existing files known to the catalog as the table ``name``, without copying them."""
+    layout = f"PARTITIONED BY ({DAY_COLUMN})" if table.by_day else ""
+    statement = f"CREATE TABLE {name} ({table.schema.toDDL()}) USING parquet {layout} LOCATION :folder"
+    table.spark.sql(statement, args={"folder": str(table.location)})
+    if table.by_day:
+        table.spark.catalog.recoverPartitions(name)
+
+
 def list_tables(spark: SparkSession, db: str) -> DataFrame:
     """The ``name`` of every permanent table in a database."""
     tables = spark.sql(f"SHOW TABLES IN {quoted(db)}")

@@ -1,9 +1,13 @@
-"""A dataset is a folder with one ``<table>.parquet`` file or folder for each layer of the warehouse."""
+"""A dataset is a folder that holds tables by name, as ``<table>.parquet`` or ``<table>``.
+
+The root of a warehouse is a dataset too, with its ``staging`` and ``star`` folders.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmart import schemas
 from eventmart.sources.landing import restore_batch_files
+from eventmart.sources.locations import Location
 from eventmart.sources.scratch import scratch_path
 
 TABLES = {
@@ -16,13 +20,20 @@ TABLES = {
 
 
 def table_path(dataset: str, name: str) -> str:
-    """Where a dataset keeps a table."""
+    """The usual place of a table in a dataset."""
     return f"{dataset}/{name}.parquet"
 
 
+def find_table(spark: SparkSession, dataset: str, name: str) -> str:
+    """The path of a table in a dataset. If there is none, the usual one, so that reading it fails."""
+    root = Location(spark, dataset)
+    places = (name, "staging" if name == "staged_events" else f"star/{name}")
+    return next((f"{dataset}/{place}" for place in places if (root / place).exists()), table_path(dataset, name))
+
+
 def read_table(spark: SparkSession, dataset: str, name: str) -> DataFrame:
     """One table of a dataset, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(dataset, name))
+    return spark.read.schema(TABLES[name]).parquet(find_table(spark, dataset, name)).select(TABLES[name].names)
 
 
 def read_star(spark: SparkSession, dataset: str) -> dict[str, DataFrame]:

@@ -24,7 +24,8 @@ from eventmart.sources.locations import Location, WorkFolder, input_files
 EVENTS_PER_FILE = 100_000
 
 _BATCH_PREFIX = "events_"
-_JSON_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
+_FINISHED_UPLOADS = "*.json"
+_JSON_FILES = {"pathGlobFilter": _FINISHED_UPLOADS, "recursiveFileLookup": "true"}
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -83,12 +84,14 @@ def list_batch_files(spark: SparkSession, landing: str) -> DataFrame:
     return _names_frame(spark, "file_name", _listed_names(_binary_files(spark, landing), Location(spark, landing)))
 
 
-def read_batch_files(spark: SparkSession, landing: str, names: Sequence[str] | None = None) -> DataFrame:
-    """``file_name`` and ``body`` of every landed ``.json`` file, or only of the named ones.
+def read_batch_files(
+    spark: SparkSession, landing: str, names: Sequence[str] | None = None, pattern: str = _FINISHED_UPLOADS
+) -> DataFrame:
+    """``file_name`` and ``body`` of every landed file that matches ``pattern``, or only of the named ones.
 
     The lines of a JSON Lines file come joined into one array, so all well-formed bodies look alike.
     """
-    root, files = Location(spark, landing), _binary_files(spark, landing)
+    root, files = Location(spark, landing), _binary_files(spark, landing, pattern)
     listed, bodies = _listed_names(files, root), _bodies(files, root)
     if names is not None:
         # A condition on the path alone is applied to Spark's listing, so other files are never opened.
@@ -156,8 +159,8 @@ def _names_frame(spark: SparkSession, column: str, names: Sequence[str]) -> Data
     return spark.createDataFrame(pa.table({column: pa.array(names, pa.string())}))
 
 
-def _binary_files(spark: SparkSession, landing: str) -> DataFrame:
-    return spark.read.format("binaryFile").options(**_JSON_FILES).load(landing)
+def _binary_files(spark: SparkSession, landing: str, pattern: str = _FINISHED_UPLOADS) -> DataFrame:
+    return spark.read.format("binaryFile").options(**_JSON_FILES).load(landing, pathGlobFilter=pattern)
 
 
 def _file_name(uri: Column, root: Location) -> Column:

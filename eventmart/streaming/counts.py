@@ -40,13 +40,17 @@ def stream_hourly_counts(
     )
     refused = judged.where(known("reason")).select(*delivered.columns, "reason")
     return [
-        for_each_batch(counts, hourly_counts(delivered.sparkSession, root).upsert, root, every),
+        for_each_batch(counts, _hourly_table(delivered.sparkSession, root).upsert, root, every),
         append_to_files(refused, f"{root}/refused", every),
     ]
 
 
-def hourly_counts(spark: SparkSession, root: str) -> KeyedTable:
+def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Events per wall-clock hour and type."""
+    return _hourly_table(spark, root).read()
+
+
+def _hourly_table(spark: SparkSession, root: str) -> KeyedTable:
     columns = "hour_start timestamp_ntz, event_type string, events long"
     return KeyedTable(spark, f"{root}/table", columns, ["hour_start", "event_type"])
 
@@ -56,7 +60,7 @@ def stream_region_activity(staged: DataFrame, dim: DataFrame, root: str, every:
 
     Each micro-batch is counted per user and day before the lookup, so a very active user is one row.
     """
-    table = region_activity(staged.sparkSession, root)
+    table = _region_table(staged.sparkSession, root)
     key = ["date", "region", "known_user"]
     regions = dim.select("user_id", "region", F.lit(True).alias("known_user"))
 
@@ -75,8 +79,12 @@ def stream_region_activity(staged: DataFrame, dim: DataFrame, root: str, every:
     return for_each_batch(staged.select("user_id", "timestamp"), add, root, every)
 
 
-def region_activity(spark: SparkSession, root: str) -> KeyedTable:
+def region_activity(spark: SparkSession, root: str) -> DataFrame:
     """Activity per day and region; events of users whom the dimension lacks have ``known_user`` false."""
+    return _region_table(spark, root).read()
+
+
+def _region_table(spark: SparkSession, root: str) -> KeyedTable:
     columns = "date date, region string, known_user boolean, activity long"
     return KeyedTable(spark, f"{root}/table", columns, ["date", "region", "known_user"])
 

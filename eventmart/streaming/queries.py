@@ -32,7 +32,7 @@ def stream_hourly_counts(spark: SparkSession, dataset: str) -> DataFrame:
     """Events per hour and type, of those at most 30 days late."""
     root, delivered = scratch_path(spark, "stream"), read_table(spark, dataset, "raw_events")
     replay(delivered, lambda events: counts.stream_hourly_counts(events, root), in_order_of="batch_time")
-    return counts.hourly_counts(spark, root).read()
+    return counts.hourly_counts(spark, root)
 
 
 def stream_live_kpis(spark: SparkSession, dataset: str) -> DataFrame:
@@ -44,12 +44,12 @@ def stream_region_activity(spark: SparkSession, dataset: str) -> DataFrame:
     """Daily activity per region, by the stored user dimension."""
     dim = read_table(spark, dataset, "dim_users")
     root = _replay_staged(spark, dataset, lambda events, root: counts.stream_region_activity(events, dim, root))
-    return counts.region_activity(spark, root).read()
+    return counts.region_activity(spark, root)
 
 
 def stream_trending_content(spark: SparkSession, dataset: str) -> DataFrame:
     """Content with at least ten reactions in a sliding 24-hour period."""
-    return content.trending_periods(spark, _replay_staged(spark, dataset, content.stream_trending_content)).read()
+    return content.trending_periods(spark, _replay_staged(spark, dataset, content.stream_trending_content))
 
 
 def stream_post_reactions(spark: SparkSession, dataset: str) -> DataFrame:
@@ -59,12 +59,12 @@ def stream_post_reactions(spark: SparkSession, dataset: str) -> DataFrame:
 
 def stream_sessions(spark: SparkSession, dataset: str) -> DataFrame:
     """Users' visits after the last arrival."""
-    return users.sessions(spark, _replay_staged(spark, dataset, users.stream_sessions)).read()
+    return users.sessions(spark, _replay_staged(spark, dataset, users.stream_sessions))
 
 
 def stream_user_state(spark: SparkSession, dataset: str) -> DataFrame:
     """The current row of every user."""
-    return users.user_states(spark, _replay_staged(spark, dataset, users.stream_user_state)).read()
+    return users.user_states(spark, _replay_staged(spark, dataset, users.stream_user_state))
 
 
 def _replay_staged(spark: SparkSession, dataset: str, start: Callable[[DataFrame, str], Started]) -> str:

@@ -13,8 +13,8 @@ STREAM_DEDUPLICATE = """
     SELECT * EXCLUDE (metadata) FROM raw_events WHERE event_id IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY event_id
-        ORDER BY batch_time, user_id NULLS FIRST, event_type NULLS FIRST, content_id NULLS FIRST, "timestamp" NULLS FIRST
-    ) = 1"""
+        ORDER BY batch_time, user_id NULLS FIRST, event_type NULLS FIRST, content_id NULLS FIRST,
+                 "timestamp" NULLS FIRST) = 1"""
 
 STREAM_HOURLY_COUNTS = f"""
     SELECT date_trunc('hour', event_time) AS hour_start, event_type, count(*) AS events

@@ -28,11 +28,15 @@ def stream_user_state(staged: DataFrame, root: str, every: str | None = None) ->
         .withColumn("latest", F.when(known("last_seen"), F.col("latest")))
         .select("*", "latest.*")
     )
-    return for_each_batch(changed, user_states(staged.sparkSession, root).upsert, root, every)
+    return for_each_batch(changed, _state_table(staged.sparkSession, root).upsert, root, every)
 
 
-def user_states(spark: SparkSession, root: str) -> KeyedTable:
+def user_states(spark: SparkSession, root: str) -> DataFrame:
     """One row per user: their event total, first and last sighting, and latest region and platform."""
+    return _state_table(spark, root).read()
+
+
+def _state_table(spark: SparkSession, root: str) -> KeyedTable:
     columns = (
         "user_id string, events long, first_seen timestamp_ntz, last_seen timestamp_ntz, region string, platform string"
     )
@@ -45,7 +49,7 @@ def stream_sessions(staged: DataFrame, root: str, every: str | None = None) -> S
     Spark's session windows cannot emit updates and keep a user in one task. So each micro-batch is reduced
     to spans and merged with the stored sessions of just its own users, and only differences are written.
     """
-    table = sessions(staged.sparkSession, root)
+    table = _session_table(staged.sparkSession, root)
 
     def merge(events: DataFrame, batch_id: int) -> None:
         with (
@@ -60,7 +64,11 @@ def stream_sessions(staged: DataFrame, root: str, every: str | None = None) -> S
     return for_each_batch(staged.select("user_id", "timestamp"), merge, root, every)
 
 
-def sessions(spark: SparkSession, root: str) -> KeyedTable:
+def sessions(spark: SparkSession, root: str) -> DataFrame:
     """Every visit, open ones included, with its first and last time and its number of events."""
+    return _session_table(spark, root).read()
+
+
+def _session_table(spark: SparkSession, root: str) -> KeyedTable:
     columns = "user_id string, started timestamp_ntz, ended timestamp_ntz, events long"
     return KeyedTable(spark, f"{root}/table", columns, ["user_id", "started"])
