@@ -121,9 +121,10 @@ def _planted_patterns() -> list[tuple]:
     for user, last in [("burst", -1), ("no burst", 0)]:
         times = [edge - timedelta(seconds=30)] + [edge] * 8 + [edge + timedelta(seconds=30, microseconds=last)]
         rows += [fact_row(f"b{number}", user, "like", None, time) for number, time in enumerate(times)]
+    followers = [("lead", 0, 12), ("close", 300e6, 10), ("five", -300e6, 5), ("slow", 300e6 + 1, 11)]
     for number in range(12):
         time = edge + timedelta(seconds=97 * number)
-        for user, lag, contents in [("lead", 0, 12), ("close", 300e6, 10), ("five", -300e6, 5), ("slow", 300e6 + 1, 11)]:
+        for user, lag, contents in followers:
             if number < contents:
                 rows.append(fact_row("k", user, "share", f"c{number}", time + timedelta(microseconds=lag)))
     for number in range(6):
@@ -133,7 +134,8 @@ def _planted_patterns() -> list[tuple]:
 
 
 def _deliveries(chance: random.Random) -> list[tuple]:
-    batches = [datetime(2026, 2, 20) + timedelta(days=3 * day, microseconds=part) for day in range(12) for part in (0, 7)]
+    first = datetime(2026, 2, 20)
+    batches = [first + timedelta(days=3 * day, microseconds=part) for day in range(12) for part in (0, 7)]
     lags = [*STEPS, *(timedelta(days=30) + step for step in STEPS[:4]), timedelta(days=-365)]
     rows = []
     for event in _events(chance, 500):

@@ -5,7 +5,7 @@ import pytest
 from eventmart.cli import main
 from eventmart.sources.datasets import read_star, table_path
 from eventmart.sources.parquet import scan_star, write_star
-from tests.support import shared_dataset
+from tests.support import batch_body, ordered, shared_dataset, write_files
 
 
 @pytest.fixture
@@ -25,7 +25,24 @@ def test_from_generated_events_to_reports_step_by_step(cli):
     cli("model ~/staging ~/star")
     assert "dim_user_platforms" in cli("load ~/star step_by_step --location ~/database")
     assert "1,200" in cli("report step_by_step ~/reports")
+    assert "1,200" in cli("report unknown_to_the_catalog ~/reports --location ~/database")
     assert "1,200" in cli("run ~/landing ~/all --database all_at_once")
+    assert "1,200" in cli("query kpi_summary ~/all")
+    assert "1200" in cli("query build_star ~/all")
+
+
+def test_auditing_a_landing_folder(cli, spark, tmp_path):
+    """The corrupted files are made up."""
+    files = {"a.json": batch_body("a", retry=1), "b.json": batch_body("a", retry=1), "c.json": "", "d.json.tmp": "["}
+    cli(f"audit-landing {write_files(tmp_path / 'landing', files)} --output ~/audit")
+    assert sorted(ordered(spark.read.parquet(f"{tmp_path}/audit/files").select("file_name", "status", "copy_of"))) == [
+        ("a.json", "ok", None),
+        ("b.json", "ok", "a.json"),
+        ("c.json", "malformed", None),
+        ("d.json.tmp", "ignored", None),
+    ]
+    undeclared = spark.read.parquet(f"{tmp_path}/audit/keys").where("NOT declared")
+    assert ordered(undeclared) == [("retry", "number", 2, 2, "a.json", False)]
 
 
 def test_keeping_a_star_schema_in_shape(cli, spark, tmp_path):
@@ -38,6 +55,9 @@ def test_keeping_a_star_schema_in_shape(cli, spark, tmp_path):
     assert [cli("append ~/staging ~/star again") for _ in range(2)] == ["added\n", "already loaded\n"]
     assert "US" in cli("update-region-report ~/staging ~/regions again")
     assert cli("compact ~/star") != cli("compact ~/star") == "compacted 0 days\n"
+    assert "unchanged" in cli("upsert ~/staging ~/star --dry-run")
+    assert cli("remove-repeats ~/star") != cli("remove-repeats ~/star") == "0 events were repeated\n"
+    assert "2026" not in cli("repair-days ~/star")
     assert "replaced" in cli("upsert ~/staging ~/star")
     assert "rows_deleted" in cli(f"purge ~/star {table_path(dataset, 'account_labels')}")
     assert cli("publish ~/star ~/published") == "release 1 is current\n"
@@ -50,8 +70,8 @@ def test_keeping_a_star_schema_in_shape(cli, spark, tmp_path):
 def test_streams_of_validated_events(cli, tmp_path):
     cli(f"validate {table_path(shared_dataset('sf0.001'), 'raw_events')} ~/staging ~/quarantine")
     cli("model ~/staging ~/star")
-    cli("stream user-state ~/staging ~/users")
-    cli("watch-regions ~/staging ~/star ~/regions")
+    assert "iOS" in cli("stream user-state ~/staging ~/users")
+    assert "true" in cli("watch-regions ~/staging ~/star ~/regions")
     assert (tmp_path / "users/table/commits/1").exists() and (tmp_path / "regions/table/commits/1").exists()
 
 

@@ -75,7 +75,8 @@ def test_the_sample_takes_whole_ids_and_does_not_change_as_rows_arrive(spark, da
 def test_the_sampled_report_is_within_its_sampling_error(spark, dataset):
     statement = """
         SELECT date, sum(copies)::BIGINT AS events, sqrt(sum(copies * copies)) AS spread
-        FROM (SELECT event_time::DATE AS date, event_id, count(*) AS copies FROM fact_events GROUP BY ALL) GROUP BY ALL"""
+        FROM (SELECT event_time::DATE AS date, event_id, count(*) AS copies FROM fact_events GROUP BY ALL)
+        GROUP BY ALL"""
     estimated = {date: estimate for date, _, estimate in ordered(queries.sampled_daily_report(spark, dataset))}
     for date, events, spread in sql_rows(statement, dataset):
         assert abs(estimated.get(date, 0) - events) <= 30 + 15 * spread

@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from eventmart.graph import queries, sql
+from eventmart.graph import components, queries, sql
 from eventmart.graph.communities import interaction_communities
 from eventmart.graph.components import interaction_components
 from eventmart.graph.influence import hops_to_top_creator, influence_rank
@@ -23,8 +23,16 @@ def test_a_long_chain_is_one_component(spark):
     assert bag(found.drop("user_id")) == {("u0000", 1500): 1500, ("x", 2): 2}
 
 
+def test_everybody_around_a_hub_merges_in_one_step(spark, monkeypatch):
+    steps, merge = [], components._merge_groups
+    monkeypatch.setattr(components, "_merge_groups", lambda *arguments: steps.append(1) or merge(*arguments))
+    found = interaction_components(spark.range(5000).selectExpr("string(id) AS source", "'hub' AS target"))
+    assert bag(found.drop("user_id")) == {("0", 5001): 5001} and len(steps) == 2
+
+
 def test_hops_follow_the_direction_of_links_and_take_the_smallest_way(spark):
-    links = [("b", "top"), ("a", "top"), ("z", "top"), ("c", "b"), ("c", "a"), ("d", "c"), ("top", "d"), ("top", "idol")]
+    links = [("b", "top"), ("a", "top"), ("z", "top"), ("c", "b"), ("c", "a"), ("d", "c")]
+    links += [("top", "d"), ("top", "idol")]
     assert sorted(ordered(hops_to_top_creator(frame(spark, links, LINKS)).drop("creator"))) == [
         ("a", 1, "top"),
         ("b", 1, "top"),

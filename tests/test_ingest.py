@@ -126,7 +126,8 @@ def test_nanoseconds_are_cut_down_also_before_1970(spark, tmp_path, staging):
 
 
 def test_keys_without_a_column_survive_in_a_map(spark, tmp_path):
-    events = [{"tags": ["x"], "metadata": {"network": "wifi"}}] * 2 + [{"Tags": 1, "rare": {"a": 1}, "metadata": "none"}]
+    events = [{"tags": ["x"], "metadata": {"network": "wifi"}}] * 2
+    events += [{"Tags": 1, "rare": {"a": 1}, "metadata": "none"}]
     files = frame(spark, [("a.json", json.dumps(events))], schemas.BATCH_FILES)
     combined = union_evolving_batches(files, f"{tmp_path}/combined", max_columns=3)
     assert ordered(combined.select("tags", "metadata.network", "other_keys").orderBy("tags")) == [

@@ -96,7 +96,8 @@ def test_restored_files_keep_their_bytes_and_stay_inside_the_folder(spark, tmp_p
 
 
 def test_made_up_events_keep_to_their_domains(spark):
-    events = flatten_metadata(stage_events(synthetic_events(spark, 2000, 50, seed=7, anchor=START))).toArrow().to_pydict()
+    staged = stage_events(synthetic_events(spark, 2000, 50, seed=7, anchor=START))
+    events = flatten_metadata(staged).toArrow().to_pydict()
     assert len(set(events["event_id"])) == 2000
     assert all(re.fullmatch(r"\w{8}(-\w{4}){3}-\w{12}", event_id) for event_id in events["event_id"])
     assert len(set(events["user_id"])) == 50

@@ -6,15 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventmart import schemas
-from eventmart.maintenance import archive, compaction, merging, purge, queries, sql
+from eventmart.maintenance import archive, compaction, merging, purge, repairs
 from eventmart.maintenance.region_report import RegionReport
 from eventmart.operators.star import build_star, dim_users, fact_events
 from eventmart.reports.dashboard import activity_by_region
-from eventmart.sources.changes import Change, leftover_folders
+from eventmart.sources.changes import Change, append_once, leftover_folders
 from eventmart.sources.locations import Location
 from eventmart.sources.parquet import star_tables, write_star
 from eventmart.sources.tables import StoredTable
-from tests.support import assert_matches_sql, at, bag, data_files, frame, ordered
+from tests.support import at, bag, data_files, frame, ordered
 
 OLD = [
     ("moved", "bot", "like", "c", at(days=0), ("Web", "US")),
@@ -32,7 +32,12 @@ NEW = [
 QUIET_DAY = "date_key=20260107"
 
 # Where a job that replaces days can crash: before its plan exists, before or amid carrying it out, and after.
-REPLACING = [(Location, "write_json"), (StoredTable, "overwrite_days"), (StoredTable, "empty_days"), (Location, "move_to", 2)]
+REPLACING = [
+    (Location, "write_json"),
+    (StoredTable, "overwrite_days"),
+    (StoredTable, "empty_days"),
+    (Location, "move_to", 2),
+]
 ADDING = [(Location, "write_json"), (Location, "move_to", 2), (Location, "move_to", 3), (Location, "write_json", 2)]
 
 
@@ -103,7 +108,8 @@ def test_a_crash_that_loses_the_old_files_of_a_day_is_repaired_by_any_next_job(f
 
 
 def test_an_upsert_into_a_flat_table_keeps_an_empty_day_key(spark, old, new, tmp_path):
-    StoredTable(spark, f"{tmp_path}/flat", schemas.FACT_EVENTS).overwrite(fact_events(old).withColumn("date_key", F.lit("")))
+    keyless = fact_events(old).withColumn("date_key", F.lit(""))
+    StoredTable(spark, f"{tmp_path}/flat", schemas.FACT_EVENTS).overwrite(keyless)
     table = StoredTable.open(spark, f"{tmp_path}/flat", schemas.FACT_EVENTS)
     actions = merging.upsert_fact_events(table, new)
     assert dict(ordered(actions)) == {"moved": "replaced", "untimed": "replaced", "fresh": "inserted"}
@@ -130,11 +136,14 @@ def test_the_region_report_counts_a_load_once_and_equals_a_rebuild(spark, old, n
     later = new.withColumn("metadata", F.col("metadata").withField("region", F.lit("JP")))
     assert [report.update(later, "second"), report.update(new, "first")] == [True, False]
     everything = old.union(new).union(later)
-    assert bag(report.read()) == bag(activity_by_region(fact_events(everything), dim_users(everything)).drop("position"))
+    rebuilt = activity_by_region(fact_events(everything), dim_users(everything))
+    assert bag(report.read()) == bag(rebuilt.drop("position"))
 
 
 @crash_points([*REPLACING[:3], (StoredTable, "overwrite")])
-def test_a_restarted_purge_leaves_no_purged_row_in_any_file(spark, tables, fact, old, labels, tmp_path, crashing, point):
+def test_a_restarted_purge_leaves_no_purged_row_in_any_file(
+    spark, tables, fact, old, labels, tmp_path, crashing, point
+):
     with crashing(*point):
         purge.purge_automated_accounts(tables, labels)
     purge.purge_automated_accounts(tables, labels)
@@ -158,10 +167,23 @@ def test_archiving_survives_a_crash_and_picks_up_late_rows(fact, old, new, tmp_p
     assert dict(ordered(per_tier)) == {"archive": 5, "live": 4} and archived.count() == 5
 
 
-def test_compaction_changes_no_row_and_leaves_one_file_per_small_day(spark, awkward):
-    days = queries.compact_fact_files(spark, awkward)
-    assert_matches_sql(days.drop("files_before", "files_after"), sql.ROWS_PER_STORED_DAY, awkward)
-    assert ordered(days.agg(F.max("files_before") > 1, F.min("files_after"), F.max("files_after"))) == [(True, 1, 1)]
+@crash_points(REPLACING)
+def test_repairing_day_keys_survives_a_crash(fact, old, new, crashing, point):
+    append_once(fact, fact_events(new).withColumn("date_key", F.lit("a/b=c d%")), "misplaced")
+    with crashing(*point):
+        repairs.repair_date_keys(fact)
+    repairs.repair_date_keys(fact)
+    assert bag(fact.read()) == bag(fact_events(old.union(new)))
+    assert repairs.repair_date_keys(fact).isEmpty()
+
+
+@crash_points(REPLACING)
+def test_removing_repeats_survives_a_crash(fact, old, new, crashing, point):
+    merging.append_fact_days(fact, new, "load")
+    with crashing(*point):
+        repairs.remove_repeated_events(fact)
+    repairs.remove_repeated_events(fact)
+    assert bag(fact.read()) == bag(fact_events(old.join(new, "event_id", "left_anti").distinct().union(new)))
 
 
 @crash_points([(Location, "write_json"), (StoredTable, "overwrite_days"), (Location, "move_to", 2)])

@@ -17,7 +17,18 @@ from eventmart.models import accounts, churn, forecast, popularity, queries, rec
 from eventmart.models.linear import LinearModel
 from eventmart.models.queries import CUTOFF
 from eventmart.sources.datasets import read_table
-from tests.support import START, assert_matches_sql, at, bag, fact_row, frame, ordered, run_sql, settings, shared_dataset
+from tests.support import (
+    START,
+    assert_matches_sql,
+    at,
+    bag,
+    fact_row,
+    frame,
+    ordered,
+    run_sql,
+    settings,
+    shared_dataset,
+)
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +69,8 @@ def test_every_account_is_listed_with_its_label(spark, awkward):
         SELECT DISTINCT user_id, CASE WHEN automated IN (0, 1) THEN automated END AS label,
                left(user_id, 1) IN ('0', '1', '2', '3') AS held_out
         FROM fact_events LEFT JOIN account_labels USING (user_id) WHERE user_id IS NOT NULL"""
-    assert_matches_sql(queries.automated_account_model(spark, awkward).dropna(subset="score").drop("score"), statement, awkward)
+    scored = queries.automated_account_model(spark, awkward).dropna(subset="score")
+    assert_matches_sql(scored.drop("score"), statement, awkward)
 
 
 def test_neither_held_out_labels_nor_row_order_affect_the_automation_model(spark, fact):
@@ -166,7 +178,9 @@ def test_clusters_do_not_depend_on_partitioning(spark, fact):
 
 def test_recommendations_hit_more_new_links_than_popularity_does(spark, large):
     earlier = LINKS.replace("fact_events", "(SELECT * FROM fact_events WHERE event_time < '2026-01-26')")
-    old, every = ({(row["source"], row["target"]) for row in run_sql(sql, large).to_pylist()} for sql in (earlier, LINKS))
+    old, every = (
+        {(row["source"], row["target"]) for row in run_sql(sql, large).to_pylist()} for sql in (earlier, LINKS)
+    )
     fans = Counter(target for _, target in old)
     popular = sorted(fans, key=lambda creator: (-fans[creator], creator))
     by_popularity = {
@@ -184,7 +198,8 @@ def test_recommendations_equal_scoring_every_creator_for_every_user(spark, fact,
     links = reaction_links(fact)
     pairs = set(ordered(links.select("source", "target")))
     circle = dict(ordered(interaction_communities(links, recommendations._CIRCLE_SWEEPS).drop("degree")))
-    overall, local = Counter(target for _, target in pairs), Counter((circle[source], target) for source, target in pairs)
+    overall = Counter(target for _, target in pairs)
+    local = Counter((circle[source], target) for source, target in pairs)
     found = defaultdict(list)
     for user, _, creator, _ in sorted(ordered(recommendations.creator_recommendations(links))):
         found[user].append(creator)

@@ -17,7 +17,8 @@ from eventmart.functions.times import MINUTE
 from eventmart.operators import joins
 from eventmart.operators.overlap import meet, most_crowded_items, with_group_size, withhold
 from eventmart.operators.percentiles import exact_percentiles
-from eventmart.operators.ranking import order_by_measure
+from eventmart.operators.ranking import order_by_measure, rank_by_count
+from eventmart.operators.timelines import Timeline, per_timeline
 from tests.awkward import ODD_TEXT
 from tests.support import at, bag, fact_row, frame, ordered, settings
 
@@ -65,16 +66,52 @@ def test_a_salted_join_spreads_a_hot_key_over_all_tasks(skewed):
     assert len(tasks) >= 7 and max(tasks.values()) < tasks.total() / 3
 
 
+def test_a_salted_join_spreads_identical_rows_too(skewed):
+    copies = skewed.repartition(64).select("key").where("key = -1")
+    joined = joins.salted_join(copies, copies.groupBy("key").count(), ["key"])
+    tasks = bag(joined.select(F.spark_partition_id()))
+    assert max(tasks.values()) < tasks.total() / 3
+
+
+@pytest.mark.parametrize("blocks", [1, 2, 13])
+def test_a_timeline_gives_the_same_in_any_number_of_blocks(spark, blocks):
+    chance = random.Random(5)
+    rows = [(chance.choice("aaaabc"), step, step if chance.random() < 0.05 else None) for step in range(400)]
+    last, totals, expected = {}, Counter(), Counter()
+    for user, step, value in rows:
+        totals[user] += step
+        expected[user, step, value, last.get(user), totals[user]] += 1
+        if value is not None:
+            last[user] = value
+    timeline, events = Timeline(blocks), frame(spark, rows, "user_id string, step long, value long")
+    looked_back = timeline.with_previous(events, ["step"], F.col("value"), "previous")
+    assert bag(timeline.with_running_total(looked_back, ["step"], F.col("step"), "total")) == expected
+
+
+def test_only_busy_users_are_split_and_their_identical_rows_share_the_blocks(spark):
+    def number_rows(events, timeline):
+        numbered = timeline.with_running_total(events, ["step"], F.lit(1), "number")
+        return numbered.withColumns({"split": F.lit(timeline.split), "files": F.lit(len(numbered.inputFiles()))})
+
+    events = spark.range(0, 1200, numPartitions=16).selectExpr("if(id % 60 = 0, 'ann', 'bot') AS user_id", "0 AS step")
+    with settings(spark, {joins.ROWS_PER_SLICE_SETTING: 200}):
+        rows = per_timeline(events, number_rows).collect()
+    assert {(row.user_id, row.split) for row in rows} == {("ann", False), ("bot", True)}
+    assert sorted(row.number for row in rows if row.split) == list(range(1, 1181))
+    assert max(row.files for row in rows) >= 6
+
+
 def test_a_salted_join_refuses_to_keep_unmatched_copies(skewed):
     with pytest.raises(ValueError):
         joins.salted_join(skewed, skewed, ["key"], "full")
 
 
-def test_positions_follow_count_and_then_code_point(spark):
+@pytest.mark.parametrize("rank", [order_by_measure, rank_by_count])
+def test_positions_follow_count_and_then_code_point(spark, rank):
     labels = [None, *{one + other for one in ODD_TEXT[1:] for other in ODD_TEXT[1:]}]
     rows = [(label, len(label or "") % 2) for label in labels]
     expected = sorted(rows, key=lambda row: (-row[1], row[0] is None, row[0]))
-    ranked = order_by_measure(frame(spark, rows, "label string, n long"), "n", ["label"])
+    ranked = rank(frame(spark, rows, "label string, n long"), "n", ["label"]).orderBy("position")
     assert ordered(ranked) == [(*row, position) for position, row in enumerate(expected, start=1)]
 
 
@@ -85,7 +122,8 @@ def test_percentiles_are_exact_for_any_spread_of_values(spark):
         "narrow": [2**40 + chance.randrange(-3, 3) for _ in range(200)],
         "single": [7],
     }
-    rows = frame(spark, [(name, value) for name, values in groups.items() for value in [*values, None]], "g string, v long")
+    cells = [(name, value) for name, values in groups.items() for value in [*values, None]]
+    rows = frame(spark, cells, "g string, v long")
     assert set(ordered(exact_percentiles(rows, "g", list(groups), "v", percents))) == {
         (name, len(values), percent, sorted(values)[max(math.ceil(len(values) * percent / 100), 1) - 1])
         for name, values in groups.items()
@@ -124,17 +162,22 @@ def test_a_ring_of_accounts_on_all_content_does_not_pair_all_of_it(spark):
 def test_similar_accounts_equal_comparing_every_pair(spark, threshold):
     rows = random_likes(3, users=150, contents=9, count=1000)
     sets = {user: contents for user, contents in sets_by(rows, owner=1, item=3).items() if len(contents) >= 3}
-    pairs = [(a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2)]
+    pairs = [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(sets), 2)
+    ]
     expected = Counter(pair for pair in pairs if pair[3] >= threshold)
     assert expected and bag(similar_accounts(frame(spark, rows, schemas.FACT_EVENTS), threshold, 3)) == expected
 
 
 @pytest.mark.parametrize(("min_contents", "minutes"), [(2, 1), (3, 5), (5, 7)])
-def test_coordinated_accounts_equal_comparing_every_pair(spark, min_contents, minutes):
+@pytest.mark.parametrize("rows_per_slice", [120, 10**6], ids=["some viral", "none viral"])
+def test_coordinated_accounts_equal_comparing_every_pair(spark, min_contents, minutes, rows_per_slice):
     rows, shared = random_likes(4, users=30, contents=25, count=600), defaultdict(set)
     for one, other in combinations(sorted(rows), 2):
         if one[1] != other[1] and one[3] == other[3] and abs(one[4] - other[4]) <= timedelta(minutes=minutes):
             shared[one[1], other[1]].add(one[3])
     expected = Counter((*pair, len(contents)) for pair, contents in shared.items() if len(contents) >= min_contents)
-    found = coordinated_accounts(frame(spark, rows, schemas.FACT_EVENTS), min_contents, minutes * MINUTE)
+    with settings(spark, {joins.ROWS_PER_SLICE_SETTING: rows_per_slice}):
+        found = coordinated_accounts(frame(spark, rows, schemas.FACT_EVENTS), min_contents, minutes * MINUTE)
     assert expected and bag(found) == expected

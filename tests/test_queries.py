@@ -1,6 +1,7 @@
 """Every named query against the plain SQL that states its result."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -12,26 +13,31 @@ QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if statement_of(query)]
 OPEN = [name for name in QUERIES if name not in STATED]
 
+HOT_KEYS_AND_DAYLIGHT_SAVING = {ROWS_PER_SLICE_SETTING: 100, "spark.sql.session.timeZone": "America/New_York"}
+
 
 def check(spark, name, dataset):
     assert_matches_sql(QUERIES[name](spark, dataset), statement_of(QUERIES[name]), dataset)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_ordinary_data(spark, name):
-    check(spark, name, shared_dataset("sf0.01"))
+@pytest.fixture(scope="module", params=["ordinary", "awkward", "empty"])
+def checked(request, spark, awkward, empty):
+    """The outcome of each selected query on one dataset. A single query leaves most cores idle, so six run at once."""
+    dataset = {"ordinary": shared_dataset("sf0.01"), "awkward": awkward, "empty": empty}[request.param]
+    selected = [item.callspec.params for item in request.session.items if "checked" in item.fixturenames]
+    names = [params["name"] for params in selected if params["checked"] == request.param]
+    with settings(spark, HOT_KEYS_AND_DAYLIGHT_SAVING if dataset == awkward else {}), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, spark, name, dataset) for name in reversed(names)}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data_with_hot_keys_and_daylight_saving(spark, awkward, name):
-    assert run_sql(statement_of(QUERIES[name]), awkward).num_rows > 0
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York", ROWS_PER_SLICE_SETTING: 100}):
-        check(spark, name, awkward)
+def test_the_result_is_what_the_sql_states(checked, name):
+    checked[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty, name):
-    check(spark, name, empty)
+def test_the_awkward_data_gives_every_query_something_to_find(awkward, name):
+    assert run_sql(statement_of(QUERIES[name]), awkward).num_rows > 0
 
 
 @pytest.mark.parametrize("name", OPEN)

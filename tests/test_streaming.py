@@ -66,9 +66,7 @@ def test_a_repeated_micro_batch_changes_nothing(spark, awkward, tmp_path, name):
     with settings(spark, {key: value for key, value in DEFAULT_SETTINGS.items() if ".streaming." in key}):
         order = "batch_time" if table == "raw_events" else None
         replay(read_table(spark, awkward, table), restart, arrivals=3, in_order_of=order)
-    result = read(spark, root)
-    rows = result.read() if isinstance(result, KeyedTable) else result
-    assert_matches_sql(rows, getattr(sql, f"STREAM_{name.upper()}"), awkward)
+    assert_matches_sql(read(spark, root), getattr(sql, f"STREAM_{name.upper()}"), awkward)
 
 
 def test_a_crash_between_two_tables_of_a_micro_batch_is_made_good(spark, deliver, crashing):
@@ -84,7 +82,7 @@ def test_a_crash_between_two_tables_of_a_micro_batch_is_made_good(spark, deliver
 def test_a_late_event_joins_two_sessions(spark, deliver):
     def sessions_after(*minutes):
         rows = [("e", "u", "like", "c", at(minutes=minute), None) for minute in minutes]
-        return sorted(ordered(users.sessions(spark, deliver(users.stream_sessions, schemas.STAGED, rows)).read()))
+        return sorted(ordered(users.sessions(spark, deliver(users.stream_sessions, schemas.STAGED, rows))))
 
     assert len(sessions_after(30, 90)) == 2
     assert sessions_after(60) == [("u", at(minutes=30), at(minutes=90), 3)]
@@ -100,7 +98,7 @@ def test_refused_events_are_set_aside_and_a_wrong_clock_harms_no_other(spark, de
     second += [delivery("blank", "", at()), delivery("bad", "soon", at())]
     for rows in (first, second):
         root = deliver(counts.stream_hourly_counts, schemas.DELIVERED, rows)
-    assert sorted(ordered(counts.hourly_counts(spark, root).read())) == [(at(days=-30), "like", 1), (at(), "like", 1)]
+    assert sorted(ordered(counts.hourly_counts(spark, root))) == [(at(days=-30), "like", 1), (at(), "like", 1)]
     assert dict(ordered(spark.read.parquet(f"{root}/refused/table").select("event_id", "reason"))) == {
         "ahead": "in_the_future",
         None: "null_id",
@@ -112,7 +110,11 @@ def test_refused_events_are_set_aside_and_a_wrong_clock_harms_no_other(spark, de
 
 def test_landed_files_reach_the_star_once_despite_a_crash(spark, tmp_path, crashing):
     """The corrupted files are made up."""
-    good = {"a.json": batch_body("a", "a"), "b.json": batch_body("b", metadata={"region": "US"}), "c.json": batch_body("c")}
+    good = {
+        "a.json": batch_body("a", "a"),
+        "b.json": batch_body("b", metadata={"region": "US"}),
+        "c.json": batch_body("c"),
+    }
     bad = {"cut.json": "[{", "zero.json": "", "time.json": batch_body("d", timestamp="soon")}
     landing, root = write_files(tmp_path / "landing", {"a.json": good["a.json"]}), f"{tmp_path}/star"
     with crashing(ingest, "merge_user_dimensions"):

@@ -5,10 +5,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from eventmart import schemas
-from eventmart.operators.star import build_star
+from eventmart.operators.star import build_star, complete_dimensions
 from eventmart.plans import end_to_end
 from eventmart.plans.load import build_star_schema, load_warehouse, trial_database_name
 from eventmart.plans.publish import FailedCheck, PublishedWarehouse
+from eventmart.quality.warehouse import tables_in_step
 from eventmart.reports.dashboard import refresh_reports
 from eventmart.sources.catalog import ensure_database, replace_table, scan_table
 from eventmart.sources.datasets import read_star, table_path
@@ -47,7 +48,8 @@ def test_a_load_replaces_rows_and_columns_and_leaves_its_source_alone(spark, awk
     replace_table(spark.range(3), f"{db}.fact_events", f"{folder}/fact_events")
     spark.range(1).createOrReplaceTempView("a_view")
     for _ in range(2):
-        assert sorted(ordered(load_warehouse(spark, f"{tmp_path}/star", db))) == [(name,) for name in sorted(schemas.STAR)]
+        listed = load_warehouse(spark, f"{tmp_path}/star", db)
+        assert sorted(ordered(listed)) == [(name,) for name in sorted(schemas.STAR)]
     for name, table in read_star(spark, awkward).items():
         assert scan_table(spark, db, name).schema == table.schema
         assert bag(scan_table(spark, db, name)) == bag(table)
@@ -90,7 +92,7 @@ def test_a_failed_stage_stops_the_run_and_a_restart_resumes_there(spark, tmp_pat
     assert end_to_end.run_warehouse(spark, landing, str(root), db)["kpis"].first().total_events == 2
 
 
-def test_a_restart_loads_again_if_the_catalog_has_forgotten_the_tables(spark, tmp_path, crashing):
+def test_a_restart_finds_the_loaded_tables_if_the_catalog_has_forgotten_them(spark, tmp_path, crashing):
     landing, root = write_files(tmp_path / "landing", {"a.json": batch_body("a")}), f"{tmp_path}/warehouse"
     with crashing(end_to_end, "write_reports"):
         end_to_end.run_warehouse(spark, landing, root, trial_database_name())
@@ -116,9 +118,20 @@ def test_a_failed_publication_changes_nothing_for_readers(spark, tmp_path, crash
     failing = new["dim_users"].withColumn("region", F.raise_error("made-up failure").cast("string"))
     with pytest.raises(Exception, match="made-up failure"):
         warehouse.publish(new | {"dim_users": failing})
-    with pytest.raises(FailedCheck):
-        warehouse.publish(new, check=lambda stored: stored["fact_events"].count() > 1)
+    with pytest.raises(FailedCheck, match="orphan_event"):
+        warehouse.publish({"fact_events": new["fact_events"]}, checks=tables_in_step)
     assert len(list((tmp_path / "versions").iterdir())) == 1
     with crashing(CommitLog, "commit"):
         warehouse.publish(new)
     assert (warehouse.current_release(), users_in(warehouse.read())) == (1, {"old"})
+
+
+def test_a_release_of_some_tables_shares_the_files_of_the_others(spark, awkward, tmp_path):
+    warehouse, star = PublishedWarehouse(spark, str(tmp_path)), read_star(spark, awkward)
+    with pytest.raises(ValueError, match="needs all tables"):
+        warehouse.publish(complete_dimensions(star))
+    warehouse.publish(star)
+    warehouse.publish(complete_dimensions(star), checks=tables_in_step)
+    first, second = warehouse.read(1), warehouse.read()
+    assert sorted(first["fact_events"].inputFiles()) == sorted(second["fact_events"].inputFiles())
+    assert bag(first["dim_users"]) < bag(second["dim_users"])
