@@ -1,17 +1,14 @@
-"""Influence in the network, and distance from its centre.
+"""Influence in the network, as PageRank.
 
-Every step of an iteration is written to the shared folder, so a lost executor costs at most that step.
+Every iteration is written to the shared folder, so a lost executor costs at most that one.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.columns import total
 from eventmart.graph.links import link_counts
 from eventmart.operators.joins import hot_keys, repeated_join
-from eventmart.operators.ranking import largest_first
 from eventmart.operators.staging import union_batches
 from eventmart.sources.scratch import intermediate_tables, materialize
 
@@ -40,29 +37,3 @@ def influence_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85
                     .select("user_id", "links_out", score.alias("score"))
                 )
         return materialize(users.join(scores.select("user_id", "score"), "user_id"), "influence")
-
-
-def hops_to_top_creator(links: DataFrame) -> DataFrame:
-    """Each linked user's shortest chain of links to the ``creator`` with most incoming links.
-
-    ``hops`` is its length, null if there is none, and ``via`` the smallest possible next user on it. The
-    search spreads backwards from the creator, one hop per step, until it finds nobody new.
-    """
-    with intermediate_tables(links.sparkSession) as store:
-        links = store(links.select(F.col("source").alias("user_id"), F.col("target").alias("via")))
-        users = store(link_counts(links.toDF("source", "target")))
-        top = users.orderBy(*largest_first("links_in", ["user_id"])).first()
-        creator = F.lit(top.user_id if top else None).cast("string")
-        reached = users.where(F.col("user_id") == creator).select(
-            "user_id", F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via")
-        )
-        with repeated_join(links, ["via"], hot_keys(users, ["user_id"], weight="links_in")) as links_into:
-            for hops in count():
-                frontier = reached.where(F.col("hops") == hops).select(F.col("user_id").alias("via"))
-                if frontier.isEmpty():
-                    break
-                found = links_into(frontier).groupBy("user_id").agg(F.min("via").alias("via"))
-                new = found.join(reached, "user_id", "left_anti").withColumn("hops", F.lit(hops + 1))
-                reached = store(reached.unionByName(new))
-        everybody = users.select("user_id", creator.alias("creator"))
-        return materialize(everybody.join(reached, "user_id", "left"), "hops")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.graph import communities, components, influence, links
+from eventmart.graph import communities, components, distances, influence, links
 from eventmart.sources.datasets import read_table
 
 
@@ -18,7 +18,7 @@ def influence_rank(spark: SparkSession, dataset: str) -> DataFrame:
 
 def hops_to_top_creator(spark: SparkSession, dataset: str) -> DataFrame:
     """Each user's distance from the creator with the largest audience."""
-    return influence.hops_to_top_creator(_links(spark, dataset))
+    return distances.hops_to_top_creator(_links(spark, dataset))
 
 
 def interaction_components(spark: SparkSession, dataset: str) -> DataFrame:

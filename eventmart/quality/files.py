@@ -58,12 +58,10 @@ def schema_drift_report(files: DataFrame) -> DataFrame:
     return (
         event_objects(marked, ANY_KEYS)
         .select("file_name", F.inline(paths))
+        .groupBy("path", "json_type", "file_name")
+        .count()
         .groupBy("path", "json_type")
-        .agg(
-            F.count("*").alias("events"),
-            F.count_distinct("file_name").alias("files"),
-            F.min("file_name").alias("first_file"),
-        )
+        .agg(F.sum("count").alias("events"), F.count("*").alias("files"), F.min("file_name").alias("first_file"))
         .withColumn("declared", F.col("path").isin(*DECLARED_PATHS))
     )
 

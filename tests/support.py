@@ -23,6 +23,16 @@ from eventmart.sources.datasets import TABLES, table_path
 
 START = datetime(2026, 1, 5)
 
+# Tests run thousands of tiny jobs, so their time goes into each job's fixed costs. None of these changes a plan.
+_FOR_TINY_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.buffer.pageSize": "1m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 class Stop(Exception):
     """Stands for a crash in the middle of a job."""
@@ -34,9 +44,7 @@ def local_session(scratch: Path) -> SparkSession:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        # Tests run thousands of tiny jobs, which never repay the optimizing compiler or the tracing of calls.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=_FOR_TINY_JOBS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(scratch / "checkpoints"))

@@ -9,7 +9,8 @@ import pytest
 from eventmart.graph import components, queries, sql
 from eventmart.graph.communities import interaction_communities
 from eventmart.graph.components import interaction_components
-from eventmart.graph.influence import hops_to_top_creator, influence_rank
+from eventmart.graph.distances import hops_to_top_creator
+from eventmart.graph.influence import influence_rank
 from eventmart.operators.joins import ROWS_PER_SLICE_SETTING
 from tests.support import bag, frame, ordered, run_sql, settings, shared_dataset
 
