@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventmart.functions.columns import first_row
 from eventmart.functions.events import known
 from eventmart.functions.times import MINUTE, epoch_micros, event_date, from_epoch_micros
-from eventmart.operators.timelines import Timeline, per_timeline
+from eventmart.operators.windows import GroupWindow, per_timeline
 
 
 def burst_accounts(fact: DataFrame, min_events: int = 10, span: int = MINUTE) -> DataFrame:
@@ -21,7 +21,7 @@ def burst_accounts(fact: DataFrame, min_events: int = 10, span: int = MINUTE) ->
         for delay, change in [(0, 1), (span, -1)]
     ]
 
-    def loads(events: DataFrame, timeline: Timeline) -> DataFrame:
+    def loads(events: DataFrame, timeline: GroupWindow) -> DataFrame:
         changes = events.distinct().select("user_id", F.inline(F.array(*effects)))
         # Within an instant the load falls before it rises, so the last rise shows the instant's true load.
         return timeline.with_running_total(changes, ["micros", "change"], F.col("change"), "load")

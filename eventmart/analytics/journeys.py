@@ -10,7 +10,7 @@ from eventmart.functions.times import HOUR, micros_between, time_block
 from eventmart.operators.joins import hot_keys, salted_join
 from eventmart.operators.sessions import SESSION_GAP, activity_spans, number_sessions
 from eventmart.operators.staging import union_batches
-from eventmart.operators.timelines import Timeline, per_timeline
+from eventmart.operators.windows import GroupWindow, per_timeline
 from eventmart.sources.scratch import materialize
 
 FUNNEL = ("like", "comment", "share", "post")
@@ -23,7 +23,7 @@ def user_sessions(fact: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """
     time = F.col("event_time")
 
-    def sessions(events: DataFrame, timeline: Timeline) -> DataFrame:
+    def sessions(events: DataFrame, timeline: GroupWindow) -> DataFrame:
         if timeline.split:
             blocks = number_sessions(activity_spans(events, "event_time", gap), gap)
             numbered = salted_join(events.withColumn("block", time_block(time, gap)), blocks, ["user_id", "block"])

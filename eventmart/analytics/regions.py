@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.events import known, own_region
-from eventmart.operators.joins import null_safe_join
+from eventmart.operators.joins import expanding_join, hot_keys, is_hot, null_safe_join
 from eventmart.operators.ranking import largest_first, top_per_group
 from eventmart.operators.star import user_segment
-from eventmart.operators.timelines import Timeline, per_timeline
+from eventmart.operators.windows import GroupWindow, per_timeline
 
 
 def top_users_per_region(staged: DataFrame, k: int = 20) -> DataFrame:
@@ -24,20 +24,20 @@ def top_users_per_region(staged: DataFrame, k: int = 20) -> DataFrame:
 def region_audience_overlap(dim: DataFrame) -> DataFrame:
     """The users that two regions share, and their Jaccard similarity, for every pair that shares any.
 
-    Users with the same regions are counted as one combination before its regions are paired, and each
-    such pair is a row of the result. A combination cannot hold more regions than there are.
+    Every pair of a user's regions is a row of the result. Users with the same few regions are counted as one
+    combination before those are paired. A user with too many for that is paired by a sliced join.
     """
-    placed = dim.where(known("user_id", "region"))
-    combinations = (
-        placed.groupBy("user_id").agg(F.sort_array(F.collect_set("region")).alias("regions")).groupBy("regions").count()
-    )
-    sizes = combinations.select(F.explode("regions").alias("region"), "count").groupBy("region").agg(F.sum("count"))
-    later_regions = F.slice("regions", F.col("index") + 2, F.size("regions"))
+    user, placed = ["user_id"], dim.where(known("user_id", "region")).select("user_id", "region").distinct()
+    hot = hot_keys(placed.groupBy(user).agg(F.pow(F.count("*"), 2).alias("pairs")), user, weight="pairs")
+    pairs = _pairs_by_combination(placed.where(~is_hot(user, hot)))
+    if hot:
+        many = placed.where(is_hot(user, hot))
+        joined = expanding_join(many.toDF("user_id", "region_a"), many.toDF("user_id", "region_b"), user, hot)
+        pairs = pairs.unionByName(joined.where("region_a < region_b").groupBy("region_a", "region_b").count())
+    sizes = placed.groupBy("region").count()
     jaccard = F.col("shared_users") / (F.col("users_a") + F.col("users_b") - F.col("shared_users"))
     return (
-        combinations.select("regions", "count", F.posexplode("regions").alias("index", "region_a"))
-        .select("region_a", F.explode(later_regions).alias("region_b"), "count")
-        .groupBy("region_a", "region_b")
+        pairs.groupBy("region_a", "region_b")
         .agg(F.sum("count").alias("shared_users"))
         .join(sizes.toDF("region_a", "users_a"), "region_a")
         .join(sizes.toDF("region_b", "users_b"), "region_b")
@@ -53,7 +53,7 @@ def user_region_history(staged: DataFrame) -> DataFrame:
     """
     region, time, version = F.col("region"), F.col("timestamp"), F.col("version")
 
-    def periods(sightings: DataFrame, timeline: Timeline) -> DataFrame:
+    def periods(sightings: DataFrame, timeline: GroupWindow) -> DataFrame:
         instants = sightings.groupBy("user_id", time).agg(F.min(region).alias("region"))
         moves = timeline.with_previous(instants, [time], region, "left").where(~region.eqNullSafe(F.col("left")))
         # Each move opens its own version and closes the one before.
@@ -92,3 +92,16 @@ def fill_missing_regions(staged: DataFrame) -> DataFrame:
     return looked_back.unionByName(events.where(~on_a_timeline), allowMissingColumns=True).select(
         "event_id", "user_id", "timestamp", F.coalesce("region", "last_seen").alias("region"), source.alias("source")
     )
+
+
+def _pairs_by_combination(placed: DataFrame) -> DataFrame:
+    """``region_a`` and ``region_b`` for each combination of regions, with the ``count`` of its users."""
+    later_regions = F.slice("regions", F.col("index") + 2, F.size("regions"))
+    return (
+        placed.groupBy("user_id")
+        .agg(F.sort_array(F.collect_set("region")).alias("regions"))
+        .groupBy("regions")
+        .count()
+        .select("regions", "count", F.posexplode("regions").alias("index", "region_a"))
+        .select("region_a", F.explode(later_regions).alias("region_b"), "count")
+    )

@@ -35,15 +35,10 @@ def is_among(column: ColumnOrName, values: Iterable[str | None]) -> Column:
     return listed | column.isNull() if None in values else listed
 
 
-def sort_key(*columns: ColumnOrName) -> Column:
-    """One value that sorts like the columns in turn, each ascending with nulls last."""
-    parts = [part for column in map(as_column, columns) for part in (column.isNull(), column)]
-    return F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(parts)))
-
-
 def first_row(values: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> Column:
     """Aggregate: a struct of ``values`` from the group's first row by ``order``, nulls last.
 
     As an aggregate it is reduced before the shuffle, so a huge group never meets in one task.
     """
-    return F.min_by(F.struct(*values), sort_key(*order))
+    parts = [part for column in map(as_column, order) for part in (column.isNull(), column)]
+    return F.min_by(F.struct(*values), F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(parts))))

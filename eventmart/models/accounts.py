@@ -7,7 +7,7 @@ from eventmart.functions.columns import first_row, total, total_if
 from eventmart.functions.events import EVENT_TYPES, is_type, known
 from eventmart.functions.times import MINUTE, event_date, time_block
 from eventmart.models.linear import LinearModel, fit_classifier
-from eventmart.operators.ranking import initial, largest_first, with_position
+from eventmart.operators.ranking import largest_first, with_position
 from eventmart.operators.star import dim_user_platforms
 from eventmart.sources.scratch import materialize
 
@@ -95,7 +95,7 @@ def unusual_account_scores(staged: DataFrame) -> DataFrame:
     signs = accounts.unpivot(["user_id", "events"], _SIGNS, "sign", "value").withColumn("level", level)
     per_sign = Window.partitionBy("sign")
     surprise = F.log(F.sum("count").over(per_sign) / F.sum("count").over(per_sign.orderBy(F.desc("level"))))
-    # Decimals add up to the same total in any order, and leave few different scores to rank by.
+    # Decimals add up to the same total in any order, so equal accounts tie.
     surprises = signs.groupBy("sign", "level").count().withColumn("surprise", surprise.cast("decimal(6,3)"))
     scored = (
         signs.join(F.broadcast(surprises), ["sign", "level"])
@@ -105,8 +105,7 @@ def unusual_account_scores(staged: DataFrame) -> DataFrame:
             first_row(["sign"], [-F.col("surprise"), "sign"])["sign"].alias("main_sign"),
         )
     )
-    tier = [-F.col("score"), initial("user_id")]
-    return with_position(materialize(scored, "scores"), largest_first("score", ["user_id"]), tier)
+    return with_position(scored, largest_first("score", ["user_id"]))
 
 
 def _damped_share(part: str) -> Column:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from eventmart.graph.communities import interaction_communities
 from eventmart.graph.links import link_counts
-from eventmart.operators.joins import salted_join
+from eventmart.operators.joins import hot_keys, salted_join
 from eventmart.operators.overlap import with_group_size
-from eventmart.operators.ranking import largest_first, rank_by_count, top_per_group, with_position
+from eventmart.operators.ranking import largest_first, top_per_group, with_position
 from eventmart.sources.scratch import Store, intermediate_tables, materialize
 
 # One level of sweeps leaves communities small, and small ones say more about their members.
@@ -31,7 +31,7 @@ def creator_recommendations(links: DataFrame, k: int = 10) -> DataFrame:
         circles = interaction_communities(links, _CIRCLE_SWEEPS).select("user_id", F.col("community").alias("circle"))
         fans = store(with_group_size(counts.where("links_out > 0").join(circles, "user_id"), ["circle"], "members"))
         creators = counts.where("links_in > 0").select(F.col("user_id").alias("creator_id"), "links_in")
-        overall = store(rank_by_count(creators, "links_in", ["creator_id"]))
+        overall = store(with_position(creators, largest_first("links_in", ["creator_id"])))
         existing = links.toDF("user_id", "creator_id")
 
         wanted = store(_positions_to_try(fans, k))
@@ -51,15 +51,15 @@ def creator_recommendations(links: DataFrame, k: int = 10) -> DataFrame:
 
 def _circle_lists(existing: DataFrame, fans: DataFrame, overall: DataFrame, store: Store) -> DataFrame:
     """Each circle's creators, numbered by their fans ``in_circle`` and then by their overall position."""
+    busy = hot_keys(fans, ["user_id"], weight="links_out")
     known_to_circle = (
-        salted_join(existing, fans.select("user_id", "circle"), ["user_id"])
+        salted_join(existing, fans.select("user_id", "circle"), ["user_id"], hot=busy)
         .groupBy("circle", "creator_id")
         .agg(F.count("*").alias("in_circle"))
     )
     standings = overall.withColumnRenamed("position", "overall")
-    listed = store(salted_join(store(known_to_circle), standings, ["creator_id"]))
-    tier = [-F.col("in_circle"), F.floor(F.col("overall") / _POSITIONS_PER_TASK)]
-    return with_position(listed, largest_first("in_circle", ["overall"]), tier, within=["circle"]).drop("overall")
+    listed = salted_join(store(known_to_circle), standings, ["creator_id"])
+    return with_position(listed, largest_first("in_circle", ["overall"]), within=["circle"]).drop("overall")
 
 
 def _positions_to_try(fans: DataFrame, k: int) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmart.functions.columns import sort_key
+from eventmart.operators.joins import shuffle_tasks
+from eventmart.operators.windows import GroupWindow
 
 
 def largest_first(measure: str, keys: Sequence[str]) -> list[Column]:
@@ -27,44 +28,17 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column]
     return rows.withColumn("position", position).where(F.col("position") <= k)
 
 
-def with_position(
-    rows: DataFrame, order: Sequence[Column], tier: Sequence[Column], within: Sequence[str] = ()
-) -> DataFrame:
-    """Add every row's ``position`` in ``order``, counted ``within`` each group or over the whole table.
-
-    ``tier`` is a coarse form of the order: no row may come before one of a lower tier. Rows are numbered
-    inside their tiers, in parallel, and only the running sum over the tiers' sizes is sequential.
-    """
-    tiered = rows.withColumn("_tier", sort_key(*within, *tier))
-    so_far = Window.partitionBy(*within).orderBy("_tier").rowsBetween(Window.unboundedPreceding, 0)
-    starts = (
-        tiered.groupBy(*within, "_tier")
-        .agg(F.count("*").alias("_size"))
-        .select("_tier", (F.sum("_size").over(so_far) - F.col("_size")).alias("_before"))
-    )
-    in_tier = F.row_number().over(Window.partitionBy("_tier").orderBy(*order))
-    position = (F.col("_before") + F.col("_in_tier")).cast("int")
-    numbered = tiered.withColumn("_in_tier", in_tier).join(starts, "_tier")
-    return numbered.select(*rows.columns, position.alias("position"))
-
-
-def initial(column: str) -> Column:
-    """The first character of a text column, which divides tied rows into tiers."""
-    return F.left(F.col(column), F.lit(1))
-
-
-def rank_by_count(rows: DataFrame, count: str, keys: Sequence[str]) -> DataFrame:
-    """Add ``position`` by :func:`largest_first`, where the first key is text.
-
-    The tiers are few however long the table is: counts that add up to N take under sqrt(2N) values.
-    """
-    return with_position(rows, largest_first(count, keys), [-F.col(count), initial(keys[0])])
+def with_position(rows: DataFrame, order: Sequence[Column], within: Sequence[str] = ()) -> DataFrame:
+    """Add every row's ``position`` in ``order``, ``within`` each group or over the whole table, in parallel."""
+    window = GroupWindow(within, shuffle_tasks(rows.sparkSession))
+    numbered = window.with_running_total(rows, order, F.lit(1), "position")
+    return numbered.withColumn("position", F.col("position").cast("int"))
 
 
 def order_by_measure(report: DataFrame, measure: str, keys: Sequence[str]) -> DataFrame:
     """Sort a report with one row per type, region or platform by its count, largest first, and add ``position``.
 
-    A table that grows with the users is numbered by :func:`rank_by_count` instead.
+    A table that grows with the users is numbered by :func:`with_position` instead.
     """
     return _numbered(report, largest_first(measure, keys))
 

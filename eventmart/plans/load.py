@@ -61,6 +61,14 @@ def load_trial_database(spark: SparkSession, path: str) -> str:
     return db
 
 
+def attach_trial_database(spark: SparkSession, path: str) -> str:
+    """Like :func:`load_trial_database`, but the new tables refer to the files at ``path`` and copy nothing."""
+    db = trial_database_name()
+    ensure_database(spark, db, scratch_path(spark, "database"))
+    attach_warehouse(spark, db, path)
+    return db
+
+
 def trial_database_name() -> str:
     """A database name that nothing has used yet."""
     return f"eventmart_{uuid.uuid4().hex}"

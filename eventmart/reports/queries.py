@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.operators import ranking
 from eventmart.operators.star import events_per_user, stack
-from eventmart.plans.load import load_trial_database
+from eventmart.plans.load import attach_trial_database
 from eventmart.reports import dashboard, kpis
 from eventmart.sources.datasets import read_table
 
@@ -39,8 +39,8 @@ def user_activity(spark: SparkSession, dataset: str) -> DataFrame:
 
 def ranked_user_activity(spark: SparkSession, dataset: str) -> DataFrame:
     """The whole user activity report in order, with every row's position."""
-    ranked = ranking.rank_by_count(user_activity(spark, dataset), "events", ["user_id", "region", "platform"])
-    return ranked.orderBy("position")
+    order = ranking.largest_first("events", ["user_id", "region", "platform"])
+    return ranking.with_position(user_activity(spark, dataset), order).orderBy("position")
 
 
 def top_users(spark: SparkSession, dataset: str) -> DataFrame:
@@ -65,8 +65,8 @@ def events_by_origin(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def refresh_reports(spark: SparkSession, dataset: str) -> DataFrame:
-    """Publish the star schema as named tables, and stack the five reports read from them."""
-    reports = dashboard.refresh_reports(spark, load_trial_database(spark, dataset))
+    """Register the star schema as named tables, and stack the five reports read from them."""
+    reports = dashboard.refresh_reports(spark, attach_trial_database(spark, dataset))
     one_measure = {"count": "events", "activity": "events"}
     stacked = stack({name: rows.withColumnsRenamed(one_measure) for name, rows in reports.items()}, "report")
     return stacked.select("report", "position", "event_type", "date", "user_id", "region", "platform", "events")

@@ -23,6 +23,9 @@ from eventmart.sources.locations import Location, WorkFolder, input_files
 
 EVENTS_PER_FILE = 100_000
 
+# By default, a file stream silently skips an arrival whose time of last change is a week behind the others'.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 _BATCH_PREFIX = "events_"
 _FINISHED_UPLOADS = "*.json"
 _JSON_FILES = {"pathGlobFilter": _FINISHED_UPLOADS, "recursiveFileLookup": "true"}
@@ -107,7 +110,7 @@ def read_zero_byte_files(spark: SparkSession, landing: str) -> DataFrame:
 
 def stream_batch_files(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
     """:func:`read_batch_files` as a stream of newly landed files, except those of zero bytes."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**_JSON_FILES)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**_JSON_FILES, **FILES_OF_ANY_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return _bodies(reader.load(landing), Location(spark, landing))

@@ -17,8 +17,8 @@ from eventmart.functions.times import MINUTE
 from eventmart.operators import joins
 from eventmart.operators.overlap import meet, most_crowded_items, with_group_size, withhold
 from eventmart.operators.percentiles import exact_percentiles
-from eventmart.operators.ranking import order_by_measure, rank_by_count
-from eventmart.operators.timelines import Timeline, per_timeline
+from eventmart.operators.ranking import largest_first, order_by_measure, with_position
+from eventmart.operators.windows import GroupWindow, per_timeline
 from tests.awkward import ODD_TEXT
 from tests.support import at, bag, fact_row, frame, ordered, settings
 
@@ -83,7 +83,7 @@ def test_a_timeline_gives_the_same_in_any_number_of_blocks(spark, blocks):
         expected[user, step, value, last.get(user), totals[user]] += 1
         if value is not None:
             last[user] = value
-    timeline, events = Timeline(blocks), frame(spark, rows, "user_id string, step long, value long")
+    timeline, events = GroupWindow(["user_id"], blocks), frame(spark, rows, "user_id string, step long, value long")
     looked_back = timeline.with_previous(events, ["step"], F.col("value"), "previous")
     assert bag(timeline.with_running_total(looked_back, ["step"], F.col("step"), "total")) == expected
 
@@ -106,13 +106,14 @@ def test_a_salted_join_refuses_to_keep_unmatched_copies(skewed):
         joins.salted_join(skewed, skewed, ["key"], "full")
 
 
-@pytest.mark.parametrize("rank", [order_by_measure, rank_by_count])
-def test_positions_follow_count_and_then_code_point(spark, rank):
+def test_positions_follow_count_and_then_code_point(spark):
     labels = [None, *{one + other for one in ODD_TEXT[1:] for other in ODD_TEXT[1:]}]
     rows = [(label, len(label or "") % 2) for label in labels]
-    expected = sorted(rows, key=lambda row: (-row[1], row[0] is None, row[0]))
-    ranked = rank(frame(spark, rows, "label string, n long"), "n", ["label"]).orderBy("position")
-    assert ordered(ranked) == [(*row, position) for position, row in enumerate(expected, start=1)]
+    in_order = sorted(rows, key=lambda row: (-row[1], row[0] is None, row[0]))
+    expected = [(*row, position) for position, row in enumerate(in_order, start=1)]
+    report = frame(spark, rows, "label string, n long")
+    assert ordered(order_by_measure(report, "n", ["label"])) == expected
+    assert ordered(with_position(report, largest_first("n", ["label"])).orderBy("position")) == expected
 
 
 def test_percentiles_are_exact_for_any_spread_of_values(spark):

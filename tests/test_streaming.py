@@ -1,5 +1,6 @@
 """Streams end in the same tables however their input is grouped, and wherever they crash."""
 
+import os
 from itertools import count
 from pathlib import Path
 
@@ -131,6 +132,14 @@ def test_landed_files_reach_the_star_once_despite_a_crash(spark, tmp_path, crash
     ]
 
 
+def test_a_file_that_arrives_with_an_old_time_of_change_is_not_skipped(spark, tmp_path):
+    for name, changed in [("new", at().timestamp()), ("restored", at(days=-400).timestamp())]:
+        landing = write_files(tmp_path / "landing", {f"{name}.json": batch_body(name)})
+        os.utime(f"{landing}/{name}.json", (changed, changed))
+        wait_for(ingest.stream_files_to_star(spark, landing, f"{tmp_path}/star"))
+    assert scan_star(spark, f"{tmp_path}/star")["fact_events"].count() == 2
+
+
 def test_a_keyed_table_stays_right_and_bounded_over_many_cycles(spark, tmp_path):
     columns, expected = "key string, value long", {}
     table = KeyedTable(spark, str(tmp_path), columns, ["key"], cycle=3)
