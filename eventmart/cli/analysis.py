@@ -13,6 +13,7 @@ from eventmart.registry import all_queries
 from eventmart.sources.datasets import read_table
 from eventmart.sources.landing import read_batch_files
 from eventmart.sources.parquet import scan_parquet
+from eventmart.sources.scratch import intermediate_tables
 
 
 def audit_landing(spark: SparkSession, landing: str, output: str | None = None) -> None:
@@ -24,11 +25,14 @@ def audit_landing(spark: SparkSession, landing: str, output: str | None = None)
 
 def score_accounts(spark: SparkSession, star: str, model: str, output: str, labels: str | None = None) -> None:
     """Score accounts as automated with the stored model; with labels, train and store a new one first."""
-    behaviour = accounts.account_behaviour(read_table(spark, star, "fact_events"))
-    if labels:
-        labelled = accounts.with_verdicts(behaviour, scan_parquet(spark, labels, schemas.ACCOUNT_LABELS))
-        accounts.train_automation_model(labelled).save(spark, model)
-    accounts.score_automation(behaviour, LinearModel.load(spark, model)).write.parquet(output)
+    with intermediate_tables(spark) as store:
+        behaviour = store(accounts.account_behaviour(read_table(spark, star, "fact_events")))
+        if labels:
+            labelled = accounts.with_verdicts(behaviour, scan_parquet(spark, labels, schemas.ACCOUNT_LABELS))
+            trained = accounts.train_automation_model(labelled)
+            trained.save(spark, model)
+            print(f"area under the ROC curve on held-out accounts: {accounts.held_out_quality(labelled, trained):.3f}")
+        accounts.score_automation(behaviour, LinearModel.load(spark, model)).write.parquet(output)
 
 
 def score_churn(spark: SparkSession, star: str, model: str, output: str, day: date, train: bool = False) -> None:

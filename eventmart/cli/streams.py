@@ -8,7 +8,7 @@ from eventmart import schemas
 from eventmart.cli.output import show_or_write
 from eventmart.session import reading_many_files
 from eventmart.sources.datasets import read_table
-from eventmart.streaming import content, counts, ingest, users
+from eventmart.streaming import content, counts, ingest, kpis, users
 from eventmart.streaming.replay import wait_for, watch_folder
 
 StreamName = Literal[
@@ -19,7 +19,7 @@ StreamName = Literal[
 _STREAMS = {
     "deduplicate": (schemas.DELIVERED, ingest.stream_deduplicate, ingest.first_deliveries),
     "hourly-counts": (schemas.DELIVERED, counts.stream_hourly_counts, counts.hourly_counts),
-    "live-kpis": (schemas.STAGED, counts.stream_live_kpis, counts.live_kpis),
+    "live-kpis": (schemas.STAGED, kpis.stream_live_kpis, kpis.live_kpis),
     "trending-content": (schemas.STAGED, content.stream_trending_content, content.trending_periods),
     "post-reactions": (schemas.STAGED, content.stream_post_reactions, content.post_reactions),
     "sessions": (schemas.STAGED, users.stream_sessions, users.sessions),

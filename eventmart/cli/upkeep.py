@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from eventmart import schemas
 from eventmart.cli.output import show_or_write
 from eventmart.maintenance.archive import archive_old_events
-from eventmart.maintenance.compaction import compact_fact_files
+from eventmart.maintenance.compaction import compact_dimension, compact_fact_files
 from eventmart.maintenance.merging import append_fact_days, merge_user_dimensions, upsert_fact_events
 from eventmart.maintenance.purge import purge_automated_accounts
 from eventmart.maintenance.region_report import RegionReport
@@ -65,9 +65,11 @@ def remove_repeats(spark: SparkSession, star: str) -> None:
 
 
 def compact(spark: SparkSession, star: str, target_mib: int = 128) -> None:
-    """Merge the small files of the fact table's days."""
-    days = compact_fact_files(star_table(spark, star, "fact_events"), target_mib * 2**20)
-    print(f"compacted {days.where('compacted').count()} days")
+    """Merge the small files of the dimensions and of the fact table's days."""
+    fact, *dimensions = star_tables(spark, star).values()
+    for dimension in dimensions:
+        compact_dimension(dimension, target_mib * 2**20)
+    print(f"compacted {compact_fact_files(fact, target_mib * 2**20).where('compacted').count()} days")
 
 
 def archive(spark: SparkSession, star: str, folder: str, before: date) -> None:

@@ -1,37 +1,47 @@
 """How far each user is from the centre of the network."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.graph.links import link_counts
-from eventmart.operators.joins import hot_keys, repeated_join
+from eventmart.operators.joins import HotKeys, hot_keys, salted_join
 from eventmart.operators.ranking import largest_first
-from eventmart.sources.scratch import intermediate_tables, materialize
+from eventmart.operators.staging import union_batches
+from eventmart.sources.scratch import Store, intermediate_tables, materialize
+
+# A few hops reach nearly everybody. Dropping their links this often makes the rest of a long chain cheap.
+_HOPS_PER_PRUNING = 4
 
 
 def hops_to_top_creator(links: DataFrame) -> DataFrame:
     """Each linked user's shortest chain of links to the ``creator`` with most incoming links.
 
-    ``hops`` is its length, null if there is none, and ``via`` the smallest possible next user on it. The
-    search spreads backwards from the creator, one hop per step, until it finds nobody new.
+    ``hops`` is its length, null if there is none, and ``via`` the smallest possible next user on it.
     """
     with intermediate_tables(links.sparkSession) as store:
-        links = store(links.select(F.col("source").alias("user_id"), F.col("target").alias("via")))
-        users = store(link_counts(links.toDF("source", "target")))
+        links = store(links.select("source", "target"))
+        users = store(link_counts(links))
         top = users.orderBy(*largest_first("links_in", ["user_id"])).first()
         creator = F.lit(top.user_id if top else None).cast("string")
-        reached = users.where(F.col("user_id") == creator).select(
-            "user_id", F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via")
-        )
-        with repeated_join(links, ["via"], hot_keys(users, ["user_id"], weight="links_in")) as links_into:
-            for hops in count():
-                frontier = reached.where(F.col("hops") == hops).select(F.col("user_id").alias("via"))
-                if frontier.isEmpty():
-                    break
-                found = links_into(frontier).groupBy("user_id").agg(F.min("via").alias("via"))
-                new = found.join(reached, "user_id", "left_anti").withColumn("hops", F.lit(hops + 1))
-                reached = store(reached.unionByName(new))
+        hubs = hot_keys(users.withColumn("links", F.greatest("links_in", "links_out")), ["user_id"], weight="links")
+        reached = _search_backwards(links.toDF("user_id", "via"), users.where(F.col("user_id") == creator), hubs, store)
         everybody = users.select("user_id", creator.alias("creator"))
         return materialize(everybody.join(reached, "user_id", "left"), "hops")
+
+
+def _search_backwards(links: DataFrame, start: DataFrame, hubs: HotKeys, store: Store) -> DataFrame:
+    """Spread against the links from ``start``, one stored layer of users per hop, until a layer is empty."""
+    layers = [start.select("user_id", F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via"))]
+    pruned = 0
+    while not layers[-1].isEmpty():
+        if len(layers) - pruned > _HOPS_PER_PRUNING:
+            links = store(salted_join(links, union_batches(*layers[pruned:-1]), ["user_id"], "left_anti", hubs))
+            pruned = len(layers) - 1
+        frontier = layers[-1].select(F.col("user_id").alias("via"))
+        found = (
+            salted_join(links, frontier, ["via"], "left_semi", hubs)
+            .groupBy("user_id")
+            .agg(F.lit(len(layers)).alias("hops"), F.min("via").alias("via"))
+        )
+        layers.append(store(found.join(union_batches(*layers[pruned:]), "user_id", "left_anti")))
+    return union_batches(*layers)

@@ -1,11 +1,14 @@
-"""Merging the small files that frequent loads leave in a table that is divided by day."""
+"""Merging the small files that frequent loads leave in a table."""
+
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.functions.columns import is_among
+from eventmart.functions.columns import is_among, total
 from eventmart.session import reading_many_files
 from eventmart.sources.changes import changing
+from eventmart.sources.locations import input_files
 from eventmart.sources.scratch import materialize
 from eventmart.sources.tables import DAY_COLUMN, StoredTable
 
@@ -13,7 +16,7 @@ TARGET_FILE_BYTES = 128 * 2**20
 
 
 class RowCountMismatch(RuntimeError):
-    """A day's rewritten rows are not as many as its stored ones. The old files were kept."""
+    """The rewritten rows are not as many as the stored ones. The old files were kept."""
 
 
 def files_by_day(table: StoredTable) -> DataFrame:
@@ -43,3 +46,16 @@ def compact_fact_files(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES
             if wrong := [key for key, day in scattered.items() if copied.get(key) != day.rows]:
                 raise RowCountMismatch(f"row counts changed on days {wrong}")
     return days
+
+
+def compact_dimension(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> bool:
+    """Rewrite a table without days if it has more files than its size calls for. Returns whether it did."""
+    with changing(table) as change:
+        rows = table.read()
+        sizes = rows.groupBy("_metadata.file_path", "_metadata.file_size").count()
+        size, row_count = sizes.agg(total("file_size"), total("count")).first()
+        wanted = max(math.ceil(size / target_bytes), 1)
+        is_scattered = wanted < len(input_files(rows))
+        if is_scattered and change.replace(rows.repartition(wanted)).count() != row_count:
+            raise RowCountMismatch(f"the row count of {table.path} changed")
+    return is_scattered

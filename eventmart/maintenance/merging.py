@@ -37,21 +37,16 @@ def upsert_fact_events(fact: StoredTable, staged: DataFrame) -> DataFrame:
     return winners.select("event_id").join(replaced, "event_id", "left").fillna({"action": "inserted"})
 
 
-def merge_user_dimensions(users: StoredTable, platforms: StoredTable, staged: DataFrame) -> dict[str, DataFrame]:
-    """Add the combinations of user, region and platform that the dimensions lack, and return those by table.
+def merge_user_dimensions(users: StoredTable, platforms: StoredTable, staged: DataFrame) -> None:
+    """Add the combinations of user, region and platform that the dimensions lack.
 
     Null matches null here, so a repeated or restarted merge adds nothing twice.
     """
     with cached(dim_user_platforms(staged)) as seen:
-        seen_regions = user_segment(seen.drop("platform").distinct())
-        return {
-            "dim_users": _add_missing(users, seen_regions, ["user_id", "region"]),
-            "dim_user_platforms": _add_missing(platforms, seen, seen.columns),
-        }
+        _add_missing(users, user_segment(seen.drop("platform").distinct()), ["user_id", "region"])
+        _add_missing(platforms, seen, seen.columns)
 
 
-def _add_missing(dimension: StoredTable, seen: DataFrame, key: list[str]) -> DataFrame:
+def _add_missing(dimension: StoredTable, seen: DataFrame, key: list[str]) -> None:
     with changing(dimension) as change:
-        missing = materialize(null_safe_join(seen, dimension.read_or_empty(), key, "left_anti"), "missing")
-        change.add(missing)
-    return missing
+        change.add(null_safe_join(seen, dimension.read_or_empty(), key, "left_anti").hint("rebalance"))

@@ -26,13 +26,13 @@ def upsert_fact_events(spark: SparkSession, dataset: str) -> DataFrame:
 def merge_user_dimensions(spark: SparkSession, dataset: str) -> DataFrame:
     """Both dimensions after merging the staged events, stacked, with the gained rows marked."""
     tables = {name: _exact_copy(spark, dataset, name) for name in schemas.DIMENSIONS}
-    gained = merging.merge_user_dimensions(*tables.values(), read_table(spark, dataset, "staged_events"))
+    merging.merge_user_dimensions(*tables.values(), read_table(spark, dataset, "staged_events"))
 
     def marked(name: str) -> DataFrame:
-        new = gained[name]
-        return null_safe_join(tables[name].read(), new.withColumn("is_new", F.lit(True)), new.columns, "left")
+        old = read_table(spark, dataset, name).distinct()
+        return null_safe_join(tables[name].read(), old.withColumn("is_new", F.lit(False)), old.columns, "left")
 
-    stacked = stack({name: marked(name) for name in tables}, "table_name").fillna({"is_new": False})
+    stacked = stack({name: marked(name) for name in tables}, "table_name").fillna({"is_new": True})
     return stacked.select("table_name", "user_id", "region", "platform", "user_segment", "is_new")
 
 

@@ -1,5 +1,6 @@
 """Telling automated accounts from people, with labels and without."""
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,6 +82,12 @@ def score_automation(accounts: DataFrame, model: LinearModel) -> DataFrame:
     return accounts.withColumn("score", model.probability())
 
 
+def held_out_quality(accounts: DataFrame, model: LinearModel) -> float:
+    """The area under the ROC curve on the labelled rows of :func:`with_verdicts` that training never sees."""
+    scored = score_automation(accounts.where(known("label") & is_held_out()), model)
+    return BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(scored)
+
+
 def unusual_account_scores(staged: DataFrame) -> DataFrame:
     """Rank all accounts by how unusual their pace, hours, regions and devices are, without labels.
 

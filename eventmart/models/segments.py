@@ -10,7 +10,8 @@ from eventmart.session import run_together
 from eventmart.sources.scratch import cached, materialize
 
 _RATES = tuple(f"{kind}_rate" for kind in EVENT_TYPES)
-_MIXES_PER_TASK = 500_000
+_MIXES_PER_TASK = 5000
+_MOST_TASKS = 4096
 
 
 def behavior_clusters(fact: DataFrame, k: int = 5, min_events: int = 10, attempts: int = 4) -> DataFrame:
@@ -38,7 +39,8 @@ def _centres(users: DataFrame, k: int, attempts: int) -> list[list[float]]:
     distinct = mixes.count()
     if distinct < 2:
         return [[0.0] * len(_RATES)]
-    laid_out = mixes.repartition(1 + distinct // _MIXES_PER_TASK, *_RATES).sortWithinPartitions(*_RATES)
+    tasks = min(1 + distinct // _MIXES_PER_TASK, _MOST_TASKS)
+    laid_out = mixes.repartition(tasks, *_RATES).sortWithinPartitions(*_RATES)
     with cached(laid_out.select(array_to_vector(F.array(*_RATES)).alias("features"), "count")) as points:
         fits = run_together(lambda seed: KMeans(k=k, seed=seed, weightCol="count").fit(points), range(attempts))
     best = min(fits, key=lambda fit: round(fit.summary.trainingCost, 6))

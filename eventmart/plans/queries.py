@@ -10,19 +10,12 @@ from eventmart.operators.star import complete_dimensions, stack
 from eventmart.plans import end_to_end, evolving, incremental, ingest, load
 from eventmart.plans.publish import FailedCheck, PublishedWarehouse, Star
 from eventmart.quality.warehouse import tables_in_step
+from eventmart.reports.kpis import chart_data
 from eventmart.sources.datasets import find_table, read_star, read_table, restore_landing
 from eventmart.sources.landing import restore_batch_files
 from eventmart.sources.parquet import read_staging, scan_star
 from eventmart.sources.scratch import scratch_path
 
-# The label and the count column of each charted report.
-_CHARTS = {
-    "by_type": ("event_type", "count"),
-    "by_day": ("date", "events"),
-    "by_region": ("region", "activity"),
-    "by_platform": ("platform", "events"),
-}
-
 
 def ingest_and_stage(spark: SparkSession, dataset: str) -> DataFrame:
     """The events that a full ingest of the landed files stages."""
@@ -67,12 +60,7 @@ def load_warehouse(spark: SparkSession, dataset: str) -> DataFrame:
 def raw_files_to_reports(spark: SparkSession, dataset: str) -> DataFrame:
     """The four charted reports, by label, after running the whole warehouse on the landed files."""
     landing, root = restore_landing(spark, dataset), scratch_path(spark, "warehouse")
-    reports = end_to_end.run_warehouse(spark, landing, root, load.trial_database_name())
-    charts = {
-        name: reports[name].select(F.col(label).cast("string").alias("label"), F.col(count).alias("events"))
-        for name, (label, count) in _CHARTS.items()
-    }
-    return stack(charts, "report")
+    return chart_data(end_to_end.run_warehouse(spark, landing, root, load.trial_database_name()))
 
 
 def publish_warehouse_atomically(spark: SparkSession, dataset: str) -> DataFrame:

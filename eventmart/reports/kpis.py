@@ -1,47 +1,72 @@
-"""The dashboard's headline numbers. Each comes from a report and is one row, even without events."""
+"""The dashboard's headline numbers. They come from the reports, and are one row even without events."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.functions.columns import first_row, total
+from eventmart.functions.columns import first_row, total_if
+from eventmart.operators.star import stack
 
 NO_LEADER = "N/A"
 
+# The label and the count column of each report that the dashboard charts.
+CHARTS = {
+    "by_type": ("event_type", "count"),
+    "by_day": ("date", "events"),
+    "by_region": ("region", "activity"),
+    "by_platform": ("platform", "events"),
+}
+
+
+def chart_data(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The charted ones among the reports in one table of ``report``, ``label`` as text, and ``events``."""
+    charts = {
+        name: reports[name].select(F.col(label).cast("string").alias("label"), F.col(count).alias("events"))
+        for name, (label, count) in CHARTS.items()
+        if name in reports
+    }
+    return stack(charts, "report")
+
+
+def headline_numbers(charts: DataFrame) -> DataFrame:
+    """All four numbers from :func:`chart_data`. The null region counts as an active one."""
+    events = total_if(F.col("report") == "by_type", "events")
+    return charts.agg(
+        events.alias("total_events"),
+        F.format_number(events, 0).alias("total_events_label"),
+        _leader_of("by_type").alias("top_event"),
+        F.count_if(F.col("report") == "by_region").alias("active_regions"),
+        _leader_of("by_platform").alias("top_platform"),
+    )
 
-def total_events(by_type: DataFrame) -> DataFrame:
-    """The number of events."""
-    return by_type.agg(total("count").alias("total_events"))
+
+def kpi_summary(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """All four numbers from the reports ``by_type``, ``by_region`` and ``by_platform``."""
+    return headline_numbers(chart_data({name: reports[name] for name in ("by_type", "by_region", "by_platform")}))
 
 
-def active_regions(by_region: DataFrame) -> DataFrame:
-    """The number of regions with activity, the null region included."""
-    return by_region.agg(F.count("*").alias("active_regions"))
+def total_events(by_type: DataFrame) -> DataFrame:
+    """The number of events."""
+    return headline_numbers(chart_data({"by_type": by_type})).select("total_events")
 
 
 def top_event(by_type: DataFrame) -> DataFrame:
     """The commonest event type, in upper case."""
-    return _leader(by_type, "count", "event_type", "top_event")
+    return headline_numbers(chart_data({"by_type": by_type})).select("top_event")
 
 
-def top_platform(by_platform: DataFrame) -> DataFrame:
-    """The platform with most events, in upper case."""
-    return _leader(by_platform, "events", "platform", "top_platform")
+def active_regions(by_region: DataFrame) -> DataFrame:
+    """The number of regions with activity."""
+    return headline_numbers(chart_data({"by_region": by_region})).select("active_regions")
 
 
-def kpi_summary(reports: Mapping[str, DataFrame]) -> DataFrame:
-    """All four numbers in one row, from the reports ``by_type``, ``by_region`` and ``by_platform``."""
-    return total_events(reports["by_type"]).select(
-        "total_events",
-        F.format_number("total_events", 0).alias("total_events_label"),
-        top_event(reports["by_type"]).scalar().alias("top_event"),
-        active_regions(reports["by_region"]).scalar().alias("active_regions"),
-        top_platform(reports["by_platform"]).scalar().alias("top_platform"),
-    )
+def top_platform(by_platform: DataFrame) -> DataFrame:
+    """The platform with most events, in upper case."""
+    return headline_numbers(chart_data({"by_platform": by_platform})).select("top_platform")
 
 
-def _leader(report: DataFrame, measure: str, label: str, name: str) -> DataFrame:
+def _leader_of(report: str) -> Column:
     """Ties go to the smallest label. If null wins or nothing competes, there is no leader."""
-    winner = first_row([label], [-F.col(measure), label])[label]
-    return report.agg(F.coalesce(F.upper(winner), F.lit(NO_LEADER)).alias(name))
+    winner = first_row(["report", "label"], [F.col("report") != report, -F.col("events"), "label"])
+    return F.coalesce(F.when(winner["report"] == report, F.upper(winner["label"])), F.lit(NO_LEADER))

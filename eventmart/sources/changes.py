@@ -165,6 +165,7 @@ def _carry_out(folder: Location) -> None:
 def _run_step(spark: SparkSession, step: dict[str, Any]) -> None:
     target = step["table"]
     table = StoredTable(spark, target["path"], StructType.fromJson(target["schema"]), target["by_day"])
+    logger.info("%s: %s", step["action"], table.path)
     if step["action"] == "add":
         _move_data_files(Location(spark, step["source"]), table.location.make_folder())
     elif step["action"] == "replace":

@@ -1,15 +1,12 @@
-"""Reports and headline numbers that stay current as events arrive."""
+"""Reports that stay current as events arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventmart.functions.columns import or_zero
 from eventmart.functions.events import known
 from eventmart.functions.times import DAY, epoch_micros, event_date, from_epoch_micros, micros_between
-from eventmart.operators.joins import null_safe_join
 from eventmart.operators.staging import STAGED, validate_events
-from eventmart.reports.kpis import kpi_summary
 from eventmart.streaming.sinks import KeyedTable, append_to_files, for_each_batch
 
 
@@ -61,7 +58,6 @@ def stream_region_activity(staged: DataFrame, dim: DataFrame, root: str, every:
     Each micro-batch is counted per user and day before the lookup, so a very active user is one row.
     """
     table = _region_table(staged.sparkSession, root)
-    key = ["date", "region", "known_user"]
     regions = dim.select("user_id", "region", F.lit(True).alias("known_user"))
 
     def add(events: DataFrame, batch_id: int) -> None:
@@ -70,11 +66,10 @@ def stream_region_activity(staged: DataFrame, dim: DataFrame, root: str, every:
             .count()
             .join(regions, "user_id", "left")
             .fillna({"known_user": False})
-            .groupBy(*key)
-            .agg(F.sum("count").alias("gain"))
+            .groupBy("date", "region", "known_user")
+            .agg(F.sum("count").alias("activity"))
         )
-        totals = null_safe_join(gains, table.read(), key, "left")
-        table.upsert(totals.withColumn("activity", or_zero("activity") + F.col("gain")), batch_id)
+        table.add(gains, batch_id)
 
     return for_each_batch(staged.select("user_id", "timestamp"), add, root, every)
 
@@ -87,60 +82,3 @@ def region_activity(spark: SparkSession, root: str) -> DataFrame:
 def _region_table(spark: SparkSession, root: str) -> KeyedTable:
     columns = "date date, region string, known_user boolean, activity long"
     return KeyedTable(spark, f"{root}/table", columns, ["date", "region", "known_user"])
-
-
-def stream_live_kpis(staged: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Keep :func:`live_kpis` current.
-
-    The stream maintains counters per type, per region and per user and device. The numbers are derived
-    from those after every micro-batch, so no event is read twice.
-    """
-    spark = staged.sparkSession
-    counters, numbers = _kpi_counters(spark, root), _kpi_numbers(spark, root)
-    nobody = F.lit(None).cast("string")
-    counted = [("type", nobody, "event_type"), ("region", nobody, "metadata.region")]
-    counted.append(("device", F.col("user_id"), "metadata.device"))
-    keys = [
-        F.struct(F.lit(kind).alias("kind"), user.alias("user_id"), F.col(value).alias("value"))
-        for kind, user, value in counted
-    ]
-    applicable = F.when(known("user_id"), F.array(*keys)).otherwise(F.array(keys[0]))
-    changed = staged.select(F.inline(applicable)).groupBy("kind", "user_id", "value").count()
-
-    def update(rows: DataFrame, batch_id: int) -> None:
-        counters.upsert(rows, batch_id)
-        numbers.upsert(_kpis_from(counters.read()), batch_id)
-
-    return for_each_batch(changed, update, root, every)
-
-
-def live_kpis(spark: SparkSession, root: str) -> DataFrame:
-    """The stored headline numbers: one row, also before the first event."""
-    stored = _kpi_numbers(spark, root)
-    if stored.has_batch(0):
-        return stored.read()
-    return _kpis_from(_kpi_counters(spark, root).read())
-
-
-def _kpi_counters(spark: SparkSession, root: str) -> KeyedTable:
-    columns = "kind string, user_id string, value string, count long"
-    return KeyedTable(spark, f"{root}/counters", columns, ["kind", "user_id", "value"])
-
-
-def _kpi_numbers(spark: SparkSession, root: str) -> KeyedTable:
-    columns = "total_events long, top_event string, active_regions long, top_platform string"
-    return KeyedTable(spark, f"{root}/table", columns, key=[])
-
-
-def _kpis_from(counters: DataFrame) -> DataFrame:
-    def of_kind(kind: str, label: str) -> DataFrame:
-        return counters.where(F.col("kind") == kind).withColumnRenamed("value", label)
-
-    devices = of_kind("device", "platform")
-    per_user = devices.groupBy("user_id").agg(F.sum("count").alias("events"))
-    reports = {
-        "by_type": of_kind("type", "event_type"),
-        "by_region": of_kind("region", "region"),
-        "by_platform": devices.join(per_user, "user_id").groupBy("platform").agg(F.sum("events").alias("events")),
-    }
-    return kpi_summary(reports).drop("total_events_label")

@@ -8,7 +8,7 @@ from eventmart.session import reading_many_files
 from eventmart.sources.datasets import read_table, restore_landing
 from eventmart.sources.parquet import star_table
 from eventmart.sources.scratch import scratch_path
-from eventmart.streaming import content, counts, ingest, users
+from eventmart.streaming import content, counts, ingest, kpis, users
 from eventmart.streaming.replay import Started, replay, wait_for
 
 
@@ -37,7 +37,7 @@ def stream_hourly_counts(spark: SparkSession, dataset: str) -> DataFrame:
 
 def stream_live_kpis(spark: SparkSession, dataset: str) -> DataFrame:
     """The headline numbers after the last arrival."""
-    return counts.live_kpis(spark, _replay_staged(spark, dataset, counts.stream_live_kpis))
+    return kpis.live_kpis(spark, _replay_staged(spark, dataset, kpis.stream_live_kpis))
 
 
 def stream_region_activity(spark: SparkSession, dataset: str) -> DataFrame:

@@ -45,6 +45,13 @@ def test_hops_follow_the_direction_of_links_and_take_the_smallest_way(spark):
     ]
 
 
+def test_a_long_chain_with_links_back_is_followed_to_its_end(spark):
+    chain = [f"u{number:02}" for number in range(14)]
+    links = [*pairwise(chain), *pairwise(reversed(chain)), ("a", "u00"), ("b", "u00"), ("u00", "u09")]
+    found = dict(ordered(hops_to_top_creator(frame(spark, links, LINKS)).select("user_id", "hops")))
+    assert found == {user: hops for hops, user in enumerate(chain)} | {"a": 1, "b": 1}
+
+
 def test_one_step_of_influence_by_hand(spark):
     scores = influence_rank(frame(spark, [("a", "b"), ("a", "c"), ("b", "c")], LINKS), iterations=1)
     received = {"a": 1 / 9, "b": 1 / 9 + 1 / 6, "c": 1 / 9 + 1 / 6 + 1 / 3}

@@ -120,10 +120,19 @@ def test_dimensions_gain_each_combination_once_despite_a_crash(tables, old, new,
     _, *dimensions = tables.values()
     with crashing(Location, "write_json", call=2):
         merging.merge_user_dimensions(*dimensions, new)
-    merging.merge_user_dimensions(*dimensions, new)
-    assert all(gained.isEmpty() for gained in merging.merge_user_dimensions(*dimensions, new).values())
     rebuilt = build_star(old.union(new))
-    assert all(bag(tables[name].read()) == bag(rebuilt[name]) for name in ("dim_users", "dim_user_platforms"))
+    for _ in range(2):
+        merging.merge_user_dimensions(*dimensions, new)
+        assert all(bag(tables[name].read()) == bag(rebuilt[name]) for name in schemas.DIMENSIONS)
+
+
+def test_a_dimension_is_compacted_once_despite_a_crash(tables, old, new, crashing):
+    _, users, platforms = tables.values()
+    merging.merge_user_dimensions(users, platforms, new)
+    with crashing(StoredTable, "overwrite"):
+        compaction.compact_dimension(users)
+    assert not compaction.compact_dimension(users)
+    assert len(data_files(users.path)) == 1 and bag(users.read()) == bag(dim_users(old.union(new)))
 
 
 @crash_points([(StoredTable, "overwrite"), *ADDING])

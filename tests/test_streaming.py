@@ -14,7 +14,7 @@ from eventmart.sources.datasets import read_table
 from eventmart.sources.landing import scan_raw_json
 from eventmart.sources.locations import CommitLog
 from eventmart.sources.parquet import scan_star
-from eventmart.streaming import content, counts, ingest, sql, users
+from eventmart.streaming import content, counts, ingest, kpis, sql, users
 from eventmart.streaming.replay import replay, wait_for, watch_folder
 from eventmart.streaming.sinks import KeyedTable
 from tests.support import assert_matches_sql, at, bag, batch_body, frame, ordered, settings, write_files
@@ -23,7 +23,7 @@ from tests.support import assert_matches_sql, at, bag, batch_body, frame, ordere
 STREAMS = {
     "deduplicate": ("raw_events", ingest.stream_deduplicate, ingest.first_deliveries),
     "hourly_counts": ("raw_events", counts.stream_hourly_counts, counts.hourly_counts),
-    "live_kpis": ("staged_events", counts.stream_live_kpis, counts.live_kpis),
+    "live_kpis": ("staged_events", kpis.stream_live_kpis, kpis.live_kpis),
     "region_activity": ("staged_events", counts.stream_region_activity, counts.region_activity),
     "trending_content": ("staged_events", content.stream_trending_content, content.trending_periods),
     "post_reactions": ("staged_events", content.stream_post_reactions, content.post_reactions),
@@ -70,14 +70,15 @@ def test_a_repeated_micro_batch_changes_nothing(spark, awkward, tmp_path, name):
     assert_matches_sql(read(spark, root), getattr(sql, f"STREAM_{name.upper()}"), awkward)
 
 
-def test_a_crash_between_two_tables_of_a_micro_batch_is_made_good(spark, deliver, crashing):
+@pytest.mark.parametrize("commit", [2, 3])
+def test_a_crash_between_two_tables_of_a_micro_batch_is_made_good(spark, deliver, crashing, commit):
     event = ("e", "u", "like", "c", at(), ("Web", "US"))
-    root = deliver(counts.stream_live_kpis, schemas.STAGED, [event])
-    with crashing(CommitLog, "commit", call=2):
-        deliver(counts.stream_live_kpis, schemas.STAGED, [event])
-    assert ordered(counts.live_kpis(spark, root)) == [(1, "LIKE", 1, "WEB")]
-    deliver(counts.stream_live_kpis, schemas.STAGED, [(*event[:5], ("Android", None))])
-    assert ordered(counts.live_kpis(spark, root)) == [(3, "LIKE", 2, "ANDROID")]
+    root = deliver(kpis.stream_live_kpis, schemas.STAGED, [event])
+    with crashing(CommitLog, "commit", call=commit):
+        deliver(kpis.stream_live_kpis, schemas.STAGED, [event])
+    assert ordered(kpis.live_kpis(spark, root)) == [(1, "LIKE", 1, "WEB")]
+    deliver(kpis.stream_live_kpis, schemas.STAGED, [(*event[:5], ("Android", None))])
+    assert ordered(kpis.live_kpis(spark, root)) == [(3, "LIKE", 2, "ANDROID")]
 
 
 def test_a_late_event_joins_two_sessions(spark, deliver):
