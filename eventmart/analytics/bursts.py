@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.columns import first_row
-from eventmart.functions.events import known
 from eventmart.functions.times import MINUTE, epoch_micros, event_date, from_epoch_micros
 from eventmart.operators.windows import GroupWindow, per_timeline
 
@@ -17,7 +16,7 @@ def burst_accounts(fact: DataFrame, min_events: int = 10, span: int = MINUTE) ->
     """
     micros, load = F.col("micros"), F.col("load")
     effects = [
-        F.struct((micros + delay).alias("micros"), F.lit(change).alias("change"))
+        F.struct((epoch_micros("event_time") + delay).alias("micros"), F.lit(change).alias("change"))
         for delay, change in [(0, 1), (span, -1)]
     ]
 
@@ -26,11 +25,11 @@ def burst_accounts(fact: DataFrame, min_events: int = 10, span: int = MINUTE) ->
         # Within an instant the load falls before it rises, so the last rise shows the instant's true load.
         return timeline.with_running_total(changes, ["micros", "change"], F.col("change"), "load")
 
-    events = fact.where(known("user_id", "event_time"))
+    events = fact.select("user_id", "event_id", "event_time")
     time = from_epoch_micros(micros)
     peak = first_row([load.alias("peak_events"), time.alias("peak_time")], [-load, micros])
     return (
-        per_timeline(events.select("user_id", "event_id", epoch_micros("event_time").alias("micros")), loads)
+        per_timeline(events, loads, needing=["event_time"])
         .where((F.col("change") > 0) & (load >= min_events))
         .groupBy("user_id")
         .agg(peak.alias("peak"), F.count_distinct(event_date(time)).alias("burst_days"))

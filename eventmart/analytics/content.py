@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventmart.functions.columns import first_row
 from eventmart.functions.events import REACTIONS, filled, is_reaction, is_type, known
 from eventmart.functions.times import SECOND, event_date, micros_between
-from eventmart.operators.joins import salted_join
+from eventmart.operators.joins import hot_keys, salted_join
 from eventmart.operators.percentiles import exact_percentiles
 from eventmart.operators.ranking import largest_first, top_per_group
 from eventmart.sources.scratch import materialize
@@ -62,7 +62,8 @@ def posting_times(fact: DataFrame) -> DataFrame:
 def reactions_after(fact: DataFrame, posts: DataFrame) -> DataFrame:
     """The reactions that came at or after their content's ``posted_at``, with the ``delay`` in microseconds."""
     reactions = fact.where(is_reaction() & known("event_time") & filled("content_id"))
-    matched = salted_join(reactions.select("content_id", "user_id", "event_type", "event_time"), posts, ["content_id"])
+    reactions = reactions.select("content_id", "user_id", "event_type", "event_time")
+    matched = salted_join(reactions, posts, ["content_id"], hot=hot_keys(fact, ["content_id"]))
     return matched.withColumn("delay", micros_between("posted_at", "event_time")).where(F.col("delay") >= 0)
 
 

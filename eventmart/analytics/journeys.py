@@ -36,7 +36,7 @@ def user_sessions(fact: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
             F.count_distinct("content_id").alias("contents"),
         )
 
-    return per_timeline(fact.where(known("user_id", "event_time")).select("user_id", time, "content_id"), sessions)
+    return per_timeline(fact.select("user_id", time, "content_id"), sessions, needing=["event_time"])
 
 
 def event_transitions(fact: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
@@ -47,8 +47,9 @@ def event_transitions(fact: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     order = ["event_time", "event_id", "event_type"]
     event, previous = F.struct(*order), F.col("previous")
     steps = per_timeline(
-        fact.where(known("user_id", *order)).select("user_id", *order),
+        fact.select("user_id", *order),
         lambda events, timeline: timeline.with_previous(events, order, event, "previous"),
+        needing=order,
     )
     counts = (
         steps.where((previous != event) & (micros_between("previous.event_time", "event_time") <= gap))
@@ -66,8 +67,9 @@ def platform_switches(staged: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """
     order = ["timestamp", "platform"]
     steps = per_timeline(
-        staged.select("user_id", "timestamp", own_platform()).dropna(),
+        staged.select("user_id", "timestamp", own_platform()),
         lambda events, timeline: timeline.with_previous(events, order, F.struct(*order), "previous"),
+        needing=order,
     )
     return (
         steps.where(F.col("previous.platform") != F.col("platform"))

@@ -70,8 +70,8 @@ def user_region_history(staged: DataFrame) -> DataFrame:
             )
         )
 
-    sightings = staged.select("user_id", time, own_region()).dropna()
-    history = user_segment(per_timeline(sightings, periods))
+    sightings = staged.select("user_id", time, own_region())
+    history = user_segment(per_timeline(sightings, periods, needing=["timestamp", "region"]))
     return history.select("user_id", "version", "region", "user_segment", "valid_from", "valid_to")
 
 
@@ -81,15 +81,16 @@ def fill_missing_regions(staged: DataFrame) -> DataFrame:
     ``source`` says whether the region is the event's ``own``, ``last_seen`` or ``unknown``.
     """
     events = staged.select("event_id", "user_id", "timestamp", own_region())
-    on_a_timeline = known("user_id", "timestamp")
     # Within an instant, the smallest region comes last, just before the events that lack one.
     order = [F.asc("timestamp"), F.desc_nulls_last("region")]
     looked_back = per_timeline(
-        events.where(on_a_timeline),
+        events,
         lambda rows, timeline: timeline.with_previous(rows, order, F.col("region"), "last_seen"),
+        needing=["timestamp"],
     )
+    on_no_timeline = events.where(~known("user_id", "timestamp"))
     source = F.when(known("region"), "own").when(known("last_seen"), "last_seen").otherwise("unknown")
-    return looked_back.unionByName(events.where(~on_a_timeline), allowMissingColumns=True).select(
+    return looked_back.unionByName(on_no_timeline, allowMissingColumns=True).select(
         "event_id", "user_id", "timestamp", F.coalesce("region", "last_seen").alias("region"), source.alias("source")
     )
 

@@ -7,17 +7,19 @@ from pyspark.sql import SparkSession
 
 from eventmart import schemas
 from eventmart.cli.output import show_or_write
+from eventmart.operators.star import complete_dimensions
 from eventmart.plans.end_to_end import run_warehouse, write_reports
 from eventmart.plans.evolving import union_evolving_batches
 from eventmart.plans.incremental import ingest_new_files
 from eventmart.plans.ingest import ingest_and_stage, restage_nanoseconds, validate_raw_events
 from eventmart.plans.load import attach_warehouse, build_star_schema, load_warehouse
 from eventmart.plans.publish import PublishedWarehouse
+from eventmart.quality.domains import standardize_values
 from eventmart.quality.warehouse import tables_in_step
 from eventmart.sources.datasets import read_star
 from eventmart.sources.landing import land_batches, read_batch_files, write_raw_batch
 from eventmart.sources.locations import require_apart
-from eventmart.sources.parquet import scan_parquet
+from eventmart.sources.parquet import read_staging, scan_parquet, write_staging
 from eventmart.sources.synthetic import synthetic_events
 
 
@@ -64,6 +66,12 @@ def restage(spark: SparkSession, source: str, staging: str) -> None:
     restage_nanoseconds(spark, source, staging)
 
 
+def standardize(spark: SparkSession, source: str, staging: str) -> None:
+    """Restage events with misspelled types, devices and regions put right."""
+    require_apart(spark, source, staging)
+    write_staging(standardize_values(read_staging(spark, source)), staging)
+
+
 def combine(spark: SparkSession, landing: str, output: str) -> None:
     """Write all landed events as one table that keeps undeclared keys."""
     require_apart(spark, landing, output)
@@ -90,9 +98,15 @@ def report(spark: SparkSession, database: str, output: str, location: str | None
     show_or_write(write_reports(spark, database, output)["kpis"])
 
 
-def publish(spark: SparkSession, star: str, root: str, unchecked: bool = False) -> None:
-    """Switch readers to a copy of the star schema, all tables at once, unless they are out of step."""
-    release = PublishedWarehouse(spark, root).publish(read_star(spark, star), None if unchecked else tables_in_step)
+def publish(spark: SparkSession, star: str, root: str, complete: bool = False, unchecked: bool = False) -> None:
+    """Switch readers to a copy of the star schema, all tables at once, unless they are out of step.
+
+    With --complete, the copy's dimensions first gain the rows that bring them into step.
+    """
+    tables = read_star(spark, star)
+    if complete:
+        tables |= complete_dimensions(tables)
+    release = PublishedWarehouse(spark, root).publish(tables, None if unchecked else tables_in_step)
     print(f"release {release} is current")
 
 

@@ -29,8 +29,9 @@ def upsert_fact_events(fact: StoredTable, staged: DataFrame) -> DataFrame:
         stored_ids = fact.read().select("event_id", "date_key")
         hot = hot_keys(stored_ids, ["event_id"])
         outdated = materialize(salted_join(stored_ids, winners, ["event_id"], "left_semi", hot).distinct(), "outdated")
+        by_day = winners.hint("rebalance", "date_key")
         change.rewrite(
-            lambda rows: salted_join(rows, outdated, ["event_id"], "left_anti", hot).unionByName(winners),
+            lambda rows: salted_join(rows, outdated, ["event_id"], "left_anti", hot).unionByName(by_day),
             touching=outdated.unionByName(winners.select(*outdated.columns)),
         )
     replaced = outdated.select("event_id").distinct().withColumn("action", F.lit("replaced"))

@@ -41,8 +41,8 @@ def remove_repeated_events(fact: StoredTable) -> DataFrame:
         repeated = materialize(counts.where(F.col("rows") > 1), "repeated")
         hot = hot_keys(repeated, key, weight="rows")
         deliveries = materialize(salted_join(stored, repeated, key, "left_semi", hot).distinct(), "deliveries")
+        kept = latest_versions(deliveries).hint("rebalance", DAY_COLUMN)
         change.rewrite(
-            lambda rows: salted_join(rows, repeated, key, "left_anti", hot).unionByName(latest_versions(deliveries)),
-            touching=deliveries,
+            lambda rows: salted_join(rows, repeated, key, "left_anti", hot).unionByName(kept), touching=deliveries
         )
     return repeated

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventmart.functions.columns import ColumnOrName, or_zero
+from eventmart.functions.events import known
 from eventmart.operators.joins import hot_keys, is_hot, null_safe_join, shuffle_tasks
 from eventmart.sources.scratch import materialize
 
@@ -73,20 +74,24 @@ class GroupWindow:
         return null_safe_join(blocks, blocks.where("_is_last").select(*block, carry.alias("_carry")), block)
 
 
-def per_timeline(events: DataFrame, analyse: Callable[[DataFrame, GroupWindow], DataFrame]) -> DataFrame:
+def per_timeline(
+    events: DataFrame, analyse: Callable[[DataFrame, GroupWindow], DataFrame], needing: Sequence[str] = ()
+) -> DataFrame:
     """The rows that ``analyse`` gives for the ordinary users, together with those for the busiest, if any.
 
-    ``analyse`` gets the events of one kind of user, and the window by user that suits them. Ordinary users'
-    events are shuffled once, which serves every later window and grouping per user. ``events`` is scanned
-    more than once, so it should come straight from a stored table.
+    ``analyse`` gets the events of one kind of user, and the window by user that suits them. Events without a
+    user, or with a null in ``needing``, are left out. Ordinary users' events are shuffled once, which serves
+    every later window and grouping per user. Finding the busy ones is one more scan of the user column, so
+    ``events`` should come straight from a stored table.
     """
     user = ["user_id"]
-    hot = hot_keys(events, user)
-    ordinary = analyse(events.where(~is_hot(user, hot)).repartition(*user), GroupWindow(user))
+    hot = hot_keys(events.where(known(*user)), user)
+    usable = events.where(known(*user, *needing))
+    ordinary = analyse(usable.where(~is_hot(user, hot)).repartition(*user), GroupWindow(user))
     if not hot:
         return ordinary
     blocks = max(sum(hot.values()), shuffle_tasks(events.sparkSession))
-    return ordinary.unionByName(analyse(events.where(is_hot(user, hot)), GroupWindow(user, blocks)))
+    return ordinary.unionByName(analyse(usable.where(is_hot(user, hot)), GroupWindow(user, blocks)))
 
 
 def _before(window: WindowSpec) -> WindowSpec:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventmart.functions.columns import is_among
-from eventmart.sources.locations import CommitLog, Location, WorkFolder
+from eventmart.sources.locations import CommitLog, Location, WorkFolder, input_files
 from eventmart.sources.tables import DAY_COLUMN, StoredTable, days_of
 
 logger = logging.getLogger(__name__)
@@ -191,9 +191,15 @@ def _replace(table: StoredTable, prepared: DataFrame, days: list | None, files_p
     if days is None:
         table.overwrite(prepared)
         return
-    arranged = _in_files(prepared, files_per_day) if files_per_day else prepared.hint("rebalance", DAY_COLUMN)
-    table.overwrite_days(arranged)
-    if emptied := set(days) - set(days_of(prepared)):
+    pieces = dict(prepared.groupBy(DAY_COLUMN).agg(F.count_distinct("_metadata.file_name")).collect())
+    # Rows that were only filtered still lie together by day, and need no shuffle to make few files.
+    is_scattered = sum(pieces.values()) > 2 * (len(pieces) + len(input_files(prepared)))
+    if files_per_day:
+        prepared = _in_files(prepared, files_per_day)
+    elif is_scattered:
+        prepared = prepared.hint("rebalance", DAY_COLUMN)
+    table.overwrite_days(prepared)
+    if emptied := set(days) - set(pieces):
         table.empty_days(emptied)
 
 

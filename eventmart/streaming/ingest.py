@@ -15,6 +15,10 @@ from eventmart.sources.parquet import star_tables
 from eventmart.sources.scratch import cached
 from eventmart.streaming.sinks import appended_rows, for_each_batch
 
+# A file stream never shows files of zero bytes. Finding them takes a look at every landed file, so it is done
+# at each start and then only this often.
+_BATCHES_PER_SWEEP = 60
+
 _FIRST_DELIVERIES = (
     "event_id string, user_id string, event_type string, content_id string, timestamp string, batch_time timestamp_ntz"
 )
@@ -35,13 +39,18 @@ def stream_files_to_star(
     def quarantine(decoded: DataFrame, label: str) -> None:
         quarantined_rows(decoded).hint("rebalance").write.mode("overwrite").parquet(f"{root}/quarantine/batch={label}")
 
+    def sweep() -> None:
+        quarantine(decode_batches(read_zero_byte_files(spark, landing)), "zero_bytes")
+
     def load(files: DataFrame, batch_id: int) -> None:
         with cached(decode_batches(files)) as decoded:
             append_fact_days(fact, staged_rows(decoded), f"{stream_id}-{batch_id}")
             merge_user_dimensions(users, platforms, staged_rows(decoded))
             quarantine(decoded, str(batch_id))
-        quarantine(decode_batches(read_zero_byte_files(spark, landing)), "zero_bytes")
+        if (batch_id + 1) % _BATCHES_PER_SWEEP == 0:
+            sweep()
 
+    sweep()
     return for_each_batch(stream_batch_files(spark, landing, files_per_trigger), load, root, every)
 
 

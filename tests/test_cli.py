@@ -3,6 +3,7 @@
 import pytest
 
 from eventmart.cli import main
+from eventmart.plans.publish import FailedCheck
 from eventmart.sources.datasets import read_star, table_path
 from eventmart.sources.parquet import scan_star, write_star
 from tests.support import batch_body, ordered, shared_dataset, write_files
@@ -67,6 +68,18 @@ def test_keeping_a_star_schema_in_shape(cli, spark, tmp_path):
     assert cli("roll-back ~/published") == "release 3 is current\n"
 
 
+def test_tables_out_of_step_are_published_only_once_completed(cli, awkward):
+    with pytest.raises(FailedCheck):
+        cli(f"publish {awkward} ~/published")
+    assert cli(f"publish {awkward} ~/published --complete") == "release 1 is current\n"
+
+
+def test_nothing_is_left_to_suggest_after_standardizing(cli, spark, awkward, tmp_path):
+    cli(f"standardize {table_path(awkward, 'staged_events')} ~/staging")
+    cli("query value_domain_audit ~ --output ~/audit")
+    assert set(ordered(spark.read.parquet(f"{tmp_path}/audit").select("suggestion"))) == {(None,)}
+
+
 def test_streams_of_validated_events(cli, tmp_path):
     cli(f"validate {table_path(shared_dataset('sf0.001'), 'raw_events')} ~/staging ~/quarantine")
     cli("model ~/staging ~/star")

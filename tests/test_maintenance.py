@@ -10,11 +10,11 @@ from eventmart.maintenance import archive, compaction, merging, purge, repairs
 from eventmart.maintenance.region_report import RegionReport
 from eventmart.operators.star import build_star, dim_users, fact_events
 from eventmart.reports.dashboard import activity_by_region
-from eventmart.sources.changes import Change, append_once, leftover_folders
+from eventmart.sources.changes import Change, append_once, changing, leftover_folders
 from eventmart.sources.locations import Location
 from eventmart.sources.parquet import star_tables, write_star
 from eventmart.sources.tables import StoredTable
-from tests.support import at, bag, data_files, frame, ordered
+from tests.support import at, bag, data_files, fact_row, frame, ordered
 
 OLD = [
     ("moved", "bot", "like", "c", at(days=0), ("Web", "US")),
@@ -107,6 +107,16 @@ def test_a_crash_that_loses_the_old_files_of_a_day_is_repaired_by_any_next_job(f
     assert bag(fact.read()) == bag(fact_events(old.join(new, "event_id", "left_anti").union(new).union(new)))
 
 
+@pytest.mark.parametrize("tasks", [None, 16], ids=["filtered", "scattered"])
+def test_a_rewrite_leaves_one_file_per_small_day(spark, tmp_path, tasks):
+    rows = [fact_row(str(number), "u", "like", "c", at(days=number % 10)) for number in range(1000)]
+    table = StoredTable(spark, f"{tmp_path}/fact", schemas.FACT_EVENTS, by_day=True)
+    table.overwrite(frame(spark, rows, schemas.FACT_EVENTS))
+    with changing(table) as change:
+        change.rewrite(lambda stored: stored.repartition(tasks) if tasks else stored, touching=table.read())
+    assert len(data_files(table.path)) == 10 and bag(table.read()) == dict.fromkeys(rows, 1)
+
+
 def test_an_upsert_into_a_flat_table_keeps_an_empty_day_key(spark, old, new, tmp_path):
     keyless = fact_events(old).withColumn("date_key", F.lit(""))
     StoredTable(spark, f"{tmp_path}/flat", schemas.FACT_EVENTS).overwrite(keyless)

@@ -1,7 +1,9 @@
 """Every named query against the plain SQL that states its result."""
 
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -55,6 +57,12 @@ def test_with_repeated_dimension_rows_and_more_heavy_accounts_than_mask_bits(spa
         check(spark, name, shared_dataset("odd"))
 
 
+def test_the_catalogue_describes_every_query():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    listed = dict(re.findall(r"^\| `(\w+)` \| (.*?) \|", catalogue, re.MULTILINE))
+    assert listed == {name: query.__doc__.splitlines()[0] for name, query in QUERIES.items()}
+
+
 def test_the_comparison_notices_a_wrong_value(spark, awkward):
     result = QUERIES["events_by_type"](spark, awkward)
     with pytest.raises(AssertionError):

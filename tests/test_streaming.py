@@ -81,6 +81,23 @@ def test_a_crash_between_two_tables_of_a_micro_batch_is_made_good(spark, deliver
     assert ordered(kpis.live_kpis(spark, root)) == [(3, "LIKE", 2, "ANDROID")]
 
 
+def test_a_stream_that_keeps_running_passes_on_only_what_is_new(spark, tmp_path):
+    inbox, root = tmp_path / "inbox", f"{tmp_path}/stream"
+    inbox.mkdir()
+    running = ingest.stream_deduplicate(watch_folder(spark, str(inbox), schemas.DELIVERED), root, every="0 seconds")
+    try:
+        for hour, ids in enumerate(["ab", "bc"]):
+            rows = [(event_id, "u", "like", "c", None, None, at(hours=hour)) for event_id in ids]
+            frame(spark, rows, schemas.DELIVERED).coalesce(1).write.mode("append").parquet(str(inbox))
+            # The first wait may be ended by a look at the folder that began before the file was there.
+            running.processAllAvailable()
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    passed_on = ingest.first_deliveries(spark, root).select("event_id", "batch_time")
+    assert sorted(ordered(passed_on)) == [("a", at()), ("b", at()), ("c", at(hours=1))]
+
+
 def test_a_late_event_joins_two_sessions(spark, deliver):
     def sessions_after(*minutes):
         rows = [("e", "u", "like", "c", at(minutes=minute), None) for minute in minutes]

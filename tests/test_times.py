@@ -1,4 +1,4 @@
-"""Time expressions keep to the wall clock in every session."""
+"""Time expressions keep to the wall clock in every session. The malformed times are made up."""
 
 from datetime import date, datetime, timedelta
 
