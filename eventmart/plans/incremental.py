@@ -19,7 +19,7 @@ def ingest_new_files(spark: SparkSession, landing: str, staging: str, state: str
 
     Files are known by name. ``state`` holds the ledger and the quarantine. A run writes only to its own
     ``run=<number>`` subfolders and claims the number last, so a restart takes the same number and
-    replaces whatever the stopped run had written.
+    replaces whatever the stopped run had written. A run without new files leaves an empty folder in staging.
     """
     require_apart(spark, landing, staging, state)
     if any(name.endswith(".parquet") for name in Location(spark, staging).child_names()):
@@ -33,6 +33,7 @@ def ingest_new_files(spark: SparkSession, landing: str, staging: str, state: str
         with reading_many_files(spark), cached(decode_batches(read_batch_files(spark, landing, names))) as decoded:
             stage_decoded(decoded, f"{staging}/run={run}", f"{state}/quarantine/run={run}")
             _ledger_entries(decoded).write.mode("overwrite").parquet(f"{state}/ledger/run={run}")
+    Location(spark, f"{staging}/run={run}").make_folder()
     runs.commit(run, files=len(names))
     return run
 

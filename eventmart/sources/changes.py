@@ -111,6 +111,9 @@ def finish_changes(table: StoredTable) -> None:
         if (folder / _PLAN).exists():
             _carry_out(folder)
             logger.warning("finished an interrupted change of %s; %s is no longer needed", table.path, folder)
+            # A flat table that was caught without its files has been taken for a new one, divided by day.
+            if table.by_day and not StoredTable.open(table.spark, table.path, table.schema).by_day:
+                raise ValueError(f"{table.path} has been restored and is not divided by day; open it again")
 
 
 def leftover_folders(table: StoredTable) -> list[Location]:

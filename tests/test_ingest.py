@@ -88,6 +88,7 @@ def test_an_incremental_run_opens_only_new_files(spark, tmp_path, staging):
     with settings(spark, {"spark.sql.sources.binaryFile.maxLength": 1000}):
         assert [ingest_new_files(spark, landing, staging, state) for _ in range(2)] == [2, 3]
     assert staged_ids(spark, staging) == ["a", "a"]
+    assert staged_ids(spark, f"{staging}/run=3") == []
     assert first_files.items() <= data_files(staging).items()
     assert sorted(ordered(read_ledger(spark, state))) == [
         ("a.json", 1, "loaded", 1),

@@ -126,6 +126,20 @@ def test_an_upsert_into_a_flat_table_keeps_an_empty_day_key(spark, old, new, tmp
     assert bag(table.read().select("date_key")) == {("",): 4, ("20260106",): 1, ("20260108",): 2}
 
 
+def test_a_flat_table_that_a_crash_left_without_files_never_gets_day_folders(spark, old, new, tmp_path, crashing):
+    path = f"{tmp_path}/flat"
+    flat = StoredTable(spark, path, schemas.FACT_EVENTS).overwrite(fact_events(old))
+    with crashing(StoredTable, "overwrite"):
+        merging.upsert_fact_events(flat, new)
+    failing = fact_events(old).repartition(1).withColumn("user_id", F.raise_error("made-up failure").cast("string"))
+    with pytest.raises(Exception, match="made-up failure"):
+        flat.overwrite(failing)
+    with pytest.raises(ValueError, match="open it again"):
+        merging.append_fact_days(StoredTable.open(spark, path, schemas.FACT_EVENTS), new, "load")
+    merging.append_fact_days(StoredTable.open(spark, path, schemas.FACT_EVENTS), new, "load")
+    assert bag(flat.read()) == bag(fact_events(old.join(new, "event_id", "left_anti").union(new).union(new)))
+
+
 def test_dimensions_gain_each_combination_once_despite_a_crash(tables, old, new, crashing):
     _, *dimensions = tables.values()
     with crashing(Location, "write_json", call=2):
