@@ -79,11 +79,15 @@ class Location:
             raise OSError(f"could not move {self} to {target}")
 
     def write_json(self, value: Any) -> None:
-        """Create a small JSON file that appears complete or not at all. It must not exist yet."""
+        """Create a small JSON file, as :meth:`write_bytes` does."""
+        self.write_bytes(json.dumps(value).encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file that appears complete or not at all. It must not exist yet."""
         draft = self.parent / f".{uuid.uuid4().hex}"
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
