@@ -14,6 +14,7 @@ import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -26,6 +27,7 @@ from eventmart.llm.tasks import flat_bytes
 # The word splitter decides where a word ends from fewer than this many further characters.
 _SPLIT_LOOKAHEAD = 4
 _CHARACTERS_AT_ONCE = 1024
+_REMEMBERED_WORDS = 200_000
 _NO_MERGE = 1 << 30
 
 
@@ -60,13 +62,15 @@ class Vocabulary:
         # The last symbol seen may yet turn out to end its word, which makes it another symbol.
         self.lookahead = sufficient_lookahead(merges) + 1
         self.window = 2 * self.lookahead + max(map(len, self.ids))
+        self.ending_ids = lru_cache(_REMEMBERED_WORDS)(self._ending_ids)
 
         self.added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.longest_added = max(map(len, self.added), default=1)
         longest_first = sorted(self.added, key=len, reverse=True)
         self.split_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
 
-        front = Tokenizer.from_str(json.dumps({**spec, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}))
+        without_tokens = {**spec, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}
+        front = Tokenizer.from_str(json.dumps(without_tokens))
         self.normalize = front.normalizer.normalize_str if front.normalizer else str
         self.split_words = front.pre_tokenizer.pre_tokenize_str
 
@@ -90,6 +94,10 @@ class Vocabulary:
                 ranks[place] = rank((symbols[place], symbols[place + 1]), _NO_MERGE)
         return symbols
 
+    def _ending_ids(self, symbols: str) -> tuple[int, ...]:
+        """The ids of the symbols with which a word ends. For most words, those are all."""
+        return tuple(map(self.ids.__getitem__, self.merge([*symbols[:-1], symbols[-1] + self.word_end])))
+
 
 class StreamingEncoder:
     """Turns text, fed in pieces of any size, into the ids of the whole. After :meth:`finish` it begins anew.
@@ -156,7 +164,7 @@ class StreamingEncoder:
                 emitted += len(token)
             word = word[emitted:]
         if ends:
-            ids.extend(map(vocabulary.ids.__getitem__, vocabulary.merge([*word[:-1], word[-1] + vocabulary.word_end])))
+            ids.extend(vocabulary.ending_ids(word))
         self._word = "" if ends else word
 
 
@@ -199,7 +207,7 @@ def _unfinished_bytes(data: bytes) -> int:
 
 def _stands_alone(character: str) -> bool:
     """Whether it never combines with what precedes it, as marks and the vowels and finals of Hangul do."""
-    return unicodedata.category(character)[0] != "M" and not "ᅠ" <= character <= "ᇿ"
+    return unicodedata.category(character)[0] != "M" and not 0x1160 <= ord(character) <= 0x11FF
 
 
 def _byte_alphabet() -> dict[str, int]:
