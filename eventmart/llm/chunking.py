@@ -50,12 +50,14 @@ def chunk_digests(data: np.ndarray, max_words: int, min_words: int) -> tuple[np.
     """The start, end and 64-bit digest of each chunk, taken with as many successors as make ``min_words``.
 
     A few words recur by chance in any large corpus, but a digest of this reach recurs only where a passage does.
-    The last chunks of a text have no digest of their own; those of the chunks before them cover them.
+    Chunks with too few successors have no digest of their own, so the last digest reaches to the end of the text.
     """
     cuts, words = cut_points(data, max_words)
     reach = np.searchsorted(words, words + min_words)
     ends = cuts[reach[reach < len(cuts)]]
     starts, text = cuts[: len(ends)], data.tobytes()
+    if len(ends) and ends[-1] < len(data):
+        starts, ends = np.append(starts, starts[-1]), np.append(ends, len(data))
     digests = [xxhash.xxh3_64_intdigest(text[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
     return starts, ends, np.array(digests, np.uint64).view(np.int64)
 

@@ -1,9 +1,9 @@
 """Removing passages that an earlier document already has, by the digests of content-defined chunks.
 
 Each digest belongs to the smallest ``doc_id`` that has it, and its chunks are cut out of every other document.
-Whatever goes thus stood word for word, over at least ``min_words`` words, in an earlier document. Of a repeated
-passage, at most ``chunk_words`` words at either end and 16 more bytes can escape, so the defaults find every
-passage of 50 words and leave stock phrases and single lines alone. Digests have 64 bits.
+Whatever goes thus stood word for word, over at least ``min_words`` words, in an earlier document. Only a chunk or
+two at either end of a repeated passage can stay behind, so the defaults find passages of 50 words and leave stock
+phrases and single lines alone. Digests have 64 bits.
 """
 
 from functools import partial
@@ -85,7 +85,7 @@ def _merge_spans(copies: DataFrame) -> DataFrame:
     """Unite the chunks of a document that touch or overlap. A group is no larger than one text."""
     start, end = F.col("start"), F.col("end")
     chunks = copies.select("doc_id", "text_hash", "start", (start + F.col("length")).alias("end")).distinct()
-    in_order = Window.partitionBy("doc_id", "text_hash").orderBy("start")
+    in_order = Window.partitionBy("doc_id", "text_hash").orderBy("start", "end")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     opening = chunks.withColumn("opens", F.when(start > F.lag(end, 1, -1).over(in_order), start))
     placed = opening.withColumn("start", F.max("opens").over(so_far))
