@@ -8,16 +8,14 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.events import known, own_platform, own_region
 from eventmart.functions.times import SECOND, event_date, micros_between, week_start
+from eventmart.operators.joins import shuffle_tasks
 from eventmart.operators.staging import timed_events
 
 # HyperLogLog with 2**14 registers: a standard error of 0.8%, in at most 16 KiB.
 _REGISTER_BITS = 14
 
-# Ranks are off by at most 1 / accuracy.
-_RANK_ACCURACY = 10_000
-
-# Each task hands on one summary per group, and a single task merges a group's summaries.
-_SUMMARIES_PER_GROUP = 4096
+# A KLL sketch of this size is off by about 0.02 points of rank, and takes under half a megabyte.
+_QUANTILE_SKETCH_SIZE = 16_384
 
 
 def daily_user_sketches(staged: DataFrame) -> DataFrame:
@@ -47,16 +45,18 @@ def approx_active_users(sketches: DataFrame) -> DataFrame:
 
 
 def approx_lag_quantiles(delivered: DataFrame, percentiles: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
-    """Per platform, percentiles of the seconds from an event to its batch, within 0.01 points of rank."""
-    fractions = [percentile / 100 for percentile in percentiles]
-    lags = F.percentile_approx(micros_between("event_time", "batch_time") / SECOND, fractions, _RANK_ACCURACY)
+    """Per platform, percentiles of the seconds from an event to its batch, within 0.05 points of rank."""
+    sketch = F.kll_sketch_agg_bigint(micros_between("event_time", "batch_time"), _QUANTILE_SKETCH_SIZE)
+    merged = F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE)
+    lags = F.kll_sketch_get_quantile_bigint(merged, F.lit([percentile / 100 for percentile in percentiles]))
     return (
-        timed_events(delivered)
-        .coalesce(_SUMMARIES_PER_GROUP)
-        .groupBy(own_platform())
-        .agg(F.count("*").alias("events"), F.lit(list(percentiles)).alias("percentile"), lags.alias("lag_seconds"))
-        .select("platform", "events", F.inline(F.arrays_zip("percentile", "lag_seconds")))
-        .select("platform", "percentile", "events", "lag_seconds")
+        _with_merge_group(timed_events(delivered))
+        .groupBy(own_platform(), "merge_group")
+        .agg(F.count("*").alias("events"), sketch.alias("sketch"))
+        .groupBy("platform")
+        .agg(F.sum("events").alias("events"), F.lit(list(percentiles)).alias("percentile"), lags.alias("lag"))
+        .select("platform", "events", F.inline(F.arrays_zip("percentile", "lag")))
+        .select("platform", "percentile", "events", (F.col("lag") / SECOND).alias("lag_seconds"))
     )
 
 
@@ -69,20 +69,17 @@ def approx_heavy_hitters(
     within a fifth of ``share`` of the rows, so a threshold halfway between the two limits is safe.
     """
     reported, tracked = math.ceil(2 / share), math.ceil(20 / share)
-    summaries = [
-        F.struct(
-            F.lit(field).alias("field"),
-            F.count(field).alias("rows"),
-            F.call_function("approx_top_k", F.col(field), F.lit(reported), F.lit(tracked)).alias("top"),
-        )
-        for field in fields
-    ]
+    sketch = F.call_function("approx_top_k_accumulate", F.col("value"), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
     return (
-        fact.coalesce(_SUMMARIES_PER_GROUP)
-        .agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
+        _with_merge_group(fact.unpivot([], list(fields), "field", "value").where(known("value")))
+        .groupBy("field", "merge_group")
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .groupBy("field")
+        .agg(F.sum("rows").alias("rows"), merged.alias("sketch"))
+        .withColumn("top", F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reported)))
         .select("field", "rows", F.inline("top").alias("value", "estimate"))
-        .where(known("value") & (F.col("estimate") >= F.col("rows") * share * 0.75))
+        .where(F.col("estimate") >= F.col("rows") * share * 0.75)
         .drop("rows")
     )
 
@@ -96,3 +93,9 @@ def sampled_daily_report(sample: DataFrame, one_in: int = 10) -> DataFrame:
     """Events per day as estimated from the result of :func:`sample_events`."""
     per_day = sample.groupBy(event_date("event_time").alias("date")).agg(F.count("*").alias("sampled"))
     return per_day.withColumn("estimate", F.col("sampled") * one_in)
+
+
+def _with_merge_group(rows: DataFrame) -> DataFrame:
+    """Every scanning task hands on its own summaries. They are merged in groups first, so no task gets them all."""
+    groups = math.isqrt(shuffle_tasks(rows.sparkSession))
+    return rows.withColumn("merge_group", F.spark_partition_id() % groups)

@@ -29,9 +29,9 @@ def region_audience_overlap(dim: DataFrame) -> DataFrame:
     """
     user, placed = ["user_id"], dim.where(known("user_id", "region")).select("user_id", "region").distinct()
     hot = hot_keys(placed.groupBy(user).agg(F.pow(F.count("*"), 2).alias("pairs")), user, weight="pairs")
-    pairs = _pairs_by_combination(placed.where(~is_hot(user, hot)))
+    pairs = _pairs_by_combination(placed.where(~is_hot(placed, user, hot)))
     if hot:
-        many = placed.where(is_hot(user, hot))
+        many = placed.where(is_hot(placed, user, hot))
         joined = expanding_join(many.toDF("user_id", "region_a"), many.toDF("user_id", "region_b"), user, hot)
         pairs = pairs.unionByName(joined.where("region_a < region_b").groupBy("region_a", "region_b").count())
     sizes = placed.groupBy("region").count()

@@ -21,8 +21,8 @@ def reaction_links(fact: DataFrame) -> DataFrame:
     hot = hot_keys(yields, ["content_id"], weight="rows")
     reactions = fact.where(is_reaction() & filled("user_id", "content_id")).select("content_id", "user_id")
     reactors = union_batches(
-        reactions.where(is_hot(["content_id"], hot)).groupBy("content_id", "user_id").count(),
-        reactions.where(~is_hot(["content_id"], hot)).withColumn("count", F.lit(1)),
+        reactions.where(is_hot(reactions, ["content_id"], hot)).groupBy("content_id", "user_id").count(),
+        reactions.where(~is_hot(reactions, ["content_id"], hot)).withColumn("count", F.lit(1)),
     )
     return (
         salted_join(reactors, _posts(fact).withColumnRenamed("user_id", "target"), ["content_id"], hot=hot)

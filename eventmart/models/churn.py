@@ -11,19 +11,19 @@ from eventmart.functions.times import event_date, is_between
 from eventmart.models.linear import LinearModel, fit_classifier
 
 HORIZON_DAYS = 28
+HISTORY_DAYS = 2 * HORIZON_DAYS
 
-_HISTORY_DAYS = 2 * HORIZON_DAYS
-_RECENT_SPANS = (7, 14, HORIZON_DAYS, _HISTORY_DAYS)
+_RECENT_SPANS = (7, 14, HORIZON_DAYS, 2 * HORIZON_DAYS)
 _FEATURES = ("days_silent", "log_days_silent", "log_tenure", "log_events", *(f"active_{n}" for n in _RECENT_SPANS))
 
 
-def users_at(fact: DataFrame, cutoff: date) -> DataFrame:
-    """The users active in the four weeks before ``cutoff``, with features from before it.
+def users_at(fact: DataFrame, cutoff: date, history_days: int = HISTORY_DAYS) -> DataFrame:
+    """The users active in the four weeks before ``cutoff``, with features from the ``history_days`` before it.
 
     ``churned`` alone looks ahead: it is true if the four weeks from ``cutoff`` hold no event of the user.
     """
     days_ago = F.col("days_ago")
-    in_view = is_between("event_time", cutoff - timedelta(_HISTORY_DAYS), cutoff + timedelta(HORIZON_DAYS))
+    in_view = is_between("event_time", cutoff - timedelta(history_days), cutoff + timedelta(HORIZON_DAYS))
     return (
         fact.where(known("user_id") & in_view)
         .groupBy("user_id", F.datediff(F.lit(cutoff), event_date("event_time")).alias("days_ago"))
@@ -41,11 +41,11 @@ def users_at(fact: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def train_churn_model(fact: DataFrame, cutoff: date) -> LinearModel:
+def train_churn_model(fact: DataFrame, cutoff: date, history_days: int = HISTORY_DAYS) -> LinearModel:
     """Learn from the situation four weeks earlier, whose outcome is fully known at ``cutoff``."""
-    return fit_classifier(users_at(fact, cutoff - timedelta(HORIZON_DAYS)), _FEATURES, F.col("churned"))
+    return fit_classifier(users_at(fact, cutoff - timedelta(HORIZON_DAYS), history_days), _FEATURES, F.col("churned"))
 
 
-def score_churn(fact: DataFrame, cutoff: date, model: LinearModel) -> DataFrame:
+def score_churn(fact: DataFrame, cutoff: date, model: LinearModel, history_days: int = HISTORY_DAYS) -> DataFrame:
     """Each recently active user's ``score``, their likelihood of falling silent, beside what happened."""
-    return users_at(fact, cutoff).select("user_id", "churned", model.probability().alias("score"))
+    return users_at(fact, cutoff, history_days).select("user_id", "churned", model.probability().alias("score"))

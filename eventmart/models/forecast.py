@@ -8,26 +8,25 @@ from pyspark.sql import functions as F
 from eventmart.functions.events import EVENT_TYPES
 from eventmart.functions.times import event_date, is_between
 
-_RHYTHM_DAYS = 84
-_LEVEL_DAYS = 28
 
-
-def daily_volume_forecast(fact: DataFrame, start: date, days: int = 14) -> DataFrame:
+def daily_volume_forecast(
+    fact: DataFrame, start: date, days: int = 14, rhythm_days: int = 84, level_days: int = 28
+) -> DataFrame:
     """The ``forecast`` for each type and each of ``days`` dates from ``start``, beside the ``actual`` count.
 
-    A forecast is the type's recent level times the weekday's factor, which all types share. Both are
-    medians over days before ``start``, so past spikes and outages do not carry into it. After one
-    aggregation of the events, the windows see a fixed grid of types and days.
+    A forecast is the type's level in the last ``level_days`` before ``start`` times the weekday's factor in the last
+    ``rhythm_days``, which all types share. Both are medians, so past spikes and outages do not carry into it.
+    After one aggregation of the events, the windows see a fixed grid of types and days.
     """
     day, actual = F.col("day"), F.col("actual")
     everything, per_weekday = Window.partitionBy(), Window.partitionBy(F.pmod(day, F.lit(7)))
     first_busy_day = F.min(F.when(actual > 0, day)).over(everything)
     typical_total = F.median(F.when(F.col("is_history"), F.col("day_total")))
     factor = F.try_divide(typical_total.over(per_weekday), typical_total.over(everything))
-    is_recent = F.col("is_history") & (day >= -_LEVEL_DAYS)
+    is_recent = F.col("is_history") & (day >= -level_days)
     level = F.median(F.when(is_recent, F.try_divide(actual, "factor"))).over(Window.partitionBy("event_type"))
     return (
-        _counts_on_grid(fact, start, days)
+        _counts_on_grid(fact, start, max(rhythm_days, level_days), days)
         .withColumn("is_history", F.coalesce((day >= first_busy_day) & (day < 0), F.lit(False)))
         .withColumn("day_total", F.sum(actual).over(Window.partitionBy(day)))
         .withColumn("factor", F.coalesce(factor, F.lit(1.0)))
@@ -37,13 +36,13 @@ def daily_volume_forecast(fact: DataFrame, start: date, days: int = 14) -> DataF
     )
 
 
-def _counts_on_grid(fact: DataFrame, start: date, days: int) -> DataFrame:
+def _counts_on_grid(fact: DataFrame, start: date, history_days: int, days: int) -> DataFrame:
     """``actual`` for every type and ``day``, counted from ``start``, with 0 where nothing happened."""
-    in_view = is_between("event_time", start - timedelta(_RHYTHM_DAYS), start + timedelta(days))
+    in_view = is_between("event_time", start - timedelta(history_days), start + timedelta(days))
     events = fact.where(F.col("event_type").isin(*EVENT_TYPES) & in_view).select(
         "event_type", F.datediff(event_date("event_time"), F.lit(start)).alias("day"), F.lit(1).alias("actual")
     )
-    grid = fact.sparkSession.range(-_RHYTHM_DAYS, days, numPartitions=1).select(
+    grid = fact.sparkSession.range(-history_days, days, numPartitions=1).select(
         F.explode(F.lit(list(EVENT_TYPES))).alias("event_type"),
         F.col("id").cast("int").alias("day"),
         F.lit(0).alias("actual"),

@@ -13,14 +13,18 @@ from eventmart.sources.scratch import cached
 ROWS_PER_SLICE_SETTING = "spark.eventmart.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 250_000
 
+# Both of the following hold for each of this many shuffle tasks, so that a wider cluster cuts finer slices.
+TASKS_PER_UNIT = 1024
+
 # Keys are counted in this many hash buckets, which bounds the counting shuffle, its result and the broadcast.
 KEY_BUCKETS = 16_384
 
-# A key gets no more than its share of this many slices. So in a huge table only keys with over 1/4096 of the
-# rows are split, and copying whole buckets grows the other side of a join by a half at most.
-TOTAL_SLICES = 4096
+# A key gets no more than its share of this many slices. So in a huge table a slice is a quarter of a task's
+# even share, and copying whole buckets grows the other side of a join by a half at most.
+SLICES = 4096
 
 # The number of slices for each hash bucket that needs more than one. Empty if no key is hot.
+# It is valid for as long as the session's shuffle width stays the same.
 HotKeys = Mapping[int, int]
 
 
@@ -44,14 +48,14 @@ def hot_keys(rows: DataFrame, on: Sequence[str], weight: str | None = None, at_m
     if at_most is not None and at_most <= per_slice:
         return {}
     size = F.count("*") if weight is None else F.sum(weight)
-    large = dict(rows.groupBy(_bucket(on)).agg(size.alias("size")).where(F.col("size") > per_slice).collect())
-    per_slice = max(per_slice, sum(large.values()) / TOTAL_SLICES)
+    large = dict(rows.groupBy(_bucket(rows, on)).agg(size.alias("size")).where(F.col("size") > per_slice).collect())
+    per_slice = max(per_slice, sum(large.values()) / (SLICES * _units(rows.sparkSession)))
     return {bucket: math.ceil(size / per_slice) for bucket, size in large.items() if size > per_slice}
 
 
-def is_hot(on: Sequence[str], hot: HotKeys) -> Column:
+def is_hot(rows: DataFrame, on: Sequence[str], hot: HotKeys) -> Column:
     """Whether a row's key is hot, or shares its hash bucket with one that is."""
-    return _bucket(on).isin(*hot) if hot else F.lit(False)
+    return _bucket(rows, on).isin(*hot) if hot else F.lit(False)
 
 
 def salted_join(
@@ -100,8 +104,12 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _bucket(on: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*on), F.lit(KEY_BUCKETS))
+def _units(spark: SparkSession) -> int:
+    return math.ceil(shuffle_tasks(spark) / TASKS_PER_UNIT)
+
+
+def _bucket(rows: DataFrame, on: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*on), F.lit(KEY_BUCKETS * _units(rows.sparkSession)))
 
 
 def _sliced_key(on: Sequence[str], hot: HotKeys) -> list[str]:
@@ -121,5 +129,6 @@ def _sliced(rows: DataFrame, on: Sequence[str], hot: HotKeys, number: Column) ->
     if not hot:
         return rows
     slices = pa.table({"_bucket": pa.array(hot.keys(), pa.int64()), "_slices": pa.array(hot.values(), pa.int32())})
-    marked = rows.join(F.broadcast(rows.sparkSession.createDataFrame(slices)), _bucket(on) == F.col("_bucket"), "left")
+    in_bucket = _bucket(rows, on) == F.col("_bucket")
+    marked = rows.join(F.broadcast(rows.sparkSession.createDataFrame(slices)), in_bucket, "left")
     return marked.fillna({"_slices": 1}).select(*rows.columns, number.alias("_slice"))

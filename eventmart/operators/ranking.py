@@ -31,8 +31,7 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column]
 def with_position(rows: DataFrame, order: Sequence[Column], within: Sequence[str] = ()) -> DataFrame:
     """Add every row's ``position`` in ``order``, ``within`` each group or over the whole table, in parallel."""
     window = GroupWindow(within, shuffle_tasks(rows.sparkSession))
-    numbered = window.with_running_total(rows, order, F.lit(1), "position")
-    return numbered.withColumn("position", F.col("position").cast("int"))
+    return window.with_running_total(rows, order, F.lit(1), "position")
 
 
 def order_by_measure(report: DataFrame, measure: str, keys: Sequence[str]) -> DataFrame:

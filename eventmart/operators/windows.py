@@ -87,11 +87,11 @@ def per_timeline(
     user = ["user_id"]
     hot = hot_keys(events.where(known(*user)), user)
     usable = events.where(known(*user, *needing))
-    ordinary = analyse(usable.where(~is_hot(user, hot)).repartition(*user), GroupWindow(user))
+    ordinary = analyse(usable.where(~is_hot(usable, user, hot)).repartition(*user), GroupWindow(user))
     if not hot:
         return ordinary
     blocks = max(sum(hot.values()), shuffle_tasks(events.sparkSession))
-    return ordinary.unionByName(analyse(usable.where(is_hot(user, hot)), GroupWindow(user, blocks)))
+    return ordinary.unionByName(analyse(usable.where(is_hot(usable, user, hot)), GroupWindow(user, blocks)))
 
 
 def _before(window: WindowSpec) -> WindowSpec:

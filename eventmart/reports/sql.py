@@ -23,10 +23,10 @@ USER_ACTIVITY = """
     JOIN (SELECT user_id, count(*) AS events FROM fact_events GROUP BY ALL) USING (user_id)"""
 
 RANKED_USER_ACTIVITY = f"""
-    SELECT *, row_number() OVER (ORDER BY events DESC, user_id, region, platform)::INT AS position
+    SELECT *, row_number() OVER (ORDER BY events DESC, user_id, region, platform) AS position
     FROM ({USER_ACTIVITY})"""
 
-TOP_USERS = f"SELECT * FROM ({RANKED_USER_ACTIVITY}) WHERE position <= 20"
+TOP_USERS = f"SELECT * REPLACE (position::INT AS position) FROM ({RANKED_USER_ACTIVITY}) WHERE position <= 20"
 
 REGION_SHARE = f"""
     SELECT region, activity, 100 * activity::DOUBLE / sum(activity) OVER () AS share_pct FROM ({ACTIVITY_BY_REGION})"""

@@ -50,11 +50,17 @@ def test_ordinary_users_are_shuffled_once(plan, name):
     assert plan(name).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("name", ["approx_lag_quantiles", "approx_heavy_hitters"])
+def test_sketches_keep_the_scan_wide_and_merge_in_two_levels(plan, name):
+    assert "Coalesce" not in plan(name) and plan(name).count("Exchange") == 2
+
+
 def test_the_forecast_pushes_its_period_into_the_scan(plan):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_time", plan("daily_volume_forecast"))
 
 
 def test_a_filter_on_the_day_key_opens_only_that_day(spark, tmp_path, capsys):
     write_star(read_star(spark, shared_dataset("sf0.001")), str(tmp_path))
-    read_table(spark, str(tmp_path), "fact_events").where("date_key = '20260105'").explain()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        read_table(spark, str(tmp_path), "fact_events").where("date_key = '20260105'").explain()
     assert re.search(r"PartitionFilters: \[[^]]*= 20260105", capsys.readouterr().out)
