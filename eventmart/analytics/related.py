@@ -1,10 +1,11 @@
 """Content that shares its audience, counted exactly although some accounts touch nearly everything.
 
-Pairing all contents of each user would be quadratic in the most active accounts. Two measures avoid that:
+Pairing all contents of each user would be quadratic in the most active accounts. Three measures avoid that:
 
 * Each content withholds its most active users from pairing (see ``operators.overlap``).
-* The heaviest accounts never pair at all. Each is one bit in a mask per content, so what two contents
-  share of them is a bit count. Contents that share nobody else are compared as classes of equal mask.
+* Heavy accounts, however many there are, never pair contents. Each content lists its own, so what two contents
+  share of them is an intersection. Contents that share nobody else are compared as classes of equal list.
+* A class looks only for partners that could still reach the last place of one of its contents.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,22 +13,19 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.columns import or_zero
 from eventmart.functions.events import known
-from eventmart.operators.joins import HotKeys, hot_keys, salted_join
+from eventmart.operators.joins import HotKeys, expanding_join, hot_keys, salted_join
 from eventmart.operators.overlap import (
     engagements,
     largest_pairable_crowd,
     meet,
-    most_crowded_first,
     most_crowded_items,
     with_group_size,
     withhold,
 )
-from eventmart.operators.ranking import largest_first, top_per_group, top_rows
+from eventmart.operators.ranking import largest_first, top_per_group
 from eventmart.operators.staging import union_batches
 from eventmart.sources.scratch import Store, intermediate_tables, materialize
 
-_MASK_BITS = 63
-
 
 def related_content(fact: DataFrame, k: int = 5, min_shared: int = 3) -> DataFrame:
     """For each content, the ``k`` others with most users in common, if that is at least ``min_shared``."""
@@ -36,100 +34,114 @@ def related_content(fact: DataFrame, k: int = 5, min_shared: int = 3) -> DataFra
     viral = hot_keys(fact, ["content_id"])
     with intermediate_tables(fact.sparkSession) as store:
         audiences = with_group_size(engagements(fact), ["content_id"], "audience", min_shared, viral).drop("audience")
-        members = store(_with_crowds_and_bits(store(audiences), store))
-        masks = store(members.where(known("bit")).groupBy("content_id").agg(F.bit_or("bit").alias("mask")))
-        met = _pairs_with_an_ordinary_user(store(_offers(members, masks, min_shared, viral)), members, min_shared)
-        by_anybody = _best(met.select(_both_ways("content_id", "related_id"), "shared_users"), "content_id", k)
-        # A pair in both lists has its full count in the first, and only its heavy accounts in the second.
-        related = (
-            union_batches(by_anybody, _best_by_heavy_users(masks, k, min_shared, store))
-            .groupBy("content_id", "related_id")
-            .agg(F.max("shared_users").alias("shared_users"))
-        )
-        best = _best(related, "content_id", k)
+        members = store(_with_crowds(store(audiences), store))
+        least_active_first = F.sort_array(F.collect_list(F.struct("crowd", "user_id")))["user_id"]
+        heavy = store(members.where("is_heavy").groupBy("content_id").agg(least_active_first.alias("accounts")))
+        met = _pairs_with_an_ordinary_user(store(_offers(members, heavy, min_shared, viral)), members, min_shared)
+        counted = _add_heavy_accounts(met, heavy).where(F.col("shared_users") >= min_shared)
+        best = _best(counted.select(_both_ways("content_id", "related_id"), "shared_users"), "content_id", k)
+        in_classes = heavy.where(F.size("accounts") >= min_shared)
+        if not in_classes.isEmpty():
+            best = store(best)
+            # A pair in both lists has its full count in the first, and only its heavy accounts in the second.
+            both = union_batches(best, _best_by_heavy_accounts(in_classes, best, k, min_shared, store))
+            related = both.groupBy("content_id", "related_id").agg(F.max("shared_users").alias("shared_users"))
+            best = _best(related, "content_id", k)
         return materialize(best.select("content_id", "position", "related_id", "shared_users"), "related")
 
 
-def _with_crowds_and_bits(audiences: DataFrame, store: Store) -> DataFrame:
-    """Add each user's number of contents and, if their pairs alone would overfill a task, their mask bit."""
+def _with_crowds(audiences: DataFrame, store: Store) -> DataFrame:
+    """Add each user's number of contents, and whether their pairs alone would overfill a task."""
     crowd = F.col("crowd")
     crowds = store(audiences.groupBy("user_id").agg(F.count("*").alias("crowd")).where(crowd > 1))
-    heavy = crowds.where(crowd > largest_pairable_crowd(audiences.sparkSession))
-    heaviest = top_rows(heavy, most_crowded_first("user_id"), _MASK_BITS)
-    bits = heaviest.select("user_id", F.expr("shiftleft(1L, position - 1)").alias("bit"))
-    users = crowds.join(F.broadcast(bits), "user_id", "left")
-    return salted_join(audiences, users, ["user_id"], hot=hot_keys(crowds, ["user_id"], weight="crowd"))
+    members = salted_join(audiences, crowds, ["user_id"], hot=hot_keys(crowds, ["user_id"], weight="crowd"))
+    return members.withColumn("is_heavy", crowd > largest_pairable_crowd(audiences.sparkSession))
 
 
-def _offers(members: DataFrame, masks: DataFrame, min_shared: int, viral: HotKeys) -> DataFrame:
-    """The users without a bit on whom each content pairs, with its mask and those that it has ``withheld``."""
-    held_back = most_crowded_items(members, "content_id", "user_id", min_shared - 1).join(masks, "content_id", "left")
-    to_look_up = F.filter("withheld", lambda user: user["bit"].isNull())
-    held_back = held_back.withColumns({"withheld": to_look_up, "mask": or_zero("mask")})
-    offers = withhold(members.where(~known("bit")), held_back, "content_id", "user_id", viral)
-    return offers.select("user_id", "content_id", "cutoff", F.col("withheld.user_id").alias("withheld"), "mask")
+def _offers(members: DataFrame, heavy: DataFrame, min_shared: int, viral: HotKeys) -> DataFrame:
+    """The ordinary users on whom each content pairs, with those that it has ``withheld`` and its ``n_heavy``."""
+    held_back = most_crowded_items(members, "content_id", "user_id", min_shared - 1).join(heavy, "content_id", "left")
+    to_look_up = F.filter("withheld", lambda user: ~user["is_heavy"])
+    held_back = held_back.withColumns({"withheld": to_look_up, "n_heavy": or_zero(F.array_size("accounts"))})
+    offers = withhold(members.where(~F.col("is_heavy")), held_back, "content_id", "user_id", viral)
+    return offers.select("user_id", "content_id", "cutoff", F.col("withheld.user_id").alias("withheld"), "n_heavy")
 
 
 def _pairs_with_an_ordinary_user(offers: DataFrame, members: DataFrame, min_shared: int) -> DataFrame:
-    """Every related pair that shares a user without a bit, once, with its exact ``shared_users``.
+    """Every pair that shares an ordinary user and may be related, once, with those as ``shared_users``.
 
     Withheld users are looked up one at a time, since the first miss rules out most pairs.
     """
-    shared, withheld = F.col("shared_users"), F.col("withheld")
+    shared, withheld, heavy_at_most = F.col("shared_users"), F.col("withheld"), F.col("heavy_at_most")
     pairs = (
         meet(offers, ["user_id"], "content_id")
         .groupBy("a.content_id", F.col("b.content_id").alias("related_id"), "a.withheld")
-        .agg((F.count("*") + F.max(_common_bits("a.mask", "b.mask"))).alias("shared_users"))
+        .agg(F.count("*").alias("shared_users"), F.max(F.least("a.n_heavy", "b.n_heavy")).alias("heavy_at_most"))
     )
     answers = members.select(F.col("content_id").alias("related_id"), "user_id", F.lit(True).alias("found"))
     is_found = known("found") & (F.size(withheld) > 0)
     for _ in range(min_shared - 1):
         pairs = (
-            pairs.where(shared + F.size(withheld) >= min_shared)
+            pairs.where(shared + heavy_at_most + F.size(withheld) >= min_shared)
             # A pair with nobody left to look up takes a key of its own, so that such pairs do not pile up.
             .withColumn("user_id", F.coalesce(F.get(withheld, 0), "content_id"))
             .join(answers, ["related_id", "user_id"], "left")
             .withColumns({"shared_users": shared + is_found.cast("int"), "withheld": F.slice(withheld, 2, min_shared)})
             .drop("user_id", "found")
         )
-    return pairs.where(shared >= min_shared).drop("withheld")
+    return pairs.where(shared + heavy_at_most >= min_shared).select("content_id", "related_id", shared)
+
 
+def _add_heavy_accounts(pairs: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Raise each pair's ``shared_users`` by the heavy accounts that both contents have."""
+    both = pairs.join(heavy, "content_id", "left").join(heavy.toDF("related_id", "theirs"), "related_id", "left")
+    common = or_zero(F.array_size(F.array_intersect("accounts", "theirs")))
+    return both.withColumn("shared_users", F.col("shared_users") + common).select(*pairs.columns)
 
-def _best_by_heavy_users(masks: DataFrame, k: int, min_shared: int, store: Store) -> DataFrame:
-    """Each content's best partners, counting heavy accounts only.
 
-    Contents of equal mask have the same partners and differ as partners only by id. So a class needs just
-    its ``k + 1`` smallest ids, the extra one standing in when a content meets itself.
+def _best_by_heavy_accounts(contents: DataFrame, found: DataFrame, k: int, min_shared: int, store: Store) -> DataFrame:
+    """Each content's best partners by heavy accounts alone, as far as they can rival those ``found`` already.
+
+    Contents with equal accounts have the same partners and differ as partners only by id. So a class needs just its
+    ``k + 1`` smallest ids, the extra one standing in when a content meets itself. The smallest is its ``name``.
     """
-    contents = masks.where(F.bit_count("mask") >= min_shared)
-    if contents.isEmpty():
-        return contents.select("content_id", F.col("content_id").alias("related_id"), F.lit(0).alias("shared_users"))
-    all_bits = F.lit([1 << place for place in range(_MASK_BITS)])
-    own_bits = F.filter(all_bits, lambda bit: F.col("mask").bitwiseAND(bit) != 0)
-    # Two classes meet once, on the least active account that they share, which needs enough others above it.
-    busier = F.col("mask").bitwiseAND(F.col("bit") - 1)
-    classes = contents.select("mask").distinct()
-    offers = classes.withColumn("bit", F.explode(own_bits)).where(F.bit_count(busier) >= min_shared - 1)
-    common = F.col("a.mask").bitwiseAND(F.col("b.mask"))
-    counts_here = (F.shiftright(common, 1) < F.col("bit")) & (F.bit_count(common) >= min_shared)
-    met = meet(store(offers.withColumn("cutoff", F.lit(0))), ["bit"], "mask").where(counts_here)
-    different = met.select("a.mask", F.col("b.mask").alias("other")).select(_both_ways("mask", "other"))
-    class_pairs = different.unionByName(classes.withColumn("other", F.col("mask")))
-    stand_ins = top_per_group(contents, ["mask"], [F.asc("content_id")], k + 1).select(
-        F.col("mask").alias("other"), F.col("content_id").alias("related_id")
-    )
-    partners = salted_join(class_pairs, stand_ins, ["other"]).withColumn("shared_users", _common_bits("mask", "other"))
-    offered = salted_join(contents, _best(partners, "mask", k + 1), ["mask"])
+    last_places = found.where(F.col("position") == k).select("content_id", F.col("shared_users").alias("bar"))
+    bar = F.min(F.coalesce("bar", F.lit(min_shared)))
+    # The contents of a large class fill all of each other's places.
+    bar = F.when(F.count("*") > k, F.greatest(bar, F.size("accounts"))).otherwise(bar).cast("int")
+    by_accounts = contents.join(last_places, "content_id", "left").groupBy("accounts")
+    classes = store(by_accounts.agg(F.min("content_id").alias("name"), F.count("*").alias("size"), bar.alias("bar")))
+    hot = hot_keys(classes, ["accounts"], weight="size")
+    named = store(salted_join(contents, classes, ["accounts"], hot=hot).select("content_id", "name"))
+
+    pairs = _add_heavy_accounts(_class_pairs(classes, min_shared).withColumn("shared_users", F.lit(0)), contents)
+    rivals = pairs.where(F.col("shared_users") >= F.col("bar")).withColumnRenamed("content_id", "name")
+    stand_ins = top_per_group(named, ["name"], [F.asc("content_id")], k + 1)
+    stand_ins = stand_ins.select(F.col("name").alias("related_id"), F.col("content_id").alias("stand_in"))
+    partners = _best(rivals, "name", k + 1).join(stand_ins, "related_id").withColumn("related_id", F.col("stand_in"))
+    offered = salted_join(named, _best(partners, "name", k + 1), ["name"])
     return offered.where(F.col("content_id") != F.col("related_id")).select("content_id", "related_id", "shared_users")
 
 
+def _class_pairs(classes: DataFrame, min_shared: int) -> DataFrame:
+    """Each class with those, itself included, that may share its ``bar``: they have one of its least active accounts."""
+
+    def all_but_most_active(needed: Column) -> Column:
+        length = F.greatest(F.size("accounts") - needed + 1, F.lit(0))
+        return F.explode(F.slice("accounts", 1, length)).alias("user_id")
+
+    asking = classes.select(F.col("name").alias("content_id"), "bar", all_but_most_active(F.col("bar")))
+    offering = classes.select(
+        F.col("name").alias("related_id"), F.size("accounts").alias("n_heavy"), all_but_most_active(F.lit(min_shared))
+    )
+    work = offering.groupBy("user_id").agg(F.pow(F.count("*"), 2).alias("pairs"))
+    met = expanding_join(asking, offering, ["user_id"], hot_keys(work, ["user_id"], weight="pairs"))
+    return met.where(F.col("n_heavy") >= F.col("bar")).select("content_id", "related_id", "bar").distinct()
+
+
 def _best(pairs: DataFrame, group: str, k: int) -> DataFrame:
     return top_per_group(pairs, [group], largest_first("shared_users", ["related_id"]), k)
 
 
 def _both_ways(one: str, other: str) -> Column:
     return F.inline(F.array(F.struct(one, other), F.struct(F.col(other).alias(one), F.col(one).alias(other))))
-
-
-def _common_bits(one: str, other: str) -> Column:
-    return F.bit_count(F.col(one).bitwiseAND(F.col(other)))

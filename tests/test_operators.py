@@ -66,6 +66,14 @@ def test_a_salted_join_spreads_a_hot_key_over_all_tasks(skewed):
     assert len(tasks) >= 7 and max(tasks.values()) < tasks.total() / 3
 
 
+@pytest.mark.parametrize(("tasks", "slices"), [(8, 4096), (3000, 12_288)])
+def test_the_slices_of_a_huge_key_follow_the_shuffle_width(spark, tasks, slices):
+    with settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+        huge = spark.range(1).withColumn("rows", F.lit(3 * 2**40))
+        hot = joins.hot_keys(huge, ["id"], weight="rows")
+        assert list(hot.values()) == [slices] and huge.where(joins.is_hot(huge, ["id"], hot)).count() == 1
+
+
 def test_a_salted_join_spreads_identical_rows_too(skewed):
     copies = skewed.repartition(64).select("key").where("key = -1")
     joined = joins.salted_join(copies, copies.groupBy("key").count(), ["key"])
@@ -151,12 +159,21 @@ def test_related_content_equals_counting_every_pair(spark, rows_per_slice, k, mi
         assert bag(related_content(frame(spark, rows, schemas.FACT_EVENTS), k, min_shared)) == Counter(expected)
 
 
-def test_a_ring_of_accounts_on_all_content_does_not_pair_all_of_it(spark):
-    """Pairing the 30,000 contents of even one account would give 450 million rows."""
-    likes = spark.range(150_000).selectExpr("string(id % 5) AS user_id", "string(100000 + id div 5) AS content_id")
-    related = related_content(likes)
-    assert related.count() == 150_000
-    assert set(bag(related.select("related_id", "shared_users"))) == {(str(100000 + n), 5) for n in range(6)}
+@pytest.mark.parametrize(("accounts", "contents"), [(5, 30_000), (200, 2000)])
+def test_a_ring_of_accounts_on_all_content_does_not_pair_all_of_it(spark, monkeypatch, accounts, contents):
+    """Pairing each account's contents would give 2,250 and 400 million rows. Here one class meets itself."""
+    pairs = []
+
+    def counting(*arguments):
+        pairs.append(joins.expanding_join(*arguments).count())
+        return joins.expanding_join(*arguments)
+
+    for module in ("analytics.related", "operators.overlap"):
+        monkeypatch.setattr(f"eventmart.{module}.expanding_join", counting)
+    columns = f"string(id % {accounts}) AS user_id", f"string(100000 + id div {accounts}) AS content_id"
+    related = related_content(spark.range(accounts * contents).selectExpr(*columns))
+    assert related.count() == 5 * contents and sum(pairs) == 1
+    assert set(bag(related.select("related_id", "shared_users"))) == {(str(100000 + n), accounts) for n in range(6)}
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8, 1.0])
