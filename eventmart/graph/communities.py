@@ -6,11 +6,13 @@ the sweeps go on among those. Unlike label propagation, this charges for the siz
 account that reacts to everybody does not pull the whole network together.
 """
 
-from collections.abc import Sequence
+import math
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.functions.columns import total, total_if
 from eventmart.graph.components import follow_merges, name_groups, relabel_ends
 from eventmart.graph.links import neighbours
 from eventmart.operators.joins import hot_keys, repeated_join, salted_join
@@ -19,38 +21,46 @@ from eventmart.sources.scratch import Store, intermediate_tables, materialize
 # If everybody moved in every sweep, neighbours would keep trading places. A hash picks whose turn it is.
 _MOVING_PERCENT = 70
 
+# One sweep may gain nothing by the luck of that draw, so a level ends only after this many such sweeps in a row.
+_PATIENCE = 2
 
-def interaction_communities(links: DataFrame, sweeps: Sequence[int] = (6, 4)) -> DataFrame:
+
+def interaction_communities(links: DataFrame, min_gain: float = 0.001, coarsen: bool = True) -> DataFrame:
     """Each linked user's ``degree`` and ``community``, which is named by its smallest user.
 
-    ``sweeps`` gives the number of sweeps at each level; more levels give larger communities. Only the first
-    level runs on the whole network.
+    Sweeps, and then levels, go on for as long as they raise the modularity by ``min_gain``. Only the first level
+    runs on the whole network. Without ``coarsen`` it is also the last, which leaves communities small.
     """
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive")
     with intermediate_tables(links.sparkSession) as store:
         edges = store(neighbours(links))
         total_degree = max(edges.count(), 1)
-        members = _sweep(edges.withColumn("weight", F.lit(1)), total_degree, sweeps[0], store)
-        for count in sweeps[1:]:
+        members, modularity = _sweep(edges.withColumn("weight", F.lit(1)), total_degree, min_gain, store)
+        before = -math.inf
+        while coarsen and modularity - before >= min_gain:
             hubs = hot_keys(members, ["user_id"], weight="degree", at_most=total_degree)
             between = relabel_ends(edges, members, hubs).groupBy("user_id", "neighbour")
-            merged = _sweep(store(between.agg(F.count("*").alias("weight"))), total_degree, count, store)
+            before = modularity
+            merged, modularity = _sweep(store(between.agg(F.count("*").alias("weight"))), total_degree, min_gain, store)
             members = store(follow_merges(members, merged, total_degree))
         named = name_groups(members).select("user_id", "degree", F.col("name").alias("community"))
         return materialize(named, "communities")
 
 
-def _sweep(edges: DataFrame, total_degree: int, sweeps: int, store: Store) -> DataFrame:
-    """``user_id``, ``degree`` and ``group`` of the nodes of a weighted network, each starting out alone."""
+def _sweep(edges: DataFrame, total_degree: int, min_gain: float, store: Store) -> tuple[DataFrame, float]:
+    """The best ``group`` found for each ``user_id`` and ``degree`` of a weighted network, and its modularity."""
     nodes = store(edges.groupBy("user_id").agg(F.sum("weight").alias("degree")))
     is_loop = F.col("user_id") == F.col("neighbour")
     # A weightless loop lets each node hear of its own group along with its neighbours' groups.
     loops = nodes.withColumns({"neighbour": F.col("user_id"), "weight": F.lit(0)})
     hubs = hot_keys(nodes, ["user_id"], weight="degree", at_most=total_degree)
     outward = salted_join(edges.where(~is_loop), nodes, ["user_id"], hot=hubs)
-    population = nodes.count()
+    population, within_nodes = nodes.count(), edges.where(is_loop).agg(total("weight")).first()[0]
     members = nodes.withColumn("group", F.col("user_id"))
+    best, highest, last_gain = members, -math.inf, 0
     with repeated_join(outward.unionByName(loops), ["neighbour"], hubs) as tell_neighbours:
-        for sweep in range(sweeps):
+        for sweep in count():
             volumes = members.groupBy("group").agg(F.sum("degree").alias("volume"))
             senders = members.select(F.col("user_id").alias("neighbour"), "group")
             news = salted_join(senders, volumes, ["group"], hot=hot_keys(senders, ["group"], at_most=population))
@@ -61,8 +71,23 @@ def _sweep(edges: DataFrame, total_degree: int, sweeps: int, store: Store) -> Da
                 .groupBy("user_id", "degree", "group", "volume")
                 .agg(F.sum("weight").alias("ties"), F.bool_or(is_loop).alias("is_own"))
             )
-            members = store(_best_options(options, total_degree))
-    return members
+            moves = store(_best_options(options, total_degree))
+            # The options show how well every node sat before it moved, which rates the previous sweep.
+            modularity = _modularity(moves, within_nodes, total_degree)
+            if modularity - highest >= min_gain:
+                last_gain = sweep
+            if modularity > highest:
+                best, highest = members, modularity
+            if sweep - last_gain >= _PATIENCE:
+                break
+            members = moves.select(*members.columns)
+    return best, highest
+
+
+def _modularity(moves: DataFrame, within_nodes: int, total_degree: int) -> float:
+    """The sums are of whole numbers, so that no partitioning can change when the sweeps end."""
+    ties, chance = moves.agg(total("own_ties"), total(F.col("own_volume").cast("decimal(19)") * F.col("degree"))).first()
+    return (ties + within_nodes) / total_degree - int(chance) / total_degree**2
 
 
 def _best_options(options: DataFrame, total_degree: int) -> DataFrame:
@@ -70,4 +95,5 @@ def _best_options(options: DataFrame, total_degree: int) -> DataFrame:
     others_volume = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
     gain = F.col("ties") - F.col("degree") * (others_volume / total_degree)
     best = F.min(F.struct(-gain, ~F.col("is_own"), "group"))["group"]
-    return options.groupBy("user_id", "degree").agg(best.alias("group"))
+    own = (total_if(F.col("is_own"), name).alias(f"own_{name}") for name in ("ties", "volume"))
+    return options.groupBy("user_id", "degree").agg(best.alias("group"), *own)

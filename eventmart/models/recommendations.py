@@ -18,8 +18,6 @@ from eventmart.operators.overlap import with_group_size
 from eventmart.operators.ranking import largest_first, top_per_group, with_position
 from eventmart.sources.scratch import Store, intermediate_tables, materialize
 
-# One level of sweeps leaves communities small, and small ones say more about their members.
-_CIRCLE_SWEEPS = (8,)
 _POSITIONS_PER_TASK = 10_000
 
 
@@ -28,7 +26,8 @@ def creator_recommendations(links: DataFrame, k: int = 10) -> DataFrame:
     with intermediate_tables(links.sparkSession) as store:
         links = store(links.select("source", "target"))
         counts = store(link_counts(links))
-        circles = interaction_communities(links, _CIRCLE_SWEEPS).select("user_id", F.col("community").alias("circle"))
+        # Small communities say more about their members.
+        circles = interaction_communities(links, coarsen=False).select("user_id", F.col("community").alias("circle"))
         fans = store(with_group_size(counts.where("links_out > 0").join(circles, "user_id"), ["circle"], "members"))
         creators = counts.where("links_in > 0").select(F.col("user_id").alias("creator_id"), "links_in")
         overall = store(with_position(creators, largest_first("links_in", ["creator_id"])))
@@ -69,5 +68,5 @@ def _positions_to_try(fans: DataFrame, k: int) -> DataFrame:
     return (
         fans.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_POSITIONS_PER_TASK))))
         .repartition("user_id", "first")
-        .select("user_id", "circle", "members", F.explode(positions.cast("array<int>")).alias("position"))
+        .select("user_id", "circle", "members", F.explode(positions).alias("position"))
     )

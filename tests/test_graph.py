@@ -69,8 +69,9 @@ def test_cliques_stay_apart_although_one_account_links_to_everybody(spark):
         assert bag(interaction_communities(frame(spark, links[::-1], LINKS))) == bag(found)
 
 
-def test_communities_of_ordinary_data_have_a_clear_modularity(spark):
-    dataset = shared_dataset("sf0.01")
+@pytest.mark.parametrize(("size", "at_least"), [("sf0.01", 0.35), ("sf0.1", 0.365)])
+def test_communities_of_ordinary_data_have_a_clear_modularity(spark, size, at_least):
+    dataset = shared_dataset(size)
     edges = {frozenset((link["source"], link["target"])) for link in run_sql(sql.LINKS, dataset).to_pylist()}
     rows = queries.interaction_communities(spark, dataset).collect()
     community = {row.user_id: row.community for row in rows}
@@ -78,4 +79,4 @@ def test_communities_of_ordinary_data_have_a_clear_modularity(spark):
     assert all(community[name] == name <= user for user, name in community.items())
     volumes = Counter(community[user] for edge in edges for user in edge)
     inside = sum(community[one] == community[other] for one, other in edges) / len(edges)
-    assert inside - sum((volume / volumes.total()) ** 2 for volume in volumes.values()) >= 0.3
+    assert inside - sum((volume / volumes.total()) ** 2 for volume in volumes.values()) >= at_least
