@@ -10,6 +10,7 @@ from eventmart.analytics import (
     coordination,
     estimates,
     journeys,
+    presence,
     regions,
     related,
     similarity,
@@ -49,6 +50,11 @@ def engagement_concentration(spark: SparkSession, dataset: str) -> DataFrame:
     return concentration.engagement_concentration(read_table(spark, dataset, "fact_events"))
 
 
+def peak_concurrent_users(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each hour's greatest number of users present at once, and when that was."""
+    return presence.peak_concurrent_users(read_table(spark, dataset, "fact_events"))
+
+
 def cohort_retention(spark: SparkSession, dataset: str) -> DataFrame:
     """How many of each week's new users are active in later weeks."""
     return audience.cohort_retention(read_table(spark, dataset, "fact_events"))

@@ -254,3 +254,19 @@ FILL_MISSING_REGIONS = f"""
                 WHEN seen.region IS NOT NULL THEN 'last_seen' ELSE 'unknown' END AS source
     FROM ({STAGED_EVENTS}) event
     ASOF LEFT JOIN ({SIGHTINGS}) seen ON event.user_id = seen.user_id AND event."timestamp" >= seen_at"""
+
+# An event adds its user unless they are still present, and takes them away again unless they come back in time.
+PEAK_CONCURRENT_USERS = """
+    WITH seen AS (
+        SELECT event_time AS arrives, event_time + INTERVAL 30 MINUTE AS leaves,
+               lag(event_time) OVER own + INTERVAL 30 MINUTE AS last_left, lead(event_time) OVER own AS is_back
+        FROM (SELECT DISTINCT user_id, event_time FROM fact_events WHERE user_id NOTNULL AND event_time NOTNULL)
+        WINDOW own AS (PARTITION BY user_id ORDER BY event_time)),
+    steps(instant, step) AS (
+        SELECT arrives, 1 FROM seen WHERE last_left IS NULL OR last_left < arrives
+        UNION ALL SELECT leaves, -1 FROM seen WHERE is_back IS NULL OR is_back > leaves
+        UNION ALL SELECT date_trunc('hour', leaves), 0 FROM seen),
+    present AS (SELECT instant, sum(sum(step)) OVER (ORDER BY instant)::BIGINT AS users FROM steps GROUP BY instant)
+    SELECT date_trunc('hour', instant) AS hour_start, max(users) AS peak_users,
+           first(instant ORDER BY users DESC, instant) AS peak_time
+    FROM present WHERE users > 0 GROUP BY ALL"""

@@ -4,6 +4,7 @@ import time
 from datetime import datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from eventmart import schemas
 from eventmart.cli.output import show_or_write
@@ -12,7 +13,7 @@ from eventmart.plans.end_to_end import run_warehouse, write_reports
 from eventmart.plans.evolving import union_evolving_batches
 from eventmart.plans.incremental import ingest_new_files
 from eventmart.plans.ingest import ingest_and_stage, restage_nanoseconds, validate_raw_events
-from eventmart.plans.load import attach_warehouse, build_star_schema, load_warehouse
+from eventmart.plans.load import attach_warehouse, build_star_schema, load_warehouse, rebuild_warehouse
 from eventmart.plans.publish import PublishedWarehouse
 from eventmart.quality.domains import standardize_values
 from eventmart.quality.warehouse import tables_in_step
@@ -41,13 +42,20 @@ def land(spark: SparkSession, delivered: str, landing: str) -> None:
 
 
 def ingest(
-    spark: SparkSession, landing: str, staging: str, quarantine: str | None = None, strict: bool = False
+    spark: SparkSession,
+    landing: str,
+    staging: str,
+    quarantine: str | None = None,
+    strict: bool = False,
+    schema: str | None = None,
 ) -> None:
     """Replace staging by the valid events of all landed files.
 
-    With --strict, a malformed file or a bad time fails the run and leaves staging as it is.
+    With --strict, a malformed file or a bad time fails the run and leaves staging as it is. A schema, in
+    Spark's DDL, may add fields to the usual ones.
     """
-    for outcome, rows in sorted(ingest_and_stage(spark, landing, staging, quarantine, strict).items()):
+    fields = StructType.fromDDL(schema) if schema else schemas.RAW
+    for outcome, rows in sorted(ingest_and_stage(spark, landing, staging, quarantine, strict, fields).items()):
         print(f"{outcome}: {rows}")
 
 
@@ -72,10 +80,10 @@ def standardize(spark: SparkSession, source: str, staging: str) -> None:
     write_staging(standardize_values(read_staging(spark, source)), staging)
 
 
-def combine(spark: SparkSession, landing: str, output: str) -> None:
-    """Write all landed events as one table that keeps undeclared keys."""
+def combine(spark: SparkSession, landing: str, output: str, keys: str | None = None) -> None:
+    """Write all landed events as one table that keeps undeclared keys; those listed, with commas, as columns."""
     require_apart(spark, landing, output)
-    union_evolving_batches(read_batch_files(spark, landing), output).printSchema()
+    union_evolving_batches(read_batch_files(spark, landing), output, keys.split(",") if keys else ()).printSchema()
 
 
 def model(spark: SparkSession, staging: str, star: str) -> None:
@@ -83,6 +91,11 @@ def model(spark: SparkSession, staging: str, star: str) -> None:
     build_star_schema(spark, staging, star)
 
 
+def rebuild(spark: SparkSession, raw: str, staging: str, star: str) -> None:
+    """Rebuild staging and the star schema from a Parquet table of raw events; a bad time leaves both as they are."""
+    rebuild_warehouse(scan_parquet(spark, raw, schemas.RAW), staging, star)
+
+
 def load(spark: SparkSession, star: str, database: str, location: str | None = None) -> None:
     """Publish the star schema's files as named tables. A new database keeps its files at the location."""
     show_or_write(load_warehouse(spark, star, database, location))

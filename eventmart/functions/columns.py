@@ -13,6 +13,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it has a dot in it."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def or_zero(column: ColumnOrName) -> Column:
     """The value, or 0 where it is null."""
     return F.coalesce(column, F.lit(0))

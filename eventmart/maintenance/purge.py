@@ -1,6 +1,7 @@
 """Deleting every row of accounts that are confirmed as automated."""
 
 import logging
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,8 @@ from eventmart.functions.columns import total
 from eventmart.operators.joins import salted_join
 from eventmart.operators.star import stack
 from eventmart.session import run_together
-from eventmart.sources.changes import changing, leftover_folders
+from eventmart.sources.changes import changing, leftover_folders, replaced_versions
+from eventmart.sources.locations import CommitLog
 from eventmart.sources.scratch import materialize
 from eventmart.sources.tables import DAY_COLUMN, StoredTable
 
@@ -20,25 +22,34 @@ logger = logging.getLogger(__name__)
 def purge_automated_accounts(tables: Mapping[str, StoredTable], labels: DataFrame) -> DataFrame:
     """Rewrite the tables without the accounts labelled ``automated = 1``, and account for it per table.
 
-    Days without such a row keep their files. After a stop, running the purge again finishes it.
+    Days without such a row keep their files. Each table's receipt is committed with its change. So after a stop,
+    running the purge again finishes it and also accounts for what the stopped run deleted.
     """
     accounts = labels.where(F.col("automated") == 1).select("user_id")
-    receipts = run_together(lambda table: _purge(table, accounts), tables.values())
+    first = tables[min(tables)].location
+    purges = CommitLog(first.parent / f"{first.name}.purges")
+    number = purges.latest() + 1
+    folder = purges.folder / f"receipts-{number}"
+    receipts = run_together(lambda name: _purge(tables[name], accounts, CommitLog(folder / name)), tables)
+    purges.commit(number, tables=list(tables))
     return stack(dict(zip(tables, receipts)), "table_name")
 
 
-def _purge(table: StoredTable, accounts: DataFrame) -> DataFrame:
+def _purge(table: StoredTable, accounts: DataFrame, attempts: CommitLog) -> DataFrame:
     with changing(table) as change:
         stored = table.read()
-        rows_before = stored.count()
         counts = stored.groupBy(["user_id", DAY_COLUMN] if table.by_day else ["user_id"]).count()
         deleted = materialize(counts.join(accounts, "user_id", "left_semi"), "deleted")
+        rows_deleted, users_deleted = deleted.agg(total("count"), F.count_distinct("user_id")).first()
+        earlier = Counter(attempts.entry(attempts.latest()) if attempts.latest() else {})
+        receipt = {
+            "rows_before": earlier["rows_deleted"] + stored.count(),
+            "rows_deleted": earlier["rows_deleted"] + rows_deleted,
+            "users_deleted": earlier["users_deleted"] + users_deleted,
+        }
         change.rewrite(lambda rows: salted_join(rows, accounts, ["user_id"], "left_anti"), touching=deleted)
-    for folder in leftover_folders(table):
-        logger.warning("a stopped job left %s, which may hold copies of purged rows; remove it", folder)
-    return deleted.agg(
-        F.lit(rows_before).cast("long").alias("rows_before"),
-        total("count").alias("rows_deleted"),
-        F.count_distinct("user_id").alias("users_deleted"),
-        F.lit(table.read().count()).cast("long").alias("rows_after"),
-    )
+        change.record(attempts, **receipt)
+    for folder in [*leftover_folders(table), *replaced_versions(table)]:
+        logger.warning("an earlier job left %s, which may hold copies of purged rows; remove it", folder)
+    receipt = receipt | {"rows_after": table.read().count()}
+    return table.spark.range(1).select(*(F.lit(value).cast("long").alias(name) for name, value in receipt.items()))

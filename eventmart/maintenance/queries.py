@@ -39,7 +39,7 @@ def merge_user_dimensions(spark: SparkSession, dataset: str) -> DataFrame:
 def append_fact_days(spark: SparkSession, dataset: str) -> DataFrame:
     """Each day's rows before, in and after a load of the staged events, which is retried once."""
     original, staged = read_table(spark, dataset, "fact_events"), read_table(spark, dataset, "staged_events")
-    fact = _new_table(spark, "fact_events", by_day=True).overwrite(original)
+    fact = _exact_copy(spark, dataset, "fact_events")
     for _ in range(2):
         merging.append_fact_days(fact, staged, load_id="staged_events")
     phases = {"rows_before": original, "rows_added": fact_events(staged), "rows_after": fact.read()}
@@ -88,12 +88,7 @@ def archive_old_events(spark: SparkSession, dataset: str, cutoff: date = date(20
     return archive.counts_by_tier(fact, folder)
 
 
-def _new_table(spark: SparkSession, name: str, by_day: bool) -> StoredTable:
-    return StoredTable(spark, f"{scratch_path(spark, 'copy')}/{name}", schemas.STAR[name], by_day)
-
-
 def _exact_copy(spark: SparkSession, dataset: str, name: str) -> StoredTable:
-    """A copy divided by day, unless the table has no day key, or an empty one that no folder can name."""
-    rows = read_table(spark, dataset, name)
-    by_day = DAY_COLUMN in rows.columns and rows.where(F.col(DAY_COLUMN) == "").isEmpty()
-    return _new_table(spark, name, by_day).overwrite(rows)
+    """A copy that is divided by day if the table has a day key."""
+    table = StoredTable.open(spark, f"{scratch_path(spark, 'copy')}/{name}", schemas.STAR[name])
+    return table.overwrite(read_table(spark, dataset, name))

@@ -9,7 +9,7 @@ from eventmart.operators.joins import null_safe_join
 from eventmart.operators.staging import union_batches
 from eventmart.operators.star import events_per_user
 from eventmart.reports.dashboard import region_counts
-from eventmart.sources.changes import changing, finish_changes, rebuild
+from eventmart.sources.changes import changing, rebuild
 from eventmart.sources.scratch import cached
 from eventmart.sources.tables import StoredTable
 
@@ -35,10 +35,9 @@ class RegionReport:
 
     def rebuild(self, fact: DataFrame, dim: DataFrame) -> None:
         """Start afresh from a fact table and its user dimension."""
-        finish_changes(self._report)
-        self._totals.overwrite(events_per_user(fact))
-        self._pairs.overwrite(dim.where(known("user_id")))
-        rebuild(self._report, region_counts(self._totals.read(), self._pairs.read()))
+        pairs = dim.where(known("user_id"))
+        with cached(events_per_user(fact)) as totals:
+            rebuild((self._report, region_counts(totals, pairs)), (self._totals, totals), (self._pairs, pairs))
 
     def update(self, staged: DataFrame, load_id: str) -> bool:
         """Count a load of staged events, unless one of this id has been counted. Returns whether it was new."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from eventmart import schemas
-from eventmart.operators.staging import STAGED, validate_events
+from eventmart.operators.staging import ADDED_FIELDS, STAGED, validate_events
 
 # Outcomes of a whole file, beside those of single events.
 MALFORMED_FILE = "malformed_file"
@@ -53,14 +53,16 @@ def with_objects(files: DataFrame, element: StructType | MapType) -> DataFrame:
     )
 
 
-def event_objects(files: DataFrame, element: StructType | MapType) -> DataFrame:
-    """``file_name`` and ``event`` for each object in the well-formed batch files."""
+def event_objects(files: DataFrame, element: StructType | MapType, strict: bool = False) -> DataFrame:
+    """``file_name`` and ``event`` for each object in the well-formed batch files. If ``strict``, others fail the run."""
+    failure = F.raise_error(F.concat(F.lit("not one JSON array of objects: "), "file_name"))
+    objects = F.coalesce("objects", failure) if strict else F.col("objects")
     # A plain explode would add a filter below the parse, and so parse every file again.
     parsed = with_objects(files.where(is_batch_file()), element)
-    return parsed.select("file_name", F.explode_outer("objects").alias("event")).where("event IS NOT NULL")
+    return parsed.select("file_name", F.explode_outer(objects).alias("event")).where("event IS NOT NULL")
 
 
-def decode_batches(files: DataFrame) -> DataFrame:
+def decode_batches(files: DataFrame, schema: StructType = schemas.RAW) -> DataFrame:
     """Validate every event of every file, in one pass without a shuffle.
 
     Gives the columns of ``validate_events`` and ``file_name``. A file without events gives one row, whose
@@ -68,10 +70,14 @@ def decode_batches(files: DataFrame) -> DataFrame:
     """
     objects = F.col("objects")
     file_outcome = F.when(objects.isNull(), MALFORMED_FILE).when(F.size(objects) == 0, EMPTY_FILE)
+    fields = {name: F.col("event")[name].alias(name) for name in schema.names}
+    declared = [fields.pop(name) for name in schemas.RAW.names]
+    added = [F.struct(*fields.values()).alias(ADDED_FIELDS)] if fields else []
     events = (
-        with_objects(files, schemas.RAW)
+        with_objects(files, schema)
         .withColumns({"file_outcome": file_outcome, "body": F.when(objects.isNull(), F.col("body"))})
-        .select("file_name", "file_outcome", "body", F.inline_outer(objects))
+        .select("file_name", "file_outcome", "body", F.explode_outer(objects).alias("event"))
+        .select("file_name", "file_outcome", "body", *declared, *added)
     )
     return validate_events(events).withColumn("outcome", F.coalesce("file_outcome", "outcome")).drop("file_outcome")
 

@@ -17,6 +17,9 @@ STAGED = "staged"
 NULL_ID = "null_id"
 BAD_TIME = "bad_time"
 
+# Top-level fields that a caller adds to the event schema travel in this struct, so that they may have any name.
+ADDED_FIELDS = "added_fields"
+
 
 def union_batches(*batches: DataFrame) -> DataFrame:
     """All rows of all batches, matched by field name. A field that a batch lacks is null there."""
@@ -66,9 +69,10 @@ def validate_events(raw: DataFrame) -> DataFrame:
 
 
 def staged_rows(validated: DataFrame) -> DataFrame:
-    """The rows that passed :func:`validate_events`, in the staging schema."""
+    """The rows that passed :func:`validate_events`, in the staging schema and with any ``ADDED_FIELDS``."""
     passed = validated.where(F.col("outcome") == STAGED)
-    return passed.select(*schemas.EVENT_FIELDS, F.col("event_time").alias("timestamp"), "metadata")
+    added = [f"{ADDED_FIELDS}.*"] if ADDED_FIELDS in validated.columns else []
+    return passed.select(*schemas.EVENT_FIELDS, F.col("event_time").alias("timestamp"), "metadata", *added)
 
 
 def timed_events(raw: DataFrame) -> DataFrame:

@@ -1,74 +1,48 @@
 """Combining batches whose producers have added fields over time, without losing any of them."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart import schemas
 from eventmart.operators.batches import ANY_KEYS, event_objects
-from eventmart.operators.ranking import largest_first
-from eventmart.sources.scratch import cached, write_and_read
+from eventmart.sources.scratch import write_and_read
 
-# Keys come from the data and can be countless. The commonest get columns; the rest go into OTHER_KEYS.
-MAX_COLUMNS = 500
 OTHER_KEYS = "other_keys"
 
-_TEXT, _LIST, _NESTED = "text", "list", "nested"
 
-
-def union_evolving_batches(files: DataFrame, path: str, max_columns: int = MAX_COLUMNS) -> DataFrame:
+def union_evolving_batches(
+    files: DataFrame, path: str, keys: Sequence[str] = (), metadata_keys: Sequence[str] = ()
+) -> DataFrame:
     """Write all events of the well-formed files as one Parquet table, matched by key, and return it.
 
-    Nothing is validated. A key becomes a text column, in which anything but a string keeps its JSON text,
-    or an array column if it only ever holds arrays. ``metadata`` becomes a struct in the same way. Keys
-    without a column (rare ones, and those that differ from another only in case) are in ``other_keys``.
+    Nothing is validated. The declared keys and the further ``keys`` are columns, and all others are in the map
+    ``other_keys``, so the schema never depends on the data. ``metadata`` is a struct that is built in the same way.
+    Every value is text, in which anything but a string keeps its JSON form.
     """
-    events = event_objects(files, ANY_KEYS).withColumn("metadata", _object_in(F.col("event")["metadata"]))
-    with cached(events):
-        outer, inner = _choose_columns(events, max_columns)
-        metadata = F.when(F.col("metadata").isNotNull(), F.struct(*_columns(F.col("metadata"), inner)))
-        combined = events.select("file_name", *_columns(F.col("event"), outer), metadata.alias("metadata"))
-        return write_and_read(combined, path)
-
-
-def _object_in(text: Column) -> Column:
-    return F.when(text.startswith("{"), F.from_json(text, ANY_KEYS))
-
-
-def _list_in(text: Column) -> Column:
-    return F.when(text.startswith("[") & text.endswith("]"), F.from_json(text, "array<string>"))
-
-
-def _choose_columns(events: DataFrame, max_columns: int) -> tuple[dict[str, str], dict[str, str]]:
-    """The kind of each column at the top level and within metadata. Declared fields always have one."""
-    maps = events.select(F.posexplode(F.array("event", "metadata")).alias("depth", "fields"))
-    value = F.col("value")
-    commonest = (
-        maps.select("depth", F.explode("fields"))
-        .groupBy("depth", "key")
-        .agg(
-            F.count("*").alias("events"),
-            F.bool_and(F.when(value.isNotNull(), _list_in(value).isNotNull())).alias("only_lists"),
+    outer = [*(name for name in schemas.RAW.names if name != "metadata"), *keys]
+    inner = [*schemas.METADATA.names, *metadata_keys]
+    for names in ([*outer, "file_name", "metadata", OTHER_KEYS], [*inner, OTHER_KEYS]):
+        if len({name.lower() for name in names}) < len(names):
+            raise ValueError(f"columns must differ by more than case: {names}")
+    event, metadata = F.col("event"), F.col("metadata")
+    as_object = F.when(event["metadata"].startswith("{"), F.from_json(event["metadata"], ANY_KEYS))
+    # A metadata value that is no object has no place in the struct, and stays among the other keys.
+    top_level = F.map_filter(event, lambda key, value: (key != "metadata") | (value.isNotNull() & metadata.isNull()))
+    combined = (
+        event_objects(files, ANY_KEYS)
+        .withColumn("metadata", as_object)
+        .withColumn("event", top_level)
+        .select(
+            "file_name",
+            *_columns(event, outer),
+            F.when(metadata.isNotNull(), F.struct(*_columns(metadata, inner))).alias("metadata"),
         )
-        .orderBy(*largest_first("events", ["depth", "key"]))
-        .take(max_columns)
     )
-    outer = dict.fromkeys(schemas.RAW.names, _TEXT) | {"metadata": _NESTED}
-    inner = dict.fromkeys(schemas.METADATA.names, _TEXT)
-    for depth, key, _, only_lists in commonest:
-        columns = inner if depth else outer
-        if key.lower() not in {"", "file_name", OTHER_KEYS, *map(str.lower, columns)}:
-            columns[key] = _LIST if only_lists else _TEXT
-    return outer, inner
-
-
-def _columns(fields: Column, kinds: Mapping[str, str]) -> list[Column]:
-    plain = {key: kind for key, kind in kinds.items() if kind != _NESTED}
-    nested = [key for key in kinds if key not in plain]
+    return write_and_read(combined, path)
 
-    def lacks_column(key: Column, value: Column) -> Column:
-        return ~key.isin(*plain) & ~(key.isin(nested) & (value.isNull() | F.col("metadata").isNotNull()))
 
-    columns = [(_list_in(fields[key]) if kind == _LIST else fields[key]).alias(key) for key, kind in plain.items()]
-    return [*columns, F.map_filter(fields, lacks_column).alias(OTHER_KEYS)]
+def _columns(fields: Column, names: Sequence[str]) -> list[Column]:
+    others = F.map_filter(fields, lambda key, _: ~key.isin(*names))
+    return [*(fields[name].alias(name) for name in names), others.alias(OTHER_KEYS)]

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.operators.batches import MALFORMED_FILE, decode_batches
-from eventmart.operators.staging import STAGED
-from eventmart.plans.ingest import stage_decoded
+from eventmart.operators.staging import STAGED, staged_rows
+from eventmart.plans.ingest import set_refused_aside
 from eventmart.session import reading_many_files
-from eventmart.sources.landing import list_batch_files, read_batch_files
+from eventmart.sources.landing import list_batch_files, read_named_files
 from eventmart.sources.locations import CommitLog, Location, require_apart
-from eventmart.sources.scratch import cached
+from eventmart.sources.scratch import intermediate_tables
 
 _LEDGER = "file_name string, status string, staged long, run int"
 
@@ -26,15 +26,16 @@ def ingest_new_files(spark: SparkSession, landing: str, staging: str, state: str
         raise ValueError(f"{staging} was filled by a full ingest, which keeps no ledger")
     runs = _runs(spark, state)
     run = runs.latest() + 1
-    unseen = list_batch_files(spark, landing).join(read_ledger(spark, state), "file_name", "left_anti")
-    # Spark's reader takes its files as a list, so the new names, and only those, are fetched.
-    names = [row.file_name for row in unseen.collect()]
-    if names or Location(spark, f"{state}/quarantine/run={run}").exists():
-        with reading_many_files(spark), cached(decode_batches(read_batch_files(spark, landing, names))) as decoded:
-            stage_decoded(decoded, f"{staging}/run={run}", f"{state}/quarantine/run={run}")
+    with reading_many_files(spark), intermediate_tables(spark) as store:
+        unseen = store(list_batch_files(spark, landing).join(read_ledger(spark, state), "file_name", "left_anti"))
+        files = unseen.count()
+        if files or Location(spark, f"{state}/quarantine/run={run}").exists():
+            decoded = store(decode_batches(read_named_files(unseen, landing)))
+            set_refused_aside(decoded, f"{state}/quarantine/run={run}")
+            staged_rows(decoded).write.mode("overwrite").parquet(f"{staging}/run={run}")
             _ledger_entries(decoded).write.mode("overwrite").parquet(f"{state}/ledger/run={run}")
     Location(spark, f"{staging}/run={run}").make_folder()
-    runs.commit(run, files=len(names))
+    runs.commit(run, files=files)
     return run
 
 

@@ -4,14 +4,16 @@ from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from eventmart import schemas
 from eventmart.operators.batches import MALFORMED_FILE, decode_batches, quarantined_rows
 from eventmart.operators.staging import BAD_TIME, NULL_ID, STAGED, staged_rows, validate_events, warn_of_null_ids
 from eventmart.session import reading_many_files
 from eventmart.sources.landing import read_batch_files
 from eventmart.sources.locations import require_apart
 from eventmart.sources.parquet import read_nanosecond_staging, write_staging
-from eventmart.sources.scratch import cached
+from eventmart.sources.scratch import intermediate_tables
 
 
 class RejectedInput(ValueError):
@@ -19,22 +21,30 @@ class RejectedInput(ValueError):
 
 
 def ingest_and_stage(
-    spark: SparkSession, landing: str, staging: str, quarantine: str | None = None, strict: bool = False
+    spark: SparkSession,
+    landing: str,
+    staging: str,
+    quarantine: str | None = None,
+    strict: bool = False,
+    schema: StructType = schemas.RAW,
 ) -> Counter[str]:
     """Replace the staging folder by the valid events of every landed file. Returns the count per outcome.
 
     Whatever is turned down goes to ``quarantine`` (by default beside staging) with its reason. With
     ``strict``, a malformed file or a bad time fails the run before staging is touched; events without an
-    id only ever cause a warning.
+    id only ever cause a warning. A wider ``schema`` carries further fields into staging, typed and nested.
     """
-    quarantine = quarantine or f"{staging.rstrip('/')}_quarantine"
+    quarantine, staged_schema = quarantine or f"{staging.rstrip('/')}_quarantine", schemas.staged_from(schema)
     require_apart(spark, landing, staging, quarantine)
-    with reading_many_files(spark), cached(decode_batches(read_batch_files(spark, landing))) as decoded:
-        return stage_decoded(decoded, staging, quarantine, strict)
+    with reading_many_files(spark), intermediate_tables(spark) as store:
+        decoded = store(decode_batches(read_batch_files(spark, landing), schema))
+        outcomes = set_refused_aside(decoded, quarantine, strict)
+        write_staging(staged_rows(decoded), staging, staged_schema)
+    return outcomes
 
 
-def stage_decoded(decoded: DataFrame, staging: str, quarantine: str, strict: bool = False) -> Counter[str]:
-    """Replace a staging and a quarantine folder by their parts of ``decode_batches``' cached result."""
+def set_refused_aside(decoded: DataFrame, quarantine: str, strict: bool = False) -> Counter[str]:
+    """Replace a quarantine folder by its part of ``decode_batches``' stored result, and count the outcomes."""
     outcomes = Counter(dict(decoded.groupBy("outcome").count().collect()))
     warn_of_null_ids(outcomes[NULL_ID])
     quarantined_rows(decoded).hint("rebalance").write.mode("overwrite").parquet(quarantine)
@@ -43,7 +53,6 @@ def stage_decoded(decoded: DataFrame, staging: str, quarantine: str, strict: boo
             f"{outcomes[MALFORMED_FILE]} malformed files and {outcomes[BAD_TIME]} events with a bad time; "
             f"see {quarantine}"
         )
-    write_staging(staged_rows(decoded), staging)
     return outcomes
 
 

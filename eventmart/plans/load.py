@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from eventmart import schemas
+from eventmart.operators.staging import stage_events
 from eventmart.operators.star import build_star, stack
 from eventmart.session import run_together
 from eventmart.sources.catalog import ensure_database, list_tables, quoted, register_table, replace_table, scan_table
-from eventmart.sources.changes import finish_changes
+from eventmart.sources.changes import rebuild, require_settled
 from eventmart.sources.datasets import find_table
 from eventmart.sources.locations import require_apart
-from eventmart.sources.parquet import read_staging, scan_parquet, write_star
+from eventmart.sources.parquet import read_staging, scan_parquet, star_table, write_star
 from eventmart.sources.scratch import scratch_path
 from eventmart.sources.tables import DAY_COLUMN, StoredTable
 
@@ -24,6 +25,17 @@ def build_star_schema(spark: SparkSession, staging: str, warehouse: str) -> None
     write_star(build_star(read_staging(spark, staging)), warehouse)
 
 
+def rebuild_warehouse(raw: DataFrame, staging: str, warehouse: str) -> None:
+    """Replace staging and the star schema from raw events, or leave all four tables as they are.
+
+    An event with an id and a bad time fails the rebuild, with that time in the error.
+    """
+    spark, staged = raw.sparkSession, stage_events(raw)
+    require_apart(spark, staging, *(f"{warehouse}/{name}" for name in schemas.STAR))
+    star = ((star_table(spark, warehouse, name), rows) for name, rows in build_star(staged).items())
+    rebuild((StoredTable(spark, staging, schemas.STAGED), staged), *star)
+
+
 def load_warehouse(spark: SparkSession, path: str, db: str, location: str | None = None) -> DataFrame:
     """Copy the star schema at ``path`` into database ``db``, replacing earlier tables, and list its tables.
 
@@ -90,7 +102,8 @@ def _open_source(spark: SparkSession, path: str, name: str) -> StoredTable:
     """The source with the columns that its files have. Only a day key in folder names needs declaring."""
     folder = find_table(spark, path, name)
     table = StoredTable.open(spark, folder, schemas.STAR[name])
-    finish_changes(table)
+    # Between the two renames of a switch a table has no folder to be found by.
+    require_settled(table if table.location.exists() else star_table(spark, path, name))
     schema = scan_parquet(spark, folder).schema
     if table.by_day:
         schema = StructType([field for field in schema if field.name != DAY_COLUMN]).add(DAY_COLUMN, StringType())

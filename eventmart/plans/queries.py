@@ -1,20 +1,24 @@
 """Trial runs of the warehouse's jobs: each runs on a dataset, in scratch space, and returns what it stored."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import date
+
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import StructType
 
 from eventmart import schemas
-from eventmart.operators.staging import flatten_metadata
+from eventmart.functions.times import wall_clock
+from eventmart.operators.staging import BAD_TIME, flatten_metadata, union_batches, validate_events
 from eventmart.operators.star import complete_dimensions, stack
-from eventmart.plans import end_to_end, evolving, incremental, ingest, load
+from eventmart.plans import end_to_end, evolving, incremental, ingest, load, salvage, updates
 from eventmart.plans.publish import FailedCheck, PublishedWarehouse, Star
 from eventmart.quality.warehouse import tables_in_step
 from eventmart.reports.kpis import chart_data
 from eventmart.sources.datasets import find_table, read_star, read_table, restore_landing
 from eventmart.sources.landing import restore_batch_files
-from eventmart.sources.parquet import read_staging, scan_star
-from eventmart.sources.scratch import scratch_path
+from eventmart.sources.parquet import read_staging, scan_star, write_staging, write_star
+from eventmart.sources.scratch import materialize, scratch_path
 
 
 def ingest_and_stage(spark: SparkSession, dataset: str) -> DataFrame:
@@ -24,6 +28,28 @@ def ingest_and_stage(spark: SparkSession, dataset: str) -> DataFrame:
     return flatten_metadata(read_staging(spark, staging))
 
 
+def stage_extra_fields(spark: SparkSession, dataset: str) -> DataFrame:
+    """The events as staged under a schema with the fields that newer producers add."""
+    wider = StructType.fromDDL(
+        "event_id string, user_id string, event_type string, content_id string, timestamp string, "
+        "metadata struct<device: string, region: string, network: string>, "
+        "app_version string, tags array<string>, origin struct<event_id: string, screen: string>"
+    )
+    staging = f"{scratch_path(spark, 'ingest')}/staging"
+    ingest.ingest_and_stage(spark, restore_landing(spark, dataset), staging, schema=wider)
+    return read_staging(spark, staging, schemas.staged_from(wider)).select(
+        "event_id",
+        "user_id",
+        "timestamp",
+        "metadata.region",
+        "metadata.network",
+        "app_version",
+        F.array_join("tags", ",").alias("tag_list"),
+        F.col("origin.event_id").alias("origin_event_id"),
+        F.col("origin.screen").alias("origin_screen"),
+    )
+
+
 def validate_raw_events(spark: SparkSession, dataset: str) -> DataFrame:
     """Every delivered event's typed time and outcome, after staging or quarantining it."""
     root = scratch_path(spark, "validate")
@@ -45,6 +71,21 @@ def incremental_ingest(spark: SparkSession, dataset: str, second_run_from: str =
     return incremental.read_ledger(spark, state).withColumn("file_name", F.url_decode("file_name"))
 
 
+def salvage_damaged_batches(spark: SparkSession, dataset: str) -> DataFrame:
+    """The complete events of the landed files that were cut short."""
+    recovered = salvage.salvage_damaged_batches(spark, restore_landing(spark, dataset), scratch_path(spark, "recovered"))
+    return flatten_metadata(recovered).withColumn("file_name", F.url_decode("file_name"))
+
+
+def load_new_deliveries(spark: SparkSession, dataset: str, second_run_from: date = date(2026, 4, 16)) -> DataFrame:
+    """The charted reports after three updates: with the earlier deliveries, with all, and with nothing new."""
+    warehouse = updates.GrowingWarehouse(spark, scratch_path(spark, "warehouse"), load.trial_database_name())
+    warehouse.start_from(read_star(spark, dataset))
+    delivered = read_table(spark, dataset, "raw_events")
+    early = delivered.where(F.col("batch_time") < wall_clock(second_run_from))
+    return union_batches(*map(warehouse.load_new_deliveries, (early, delivered, delivered)))
+
+
 def build_star_schema(spark: SparkSession, dataset: str) -> DataFrame:
     """The fact table and both dimensions as written from the staged events, stacked."""
     warehouse = scratch_path(spark, "star")
@@ -52,6 +93,31 @@ def build_star_schema(spark: SparkSession, dataset: str) -> DataFrame:
     return stack(scan_star(spark, warehouse), "table_name")
 
 
+def rebuild_or_keep_outputs(spark: SparkSession, dataset: str) -> DataFrame:
+    """The stored tables after a rebuild from all delivered events, and after one without those of bad times."""
+    root, raw = scratch_path(spark, "warehouse"), read_table(spark, dataset, "raw_events")
+    staging, star = f"{root}/staging", f"{root}/star"
+    write_staging(read_table(spark, dataset, "staged_events"), staging)
+    write_star(read_star(spark, dataset), star)
+    measures = F.count("*").alias("row_count"), F.count_distinct("user_id").alias("users")
+
+    def attempt(run: int, events: DataFrame) -> DataFrame:
+        try:
+            load.rebuild_warehouse(events, staging, star)
+            status = "replaced"
+        except SparkRuntimeException as error:
+            if error.getCondition() != "USER_RAISED_EXCEPTION":
+                raise
+            status = "failed"
+        tables = {"staged_events": read_staging(spark, staging), **scan_star(spark, star)}
+        sizes = stack({name: table.agg(*measures) for name, table in tables.items()}, "table_name")
+        outcome = sizes.withColumns({"run": F.lit(run), "status": F.lit(status)})
+        return materialize(outcome.select("run", "table_name", "status", "row_count", "users"))
+
+    first = attempt(1, raw)
+    return first.union(attempt(2, validate_events(raw).where(F.col("outcome") != BAD_TIME)))
+
+
 def load_warehouse(spark: SparkSession, dataset: str) -> DataFrame:
     """A description of each named table after loading the star schema into a new database."""
     return load.describe_warehouse(spark, load.load_trial_database(spark, dataset))
@@ -87,22 +153,7 @@ def publish_warehouse_atomically(spark: SparkSession, dataset: str) -> DataFrame
 def union_evolving_batches(spark: SparkSession, dataset: str) -> DataFrame:
     """The optional fields that producers send, read from the table that combines all batches."""
     files = read_table(spark, dataset, "raw_batches")
-    combined = evolving.union_evolving_batches(files, scratch_path(spark, "combined"))
-    return combined.select(
-        "file_name",
-        "event_id",
-        _text_of(combined, "app_version"),
-        _text_of(combined, "caption"),
-        _text_of(combined, "network", within="metadata"),
-        _text_of(combined, "retry"),
-        F.json_array_length(_text_of(combined, "tags")).alias("tag_count"),
-    )
-
-
-def _text_of(combined: DataFrame, key: str, within: str | None = None) -> Column:
-    """A key's value as text, whether or not it occurred often enough to have a column."""
-    schema, parent = (combined.schema[within].dataType, f"{within}.") if within else (combined.schema, "")
-    if key not in schema.names:
-        return F.col(parent + evolving.OTHER_KEYS)[key].alias(key)
-    value = F.col(parent + key)
-    return (F.to_json(value) if isinstance(schema[key].dataType, ArrayType) else value).alias(key)
+    keys = ["app_version", "caption", "retry", "tags"]
+    combined = evolving.union_evolving_batches(files, scratch_path(spark, "combined"), keys, metadata_keys=["network"])
+    tag_count = F.json_array_length("tags").alias("tag_count")
+    return combined.select("file_name", "event_id", "app_version", "caption", "metadata.network", "retry", tag_count)

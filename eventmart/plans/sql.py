@@ -77,3 +77,61 @@ UNION_EVOLVING_BATCHES = f"""
            event ->> '$.metadata.network' AS network, event ->> 'retry' AS retry,
            CASE WHEN json_type(event, '$.tags') = 'ARRAY' THEN json_array_length(event, '$.tags')::INT END AS tag_count
     FROM ({LANDED_EVENTS})"""
+
+STAGE_EXTRA_FIELDS = f"""
+    SELECT event_id, user_id, {PARSED_TIME} AS "timestamp", region, event ->> '$.metadata.network' AS network,
+           event ->> 'app_version' AS app_version,
+           CASE WHEN json_type(event, '$.tags') = 'ARRAY'
+                THEN coalesce(list_aggregate(json_extract_string(event, '$.tags[*]'), 'string_agg', ','), '')
+           END AS tag_list,
+           event ->> '$.origin.event_id' AS origin_event_id, event ->> '$.origin.screen' AS origin_screen
+    FROM (SELECT * FROM ({LANDED_EVENTS}) WHERE {CAN_BE_STAGED})"""
+
+REBUILD_OR_KEEP_OUTPUTS = f"""
+    WITH good AS (SELECT user_id, metadata.region, metadata.device FROM raw_events WHERE {CAN_BE_STAGED}),
+    bad AS (SELECT * FROM raw_events WHERE event_id IS NOT NULL AND NOT {CAN_BE_STAGED}),
+    earlier AS (
+        SELECT name, row_count, users FROM ({LOAD_WAREHOUSE})
+        UNION ALL SELECT 'staged_events', count(*), count(DISTINCT user_id) FROM staged_events),
+    rebuilt AS (
+        SELECT unnest(['staged_events', 'fact_events']), count(*), count(DISTINCT user_id) FROM good
+        UNION ALL SELECT 'dim_users', count(DISTINCT (user_id, region)), count(DISTINCT user_id) FROM good
+        UNION ALL
+        SELECT 'dim_user_platforms', count(DISTINCT (user_id, region, device)), count(DISTINCT user_id) FROM good),
+    seen(run, status, table_name, row_count, users) AS (
+        SELECT 1, 'failed', * FROM earlier WHERE EXISTS (FROM bad)
+        UNION ALL SELECT 1, 'replaced', * FROM rebuilt WHERE NOT EXISTS (FROM bad)
+        UNION ALL SELECT 2, 'replaced', * FROM rebuilt)
+    SELECT * FROM seen"""
+
+# A prefix that ends with a brace holds whole events exactly if a bracket completes it.
+SALVAGE_DAMAGED_BATCHES = f"""
+    WITH damaged AS MATERIALIZED (
+        SELECT file_name, string_split(body, '}}') AS pieces FROM raw_batches
+        WHERE ends_with(file_name, '.json') AND starts_with(body, '[') AND {OBJECTS} IS NULL),
+    completed AS (
+        SELECT file_name, kept, array_to_string(pieces[:kept], '}}') || '}}]' AS body
+        FROM (SELECT *, unnest(range(1, len(pieces))) AS kept FROM damaged)),
+    longest AS (SELECT file_name, arg_max({OBJECTS}, kept) AS events FROM completed GROUP BY file_name)
+    SELECT file_name, position::INT AS position, event ->> 'event_id' AS event_id, event ->> 'user_id' AS user_id,
+           event ->> 'event_type' AS event_type, event ->> 'content_id' AS content_id,
+           event ->> 'timestamp' AS "timestamp",
+           event ->> '$.metadata.device' AS device, event ->> '$.metadata.region' AS region
+    FROM (SELECT file_name, generate_subscripts(events, 1) AS position, unnest(events) AS event FROM longest)"""
+
+LOAD_NEW_DELIVERIES = f"""
+    WITH runs(run) AS (VALUES (1), (2), (3)),
+    loaded AS (
+        SELECT run, user_id, event_type, {PARSED_TIME} AS event_time, metadata.region, metadata.device
+        FROM runs JOIN raw_events ON run > 1 OR batch_time < '2026-04-16' WHERE {CAN_BE_STAGED}),
+    fact AS (
+        SELECT run, user_id, event_type, event_time FROM runs, fact_events
+        UNION ALL SELECT run, user_id, event_type, event_time FROM loaded),
+    places(run, user_id, report, label) AS (
+        SELECT run, user_id, 'by_region', region FROM runs, dim_users
+        UNION SELECT run, user_id, 'by_platform', platform FROM runs, dim_user_platforms
+        UNION SELECT run, user_id, 'by_region', region FROM loaded
+        UNION SELECT run, user_id, 'by_platform', device FROM loaded)
+    SELECT run, report, label, count(*) AS events FROM places JOIN fact USING (run, user_id) GROUP BY ALL
+    UNION ALL SELECT run, 'by_type', event_type, count(*) FROM fact GROUP BY ALL
+    UNION ALL SELECT run, 'by_day', event_time::DATE::VARCHAR, count(*) FROM fact GROUP BY ALL"""

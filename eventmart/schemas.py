@@ -28,3 +28,16 @@ ACCOUNT_LABELS = _schema(user_id=_TEXT, automated=IntegerType())
 
 DIMENSIONS = {"dim_users": DIM_USERS, "dim_user_platforms": DIM_USER_PLATFORMS}
 STAR = {"fact_events": FACT_EVENTS, **DIMENSIONS}
+
+
+def staged_from(raw: StructType) -> StructType:
+    """The staging schema of events that are read as ``raw``, which may add fields to RAW and to its metadata."""
+    if not _includes(raw, RAW):
+        raise ValueError(f"the schema must have the fields of {RAW.simpleString()}")
+    return StructType([STAGED["timestamp"] if field.name == "timestamp" else field for field in raw])
+
+
+def _includes(wider: DataType, declared: DataType) -> bool:
+    if isinstance(wider, StructType) and isinstance(declared, StructType):
+        return all(f.name in wider.names and _includes(wider[f.name].dataType, f.dataType) for f in declared)
+    return wider == declared

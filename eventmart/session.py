@@ -18,7 +18,10 @@ Result = TypeVar("Result")
 DEFAULT_SETTINGS = {
     # Split a skewed join partition even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams that remember every id or user hold more state than fits on the heap.
+}
+
+# What every stream starts with. Those that remember every user or content hold more state than fits on the heap.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 from urllib.parse import quote
 
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventmart.functions.columns import is_among
+from eventmart.session import run_together
 from eventmart.sources.locations import CommitLog, Location, WorkFolder, input_files
 from eventmart.sources.tables import DAY_COLUMN, StoredTable, days_of
 
@@ -33,6 +34,10 @@ _PLAN = "plan.json"
 _FINISHED_PLAN = "finished.json"
 
 
+class UnfinishedChange(RuntimeError):
+    """A table was to be read in the middle of a change."""
+
+
 class Change:
     """Collects the writes that must happen together or not at all. See :func:`changing`."""
 
@@ -78,11 +83,24 @@ class Change:
         elif days := days_of(touching):
             self.replace(transform(self._table.read().where(is_among(DAY_COLUMN, days))), days)
 
+    def start_afresh(self, rows: DataFrame) -> None:
+        """Switch the table to a new folder of ``rows``, by renaming. It forgets its loads, whose rows are gone."""
+        table, rebuilds = self._table, _rebuilds(self._table)
+        source = self._new_step("switch", table, earlier=str(_replaced_folder(table) / self._folder.name))
+        StoredTable(table.spark, source, table.schema, table.by_day).overwrite(rows)
+        if rebuilds.folder.exists():
+            self.record(rebuilds)
+
+    def record(self, log: CommitLog, **entry: Any) -> None:
+        """Add an entry to ``log`` if, and only if, this change is made."""
+        self._new_step("note", self._table, file=str(log.folder / str(log.latest() + 1)), content=entry)
+
     def claim_load(self, load_id: str) -> bool:
         """Make this change the one that brings ``load_id``. False if the table has that load already."""
-        if _load_marker(self._table, load_id).exists():
+        marker = _load_marker(self._table, load_id)
+        if marker.exists():
             return False
-        self._new_step("mark", self._table, load_id=load_id)
+        self._new_step("note", self._table, file=str(marker), content={"load_id": load_id})
         return True
 
 
@@ -116,6 +134,18 @@ def finish_changes(table: StoredTable) -> None:
                 raise ValueError(f"{table.path} has been restored and is not divided by day; open it again")
 
 
+def require_settled(table: StoredTable) -> None:
+    """Fail if a change is under way. A reader must not finish it, since the job that planned it may still run."""
+    if any((folder / _PLAN).exists() for folder in leftover_folders(table)):
+        raise UnfinishedChange(f"{table.path} is being changed; wait for that job, or run it again if it was stopped")
+
+
+def replaced_versions(table: StoredTable) -> list[Location]:
+    """The folders that :func:`rebuild` has taken out of use. They stay until they are removed by hand."""
+    parent = _replaced_folder(table)
+    return [parent / name for name in parent.child_names()]
+
+
 def leftover_folders(table: StoredTable) -> list[Location]:
     """The work folders of stopped jobs. They can be removed by hand after :func:`finish_changes`."""
     parent = _changes_folder(table)
@@ -131,13 +161,11 @@ def append_once(table: StoredTable, rows: DataFrame, load_id: str) -> bool:
     return is_new
 
 
-def rebuild(table: StoredTable, rows: DataFrame) -> None:
-    """Start the table afresh from ``rows``. It forgets its loads, whose rows are gone as well."""
-    finish_changes(table)
-    rebuilds = _rebuilds(table)
-    if rebuilds.folder.exists():
-        rebuilds.commit(rebuilds.latest() + 1)
-    table.overwrite(rows)
+def rebuild(*replacements: tuple[StoredTable, DataFrame]) -> None:
+    """Start each table afresh from its rows. None is switched before all are written, so a failure changes none."""
+    with ExitStack() as stack:
+        changes = {stack.enter_context(changing(table)): rows for table, rows in replacements}
+        run_together(lambda change: change.start_afresh(changes[change]), changes)
 
 
 def _beside(table: StoredTable, suffix: str) -> Location:
@@ -150,6 +178,10 @@ def _changes_folder(table: StoredTable) -> Location:
     return _beside(table, "changes")
 
 
+def _replaced_folder(table: StoredTable) -> Location:
+    return _beside(table, "replaced")
+
+
 def _rebuilds(table: StoredTable) -> CommitLog:
     return CommitLog(_beside(table, "loads"))
 
@@ -174,8 +206,18 @@ def _run_step(spark: SparkSession, step: dict[str, Any]) -> None:
     elif step["action"] == "replace":
         prepared = spark.read.schema(table.schema).parquet(step["source"])
         _replace(table, prepared, step["days"], step["files_per_day"])
-    elif not (marker := _load_marker(table, step["load_id"])).exists():
-        marker.write_json({"load_id": step["load_id"]})
+    elif step["action"] == "switch":
+        _switch(Location(spark, step["source"]), table.location, Location(spark, step["earlier"]))
+    elif not (note := Location(spark, step["file"])).exists():
+        note.write_json(step["content"])
+
+
+def _switch(prepared: Location, current: Location, earlier: Location) -> None:
+    if prepared.exists():
+        if current.exists():
+            earlier.parent.make_folder()
+            current.move_to(earlier)
+        prepared.move_to(current)
 
 
 def _move_data_files(source: Location, target: Location) -> None:

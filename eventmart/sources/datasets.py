@@ -9,6 +9,7 @@ from eventmart import schemas
 from eventmart.sources.landing import restore_batch_files
 from eventmart.sources.locations import Location
 from eventmart.sources.scratch import scratch_path
+from eventmart.sources.tables import StoredTable
 
 TABLES = {
     "raw_batches": schemas.BATCH_FILES,
@@ -33,7 +34,7 @@ def find_table(spark: SparkSession, dataset: str, name: str) -> str:
 
 def read_table(spark: SparkSession, dataset: str, name: str) -> DataFrame:
     """One table of a dataset, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(find_table(spark, dataset, name)).select(TABLES[name].names)
+    return StoredTable.open(spark, find_table(spark, dataset, name), TABLES[name]).read().select(TABLES[name].names)
 
 
 def read_star(spark: SparkSession, dataset: str) -> dict[str, DataFrame]:

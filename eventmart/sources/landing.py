@@ -7,9 +7,9 @@ written and read by many tasks.
 
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from datetime import datetime
-from urllib.parse import quote, unquote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -19,7 +19,8 @@ from pyspark.sql.types import StructType
 
 from eventmart import schemas
 from eventmart.functions.times import second_stamp
-from eventmart.sources.locations import Location, WorkFolder, input_files
+from eventmart.operators.batches import event_objects
+from eventmart.sources.locations import Location, WorkFolder, input_file_table
 
 EVENTS_PER_FILE = 100_000
 
@@ -32,29 +33,24 @@ _JSON_FILES = {"pathGlobFilter": _FINISHED_UPLOADS, "recursiveFileLookup": "true
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
-def scan_raw_json(
-    spark: SparkSession, path: str, schema: StructType = schemas.RAW, multiline: bool = False
-) -> DataFrame:
-    """One row per event in a trusted landing folder; a malformed file fails the run.
+def scan_raw_json(spark: SparkSession, path: str, schema: StructType = schemas.RAW, strict: bool = True) -> DataFrame:
+    """One row per event in a landing folder, from both kinds of batch, however their JSON is spaced.
 
-    ``multiline`` is for pretty-printed arrays. It must not be used on JSON Lines, of which it would read
-    only the first line. To set bad files aside instead of failing, use :func:`read_batch_files`.
+    A malformed file fails the run if ``strict``, and gives no rows otherwise. ``schema`` needs an ``event_id``.
     """
-    return spark.read.schema(schema).options(mode="FAILFAST", multiLine=multiline, **_JSON_FILES).json(path)
+    return event_objects(read_batch_files(spark, path), schema, strict).select("event.*")
 
 
 def scan_landed_batches(spark: SparkSession, landing: str) -> DataFrame:
     """:func:`scan_raw_json` with the ``batch_name`` in which each event was found."""
-    file_name = _file_name(F.col("_metadata.file_path"), Location(spark, landing))
-    batch_name = F.regexp_replace(file_name, r"/.*|\.json\z", "")
-    return scan_raw_json(spark, landing).select(batch_name.alias("batch_name"), "*")
+    return _events_by_batch(read_batch_files(spark, landing))
 
 
 def write_raw_batch(raw: DataFrame, path: str, batch_time: datetime) -> str:
     """Land ``raw`` as one batch named after ``batch_time`` and return that name, which must be new."""
     landing = Location(raw.sparkSession, path)
     name = f"{_BATCH_PREFIX}{batch_time:%Y%m%d%H%M%S}"
-    if name in _batch_names(landing):
+    if (landing / name).exists() or (landing / f"{name}.json").exists():
         raise FileExistsError(f"batch {name} has already landed in {path}")
     with WorkFolder(landing / "_incoming") as work:
         _json_writer(raw.select(*schemas.RAW.names)).json(str(work / name))
@@ -65,14 +61,14 @@ def write_raw_batch(raw: DataFrame, path: str, batch_time: datetime) -> str:
 def land_batches(delivered: DataFrame, path: str) -> list[str]:
     """Land every event in the batch named after its ``batch_time``, and return the new batches' names.
 
-    A batch appears whole, by one rename, and a batch that is already there is left alone. So a repeated
-    or restarted call never doubles events.
+    A batch appears whole, by one rename, and one that is already there with the same events is left alone. So a
+    repeated or restarted call never doubles events. If a batch is there with other events, nothing is landed.
     """
     landing = Location(delivered.sparkSession, path)
     name = F.concat(F.lit(_BATCH_PREFIX), second_stamp("batch_time"))
     batches = delivered.select(name.alias("batch"), *schemas.RAW.names)
-    if present := _batch_names(landing):
-        batches = batches.join(_names_frame(delivered.sparkSession, "batch", present), "batch", "left_anti")
+    if landing.exists():
+        batches = _without_repeats(batches, path)
     with WorkFolder(landing / "_incoming") as work:
         written = work / "batches"
         _json_writer(batches.hint("rebalance", "batch")).partitionBy("batch").json(str(written))
@@ -84,28 +80,30 @@ def land_batches(delivered: DataFrame, path: str) -> list[str]:
 
 def list_batch_files(spark: SparkSession, landing: str) -> DataFrame:
     """The ``file_name`` of every landed ``.json`` file, relative to the folder. No file is opened."""
-    return _names_frame(spark, "file_name", _listed_names(_binary_files(spark, landing), Location(spark, landing)))
+    return _names(input_file_table(_binary_files(spark, landing)), landing)
 
 
-def read_batch_files(
-    spark: SparkSession, landing: str, names: Sequence[str] | None = None, pattern: str = _FINISHED_UPLOADS
-) -> DataFrame:
-    """``file_name`` and ``body`` of every landed file that matches ``pattern``, or only of the named ones.
+def read_batch_files(spark: SparkSession, landing: str, pattern: str = _FINISHED_UPLOADS) -> DataFrame:
+    """``file_name`` and ``body`` of every landed file that matches ``pattern``.
 
     The lines of a JSON Lines file come joined into one array, so all well-formed bodies look alike.
     """
-    root, files = Location(spark, landing), _binary_files(spark, landing, pattern)
-    listed, bodies = _listed_names(files, root), _bodies(files, root)
-    if names is not None:
-        # A condition on the path alone is applied to Spark's listing, so other files are never opened.
-        listed, bodies = sorted(set(listed) & set(names)), bodies.where(_is_named(names))
-    return bodies.unionByName(_zero_byte_files(listed, bodies))
+    files = _binary_files(spark, landing, pattern)
+    scanned = _scanned_bodies(files, landing)
+    return scanned.unionByName(zero_byte_files(input_file_table(files), scanned, landing))
 
 
-def read_zero_byte_files(spark: SparkSession, landing: str) -> DataFrame:
-    """Like :func:`read_batch_files`, for just the files that :func:`stream_batch_files` cannot show."""
-    root, files = Location(spark, landing), _binary_files(spark, landing)
-    return _zero_byte_files(_listed_names(files, root), _bodies(files, root))
+def read_named_files(names: DataFrame, landing: str) -> DataFrame:
+    """:func:`read_batch_files` for just the files in a table of ``file_name``. Executors open them, and no others."""
+    spark = names.sparkSession
+    spread = names.select("file_name").repartition(spark.sparkContext.defaultParallelism, "file_name")
+    return _bodies(spread.mapInArrow(_file_reader(str(Location(spark, landing))), "file_name string, content binary"))
+
+
+def zero_byte_files(listed: DataFrame, scanned: DataFrame, landing: str) -> DataFrame:
+    """Spark lists files without content but never scans them. They have a ``uri`` here but no ``file_name`` there."""
+    empty = _names(listed, landing).join(scanned.select("file_name").distinct(), "file_name", "left_anti")
+    return _bodies(empty.withColumn("content", F.lit(b"")))
 
 
 def stream_batch_files(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -113,7 +111,7 @@ def stream_batch_files(spark: SparkSession, landing: str, files_per_trigger: int
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**_JSON_FILES, **FILES_OF_ANY_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return _bodies(reader.load(landing), Location(spark, landing))
+    return _scanned_bodies(reader.load(landing), landing)
 
 
 def restore_batch_files(archive: DataFrame, landing: str) -> None:
@@ -129,9 +127,10 @@ def restore_batch_files(archive: DataFrame, landing: str) -> None:
 
 def _file_writer(folder_uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task function uses nothing from this package, so executors do not need it installed."""
+    uri = _arrow_uri(folder_uri)
 
     def write_files(batches):
-        system, folder = FileSystem.from_uri(quote(folder_uri.replace("s3a://", "s3://"), safe=":/@"))
+        system, folder = FileSystem.from_uri(uri)
         for batch in batches:
             for name, body in zip(batch["file_name"].to_pylist(), batch["body"]):
                 safe_name = re.sub(r"^[._]", lambda first: f"%{ord(first[0]):X}", quote(name, safe=""))
@@ -144,22 +143,50 @@ def _file_writer(folder_uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterat
     return write_files
 
 
+def _file_reader(folder_uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Like the writer's, this task function uses nothing from this package."""
+    uri = _arrow_uri(folder_uri)
+
+    def read_files(batches):
+        system, folder = FileSystem.from_uri(uri)
+        for batch in batches:
+            for name in batch["file_name"].to_pylist():
+                with system.open_input_file(f"{folder}/{name}") as file:
+                    yield pa.record_batch({"file_name": [name], "content": [file.read()]})
+
+    return read_files
+
+
+def _arrow_uri(hadoop_uri: str) -> str:
+    return quote(hadoop_uri.replace("s3a://", "s3://"), safe=":/@")
+
+
 def _json_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("maxRecordsPerFile", EVENTS_PER_FILE)
 
 
-def _batch_names(landing: Location) -> list[str]:
-    return [name.removesuffix(".json") for name in landing.child_names() if name.startswith(_BATCH_PREFIX)]
+def _batch_name() -> Column:
+    return F.regexp_replace("file_name", r"/.*|\.json\z", "")
+
 
+def _events_by_batch(files: DataFrame) -> DataFrame:
+    return event_objects(files, schemas.RAW, strict=True).select(_batch_name().alias("batch_name"), "event.*")
 
-def _is_named(names: Sequence[str]) -> Column:
-    """As SQL text, a long list reaches Spark in one call. Written in hexadecimal, no name needs quoting."""
-    listed = ", ".join(f"'{name.encode().hex().upper()}'" for name in names)
-    return F.expr(f"hex(file_name) IN ({listed})") if names else F.lit(False)
 
+def _without_repeats(batches: DataFrame, landing: str) -> DataFrame:
+    """The events of the batches that have not landed yet. Fails if any other differs from what has landed."""
 
-def _names_frame(spark: SparkSession, column: str, names: Sequence[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({column: pa.array(names, pa.string())}))
+    def summary(events: DataFrame, name: str) -> DataFrame:
+        checksum = F.sum(F.xxhash64(F.to_json(F.struct(*schemas.RAW.names))).cast("decimal(38)"))
+        return events.groupBy("batch").agg(F.struct(F.count("*"), checksum).alias(name))
+
+    files = list_batch_files(batches.sparkSession, landing).withColumn("batch", _batch_name())
+    offered = summary(batches, "offered").join(files, "batch", "left_semi")
+    landed = _events_by_batch(read_named_files(files.join(offered, "batch", "left_semi"), landing))
+    both = offered.join(summary(landed.withColumnRenamed("batch_name", "batch"), "landed"), "batch", "left")
+    if differing := both.where(~F.col("offered").eqNullSafe(F.col("landed"))).first():
+        raise FileExistsError(f"batch {differing.batch} has already landed in {landing}, with other events")
+    return batches.join(files.select("batch").distinct(), "batch", "left_anti")
 
 
 def _binary_files(spark: SparkSession, landing: str, pattern: str = _FINISHED_UPLOADS) -> DataFrame:
@@ -172,22 +199,17 @@ def _file_name(uri: Column, root: Location) -> Column:
     return F.substr(path, F.lit(len(root.bare_path.rstrip("/")) + 2))
 
 
-def _listed_names(files: DataFrame, root: Location) -> list[str]:
-    prefix = root.bare_path.rstrip("/") + "/"
-    return [unquote(urlsplit(uri).path).removeprefix(prefix) for uri in input_files(files)]
+def _names(listed: DataFrame, landing: str) -> DataFrame:
+    return listed.select(_file_name(F.col("uri"), Location(listed.sparkSession, landing)).alias("file_name"))
 
 
-def _bodies(files: DataFrame, root: Location) -> DataFrame:
-    text = F.col("content").cast("string")
-    lines_as_array = F.concat(F.lit("["), F.regexp_replace(text, r"\}\s*\n\s*\{", "},{"), F.lit("]"))
-    in_batch_folder = F.col("file_name").contains("/")
-    return files.withColumn("file_name", _file_name(F.col("_metadata.file_path"), root)).select(
-        "file_name",
-        F.when(in_batch_folder & ~text.rlike(r"\A\s*\["), lines_as_array).otherwise(text).alias("body"),
-    )
+def _scanned_bodies(files: DataFrame, landing: str) -> DataFrame:
+    name = _file_name(F.col("_metadata.file_path"), Location(files.sparkSession, landing))
+    return _bodies(files.withColumn("file_name", name))
 
 
-def _zero_byte_files(listed: Sequence[str], scanned: DataFrame) -> DataFrame:
-    """Spark lists files without content but never scans them, so they are the difference of the two."""
-    empty = _names_frame(scanned.sparkSession, "file_name", listed).join(scanned, "file_name", "left_anti")
-    return empty.withColumn("body", F.lit(""))
+def _bodies(files: DataFrame) -> DataFrame:
+    text = F.col("content").cast("string")
+    lines_as_array = F.concat(F.lit("["), F.regexp_replace(text, r"\}\s*\n\s*\{", "},{"), F.lit("]"))
+    has_lines = F.col("file_name").contains("/") & ~text.rlike(r"\A\s*\[")
+    return files.select("file_name", F.when(has_lines, lines_as_array).otherwise(text).alias("body"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect
 from dataclasses import dataclass
 from typing import Any
 
@@ -94,9 +95,13 @@ class Location:
 
     def read_json(self) -> Any:
         """The value in a small JSON file."""
+        return json.loads(self.read_bytes())
+
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         stream = self._fs.open(self._path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -120,13 +125,16 @@ class WorkFolder:
 
 @dataclass(frozen=True)
 class CommitLog:
-    """Numbered JSON entries in a folder. Work counts as done once its entry exists, and not before."""
+    """JSON entries in a folder, numbered from 1 without gaps. Work counts as done once its entry exists, and not before."""
 
     folder: Location
 
     def latest(self) -> int:
-        """The highest committed number, or 0 if there is none."""
-        return max((int(name) for name in self.folder.child_names() if name.isdigit()), default=0)
+        """The highest committed number, or 0 if there is none. It is found by bisection, without a listing."""
+        missing = 1
+        while (self.folder / str(missing)).exists():
+            missing *= 2
+        return bisect(range(missing), False, missing // 2 + 1, key=lambda n: not (self.folder / str(n)).exists()) - 1
 
     def entry(self, number: int) -> dict[str, Any]:
         """What was recorded under ``number``."""
@@ -151,8 +159,19 @@ def input_files(table: DataFrame) -> list[str]:
     return _texts(table.sparkSession, table._jdf.inputFiles())
 
 
+def input_file_table(table: DataFrame) -> DataFrame:
+    """The ``uri`` of each file in Spark's listing of ``table``, which is not copied into Python for it."""
+    spark = table.sparkSession
+    uris = spark._jvm.org.apache.commons.collections4.IteratorUtils.toList(_elements(spark, table._jdf.inputFiles()))
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
 def _texts(spark: SparkSession, java_array: Any) -> list[str]:
     """Iterating over a Java array would cost two calls to the JVM for every element."""
-    elements = spark._jvm.org.apache.commons.collections4.iterators.ArrayIterator(java_array)
-    joined = spark._jvm.org.apache.commons.lang3.StringUtils.join(elements, "\0")
+    joined = spark._jvm.org.apache.commons.lang3.StringUtils.join(_elements(spark, java_array), "\0")
     return joined.split("\0") if joined else []
+
+
+def _elements(spark: SparkSession, java_array: Any) -> Any:
+    return spark._jvm.org.apache.commons.collections4.iterators.ArrayIterator(java_array)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from eventmart import schemas
+from eventmart.functions.columns import named
 from eventmart.functions.times import from_epoch_micros
-from eventmart.session import run_together
 from eventmart.sources.changes import rebuild
 from eventmart.sources.tables import StoredTable
 
@@ -20,14 +20,14 @@ def scan_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def read_staging(spark: SparkSession, path: str) -> DataFrame:
-    """The staged events at ``path``."""
-    return scan_parquet(spark, path, schemas.STAGED)
+def read_staging(spark: SparkSession, path: str, schema: StructType = schemas.STAGED) -> DataFrame:
+    """The staged events at ``path``. Fields of a wider ``schema`` that the files lack are null."""
+    return spark.read.schema(schema).parquet(path).select(*map(named, schema.names))
 
 
-def write_staging(staged: DataFrame, path: str) -> None:
-    """Replace the staging folder. ``metadata`` stays nested."""
-    StoredTable(staged.sparkSession, path, schemas.STAGED).overwrite(staged)
+def write_staging(staged: DataFrame, path: str, schema: StructType = schemas.STAGED) -> None:
+    """Replace the staging folder, unless computing or writing ``staged`` fails. ``metadata`` stays nested."""
+    rebuild((StoredTable(staged.sparkSession, path, schema), staged))
 
 
 def read_nanosecond_staging(spark: SparkSession, path: str) -> DataFrame:
@@ -52,8 +52,8 @@ def star_tables(spark: SparkSession, warehouse: str) -> dict[str, StoredTable]:
 
 
 def write_star(tables: Mapping[str, DataFrame], path: str) -> None:
-    """Replace each given table's folder under ``path``. A new fact table is divided by day."""
-    run_together(lambda name: rebuild(star_table(tables[name].sparkSession, path, name), tables[name]), tables)
+    """Replace the given tables' folders under ``path``, or none if one fails. A new fact table is divided by day."""
+    rebuild(*((star_table(rows.sparkSession, path, name), rows) for name, rows in tables.items()))
 
 
 def scan_star(spark: SparkSession, path: str) -> dict[str, DataFrame]:

@@ -4,13 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart import schemas
-from eventmart.operators.batches import with_objects
 from eventmart.operators.staging import flatten_metadata
 from eventmart.operators.star import stack
-from eventmart.plans.load import load_trial_database, trial_database_name
+from eventmart.plans.load import attach_trial_database, load_trial_database, trial_database_name
 from eventmart.sources import catalog, landing, parquet
-from eventmart.sources.datasets import read_star, read_table, table_path
+from eventmart.sources.datasets import read_star, read_table, restore_landing, table_path
 from eventmart.sources.scratch import scratch_path
 
 
@@ -30,11 +28,8 @@ def write_raw_batch(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def scan_raw_json(spark: SparkSession, dataset: str) -> DataFrame:
-    """The events of the well-formed landed files, as the reader for trusted folders sees them."""
-    folder = scratch_path(spark, "landing")
-    files = with_objects(read_table(spark, dataset, "raw_batches"), schemas.RAW)
-    landing.restore_batch_files(files.where(files.objects.isNotNull()), folder)
-    return flatten_metadata(landing.scan_raw_json(spark, folder, multiline=True))
+    """The events of the well-formed landed files, read from the landing folder."""
+    return flatten_metadata(landing.scan_raw_json(spark, restore_landing(spark, dataset), strict=False))
 
 
 def scan_parquet(spark: SparkSession, dataset: str) -> DataFrame:
@@ -66,8 +61,8 @@ def replace_table(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def list_tables(spark: SparkSession, dataset: str) -> DataFrame:
-    """The names of the tables in a freshly loaded warehouse."""
-    return catalog.list_tables(spark, load_trial_database(spark, dataset))
+    """The names of the tables in a database over the star schema."""
+    return catalog.list_tables(spark, attach_trial_database(spark, dataset))
 
 
 def scan_table(spark: SparkSession, dataset: str) -> DataFrame:

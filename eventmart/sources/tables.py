@@ -6,10 +6,11 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventmart.functions.columns import named
 from eventmart.session import reading_many_files, run_together
 from eventmart.sources.locations import Location
 
@@ -17,12 +18,15 @@ DAY_COLUMN = "date_key"
 
 _NULL_DAY_FOLDER = f"{DAY_COLUMN}=__HIVE_DEFAULT_PARTITION__"
 
+# Spark would put the empty key into the folder of null. So a key of nothing but this sign is stored with one more.
+_PAD = "~"
+
 
 @dataclass(frozen=True)
 class StoredTable:
     """A Parquet folder with a declared schema.
 
-    With ``by_day`` it is divided by ``date_key``. The key reads back as text, and an empty key as null.
+    With ``by_day`` it is divided by ``date_key``. The key reads back as the text that it was.
     """
 
     spark: SparkSession
@@ -33,8 +37,10 @@ class StoredTable:
     @classmethod
     def open(cls, spark: SparkSession, path: str, schema: StructType) -> StoredTable:
         """The table at ``path`` in the layout that it has. A new table with a day key is divided by it."""
+        if DAY_COLUMN not in schema.names:
+            return cls(spark, path, schema)
         flat = any(name.endswith(".parquet") for name in Location(spark, path).child_names())
-        return cls(spark, path, schema, by_day=DAY_COLUMN in schema.names and not flat)
+        return cls(spark, path, schema, by_day=not flat)
 
     @property
     def location(self) -> Location:
@@ -44,7 +50,8 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The rows stored now. Fails if the folder is missing."""
         with reading_many_files(self.spark):
-            return self.spark.read.schema(self.schema).parquet(self.path)
+            rows = self.spark.read.schema(self.schema).parquet(self.path)
+        return _with_padded_keys(rows, F.substr(DAY_COLUMN, F.lit(2))) if self.by_day else rows
 
     def read_or_empty(self) -> DataFrame:
         """The rows stored now; none if the table has not been written yet."""
@@ -56,11 +63,11 @@ class StoredTable:
 
         Rebalancing gives a quiet day one file and spreads a crowded day over as many tasks as it needs.
         """
-        rows = rows.select(*self.schema.names)
-        return rows.hint("rebalance", DAY_COLUMN).write.partitionBy(DAY_COLUMN) if self.by_day else rows.write
+        rows = rows.select(*map(named, self.schema.names))
+        return _day_writer(rows.hint("rebalance", DAY_COLUMN)) if self.by_day else rows.write
 
     def overwrite(self, rows: DataFrame) -> StoredTable:
-        """Replace everything by ``rows``, which must not be read from this table."""
+        """Replace everything in place. Unless ``rows`` are safely stored elsewhere, use ``changes.rebuild``."""
         self.writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
         if self.by_day and not any(name.startswith(DAY_COLUMN) for name in self.location.child_names()):
             # Without rows Spark writes no file at all, and other readers would find no schema.
@@ -69,12 +76,12 @@ class StoredTable:
 
     def overwrite_days(self, arranged: DataFrame) -> None:
         """Replace the days that occur in ``arranged``, writing its partitions as they are."""
-        writer = arranged.select(*self.schema.names).write.partitionBy(DAY_COLUMN)
+        writer = _day_writer(arranged.select(*self.schema.names))
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def empty_days(self, days: Iterable[str | None]) -> None:
         """Replace the given days by no rows, which a write of the remaining rows cannot express."""
-        wanted = {_NULL_DAY_FOLDER if day is None else f"{DAY_COLUMN}={day}" for day in days}
+        wanted = set(map(_folder_name, days))
         folders = [f"{self.path}/{name}" for name in self.location.child_names() if unquote(name) in wanted]
         nothing = self._no_rows().drop(DAY_COLUMN)
         run_together(lambda folder: nothing.write.mode("overwrite").parquet(folder), folders)
@@ -91,3 +98,16 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def days_of(rows: DataFrame) -> list[str | None]:
     """The distinct day keys of ``rows``: one short value per folder of a table that is divided by day."""
     return [row[DAY_COLUMN] for row in rows.select(DAY_COLUMN).distinct().collect()]
+
+
+def _day_writer(rows: DataFrame) -> DataFrameWriter:
+    return _with_padded_keys(rows, F.concat(DAY_COLUMN, F.lit(_PAD))).write.partitionBy(DAY_COLUMN)
+
+
+def _with_padded_keys(rows: DataFrame, replacement: Column) -> DataFrame:
+    is_padded = F.btrim(DAY_COLUMN, F.lit(_PAD)) == ""
+    return rows.withColumn(DAY_COLUMN, F.when(is_padded, replacement).otherwise(F.col(DAY_COLUMN)))
+
+
+def _folder_name(day: str | None) -> str:
+    return _NULL_DAY_FOLDER if day is None else f"{DAY_COLUMN}={day}{'' if day.strip(_PAD) else _PAD}"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventmart.functions.events import known
-from eventmart.functions.times import DAY, epoch_micros, event_date, from_epoch_micros, micros_between
+from eventmart.functions.times import DAY, HOUR, event_date, from_epoch_micros, micros_between, time_block
 from eventmart.operators.staging import STAGED, validate_events
 from eventmart.streaming.sinks import KeyedTable, append_to_files, for_each_batch
 
@@ -15,8 +15,8 @@ def stream_hourly_counts(
 ) -> list[StreamingQuery]:
     """Keep :func:`hourly_counts` current, and append refused rows with a ``reason`` to ``<root>/refused/table``.
 
-    Batches must come in order. An event is judged against its own batch's time before the watermark sees
-    it, so a wrong clock cannot push the watermark ahead, and the watermark only clears away closed hours.
+    An event is judged against its own batch's time alone, so batches may come in any order and every row is either
+    counted or refused. There is no watermark: the state is one count per hour and type.
     """
     lag = micros_between("event_time", "batch_time")
     reason = (
@@ -28,12 +28,8 @@ def stream_hourly_counts(
     judged = validate_events(delivered).withColumn("reason", reason)
     counts = (
         judged.where(~known("reason"))
-        # Watermarks need instants, so the wall clock is read as UTC, whatever the session's zone.
-        .withColumn("instant", F.timestamp_micros(epoch_micros("event_time")))
-        .withWatermark("instant", f"{max_days_late} days")
-        .groupBy(F.window("instant", "1 hour"), "event_type")
+        .groupBy(from_epoch_micros(time_block("event_time", HOUR)).alias("hour_start"), "event_type")
         .agg(F.count("*").alias("events"))
-        .withColumn("hour_start", from_epoch_micros(F.unix_micros("window.start")))
     )
     refused = judged.where(known("reason")).select(*delivered.columns, "reason")
     return [

@@ -1,5 +1,6 @@
 """Streams that bring events into the warehouse."""
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from eventmart.maintenance.merging import append_fact_days, merge_user_dimensions
 from eventmart.operators.batches import decode_batches, quarantined_rows
 from eventmart.operators.staging import drop_null_ids, staged_rows
-from eventmart.sources.landing import read_zero_byte_files, stream_batch_files
+from eventmart.sources.landing import stream_batch_files, zero_byte_files
 from eventmart.sources.locations import Location, require_apart
 from eventmart.sources.parquet import star_tables
-from eventmart.sources.scratch import cached
-from eventmart.streaming.sinks import appended_rows, for_each_batch
-
-# A file stream never shows files of zero bytes. Finding them takes a look at every landed file, so it is done
-# at each start and then only this often.
-_BATCHES_PER_SWEEP = 60
+from eventmart.sources.scratch import cached, intermediate_tables, write_and_read
+from eventmart.streaming.sinks import KeyedTable, appended_rows, for_each_batch
 
 _FIRST_DELIVERIES = (
     "event_id string, user_id string, event_type string, content_id string, timestamp string, batch_time timestamp_ntz"
@@ -36,45 +33,36 @@ def stream_files_to_star(
     fact, users, platforms = star_tables(spark, root).values()
     stream_id = _stream_id(Location(spark, f"{root}/checkpoint/load-prefix.json"))
 
-    def quarantine(decoded: DataFrame, label: str) -> None:
-        quarantined_rows(decoded).hint("rebalance").write.mode("overwrite").parquet(f"{root}/quarantine/batch={label}")
-
-    def sweep() -> None:
-        quarantine(decode_batches(read_zero_byte_files(spark, landing)), "zero_bytes")
-
     def load(files: DataFrame, batch_id: int) -> None:
-        with cached(decode_batches(files)) as decoded:
+        with intermediate_tables(spark) as store:
+            decoded = store(decode_batches(files))
             append_fact_days(fact, staged_rows(decoded), f"{stream_id}-{batch_id}")
             merge_user_dimensions(users, platforms, staged_rows(decoded))
-            quarantine(decoded, str(batch_id))
-        if (batch_id + 1) % _BATCHES_PER_SWEEP == 0:
-            sweep()
+            empty = zero_byte_files(_files_of_batch(Location(spark, f"{root}/checkpoint"), batch_id), decoded, landing)
+            refused = quarantined_rows(decoded.unionByName(decode_batches(empty))).hint("rebalance")
+            refused.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
 
-    sweep()
     return for_each_batch(stream_batch_files(spark, landing, files_per_trigger), load, root, every)
 
 
 def stream_deduplicate(delivered: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Append the earliest delivery of each event id to :func:`first_deliveries`, however late a repeat comes.
 
-    ``dropDuplicates`` would pick any of an id's rows in one micro-batch. Here the state holds each id's
-    earliest row and the first and last micro-batch that saw it, and a row is passed on while those agree.
+    ``dropDuplicates`` would pick any of an id's rows in one micro-batch, and send them all to one task. Here each
+    micro-batch is first reduced to its earliest rows, and nothing but the ids is remembered.
     """
-    seen_at = F.current_timestamp()
-    earliest = F.min(F.struct("batch_time", "user_id", "event_type", "content_id", "timestamp"))
-    new_ids = (
-        drop_null_ids(delivered)
-        .withColumn("seen_at", seen_at)
-        .groupBy("event_id")
-        .agg(earliest.alias("earliest"), (F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-        .where("is_new")
-        .select("event_id", "earliest.*")
-    )
+    key = ["event_id"]
+    seen = KeyedTable(delivered.sparkSession, f"{root}/seen", "event_id string", key, divided_by=key)
+    earliest = F.min(F.struct("batch_time", "user_id", "event_type", "content_id", "timestamp")).alias("earliest")
 
     def append(rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{root}/table/batch={batch_id}")
+        if seen.has_batch(batch_id):
+            return
+        with cached(rows.groupBy(key).agg(earliest).select("event_id", "earliest.*")) as firsts:
+            unseen = firsts.join(seen.read(matching=firsts.select(key)), key, "left_anti")
+            seen.upsert(write_and_read(unseen, f"{root}/table/batch={batch_id}"), batch_id)
 
-    return for_each_batch(new_ids, append, root, every)
+    return for_each_batch(drop_null_ids(delivered).drop("metadata"), append, root, every)
 
 
 def first_deliveries(spark: SparkSession, root: str) -> DataFrame:
@@ -82,6 +70,19 @@ def first_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return appended_rows(spark, root, _FIRST_DELIVERIES)
 
 
+def _files_of_batch(checkpoint: Location, batch_id: int) -> DataFrame:
+    """The ``uri`` of each file that the stream took on in a micro-batch. Its log also has those that it cannot show."""
+
+    def last_entry(batch: int) -> int:
+        return json.loads((checkpoint / "offsets" / str(batch)).read_bytes().splitlines()[-1])["logOffset"]
+
+    first, last = last_entry(batch_id - 1) + 1 if batch_id else 0, last_entry(batch_id)
+    names = (f"{entry}{suffix}" for entry in range(first, last + 1) for suffix in ("", ".compact"))
+    logs = [str(log) for name in names if (log := checkpoint / "sources" / "0" / name).exists()]
+    entries = checkpoint.spark.read.schema("path string, batchId long").json(logs)
+    return entries.where(F.col("batchId").between(first, last)).select(F.col("path").alias("uri"))
+
+
 def _stream_id(marker: Location) -> str:
     """Micro-batches are numbered anew with every checkpoint, so load ids need a prefix that lives with it."""
     if not marker.exists():

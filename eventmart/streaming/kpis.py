@@ -65,7 +65,8 @@ def _totals(*names: str) -> list[Column]:
 
 
 def _usage_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, f"{root}/usage", "user_id string, platform string, events long", ["user_id", "platform"])
+    columns = "user_id string, platform string, events long"
+    return KeyedTable(spark, f"{root}/usage", columns, ["user_id", "platform"], divided_by=["user_id"])
 
 
 def _report_table(spark: SparkSession, root: str) -> KeyedTable:

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventmart.functions.columns import first_row
 from eventmart.functions.events import known, own_platform, own_region
-from eventmart.functions.times import epoch_micros
-from eventmart.operators.sessions import activity_spans, merge_sessions, number_sessions
+from eventmart.functions.times import epoch_micros, from_epoch_micros
+from eventmart.operators.sessions import SESSION_GAP, activity_spans, merge_sessions, number_sessions
 from eventmart.sources.scratch import cached
 from eventmart.streaming.sinks import KeyedTable, for_each_batch
 
@@ -40,21 +40,21 @@ def _state_table(spark: SparkSession, root: str) -> KeyedTable:
     columns = (
         "user_id string, events long, first_seen timestamp_ntz, last_seen timestamp_ntz, region string, platform string"
     )
-    return KeyedTable(spark, f"{root}/table", columns, ["user_id"])
+    return KeyedTable(spark, f"{root}/table", columns, ["user_id"], divided_by=["user_id"])
 
 
 def stream_sessions(staged: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Keep :func:`sessions` current, joining two visits when a late event closes the gap between them.
 
     Spark's session windows cannot emit updates and keep a user in one task. So each micro-batch is reduced
-    to spans and merged with the stored sessions of just its own users, and only differences are written.
+    to spans and merged with just those stored sessions that they can reach, and only differences are written.
     """
     table = _session_table(staged.sparkSession, root)
 
     def merge(events: DataFrame, batch_id: int) -> None:
         with (
             cached(activity_spans(events, "timestamp").drop("block")) as spans,
-            cached(table.read(matching=spans.select("user_id").distinct())) as before,
+            cached(_sessions_in_reach(table, spans)) as before,
             cached(merge_sessions(number_sessions(before.unionByName(spans))).drop("session_no")) as after,
         ):
             changed = after.join(before, after.columns, "left_anti")
@@ -69,6 +69,14 @@ def sessions(spark: SparkSession, root: str) -> DataFrame:
     return _session_table(spark, root).read()
 
 
+def _sessions_in_reach(table: KeyedTable, spans: DataFrame) -> DataFrame:
+    """The stored sessions that had not lapsed by their user's first new span. A session's end only ever moves on."""
+    reach = spans.groupBy("user_id").agg((F.min(epoch_micros("started")) - SESSION_GAP).alias("since"))
+    earliest = from_epoch_micros(F.lit(reach.agg(F.min("since")).first()[0] or 0))
+    recent = table.read(matching=reach.select("user_id"), where=F.col("ended") >= earliest)
+    return recent.join(reach, "user_id").where(epoch_micros("ended") >= F.col("since")).drop("since")
+
+
 def _session_table(spark: SparkSession, root: str) -> KeyedTable:
     columns = "user_id string, started timestamp_ntz, ended timestamp_ntz, events long"
-    return KeyedTable(spark, f"{root}/table", columns, ["user_id", "started"])
+    return KeyedTable(spark, f"{root}/table", columns, ["user_id", "started"], divided_by=["user_id"])

@@ -1,17 +1,20 @@
 """Full and incremental ingest. The corrupted files and times are made up."""
 
 import json
+from collections import Counter
 from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql.types import StructType
 
 from eventmart import schemas
 from eventmart.plans.evolving import union_evolving_batches
 from eventmart.plans.incremental import ingest_new_files, read_ledger
 from eventmart.plans.ingest import RejectedInput, ingest_and_stage, restage_nanoseconds, validate_raw_events
+from eventmart.plans.salvage import salvage_damaged_batches
 from eventmart.sources.datasets import read_table
 from eventmart.sources.locations import CommitLog
 from eventmart.sources.parquet import read_staging
@@ -126,13 +129,40 @@ def test_nanoseconds_are_cut_down_also_before_1970(spark, tmp_path, staging):
     }
 
 
-def test_keys_without_a_column_survive_in_a_map(spark, tmp_path):
-    events = [{"tags": ["x"], "metadata": {"network": "wifi"}}] * 2
+def test_only_declared_and_named_keys_are_columns_and_all_others_survive_in_a_map(spark, tmp_path):
+    events = [{"tags": ["x"], "common": 1, "metadata": {"network": "wifi", "os": 9}}] * 2
     events += [{"Tags": 1, "rare": {"a": 1}, "metadata": "none"}]
     files = frame(spark, [("a.json", json.dumps(events))], schemas.BATCH_FILES)
-    combined = union_evolving_batches(files, f"{tmp_path}/combined", max_columns=3)
-    assert ordered(combined.select("tags", "metadata.network", "other_keys").orderBy("tags")) == [
-        (None, None, {"Tags": "1", "rare": '{"a":1}', "metadata": "none"}),
-        (["x"], "wifi", {}),
-        (["x"], "wifi", {}),
+    combined = union_evolving_batches(files, f"{tmp_path}/combined", ["tags"], ["network"])
+    assert ordered(combined.select("tags", "metadata.network", "metadata.other_keys", "other_keys").orderBy("tags")) == [
+        (None, None, None, {"Tags": "1", "rare": '{"a":1}', "metadata": "none"}),
+        ('["x"]', "wifi", {"os": "9"}, {"common": "1"}),
+        ('["x"]', "wifi", {"os": "9"}, {"common": "1"}),
     ]
+    assert union_evolving_batches(files.limit(0), f"{tmp_path}/none", ["tags"], ["network"]).schema == combined.schema
+
+
+def test_a_wider_schema_reaches_staging_whatever_its_fields_are_called(spark, tmp_path, staging):
+    added = {"body": "text", "outcome": {"code": 7}, "a.b": ["x"]}
+    wider = StructType([*schemas.RAW, *StructType.fromDDL("body string, outcome struct<code:int>, `a.b` array<string>")])
+    files = {"a.json": batch_body("a", None, **added), "b.json": batch_body("b", outcome="of another type")}
+    ingest_and_stage(spark, write_files(tmp_path / "landing", files), staging, schema=wider)
+    staged = spark.read.parquet(staging)
+    assert staged.schema == schemas.staged_from(wider) and staged_ids(spark, staging) == ["a", "b"]
+    assert staged.where("event_id = 'a'").first().asDict(recursive=True).items() >= added.items()
+    with pytest.raises(ValueError, match="must have the fields"):
+        ingest_and_stage(spark, f"{tmp_path}/landing", staging, schema=schemas.STAGED)
+
+
+def test_salvage_recovers_the_whole_events_before_any_cut_once(spark, tmp_path):
+    events = [json.dumps({"event_id": name, "origin": {"event_id": '"}, {é'}}, ensure_ascii=False) for name in "ab"]
+    body = f"[ {events[0]} ,\n{events[1]}]".encode()
+    others = {"nan.json": '[{"event_id": "a"}, {"event_id": NaN}, {}]', "comma.json": ",{}", "number.json": "[1, {}"}
+    landing = write_files(tmp_path / "landing", others)
+    for length in range(len(body) + 1):
+        (tmp_path / "landing" / f"{length}.json").write_bytes(body[:length])
+    ends = [body.index(event.encode()) + len(event.encode()) for event in events]
+    expected = [(f"{length}.json", n + 1, "ab"[n]) for n, end in enumerate(ends) for length in range(end, len(body))]
+    for _ in range(2):
+        recovered = salvage_damaged_batches(spark, landing, f"{tmp_path}/recovered")
+    assert bag(recovered.select("file_name", "position", "event_id")) == Counter([*expected, ("nan.json", 1, "a")])

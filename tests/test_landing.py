@@ -67,18 +67,34 @@ def test_landing_again_after_a_crash_completes_the_batches_and_doubles_none(spar
     assert bag(landing.scan_raw_json(spark, str(tmp_path))) == bag(delivered.drop("batch_time"))
 
 
-def test_a_batch_folder_and_an_array_file_are_read_together(spark, tmp_path):
-    folder = write_files(tmp_path, {"events_20260101000000.json": batch_body("a", "b"), "c.json.tmp": "["})
+def test_landing_other_events_under_an_existing_name_fails_and_lands_nothing(spark, tmp_path):
+    def land(*events):
+        rows = [(event_id, "u1", "like", None, "2026-01-05T10:00:00", None, time) for event_id, time in events]
+        return landing.land_batches(frame(spark, rows, schemas.DELIVERED), folder)
+
+    folder = write_files(tmp_path, {"events_20260105000000.json": json.dumps(json.loads(batch_body("a")), indent=2)})
+    later = START + timedelta(1)
+    for clashing in ([("b", START)], [("a", START), ("a", START)]):
+        with pytest.raises(FileExistsError, match="events_20260105000000"):
+            land(*clashing, ("c", later))
+    assert land(("a", START), ("c", later)) == ["events_20260106000000"]
+    assert bag(landing.scan_landed_batches(spark, folder).select("event_id")) == {("a",): 1, ("c",): 1}
+
+
+def test_a_batch_folder_and_array_files_of_any_spacing_are_read_together(spark, tmp_path):
+    files = {"events_20260101000000.json": batch_body("a", "b"), "c.json.tmp": "["}
+    folder = write_files(tmp_path, files | {"pretty.json": json.dumps(json.loads(batch_body(*"cde")), indent=2)})
+    landing.write_raw_batch(frame(spark, [], schemas.RAW), folder, datetime(2026, 1, 2))
     batch = synthetic_events(spark, 5, seed=1, anchor=START)
     assert landing.write_raw_batch(batch, folder, START) == "events_20260105000000"
-    assert landing.scan_raw_json(spark, folder).count() == 7
+    assert landing.scan_raw_json(spark, folder).count() == 10
     for taken in (START, datetime(2026, 1, 1)):
         with pytest.raises(FileExistsError):
             landing.write_raw_batch(batch, folder, taken)
 
 
 def test_the_trusting_reader_fails_on_a_truncated_file_and_a_missing_folder(spark, tmp_path):
-    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
+    with pytest.raises(Exception, match="not one JSON array of objects: a.json"):
         landing.scan_raw_json(spark, write_files(tmp_path, {"a.json": batch_body("a")[:-5]})).collect()
     with pytest.raises(AnalysisException):
         landing.scan_raw_json(spark, f"{tmp_path}/missing")

@@ -1,5 +1,6 @@
 """Jobs that change stored tables touch only what they must, and survive a crash at every step."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -11,7 +12,7 @@ from eventmart.maintenance.region_report import RegionReport
 from eventmart.operators.star import build_star, dim_users, fact_events
 from eventmart.reports.dashboard import activity_by_region
 from eventmart.sources.changes import Change, append_once, changing, leftover_folders
-from eventmart.sources.locations import Location
+from eventmart.sources.locations import CommitLog, Location
 from eventmart.sources.parquet import star_tables, write_star
 from eventmart.sources.tables import StoredTable
 from tests.support import at, bag, data_files, fact_row, frame, ordered
@@ -31,6 +32,9 @@ NEW = [
 ]
 QUIET_DAY = "date_key=20260107"
 
+# Rows before, rows deleted, users deleted and rows after, when the bot is purged from OLD.
+PURGED = [("fact_events", 6, 3, 1, 3), ("dim_users", 3, 1, 1, 2), ("dim_user_platforms", 3, 1, 1, 2)]
+
 # Where a job that replaces days can crash: before its plan exists, before or amid carrying it out, and after.
 REPLACING = [
     (Location, "write_json"),
@@ -117,6 +121,14 @@ def test_a_rewrite_leaves_one_file_per_small_day(spark, tmp_path, tasks):
     assert len(data_files(table.path)) == 10 and bag(table.read()) == dict.fromkeys(rows, 1)
 
 
+def test_an_empty_day_key_has_a_folder_of_its_own_and_an_upsert_leaves_other_days_alone(spark, fact, old, new):
+    keyless = [(event_id, "u", "like", "c", None, key) for event_id in ("moved", "stays") for key in ("", "~")]
+    append_once(fact, frame(spark, [*keyless, ("fresh", "u", "like", "c", None, "~~")], schemas.FACT_EVENTS), "keyless")
+    merging.upsert_fact_events(fact, new)
+    merged = fact_events(old.join(new, "event_id", "left_anti").union(new))
+    assert bag(fact.read()) == bag(merged) + Counter(keyless[2:])
+
+
 def test_an_upsert_into_a_flat_table_keeps_an_empty_day_key(spark, old, new, tmp_path):
     keyless = fact_events(old).withColumn("date_key", F.lit(""))
     StoredTable(spark, f"{tmp_path}/flat", schemas.FACT_EVENTS).overwrite(keyless)
@@ -173,13 +185,23 @@ def test_the_region_report_counts_a_load_once_and_equals_a_rebuild(spark, old, n
     assert bag(report.read()) == bag(rebuilt.drop("position"))
 
 
+@crash_points([(Location, "write_json", 4), (Location, "move_to", 8), (CommitLog, "commit")])
+def test_a_purge_that_stops_late_has_the_receipt_of_a_clean_run_and_the_next_deletes_nothing(
+    tables, labels, crashing, point
+):
+    with crashing(*point):
+        purge.purge_automated_accounts(tables, labels)
+    assert ordered(purge.purge_automated_accounts(tables, labels)) == PURGED
+    assert ordered(purge.purge_automated_accounts(tables, labels)) == [(row[0], row[4], 0, 0, row[4]) for row in PURGED]
+
+
 @crash_points([*REPLACING[:3], (StoredTable, "overwrite")])
-def test_a_restarted_purge_leaves_no_purged_row_in_any_file(
+def test_a_restarted_purge_accounts_for_every_purged_row_and_leaves_none_in_any_file(
     spark, tables, fact, old, labels, tmp_path, crashing, point
 ):
     with crashing(*point):
         purge.purge_automated_accounts(tables, labels)
-    purge.purge_automated_accounts(tables, labels)
+    assert ordered(purge.purge_automated_accounts(tables, labels)) == PURGED
     survivors = build_star(old.where("user_id IS DISTINCT FROM 'bot'"))
     assert all(bag(table.read()) == bag(survivors[name]) for name, table in tables.items())
     every_file = [f"{tmp_path}/{name}" for name in data_files(tmp_path)]

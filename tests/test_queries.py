@@ -25,7 +25,7 @@ def check(spark, name, dataset):
 @pytest.fixture(scope="module", params=["ordinary", "awkward", "empty"])
 def checked(request, spark, awkward, empty):
     """The outcome of each selected query on one dataset. A single query leaves most cores idle, so six run at once."""
-    dataset = {"ordinary": shared_dataset("sf0.01"), "awkward": awkward, "empty": empty}[request.param]
+    dataset = {"awkward": awkward, "empty": empty}.get(request.param) or shared_dataset("sf0.01")
     selected = [item.callspec.params for item in request.session.items if "checked" in item.fixturenames]
     names = [params["name"] for params in selected if params["checked"] == request.param]
     with settings(spark, HOT_KEYS_AND_DAYLIGHT_SAVING if dataset == awkward else {}), ThreadPoolExecutor(6) as pool:
@@ -50,7 +50,7 @@ def test_queries_without_a_fixed_result_keep_their_schema_on_any_data(spark, awk
 
 
 @pytest.mark.parametrize("name", ["user_activity", "top_users", "events_by_platform", "related_content"])
-def test_with_repeated_dimension_rows_and_more_heavy_accounts_than_mask_bits(spark, name):
+def test_with_repeated_dimension_rows_and_many_heavy_accounts(spark, name):
     if not os.path.isdir(shared_dataset("odd")):
         pytest.skip("the test data has no odd copy")
     with settings(spark, {ROWS_PER_SLICE_SETTING: 20}):

@@ -9,15 +9,14 @@ import pytest
 from eventmart import schemas
 from eventmart.operators.staging import stage_events
 from eventmart.operators.star import build_star
-from eventmart.session import DEFAULT_SETTINGS
 from eventmart.sources.datasets import read_table
 from eventmart.sources.landing import scan_raw_json
-from eventmart.sources.locations import CommitLog
+from eventmart.sources.locations import CommitLog, Location
 from eventmart.sources.parquet import scan_star
 from eventmart.streaming import content, counts, ingest, kpis, sql, users
 from eventmart.streaming.replay import replay, wait_for, watch_folder
 from eventmart.streaming.sinks import KeyedTable
-from tests.support import assert_matches_sql, at, bag, batch_body, frame, ordered, settings, write_files
+from tests.support import assert_matches_sql, at, bag, batch_body, data_files, frame, ordered, settings, write_files
 
 # For each stream: the table that feeds it, how to start it, and how to read its result.
 STREAMS = {
@@ -64,9 +63,8 @@ def test_a_repeated_micro_batch_changes_nothing(spark, awkward, tmp_path, name):
             wait_for(start(events, *lookups, root))
         return start(events, *lookups, root)
 
-    with settings(spark, {key: value for key, value in DEFAULT_SETTINGS.items() if ".streaming." in key}):
-        order = "batch_time" if table == "raw_events" else None
-        replay(read_table(spark, awkward, table), restart, arrivals=3, in_order_of=order)
+    order = "batch_time" if table == "raw_events" else None
+    replay(read_table(spark, awkward, table), restart, arrivals=3, in_order_of=order)
     assert_matches_sql(read(spark, root), getattr(sql, f"STREAM_{name.upper()}"), awkward)
 
 
@@ -158,9 +156,10 @@ def test_a_file_that_arrives_with_an_old_time_of_change_is_not_skipped(spark, tm
     assert scan_star(spark, f"{tmp_path}/star")["fact_events"].count() == 2
 
 
-def test_a_keyed_table_stays_right_and_bounded_over_many_cycles(spark, tmp_path):
+@pytest.mark.parametrize(("divided_by", "cycle"), [((), 3), (["key"], 1)])
+def test_a_keyed_table_stays_right_and_bounded_over_many_cycles(spark, tmp_path, divided_by, cycle):
     columns, expected = "key string, value long", {}
-    table = KeyedTable(spark, str(tmp_path), columns, ["key"], cycle=3)
+    table = KeyedTable(spark, str(tmp_path), columns, ["key"], divided_by, cycle)
     keys = [None, "a", "b", "c", "d"]
     for batch in range(10):
         written, removed = keys[batch % 5], keys[(batch + 2) % 5]
@@ -168,4 +167,46 @@ def test_a_keyed_table_stays_right_and_bounded_over_many_cycles(spark, tmp_path)
         table.upsert(frame(spark, [(written, -1)], columns), batch)
         expected = {key: value for key, value in expected.items() if key != removed} | {written: batch}
         assert bag(table.read()) == dict.fromkeys(expected.items(), 1)
-    assert len(list(tmp_path.glob("rows-*"))) == 6
+    assert {len(list(part.glob("slot=*"))) for part in tmp_path.glob("rows/part=*")} == {2 * cycle}
+
+
+def test_a_batch_of_one_key_reads_and_compacts_only_that_part_and_lists_no_commits(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), "id long, value int", ["id"], divided_by=["id"], cycle=2)
+    table.upsert(spark.range(200).withColumn("value", F.lit(0)), 0)
+    before = data_files(tmp_path)
+    monkeypatch.delattr(Location, "child_names")
+    for batch in (1, 2):
+        table.upsert(spark.range(1).withColumn("value", F.lit(batch)), batch)
+    own = table.read(matching=spark.range(1))
+    (opened,) = own.inputFiles()
+    written = {Path(name).parts[1] for name, _ in data_files(tmp_path).items() - before.items()}
+    assert len(before) == 8 and written == {Path(opened).parts[-3]}
+    assert ordered(own) == [(0, 2)] and table.read().count() == 200
+
+
+def test_stream_state_lies_in_rocksdb_without_any_setting(spark, deliver):
+    root = deliver(users.stream_user_state, schemas.STAGED, [("e", "u", "like", "c", at(), None)])
+    assert "RocksDBStateStoreProvider" in (Path(root) / "checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_batches_out_of_order_are_all_counted(spark, deliver):
+    for time in (at(days=90), at(days=45), at()):
+        event = ("e", "u", "like", "c", time.isoformat(), None, time)
+        root = deliver(counts.stream_hourly_counts, schemas.DELIVERED, [event])
+    assert bag(counts.hourly_counts(spark, root)) == {(at(days=days), "like", 1): 1 for days in (0, 45, 90)}
+
+
+def test_a_running_stream_quarantines_a_zero_byte_file_in_the_trigger_that_sees_it(spark, tmp_path):
+    landing, root = write_files(tmp_path / "landing", {"a.json": batch_body("a")}), f"{tmp_path}/star"
+    with settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": 2}):
+        running = ingest.stream_files_to_star(spark, landing, root, every="0 seconds")
+    try:
+        running.processAllAvailable()
+        write_files(tmp_path / "landing", {"zero + é%.json": ""})
+        running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    refused = spark.read.parquet(f"{root}/quarantine").select("file_name", "reason", "batch")
+    assert ordered(refused) == [("zero + é%.json", "malformed_file", 1)]

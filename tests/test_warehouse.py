@@ -5,16 +5,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from eventmart import schemas
+from eventmart.operators.staging import stage_events
 from eventmart.operators.star import build_star, complete_dimensions
-from eventmart.plans import end_to_end
-from eventmart.plans.load import build_star_schema, load_warehouse, trial_database_name
+from eventmart.plans import end_to_end, updates
+from eventmart.plans.load import build_star_schema, load_warehouse, rebuild_warehouse, trial_database_name
 from eventmart.plans.publish import FailedCheck, PublishedWarehouse
 from eventmart.quality.warehouse import tables_in_step
 from eventmart.reports.dashboard import refresh_reports
 from eventmart.sources.catalog import ensure_database, replace_table, scan_table
+from eventmart.sources.changes import UnfinishedChange, finish_changes, replaced_versions
 from eventmart.sources.datasets import read_star, table_path
-from eventmart.sources.locations import CommitLog
-from eventmart.sources.parquet import scan_star, write_star
+from eventmart.sources.locations import CommitLog, Location
+from eventmart.sources.parquet import read_staging, scan_star, star_table, write_staging, write_star
 from tests.support import START, bag, batch_body, data_files, frame, ordered, settings, write_files
 
 
@@ -57,6 +59,52 @@ def test_a_load_replaces_rows_and_columns_and_leaves_its_source_alone(spark, awk
     assert data_files(tmp_path / "a database" / "fact_events")
 
 
+def test_a_failed_computation_leaves_staging_and_all_star_tables_as_they_were(spark, tmp_path):
+    def raw(user, time):
+        return frame(spark, [("e", user, "like", "c", time, None)], schemas.RAW)
+
+    staging, star = f"{tmp_path}/staging", f"{tmp_path}/star"
+    rebuild_warehouse(raw("old", None), staging, star)
+    before, failing = data_files(tmp_path), stage_events(raw("new", "a made-up bad time"))
+    with pytest.raises(Exception, match="a made-up bad time"):
+        write_staging(failing, staging)
+    with pytest.raises(Exception, match="a made-up bad time"):
+        write_star(build_star(failing), star)
+    assert data_files(tmp_path) == before
+    rebuild_warehouse(raw("new", None), staging, star)
+    assert users_in({"staging": read_staging(spark, staging), **scan_star(spark, star)}) == {"new"}
+
+
+@pytest.mark.parametrize("rename", [2, 3, 4])
+def test_a_reader_refuses_an_unfinished_switch_which_the_next_writer_completes(spark, tmp_path, db, crashing, rename):
+    star = f"{tmp_path}/star"
+    write_star(star_of(spark, "old"), star)
+    with crashing(Location, "move_to", call=rename):
+        write_star({"dim_users": star_of(spark, "new")["dim_users"]}, star)
+    with pytest.raises(UnfinishedChange):
+        load_warehouse(spark, star, db, f"{tmp_path}/db")
+    table = star_table(spark, star, "dim_users")
+    finish_changes(table)
+    (earlier,) = replaced_versions(table)
+    assert (table.read().first().user_id, spark.read.parquet(str(earlier)).first().user_id) == ("new", "old")
+
+
+@pytest.mark.parametrize("point", [(updates, "merge_user_dimensions"), (updates, "write_and_read")], ids=["star", "end"])
+def test_a_stopped_update_is_resumed_without_losing_or_doubling(spark, tmp_path, db, crashing, point):
+    warehouse = updates.GrowingWarehouse(spark, str(tmp_path), db)
+    warehouse.start_from(star_of(spark, "u"))
+    first_files = data_files(tmp_path / "star")
+    times = ["2026-01-06T10:00:00", "soon"]
+    delivered = frame(spark, [("n", "u", "post", "c", time, ("Web", "DE"), START) for time in times], schemas.DELIVERED)
+    with crashing(*point):
+        warehouse.load_new_deliveries(delivered)
+    reports = dict(ordered(warehouse.load_new_deliveries(delivered).where("run = 1").select("label", "events")))
+    assert reports == {"like": 1, "post": 1, "2026-01-05": 1, "2026-01-06": 1, "US": 2, "DE": 2, "Web": 2}
+    assert scan_table(spark, db, "fact_events").count() == scan_table(spark, db, "dim_users").count() == 2
+    assert first_files.items() <= data_files(tmp_path / "star").items()
+    assert ordered(spark.read.parquet(f"{tmp_path}/quarantine").select("timestamp")) == [("soon",)]
+
+
 def test_a_missing_source_changes_no_table(spark, tmp_path, db):
     write_star(star_of(spark, "old"), f"{tmp_path}/old")
     load_warehouse(spark, f"{tmp_path}/old", db, f"{tmp_path}/db")
