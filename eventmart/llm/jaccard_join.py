@@ -67,7 +67,7 @@ class _CellJoin:
 
     def __init__(self, sets: DataFrame, threshold: Threshold, cell_keys: int, store: Store):
         self.sets, self.threshold, self.store = sets, threshold, store
-        self.parts = F.ceil(F.sum("weight") / cell_keys).alias("parts")
+        self.parts = F.least(F.ceil(F.sum("weight") / cell_keys), F.count("*")).alias("parts")
         self.homes = store(self._homes())
 
     def components(self) -> DataFrame:
