@@ -70,7 +70,7 @@ def pack_documents(
         raise ValueError("capacity must be positive, and max_waste not negative")
     shared = SharedTokenizer(documents.sparkSession, tokenizer_path, _build_encoder)
     pack = partial(_pack_task, shared, capacity, end_id, int(max_waste * capacity))
-    return map_texts(id_and_text(documents), pack, _SEQUENCES)
+    return map_texts(id_and_text(documents), pack, _SEQUENCES, keeps=shared.key)
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:

@@ -3,11 +3,12 @@
 import io
 import threading
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
 from contextlib import contextmanager
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,12 @@ from eventmart.sources.locations import Location
 from eventmart.sources.scratch import Store, intermediate_tables, scratch_path
 
 Batches = Iterator[pa.RecordBatch]
+Built = TypeVar("Built")
 
 # A task works on about this much text at once. A longer text is a batch of its own.
 BATCH_BYTES = 3 << 20
 
+_kept: dict[Hashable, object] = {}
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
@@ -54,10 +57,28 @@ def stored_steps(spark: SparkSession) -> Iterator[Store]:
         yield store
 
 
-def map_texts(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` whose batches are bounded by the bytes of their ``text``, not by their rows."""
+def map_texts(rows: DataFrame, work: Callable[[Batches], Batches], schema: str, keeps: Hashable = None) -> DataFrame:
+    """``mapInArrow`` whose batches are bounded by the bytes of their ``text``, not by their rows.
+
+    Spark uses its Python workers again for later jobs. So a task first frees what was :func:`kept_between_tasks`
+    under any other key than ``keeps``, and at its end hands back Arrow's spare memory.
+    """
+
+    def run(batches: Batches) -> Batches:
+        _forget_all_but(keeps)
+        yield from work(_small_batches(batches))
+        pa.default_memory_pool().release_unused()
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: work(_small_batches(batches)), schema)
+    return rows.mapInArrow(run, schema)
+
+
+def kept_between_tasks(key: Hashable, build: Callable[[], Built]) -> Built:
+    """What ``build`` gives, made only once for as long as this worker process is asked for no other ``key``."""
+    _forget_all_but(key)
+    if key not in _kept:
+        _kept[key] = build()
+    return _kept[key]
 
 
 def text_ranges(texts: pa.Array) -> list[slice]:
@@ -101,6 +122,11 @@ def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def _forget_all_but(key: Hashable) -> None:
+    if key not in _kept:
+        _kept.clear()
+
+
 def _small_batches(batches: Batches) -> Batches:
     for batch in batches:
         for part in text_ranges(batch["text"]):

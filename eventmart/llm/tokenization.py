@@ -5,7 +5,7 @@ import os
 from collections.abc import Callable, Iterable
 from functools import partial
 from pathlib import Path
-from typing import Generic, TypeVar
+from typing import Generic
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +15,10 @@ from pyspark.sql import functions as F
 from eventmart.llm.bpe import StreamingDecoder, StreamingEncoder, Vocabulary
 from eventmart.llm.documents import id_and_text
 from eventmart.llm.segments import SegmentEncoder
-from eventmart.llm.tasks import BATCH_BYTES, Batches, map_texts, ship_package, weighed_ranges
-
-Built = TypeVar("Built")
+from eventmart.llm.tasks import BATCH_BYTES, Batches, Built, kept_between_tasks, map_texts, ship_package, weighed_ranges
 
 _IDS_AT_ONCE = 1 << 16
 
-# What this worker process built last, by the file's digest and the builder.
-_built: dict[tuple[str, Callable], object] = {}
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -38,15 +33,12 @@ class SharedTokenizer(Generic[Built]):
 
     def __init__(self, spark: SparkSession, path: str, build: Callable[[str], Built]):
         definition = Path(path).read_bytes()
-        self._key = hashlib.sha256(definition).hexdigest(), build
-        self._definition = spark.sparkContext.broadcast(definition)
+        self.key = hashlib.sha256(definition).hexdigest(), build
+        self._definition, self._build = spark.sparkContext.broadcast(definition), build
 
     def get(self) -> Built:
         """What the builder makes of the file's text."""
-        if self._key not in _built:
-            _built.clear()
-            _built[self._key] = self._key[1](self._definition.value.decode())
-        return _built[self._key]
+        return kept_between_tasks(self.key, lambda: self._build(self._definition.value.decode()))
 
 
 def encode_documents(documents: DataFrame, tokenizer_path: str, decode: bool = False) -> DataFrame:
@@ -57,7 +49,7 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, decode: bool = F
     """
     shared = SharedTokenizer(documents.sparkSession, tokenizer_path, _build_encoder)
     schema = "doc_id long, token_ids array<int>" + (", decoded string" if decode else "")
-    return map_texts(id_and_text(documents), partial(_encode, shared, decode), schema)
+    return map_texts(id_and_text(documents), partial(_encode, shared, decode), schema, keeps=shared.key)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
