@@ -8,6 +8,8 @@ it also bounds every chunk without forced cuts, which would shift with the text
 import numpy as np
 import xxhash
 
+from eventmart.llm.tasks import run_starts
+
 # A byte's part in the hash has been shifted out after this many further bytes.
 GEAR_WINDOW = 16
 
@@ -47,17 +49,18 @@ def cut_points(data: np.ndarray, max_words: int) -> tuple[np.ndarray, np.ndarray
 
 
 def chunk_digests(data: np.ndarray, max_words: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The start, end and 64-bit digest of each chunk, taken with as many successors as make ``min_words``.
+    """The start, end and 64-bit digest of each chunk, taken with as many neighbours as make ``min_words``.
 
     A few words recur by chance in any large corpus, but a digest of this reach recurs only where a passage does.
-    Chunks with too few successors have no digest of their own, so the last digest reaches to the end of the text.
+    Each chunk is taken with its successors and with its predecessors, so that the first and the last chunk of a
+    passage are both found. Most of these runs coincide. Starts and ends both ascend.
     """
     cuts, words = cut_points(data, max_words)
-    reach = np.searchsorted(words, words + min_words)
-    ends = cuts[reach[reach < len(cuts)]]
-    starts, text = cuts[: len(ends)], data.tobytes()
-    if len(ends) and ends[-1] < len(data):
-        starts, ends = np.append(starts, starts[-1]), np.append(ends, len(data))
+    count, own = len(cuts), np.arange(len(cuts))
+    ahead, behind = np.searchsorted(words, words + min_words), np.searchsorted(words, words - min_words, "right") - 1
+    runs = np.sort(np.concatenate([(own * count + ahead)[ahead < count], (behind * count + own)[behind >= 0]]))
+    runs = runs[run_starts(runs)]
+    starts, ends, text = cuts[runs // count], cuts[runs % count], data.tobytes()
     digests = [xxhash.xxh3_64_intdigest(text[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
     return starts, ends, np.array(digests, np.uint64).view(np.int64)
 

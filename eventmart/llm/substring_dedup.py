@@ -1,12 +1,12 @@
 """Removing passages that an earlier document already has, by the digests of content-defined chunks.
 
 Each digest belongs to the smallest ``doc_id`` that has it, and its chunks are cut out of every other document.
-Whatever goes thus stood word for word, over at least ``min_words`` words, in an earlier document. Only a chunk or
-two at either end of a repeated passage can stay behind, so the defaults find passages of 50 words and leave stock
-phrases and single lines alone. Digests have 64 bits.
+Whatever goes thus stood word for word, over at least ``min_words`` words, in an earlier document. Of a repeated
+passage, at most ``chunk_words`` words at either end and 16 more bytes can stay behind, so the defaults find every
+passage of 50 words and leave stock phrases and single lines alone. Digests have 64 bits.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +17,14 @@ from eventmart.llm.chunking import chunk_digests
 from eventmart.llm.documents import version, whole_text
 from eventmart.llm.tasks import Batches, flat_bytes, map_texts, offsets_of, stored_steps
 from eventmart.operators.joins import hot_keys, salted_join
-from eventmart.sources.scratch import materialize
+from eventmart.sources.scratch import Store, materialize
 
 CHUNK_WORDS = 8
 MIN_WORDS = 26
 
+# The digests are compared in this many shares, one after the other, so that the shuffle holds only one at a time.
+SHARES = 2
+
 _CHUNKS = "version struct<doc_id:long,text_hash:long>, chunks array<struct<start:int,length:int,digest:long>>"
 _SPANS = "array<struct<start:int,end:int>>"
 
@@ -38,11 +41,9 @@ def repeated_spans(documents: DataFrame, chunk_words: int = CHUNK_WORDS, min_wor
     with stored_steps(documents.sparkSession) as store:
         chunked = store(map_texts(texts, partial(_chunk_texts, chunk_words, min_words), _CHUNKS))
         chunks = chunked.select("version.*", F.inline("chunks"))
-        owners = chunks.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.count("*").alias("n_copies"))
-        repeated = store(owners.where(F.col("n_copies") > 1))
-        hot = hot_keys(repeated, ["digest"], weight="n_copies")
-        copies = salted_join(chunks, repeated.drop("n_copies"), ["digest"], hot=hot)
-        return materialize(_merge_spans(copies.where(F.col("doc_id") != F.col("owner"))), "repeated-spans")
+        shares = (chunks.where(F.pmod("digest", F.lit(SHARES)) == share) for share in range(SHARES))
+        copies = [store(_owned_by_others(share, store)) for share in shares]
+        return materialize(_merge_spans(reduce(DataFrame.union, copies)), "repeated-spans")
 
 
 def remove_repeated_passages(
@@ -81,6 +82,15 @@ def _chunk_texts(chunk_words: int, min_words: int, batches: Batches) -> Batches:
         yield pa.record_batch({"version": batch["version"], "chunks": chunks})
 
 
+def _owned_by_others(chunks: DataFrame, store: Store) -> DataFrame:
+    """The chunks whose digest an earlier document has. A passage that many share is counted per task and salted."""
+    owners = chunks.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.count("*").alias("n_copies"))
+    repeated = store(owners.where(F.col("n_copies") > 1))
+    hot = hot_keys(repeated, ["digest"], weight="n_copies")
+    copies = salted_join(chunks, repeated.drop("n_copies"), ["digest"], hot=hot)
+    return copies.where(F.col("doc_id") != F.col("owner")).drop("digest", "owner")
+
+
 def _merge_spans(copies: DataFrame) -> DataFrame:
     """Unite the chunks of a document that touch or overlap. A group is no larger than one text."""
     start, end = F.col("start"), F.col("end")
