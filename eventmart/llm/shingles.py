@@ -9,7 +9,7 @@ There are about as many shingles as words, so they are shuffled as packed arrays
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +35,16 @@ SHINGLES_PER_BUCKET = 1_500_000
 HOT_IN_BATCH = 5
 HOTTEST = 1 << 17
 
+# The shingles are counted in this many shares, one after the other, so that the shuffle holds only one at a time.
+SHARES = 2
+
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 _CENSUS = (
     "documents array<struct<version:struct<doc_id:long,text_hash:long>,set_id:long,size:long>>, "
     "frequent array<struct<shingle:long,holders:long>>"
 )
-_POSTINGS = "bucket long, set_ids binary, shingles binary"
+_POSTINGS = "bucket int, set_ids binary, shingles binary"
 _ORDERED = "set_id long, size long, family long, prefix array<long>, keys binary"
 
 
@@ -64,24 +69,18 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
     A text with fewer words has them all as its one shingle, and a text without words has none.
     """
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words = split.flatten().dictionary_encode()
-    spellings = words.dictionary.cast(pa.large_binary()).to_pylist()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-    indices = words.indices.to_numpy()
-    real = (pc.binary_length(words.dictionary).to_numpy() > 0)[indices]
-    owners = pc.list_parent_indices(split).to_numpy()[real]
-    counts = np.bincount(owners, minlength=len(texts))
+    data, offsets = flat_bytes(pc.ascii_lower(texts))
+    data, offsets = np.insert(data, offsets[1:], ord(" ")), offsets + np.arange(len(offsets))
+    edges = np.flatnonzero(np.diff((data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r")), prepend=True))
+    words = _word_hashes(data, edges[::2], edges[1::2] - edges[::2])
+    counts = np.diff(np.searchsorted(edges[::2], offsets))
 
     # Blanks behind each text keep its shingles apart from the next text's, and complete a short text's only one.
     starts = offsets_of(counts + width)
-    spaced = np.zeros(starts[-1] + width, np.uint64)
-    spaced[np.arange(len(owners)) + owners * width] = hashes[indices[real]]
-    shingles = np.zeros(starts[-1], np.uint64)
+    spaced = np.insert(words, np.repeat(np.cumsum(counts), width), 0)
+    shingles = np.zeros(len(spaced) - width + 1, np.uint64)
     for place in range(width):
-        shingles ^= shingles >> 29
-        shingles += spaced[place : place + len(shingles)]
-        shingles *= np.uint64(0x9E3779B97F4A7C15)
+        _absorb(shingles, spaced[place : place + len(shingles)])
     shingles = (shingles >> 64 - HASH_BITS).view(np.int64)
     lengths = np.maximum(counts - width + 1, counts > 0)
     ordered = (np.sort(shingles[start : start + length]) for start, length in zip(starts.tolist(), lengths.tolist()))
@@ -100,18 +99,46 @@ def ordered_sets(documents: DataFrame, width: int, threshold: Threshold, store:
     census = store(map_texts(texts, partial(_take_census, width), _CENSUS))
     members = census.select(F.inline("documents"))
     occurrences = members.agg(F.sum("size")).first()[0] or 0
-    buckets = max(shuffle_tasks(spark), math.ceil(occurrences / SHINGLES_PER_BUCKET))
+    buckets = max(shuffle_tasks(spark), math.ceil(occurrences / SHARES / SHINGLES_PER_BUCKET))
 
     hot = spark.sparkContext.broadcast(_hottest(census.select(F.inline("frequent"))))
-    postings = map_texts(texts.select("text"), partial(_post_shingles, width, buckets, hot), _POSTINGS)
-    shared = store(postings.groupBy("bucket").applyInArrow(lambda rows: _keep_shared(rows, buckets, hot), _POSTINGS))
+
+    def count(share: int) -> DataFrame:
+        postings = map_texts(texts.select("text"), partial(_post_shingles, width, share, buckets, hot), _POSTINGS)
+        one_per_task = postings.repartitionById(buckets, "bucket").groupBy("bucket")
+        return store(one_per_task.applyInArrow(lambda rows: _keep_shared(rows, buckets, hot), _POSTINGS))
+
+    shared = reduce(DataFrame.union, map(count, range(SHARES)))
     hot.unpersist()
 
-    sizes = members.select(F.pmod("set_id", F.lit(buckets)).alias("bucket"), "set_id", "size").distinct()
+    sizes = members.select(F.pmod("set_id", F.lit(buckets)).cast("int").alias("bucket"), "set_id", "size").distinct()
     by_set = shared.groupBy("bucket").cogroup(sizes.groupBy("bucket"))
     return members, store(by_set.applyInArrow(lambda rows, known: _assemble(rows, known, threshold), _ORDERED))
 
 
+def _absorb(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Fold ``values`` into ``hashes`` in place. Two rounds of shifting and multiplying let every bit reach all others."""
+    hashes += values
+    for _ in range(2):
+        hashes ^= hashes >> 31
+        hashes *= _GOLDEN_RATIO
+    return hashes
+
+
+def _word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All words are hashed side by side, eight bytes at a time. The few very long ones are hashed one by one."""
+    eights = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    hashes, unfinished = lengths.astype(np.uint64) * _GOLDEN_RATIO, np.arange(len(starts))
+    for done in range(0, 64, 8):
+        left = lengths[unfinished] - done
+        own_bytes = eights[starts[unfinished] + done] << (8 * np.maximum(8 - left, 0)).view(np.uint64)
+        hashes[unfinished] = _absorb(hashes[unfinished], own_bytes)
+        unfinished = unfinished[left > 8]
+    for word in unfinished:
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
+    return hashes
+
+
 def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(own.tobytes()) for own in sets], np.uint64).view(np.int64)
 
@@ -145,10 +172,12 @@ def _hottest(frequent: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return top["shingle"].to_numpy(), top["holders"].to_numpy()
 
 
-def _post_shingles(width: int, buckets: int, hot: Broadcast, batches: Batches) -> Batches:
+def _post_shingles(width: int, share: int, buckets: int, hot: Broadcast, batches: Batches) -> Batches:
     hottest = pa.array(hot.value[0])
     for batch in batches:
         set_ids, shingles = _distinct_postings(shingle_sets(batch["text"], width))
+        in_share = np.flatnonzero(shingles * SHARES >> HASH_BITS == share)
+        set_ids, shingles = set_ids[in_share], shingles[in_share]
         salted = pc.is_in(shingles, hottest).to_numpy(zero_copy_only=False)
         yield _deal(np.where(salted, set_ids, shingles) % buckets, set_ids, shingles)
 
@@ -160,7 +189,7 @@ def _deal(buckets: np.ndarray, set_ids: np.ndarray, shingles: np.ndarray) -> pa.
     firsts = run_starts(buckets)
     offsets = np.append(firsts, len(order))
     packed = {"set_ids": binary_array(set_ids[order], offsets), "shingles": binary_array(shingles[order], offsets)}
-    return pa.record_batch({"bucket": buckets[firsts], **packed})
+    return pa.record_batch({"bucket": buckets[firsts].astype(np.int32), **packed})
 
 
 def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
