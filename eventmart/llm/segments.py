@@ -1,9 +1,11 @@
 """Encoding each distinct word of a batch of texts only once.
 
 A tokenizer that begins anew at white space gives a text the ids of its segments, one after the other. A segment
-is a word with the white space before it. Few segments make up most of any corpus, so their ids are remembered.
+is a word with the white space before it, or the punctuation after it. Few segments make up most of any corpus, so
+their ids are remembered.
 """
 
+import re
 from array import array
 from collections.abc import Callable, Iterable, Sequence
 from itertools import islice
@@ -38,7 +40,7 @@ def splits_at_white_space(spec: dict) -> bool:
         splitters[:-1] == ([] if splitters[-1].get("use_regex", True) else [_DROP_WHITE_SPACE])
         and all(step in local for step in _steps(spec["normalizer"], "normalizers"))
         and not any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip", "normalized"))
-        and all(content.split() == [content] for content in contents)
+        and not any(re.search(r"[\s,.]", content) for content in contents)
         and not any(one in other for one in contents for other in contents if one != other)
     )
 
@@ -54,12 +56,13 @@ class SegmentEncoder:
         """The ids of all texts end to end, and the offsets between the texts."""
         data, offsets = flat_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
-        cuts[offsets] = True
         if self._by_word:
-            cuts[_word_ends(data)] = True
+            cuts[1:-1] = _word_ends(data)
+        cuts[offsets] = True
         cuts = np.flatnonzero(cuts)
         segments = binary_array(data, cuts).dictionary_encode()
-        packed = pa.array(self._packed_ids(segments.dictionary.to_pylist()), pa.large_binary())
+        distinct = segments.dictionary.to_numpy(zero_copy_only=False).tolist()
+        packed = pa.array(self._packed_ids(distinct), pa.large_binary())
         ids, starts = flat_bytes(packed.take(segments.indices))
         return ids.view(np.int32), starts[np.searchsorted(cuts, offsets)] // 4
 
@@ -79,9 +82,17 @@ class SegmentEncoder:
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Where a space or a line feed follows a character that is surely no white space."""
-    ends = np.flatnonzero(((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))) + 1
-    return ends[(data[ends - 1] < 0x80) | ~_MAY_END_IN_SPACE[data[ends - 2]]]
+    """Whether a segment ends after each byte but the last.
+
+    It does where a space or a line feed follows a character that is surely no white space, and where a comma or a
+    full stop follows a letter.
+    """
+    byte, following = data[:-1], data[1:]
+    visible = byte > ord(" ")
+    beyond_ascii = np.flatnonzero(byte >= 0x80)
+    visible[beyond_ascii] = ~_MAY_END_IN_SPACE[data[beyond_ascii - 1]]
+    before_space = visible & ((following == ord(" ")) | (following == ord("\n")))
+    return before_space | (byte >= ord("a")) & (byte <= ord("z")) & ((following == ord(",")) | (following == ord(".")))
 
 
 def _steps(component: dict | None, listed_as: str) -> list[dict]:
