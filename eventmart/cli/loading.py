@@ -15,6 +15,8 @@ from eventmart.plans.incremental import ingest_new_files
 from eventmart.plans.ingest import ingest_and_stage, restage_nanoseconds, validate_raw_events
 from eventmart.plans.load import attach_warehouse, build_star_schema, load_warehouse, rebuild_warehouse
 from eventmart.plans.publish import PublishedWarehouse
+from eventmart.plans.salvage import salvage_damaged_batches
+from eventmart.plans.updates import GrowingWarehouse
 from eventmart.quality.domains import standardize_values
 from eventmart.quality.warehouse import tables_in_step
 from eventmart.sources.datasets import read_star
@@ -86,6 +88,11 @@ def combine(spark: SparkSession, landing: str, output: str, keys: str | None = N
     union_evolving_batches(read_batch_files(spark, landing), output, keys.split(",") if keys else ()).printSchema()
 
 
+def salvage(spark: SparkSession, landing: str, recovered: str) -> None:
+    """Store the complete events of landed files that were cut short, ready for the validate command."""
+    print(f"recovered {salvage_damaged_batches(spark, landing, recovered).count()} events")
+
+
 def model(spark: SparkSession, staging: str, star: str) -> None:
     """Rebuild the star schema's files from staging."""
     build_star_schema(spark, staging, star)
@@ -101,6 +108,17 @@ def load(spark: SparkSession, star: str, database: str, location: str | None = N
     show_or_write(load_warehouse(spark, star, database, location))
 
 
+def update(spark: SparkSession, delivered: str, root: str, database: str = "eventmart", star: str | None = None) -> None:
+    """Add new batches of a Parquet table of delivered events to a warehouse and its reports, without a rebuild.
+
+    The first call names the star schema that the warehouse starts from.
+    """
+    warehouse = GrowingWarehouse(spark, root, database)
+    if star:
+        warehouse.start_from(read_star(spark, star))
+    show_or_write(warehouse.load_new_deliveries(scan_parquet(spark, delivered, schemas.DELIVERED)))
+
+
 def report(spark: SparkSession, database: str, output: str, location: str | None = None) -> None:
     """Write the five reports and the headline numbers of a database.
 

@@ -32,6 +32,17 @@ def test_from_generated_events_to_reports_step_by_step(cli):
     assert "1200" in cli("query build_star ~/all")
 
 
+def test_salvaged_events_start_a_warehouse_that_deliveries_extend(cli, spark, tmp_path):
+    """The corrupted file is made up."""
+    write_files(tmp_path / "landing", {"cut.json": batch_body("a", "b", event_type="saved")[:-9]})
+    assert cli("salvage ~/landing ~/recovered") == "recovered 1 events\n"
+    cli("rebuild ~/recovered ~/staging ~/star")
+    cli(f"update {table_path(shared_dataset('sf0.001'), 'raw_events')} ~/growing --database growing --star ~/star")
+    assert ordered(spark.read.parquet(f"{tmp_path}/growing/reports").where("label = 'saved'")) == [
+        ("by_type", "saved", 1, 1)
+    ]
+
+
 def test_auditing_a_landing_folder(cli, spark, tmp_path):
     """The corrupted files are made up."""
     files = {"a.json": batch_body("a", retry=1), "b.json": batch_body("a", retry=1), "c.json": "", "d.json.tmp": "["}
