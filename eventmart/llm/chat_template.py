@@ -20,7 +20,7 @@ _IN_ROLES = (*_IN_TEXTS, "\n")
 def turn_parts(role: Column, text: Column) -> tuple[Column, Column, Column]:
     """What opens a turn, its escaped text, and what closes it. A null role or text is empty."""
     role, text = F.coalesce(role, F.lit("")), F.coalesce(text, F.lit(""))
-    opens, closes = (F.when(role == ASSISTANT, mark).otherwise(other) for mark, other in zip(ANSWER_MARKS, PROMPT_MARKS))
+    opens, closes = (F.when(role == ASSISTANT, ANSWER_MARKS[end]).otherwise(PROMPT_MARKS[end]) for end in (0, 1))
     return F.concat(opens, _escape(role, _IN_ROLES), F.lit("\n")), _escape(text, _IN_TEXTS), closes
 
 

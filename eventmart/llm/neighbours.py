@@ -54,7 +54,7 @@ class PartitionIndex:
     def build(cls, embeddings: DataFrame, partitions: int = 64, sample_rows: int = 12_000) -> PartitionIndex:
         """Index all :func:`usable_vectors` of the commonest length, with a router fitted on ``sample_rows`` at most.
 
-        A small sample gets fewer partitions. Other columns are ignored, and no vectors give an index that finds nothing.
+        A small sample gets fewer partitions. Other columns are ignored, and an index of no vectors finds nothing.
         """
         ship_package(embeddings.sparkSession)
         usable = materialize(usable_vectors(embeddings), "vectors")

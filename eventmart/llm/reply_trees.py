@@ -105,7 +105,7 @@ def _one_per_id(messages: DataFrame, *content: str) -> DataFrame:
 
 
 def _links(messages: DataFrame) -> DataFrame:
-    """Each message as a stretch of one: the node ``above`` it, its ``length``, its ``scored`` messages and ``total``."""
+    """Each message as a stretch of one: the node ``above`` it, its ``length``, ``scored`` messages and ``total``."""
     score = F.nanvl(F.col("score").cast("double"), F.lit(None))
     return _one_per_id(messages).select(
         "node",

@@ -33,7 +33,7 @@ class Router:
 
     @classmethod
     def fit(cls, sample: np.ndarray, partitions: int, seed: int = 0) -> Router:
-        """Learn from a matrix of non-zero vectors. A vector's target is the mix of its own and its neighbours' parts."""
+        """Learn from a matrix of non-zero vectors. Each one's target is its own and its neighbours' parts."""
         random, directions = np.random.default_rng(seed), _directions(sample)
         weights = {
             "hidden": random_matrix(random, _HIDDEN, sample.shape[1]),
@@ -91,7 +91,7 @@ def neighbour_graph(vectors: np.ndarray, neighbours: int) -> np.ndarray:
 
 
 def balanced_parts(graph: np.ndarray, partitions: int, random: np.random.Generator) -> np.ndarray:
-    """Each node's part. Spectral bisection gives equal parts, and nodes then move for as long as fewer links are cut."""
+    """Each node's part. Spectral bisection gives equal parts, and nodes then move while that cuts fewer links."""
     nodes = len(graph)
     tails, heads = np.repeat(np.arange(nodes), graph.shape[1]), graph.ravel()
     tails, heads = np.concatenate([tails, heads]), np.concatenate([heads, tails])

@@ -117,7 +117,7 @@ def ordered_sets(documents: DataFrame, width: int, threshold: Threshold, store:
 
 
 def _absorb(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Fold ``values`` into ``hashes`` in place. Two rounds of shifting and multiplying let every bit reach all others."""
+    """Fold ``values`` into ``hashes`` in place. Shifting and multiplying twice lets every bit reach all others."""
     hashes += values
     for _ in range(2):
         hashes ^= hashes >> 31

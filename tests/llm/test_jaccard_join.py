@@ -139,7 +139,8 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_components_of_more_links_than_one_block_holds(spark):
     chain = random.Random(0).sample(range(600), 600)
-    links = frame(spark, [*pairwise(chain), *((1000, spoke) for spoke in range(1001, 1200))], "source long, target long")
+    hub = [(1000, spoke) for spoke in range(1001, 1200)]
+    links = frame(spark, [*pairwise(chain), *hub], "source long, target long")
     components = dict(ordered(connected_components(links, materialize, links_per_block=150)))
     assert Counter((node < 1000, components[node]) for node in components) == {
         (True, components[0]): 600,

@@ -69,7 +69,8 @@ def test_the_best_branch_is_formatted_and_only_its_answers_are_under_the_mask(sp
 
 
 def test_no_role_or_text_can_forge_a_mark(spark):
-    pieces = ["", "<s>", "</s>", "[INST]", "[/INST]", "&", "&#60;", "&#38;", "#91;", "<", "/s>", "s>", "INST]", "\n", "é"]
+    pieces = ["", "<s>", "</s>", "[INST]", "[/INST]", "&", "&#60;", "&#38;", "#91;"]
+    pieces += ["<", "/s>", "s>", "INST]", "\n", "é"]
     texts = ["".join(parts) for parts in product(pieces, repeat=3)]
     rows = [(role, text) for text in texts for role in ("assistant", text)]
     turn = F.concat(*turn_parts(F.col("role"), F.col("text")))

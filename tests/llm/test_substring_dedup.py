@@ -84,9 +84,11 @@ def test_removal_equals_comparing_the_chunks_themselves_also_with_a_hot_passage(
 
 def test_odd_rows_have_their_stated_results(spark):
     long_text, twice = prose("long", 60_000), f"{prose('own', 70)} " * 2
-    unchanged = [(1, PASSAGE), (1, PASSAGE), (None, PASSAGE), (2, None), (3, ""), (4, long_text), (5, twice), (7, "few")]
+    unchanged = [(1, PASSAGE), (1, PASSAGE), (None, PASSAGE), (2, None), (3, "")]
+    unchanged += [(4, long_text), (5, twice), (7, "few")]
     docs = documents(spark, [*unchanged, (6, long_text), (7, PASSAGE), (7, PASSAGE)])
-    assert bag(remove_repeated_passages(docs).select("doc_id", "text")) == Counter([*unchanged, (6, ""), (7, ""), (7, "")])
+    cleaned = remove_repeated_passages(docs)
+    assert bag(cleaned.select("doc_id", "text")) == Counter([*unchanged, (6, ""), (7, ""), (7, "")])
     dropped = drop_repeated_passages(docs)
     assert dropped.columns == docs.columns and bag(dropped.select("doc_id", "text")) == Counter(unchanged)
 

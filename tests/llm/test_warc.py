@@ -102,8 +102,8 @@ def test_written_files_are_bounded_and_planned_into_partitions(spark, tmp_path):
 def test_the_query_finds_every_page_with_its_response(spark, tmp_path):
     rows = [tuple(row.values()) for row in shared_table("pages")]
     rows += [(1000 + n, f"http://copy/{n}", rows[0][2]) for n in range(120)]
-    rows += [(2000, None, None), (2001, "http://a\r\nb: c", ""), (2002, "é", LOOKS_LIKE_A_RECORD), (2003, "", "é" * 10**6)]
-    rows += [(None, "no id", ""), rows[1], rows[300]]
+    rows += [(2000, None, None), (2001, "http://a\r\nb: c", ""), (2002, "é", LOOKS_LIKE_A_RECORD)]
+    rows += [(2003, "", "é" * 10**6), (None, "no id", ""), rows[1], rows[300]]
     with_clashing_columns(frame(spark, rows, PAGES)).write.parquet(f"{tmp_path}/pages.parquet")
     expected = Counter()
     for page_id, _, html in rows:
@@ -117,7 +117,7 @@ def test_the_query_finds_every_page_with_its_response(spark, tmp_path):
 def test_pages_come_back_whole_and_small_payloads_are_not_revisited(spark, tmp_path):
     rows = [(1, "http://a", "<p>long enough</p>"), (2, None, "<p>long enough</p>"), (3, "c", "é"), (4, "d", "é")]
     archive_pages(frame(spark, rows, PAGES), str(tmp_path), min_revisit_bytes=3)
-    restored = restore_pages(spark, str(tmp_path)).select("page_id", "url", F.col("payload").cast("string"), "refers_to")
+    restored = restore_pages(spark, str(tmp_path)).selectExpr("page_id", "url", "string(payload)", "refers_to")
     assert sorted(ordered(restored)) == [(*row, 2 if row[0] == 1 else None) for row in rows]
     assert b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.iterdir()).count(b"long enough") == 1
 
