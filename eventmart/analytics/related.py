@@ -124,7 +124,7 @@ def _best_by_heavy_accounts(contents: DataFrame, found: DataFrame, k: int, min_s
 
 
 def _class_pairs(classes: DataFrame, min_shared: int) -> DataFrame:
-    """Each class with those, itself included, that may share its ``bar``: they have one of its least active accounts."""
+    """Each class with all that may reach its ``bar``, itself too: they have one of its least active accounts."""
 
     def all_but_most_active(needed: Column) -> Column:
         length = F.greatest(F.size("accounts") - needed + 1, F.lit(0))

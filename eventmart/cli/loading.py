@@ -108,7 +108,9 @@ def load(spark: SparkSession, star: str, database: str, location: str | None = N
     show_or_write(load_warehouse(spark, star, database, location))
 
 
-def update(spark: SparkSession, delivered: str, root: str, database: str = "eventmart", star: str | None = None) -> None:
+def update(
+    spark: SparkSession, delivered: str, root: str, database: str = "eventmart", star: str | None = None
+) -> None:
     """Add new batches of a Parquet table of delivered events to a warehouse and its reports, without a rebuild.
 
     The first call names the star schema that the warehouse starts from.

@@ -86,7 +86,8 @@ def _sweep(edges: DataFrame, total_degree: int, min_gain: float, store: Store) -
 
 def _modularity(moves: DataFrame, within_nodes: int, total_degree: int) -> float:
     """The sums are of whole numbers, so that no partitioning can change when the sweeps end."""
-    ties, chance = moves.agg(total("own_ties"), total(F.col("own_volume").cast("decimal(19)") * F.col("degree"))).first()
+    by_chance = F.col("own_volume").cast("decimal(19)") * F.col("degree")
+    ties, chance = moves.agg(total("own_ties"), total(by_chance)).first()
     return (ties + within_nodes) / total_degree - int(chance) / total_degree**2
 
 

@@ -54,7 +54,7 @@ def with_objects(files: DataFrame, element: StructType | MapType) -> DataFrame:
 
 
 def event_objects(files: DataFrame, element: StructType | MapType, strict: bool = False) -> DataFrame:
-    """``file_name`` and ``event`` for each object in the well-formed batch files. If ``strict``, others fail the run."""
+    """``file_name`` and ``event`` for each object in the well-formed batch files. If ``strict``, others fail."""
     failure = F.raise_error(F.concat(F.lit("not one JSON array of objects: "), "file_name"))
     objects = F.coalesce("objects", failure) if strict else F.col("objects")
     # A plain explode would add a filter below the parse, and so parse every file again.

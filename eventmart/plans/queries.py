@@ -73,7 +73,8 @@ def incremental_ingest(spark: SparkSession, dataset: str, second_run_from: str =
 
 def salvage_damaged_batches(spark: SparkSession, dataset: str) -> DataFrame:
     """The complete events of the landed files that were cut short."""
-    recovered = salvage.salvage_damaged_batches(spark, restore_landing(spark, dataset), scratch_path(spark, "recovered"))
+    landing = restore_landing(spark, dataset)
+    recovered = salvage.salvage_damaged_batches(spark, landing, scratch_path(spark, "recovered"))
     return flatten_metadata(recovered).withColumn("file_name", F.url_decode("file_name"))
 
 

@@ -125,7 +125,7 @@ class WorkFolder:
 
 @dataclass(frozen=True)
 class CommitLog:
-    """JSON entries in a folder, numbered from 1 without gaps. Work counts as done once its entry exists, and not before."""
+    """JSON entries in a folder, numbered from 1 without gaps. Work counts as done only once its entry exists."""
 
     folder: Location
 

@@ -70,7 +70,8 @@ def test_growth_accounting_shows_an_empty_week_and_the_return_after_it(result):
 
 
 def test_a_funnel_step_must_come_strictly_after_the_one_before(result):
-    fact = [seen("a", at(hours=hour), kind) for hour, kind in [(0, "comment"), (1, "like"), (2, "like"), (4, "comment")]]
+    steps = [(0, "comment"), (1, "like"), (2, "like"), (4, "comment")]
+    fact = [seen("a", at(hours=hour), kind) for hour, kind in steps]
     fact += [seen("b", at(), "like"), seen("b", at(), "comment"), seen("a", at(hours=5), "post"), seen(None, at())]
     assert result("engagement_funnel", "step event_type users conversion mean_hours", fact_events=fact) == [
         (1, "like", 2, None, None),
@@ -119,7 +120,8 @@ def test_presence_ends_just_before_thirty_minutes_and_carries_into_the_next_hour
 
 
 def test_profiles_have_streaks_and_the_smallest_of_tied_favourites(result):
-    events = [staged("a", at(days=days), region) for days, region in [(0, "US"), (2, "US"), (3, ""), (3, ""), (4, None)]]
+    sightings = [(0, "US"), (2, "US"), (3, ""), (3, ""), (4, None)]
+    events = [staged("a", at(days=days), region) for days, region in sightings]
     events += [staged("a", None, None, "Web"), staged("b", None, None), staged(None, at(), "US")]
     columns = "user_id events first_seen last_seen active_days longest_streak main_region main_platform"
     assert result("user_profiles", columns, staged_events=events) == [
@@ -139,7 +141,8 @@ def test_region_periods_take_the_smallest_region_of_an_instant(result):
 
 
 def test_the_latest_delivery_wins_and_then_the_smallest_with_nulls_last(result):
-    deliveries = [("x", "a", 0), ("x", None, 1), ("x", "b", 1), ("x", "c", 1), ("", None, 0), ("", None, 2), (None, "a", 0)]
+    deliveries = [("x", "a", 0), ("x", None, 1), ("x", "b", 1), ("x", "c", 1)]
+    deliveries += [("", None, 0), ("", None, 2), (None, "a", 0)]
     raw = [(event_id, user, "like", "c", None, None, at(hours=hour)) for event_id, user, hour in deliveries]
     assert result("deduplicate_events", "event_id user_id batch_time deliveries variants", raw_events=raw) == [
         ("", None, at(hours=2), 2, 1),
@@ -149,7 +152,8 @@ def test_the_latest_delivery_wins_and_then_the_smallest_with_nulls_last(result):
 
 def test_drift_tells_types_apart_and_enters_only_metadata(result):
     first = [{"event_id": "1", "metadata": {"device": None, "net": [1]}}, {"event_id": 1, "origin": {"deep": 1}}]
-    files = {"b.json": json.dumps(first), "a.json": '[{"event_id": ""}]', "cut.json": '[{"x": 1}', "c.tmp": '[{"y": 1}]'}
+    files = {"b.json": json.dumps(first), "a.json": '[{"event_id": ""}]'}
+    files |= {"cut.json": '[{"x": 1}', "c.tmp": '[{"y": 1}]'}
     columns = "path json_type events files first_file declared"
     assert result("schema_drift_report", columns, raw_batches=files.items()) == [
         ("event_id", "number", 1, 1, "b.json", True),
@@ -163,7 +167,8 @@ def test_drift_tells_types_apart_and_enters_only_metadata(result):
 
 def test_every_integrity_check_counts_its_own_faults(result):
     fact = [seen("a", at()), seen("lost", None), seen("lost", None), ("f", None, "like", "c", None, "20260105")]
-    users = [("a", "US", "Domestic"), ("a", "us", "Domestic"), ("idle", None, "International"), (None, None, "Domestic")]
+    users = [("a", "US", "Domestic"), ("a", "us", "Domestic")]
+    users += [("idle", None, "International"), (None, None, "Domestic")]
     platforms = [("a", "US", "Web"), ("a", "US", "iOS"), ("idle", None, None), (None, None, None), ("b", "DE", None)]
     tables = {"fact_events": fact, "dim_users": users, "dim_user_platforms": platforms}
     assert dict(result("star_integrity_check", "check_name violations", **tables)) == {

@@ -134,7 +134,8 @@ def test_only_declared_and_named_keys_are_columns_and_all_others_survive_in_a_ma
     events += [{"Tags": 1, "rare": {"a": 1}, "metadata": "none"}]
     files = frame(spark, [("a.json", json.dumps(events))], schemas.BATCH_FILES)
     combined = union_evolving_batches(files, f"{tmp_path}/combined", ["tags"], ["network"])
-    assert ordered(combined.select("tags", "metadata.network", "metadata.other_keys", "other_keys").orderBy("tags")) == [
+    undeclared = combined.select("tags", "metadata.network", "metadata.other_keys", "other_keys")
+    assert ordered(undeclared.orderBy("tags")) == [
         (None, None, None, {"Tags": "1", "rare": '{"a":1}', "metadata": "none"}),
         ('["x"]', "wifi", {"os": "9"}, {"common": "1"}),
         ('["x"]', "wifi", {"os": "9"}, {"common": "1"}),
@@ -144,7 +145,7 @@ def test_only_declared_and_named_keys_are_columns_and_all_others_survive_in_a_ma
 
 def test_a_wider_schema_reaches_staging_whatever_its_fields_are_called(spark, tmp_path, staging):
     added = {"body": "text", "outcome": {"code": 7}, "a.b": ["x"]}
-    wider = StructType([*schemas.RAW, *StructType.fromDDL("body string, outcome struct<code:int>, `a.b` array<string>")])
+    wider = StructType.fromDDL(f"{schemas.RAW.toDDL()}, body string, outcome struct<code:int>, `a.b` array<string>")
     files = {"a.json": batch_body("a", None, **added), "b.json": batch_body("b", outcome="of another type")}
     ingest_and_stage(spark, write_files(tmp_path / "landing", files), staging, schema=wider)
     staged = spark.read.parquet(staging)

@@ -89,14 +89,14 @@ def test_a_reader_refuses_an_unfinished_switch_which_the_next_writer_completes(s
     assert (table.read().first().user_id, spark.read.parquet(str(earlier)).first().user_id) == ("new", "old")
 
 
-@pytest.mark.parametrize("point", [(updates, "merge_user_dimensions"), (updates, "write_and_read")], ids=["star", "end"])
+@pytest.mark.parametrize("point", ["merge_user_dimensions", "write_and_read"])
 def test_a_stopped_update_is_resumed_without_losing_or_doubling(spark, tmp_path, db, crashing, point):
     warehouse = updates.GrowingWarehouse(spark, str(tmp_path), db)
     warehouse.start_from(star_of(spark, "u"))
     first_files = data_files(tmp_path / "star")
     times = ["2026-01-06T10:00:00", "soon"]
     delivered = frame(spark, [("n", "u", "post", "c", time, ("Web", "DE"), START) for time in times], schemas.DELIVERED)
-    with crashing(*point):
+    with crashing(updates, point):
         warehouse.load_new_deliveries(delivered)
     reports = dict(ordered(warehouse.load_new_deliveries(delivered).where("run = 1").select("label", "events")))
     assert reports == {"like": 1, "post": 1, "2026-01-05": 1, "2026-01-06": 1, "US": 2, "DE": 2, "Web": 2}
