@@ -59,8 +59,8 @@ def events_by_platform(fact: DataFrame, platforms: DataFrame) -> DataFrame:
 
 
 def user_activity(fact: DataFrame, platforms: DataFrame) -> DataFrame:
-    """Each region and platform of every active user. All rows of a user carry that user's total."""
-    return platforms.select("user_id", "region", "platform").join(events_per_user(fact), "user_id")
+    """Each region and platform of every active user, once. All rows of a user carry that user's total."""
+    return platforms.select("user_id", "region", "platform").join(events_per_user(fact), "user_id").distinct()
 
 
 def top_users(activity: DataFrame, k: int = TOP_USERS) -> DataFrame:

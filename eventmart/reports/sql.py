@@ -19,7 +19,7 @@ EVENTS_BY_PLATFORM = """
           GROUP BY ALL)"""
 
 USER_ACTIVITY = """
-    SELECT * FROM dim_user_platforms
+    SELECT DISTINCT * FROM dim_user_platforms
     JOIN (SELECT user_id, count(*) AS events FROM fact_events GROUP BY ALL) USING (user_id)"""
 
 RANKED_USER_ACTIVITY = f"""
