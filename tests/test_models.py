@@ -197,7 +197,7 @@ def test_recommendations_equal_scoring_every_creator_for_every_user(spark, fact,
     monkeypatch.setattr(recommendations, "_POSITIONS_PER_TASK", 7)
     links = reaction_links(fact)
     pairs = set(ordered(links.select("source", "target")))
-    circle = dict(ordered(interaction_communities(links, recommendations._CIRCLE_SWEEPS).drop("degree")))
+    circle = dict(ordered(interaction_communities(links, coarsen=False).drop("degree")))
     overall = Counter(target for _, target in pairs)
     local = Counter((circle[source], target) for source, target in pairs)
     found = defaultdict(list)
