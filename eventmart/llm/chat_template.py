@@ -1,7 +1,7 @@
 """A chat template whose marks no message can forge, as column expressions.
 
 An assistant's turn is ``<s>assistant\\ntext</s>`` and any other ``[INST]role\\ntext[/INST]``. Inside roles and texts,
-ampersands and the first character of each mark become character references, which reading turns back.
+ampersands and the first character of each mark become numeric entities, which reading turns back.
 """
 
 from functools import reduce
@@ -43,16 +43,16 @@ def read_spans(formatted: Column, spans: Column) -> Column:
     return F.transform(covered, lambda text: _unescape(text, _IN_TEXTS))
 
 
-def _reference(control: str) -> Column:
+def _entity(control: str) -> Column:
     return F.lit(f"&#{ord(control[0])};{control[1:]}")
 
 
 def _escape(text: Column, controls: tuple[str, ...]) -> Column:
-    return reduce(lambda done, control: F.replace(done, F.lit(control), _reference(control)), controls, text)
+    return reduce(lambda done, control: F.replace(done, F.lit(control), _entity(control)), controls, text)
 
 
 def _unescape(text: Column, controls: tuple[str, ...]) -> Column:
-    return reduce(lambda done, control: F.replace(done, _reference(control), F.lit(control)), controls[::-1], text)
+    return reduce(lambda done, control: F.replace(done, _entity(control), F.lit(control)), controls[::-1], text)
 
 
 def _any_of(*marks: str) -> str:

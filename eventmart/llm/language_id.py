@@ -27,6 +27,7 @@ MAX_LANGUAGES = 1000
 _BYTE_FEATURES = 8
 _WINDOWS_PER_UPDATE = 64
 _WINDOWS_AT_ONCE = 512
+_PROBABILITIES_AT_ONCE = 1 << 21
 _EXCERPT_CHARS = 512
 
 
@@ -57,8 +58,9 @@ class LanguageModel:
         owners = np.repeat(np.arange(len(lengths)), counts)
         starts = offsets[owners] + (np.arange(len(owners)) - offsets_of(counts)[owners]) * WINDOW_BYTES
         totals = np.zeros((2, len(lengths), len(self.languages)))
-        for first in range(0, len(owners), _WINDOWS_AT_ONCE):
-            part = slice(first, first + _WINDOWS_AT_ONCE)
+        at_once = min(_WINDOWS_AT_ONCE, _PROBABILITIES_AT_ONCE // (WINDOW_BYTES * len(self.languages)))
+        for first in range(0, len(owners), at_once):
+            part = slice(first, first + at_once)
             labelled = self.network.label_positions(_windows(data, starts[part], offsets[owners[part] + 1]))
             leading = (labelled == labelled.max(axis=1, keepdims=True)) & (labelled > 0)
             np.add.at(totals[0], owners[part], labelled.sum(axis=0).T.astype(float))
