@@ -29,7 +29,9 @@ def keep_versions(documents: DataFrame, chosen: DataFrame) -> DataFrame:
 
     Among rows of equal id and text, the other columns decide, so that every run keeps the same row.
     """
-    rows = documents.select(version().alias("version"), F.struct("*").alias("row"))
+    # With the very type of the other side, nullability included, the join needs no second shuffle of the texts.
+    key = version().cast(chosen.schema["version"].dataType)
+    rows = documents.select(key.alias("version"), F.struct("*").alias("row"))
     rest = F.to_json(F.col("row").withField("text", F.col("row.text").isNull()))
     single = top_per_group(rows.withColumn("rest", rest), ["version"], [F.col("rest")], 1)
     return single.join(chosen.select("version"), "version", "left_semi").select("row.*")

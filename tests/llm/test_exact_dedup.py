@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from eventmart.llm import exact_dedup, queries, sql
+from eventmart.llm.documents import keep_versions
 from eventmart.llm.exact_dedup import DigestIndex, drop_exact_copies, find_exact_copies, newest_first, text_digests
 from tests.llm.corpus import documents, physical_plan, query_in_duckdb
-from tests.support import bag, data_files, ordered, shared_dataset
+from tests.support import bag, data_files, ordered, settings, shared_dataset
 
 ODD = [
     *[(1, "Same"), (9, "sAME"), (9, "sAME"), (None, "same")],
@@ -38,6 +39,12 @@ def test_dropping_keeps_one_whole_row_per_text(spark):
     assert bag(kept.select("doc_id")) == {(doc_id,): 1 for doc_id in (9, 3, 4, 6, 7, None, 2**63 - 1)}
 
 
+def test_keeping_rows_shuffles_the_texts_once(spark):
+    docs = documents(spark, ODD)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert physical_plan(keep_versions(docs, text_digests(docs))).count("Exchange") == 2
+
+
 def test_a_later_load_only_appends_and_bears_a_restart(spark, tmp_path, crashing):
     DigestIndex(spark, str(tmp_path), buckets=3).add(text_digests(documents(spark, [(n, f"t{n}") for n in range(40)])))
     earlier, index = data_files(tmp_path), DigestIndex(spark, str(tmp_path))
