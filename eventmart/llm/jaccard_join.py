@@ -22,7 +22,8 @@ from eventmart.llm.components import connected_components
 from eventmart.llm.documents import keep_versions
 from eventmart.llm.prefix_tree import PrefixTree
 from eventmart.llm.shingles import Threshold, ordered_sets
-from eventmart.llm.tasks import flat_bytes, stored_steps
+from eventmart.llm.steps import stored_steps
+from eventmart.llm.tasks import flat_bytes
 from eventmart.operators.joins import HotKeys, hot_keys, salted_join
 from eventmart.sources.scratch import Store, materialize
 

@@ -2,8 +2,8 @@
 
 A message has a ``conv_id``, a ``message_id`` within it, a ``parent_id``, a ``role``, a ``text`` and a ``score``.
 Self-joins double the distance that each message looks up its branch, so a depth of ``d`` takes ``log2(d)`` of them,
-and as many more list the messages of the chosen paths. These joins move ids and sums only. A tree never meets in
-one task, however wide it is; only a single path does, to become one row.
+and as many more list the messages of the chosen paths. These joins move ids and sums only. A large tree never
+meets in one task, however wide it is; only a single path of it does, to become one row.
 
 Everything here is DataFrame code.
 """
@@ -14,9 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.llm.chat_template import ASSISTANT, read_spans, read_turns, turn_parts
-from eventmart.operators.joins import hot_keys, salted_join
+from eventmart.llm.steps import stored_steps
+from eventmart.operators.joins import hot_keys, is_hot, salted_join
 from eventmart.operators.ranking import top_per_group, with_position
-from eventmart.sources.scratch import Store, intermediate_tables, materialize
+from eventmart.sources.scratch import Store, materialize
+
+# Of rows that share an id, the greatest by these columns counts.
+_PRECEDENCE = ("score", "parent_id")
+
+_BRANCH = ("leaf_id", "branch_rank", "branch_score")
 
 
 def choose_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
@@ -29,7 +35,7 @@ def choose_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     A message whose parent is null or missing is a root. Messages in or below a cycle, and those without an id, are on
     no path. Of rows that share an id, that with the highest score counts. A null ``conv_id`` is one conversation.
     """
-    with intermediate_tables(messages.sparkSession) as store:
+    with stored_steps(messages.sparkSession) as store:
         links = store(_links(messages))
         total = links.count()
         hops = _climb(links, total, store)
@@ -45,28 +51,35 @@ def choose_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
 
 
 def format_conversations(messages: DataFrame, branches: int | None = 1) -> DataFrame:
+    """The best ``branches`` paths of each conversation, by :func:`choose_paths`, as :func:`format_paths` gives them."""
+    return format_paths(choose_paths(messages, branches), messages)
+
+
+def format_paths(paths: DataFrame, messages: DataFrame) -> DataFrame:
     """One row for each path of :func:`choose_paths`, with ``n_turns``, the ``formatted`` text and its ``loss_spans``.
 
-    A span covers the escaped text of one assistant turn, in code points. A null role or text is empty.
-    Other columns are ignored, and no rows give no rows.
-    """
-    path = ["conv_id", "leaf_id", "branch_rank", "branch_score"]
-    steps = choose_paths(messages, branches).select(*path, "position", _node("message_id").alias("node"))
-    said = _one_per_id(messages, "role", "text").select("node", "role", "text")
-    turns = salted_join(steps, said, ["node"], hot=hot_keys(steps, ["node"], at_most=branches))
+    ``messages`` needs only the two ids, ``role`` and ``text``, so the texts can be stored apart from the links. They
+    are shuffled once, by conversation. Those of a tree too large for one task go by message first, and then by path.
 
-    opening, body, closing = turn_parts(F.col("role"), F.col("text"))
-    turns = turns.withColumns({"opening": opening, "body": body})
-    turns = turns.withColumn("turn", F.concat("opening", "body", closing))
-    earlier = Window.partitionBy("conv_id", "leaf_id").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-    start = F.coalesce(F.sum(F.length("turn")).over(earlier), F.lit(0)) + F.length("opening")
-    span = F.struct(start.cast("int").alias("start"), F.length("body").alias("length"))
-    turns = turns.withColumn("span", F.when(F.col("role") == ASSISTANT, span))
-    return turns.groupBy(*path).agg(
-        F.count("*").alias("n_turns"),
-        F.array_join(F.sort_array(F.collect_list(F.struct("position", "turn")))["turn"], "").alias("formatted"),
-        F.sort_array(F.collect_list("span")).alias("loss_spans"),
-    )
+    A span covers the escaped text of one assistant turn, in code points. A null role or text is empty, and so are
+    those of a message that ``messages`` lacks. Other columns are ignored, and no paths give no rows.
+    """
+    tree, message = ["conv_id"], ["conv_id", "message_id"]
+    precedence = [name for name in _PRECEDENCE if name in messages.columns]
+    steps = paths.select(*message, F.struct(*_BRANCH, "position").alias("step"))
+    said = messages.select(*message, F.struct(*precedence, "role", "text").alias("said"))
+    rows = steps.unionByName(said, allowMissingColumns=True)
+    large = hot_keys(rows, tree)
+    is_large = is_hot(rows, tree, large)
+
+    together = rows.where(~is_large).repartition(*tree)
+    filled = together.withColumn("said", F.max("said").over(Window.partitionBy(*message)))
+    ordinary = _concatenate_turns(filled.where(F.col("step").isNotNull()))
+    if not large:
+        return ordinary
+    best = said.where(is_large).groupBy(_node("message_id").alias("node")).agg(F.max("said").alias("said"))
+    spread = salted_join(steps.where(is_large).withColumn("node", _node("message_id")), best, ["node"], "left")
+    return ordinary.union(_concatenate_turns(spread))
 
 
 def audit_conversations(conversations: DataFrame) -> DataFrame:
@@ -98,16 +111,12 @@ def _node(id_column: str) -> Column:
     return F.struct("conv_id", F.col(id_column).alias("message_id"))
 
 
-def _one_per_id(messages: DataFrame, *content: str) -> DataFrame:
-    rows = messages.where(F.col("message_id").isNotNull())
-    best = F.max(F.struct("score", "parent_id", *content)).alias("best")
-    return rows.groupBy(_node("message_id").alias("node")).agg(best).select("node", "node.conv_id", "best.*")
-
-
 def _links(messages: DataFrame) -> DataFrame:
     """Each message as a stretch of one: the node ``above`` it, its ``length``, ``scored`` messages and ``total``."""
+    per_id = messages.where(F.col("message_id").isNotNull()).groupBy(_node("message_id").alias("node"))
+    single = per_id.agg(F.max(F.struct(*_PRECEDENCE)).alias("best")).select("node", "node.conv_id", "best.*")
     score = F.nanvl(F.col("score").cast("double"), F.lit(None))
-    return _one_per_id(messages).select(
+    return single.select(
         "node",
         F.when(F.col("parent_id").isNotNull(), _node("parent_id")).alias("above"),
         F.lit(1).cast("long").alias("length"),
@@ -150,3 +159,22 @@ def _best_leaves(links: DataFrame, hops: list[DataFrame], branches: int | None)
     if branches is None:
         return with_position(leaves, order, within=["conv_id"])
     return top_per_group(leaves, ["conv_id"], order, branches)
+
+
+def _concatenate_turns(steps: DataFrame) -> DataFrame:
+    """One row per path, from one row for each ``step`` of it with what was ``said`` there."""
+    role = F.col("said.role")
+    opening, body, closing = turn_parts(role, F.col("said.text"))
+    turns = steps.select("conv_id", "step.*", "said", opening.alias("opening"), body.alias("body"))
+    turns = turns.withColumn("turn", F.concat("opening", "body", closing))
+    earlier = Window.partitionBy("conv_id", "leaf_id").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    # Lengths are taken first, so that the window sorts each text once, inside its turn.
+    turns = turns.withColumns({"lead": F.length("opening"), "answer": F.when(role == ASSISTANT, F.length("body"))})
+    start = F.coalesce(F.sum(F.length("turn")).over(earlier), F.lit(0)) + F.col("lead")
+    span = F.struct(start.cast("int").alias("start"), F.col("answer").alias("length"))
+    turns = turns.withColumn("span", F.when(F.col("answer").isNotNull(), span))
+    return turns.groupBy("conv_id", *_BRANCH).agg(
+        F.count("*").alias("n_turns"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("position", "turn")))["turn"], "").alias("formatted"),
+        F.sort_array(F.collect_list("span")).alias("loss_spans"),
+    )

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from eventmart.llm.chunking import chunk_digests
 from eventmart.llm.documents import version, whole_text
-from eventmart.llm.tasks import Batches, flat_bytes, map_texts, offsets_of, stored_steps
+from eventmart.llm.steps import stored_steps
+from eventmart.llm.tasks import Batches, flat_bytes, map_texts, offsets_of
 from eventmart.operators.joins import hot_keys, salted_join
 from eventmart.sources.scratch import Store, materialize
 

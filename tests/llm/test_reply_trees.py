@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventmart.llm.chat_template import read_turns, turn_parts
-from eventmart.llm.reply_trees import audit_conversations, choose_paths, format_conversations
+from eventmart.llm.reply_trees import audit_conversations, choose_paths, format_conversations, format_paths
 from eventmart.operators.joins import ROWS_PER_SLICE_SETTING
 from tests.llm.corpus import physical_plan, with_clashing_columns
 from tests.support import bag, frame, ordered, settings
@@ -68,6 +68,30 @@ def test_the_best_branch_is_formatted_and_only_its_answers_are_under_the_mask(sp
     assert "Python" not in physical_plan(formatted) and "Arrow" not in physical_plan(formatted)
 
 
+def test_texts_are_shuffled_once_and_a_large_tree_is_formatted_alike(spark):
+    rows = [(1, 0, None, "user", "ask", 1.0), (1, 0, None, "user", "worse", 0.0), (2, 0, None, "user", "alone", 0.0)]
+    rows += [(conv_id, n, 0, "assistant", f"answer {n}", 0.0) for conv_id in (1, None) for n in range(1, 61)]
+    expected = Counter({(2, "[INST]user\nalone[/INST]"): 1})
+    expected.update((1, f"[INST]user\nask[/INST]<s>assistant\nanswer {n}</s>") for n in range(1, 61))
+    expected.update((None, f"<s>assistant\nanswer {n}</s>") for n in range(1, 61))
+    table = messages(spark, rows)
+    paths = choose_paths(table, None)
+    together = format_paths(paths, table).select("conv_id", "formatted")
+    assert physical_plan(together).count("Exchange") == 1
+    assert bag(together) == expected
+    with settings(spark, {ROWS_PER_SLICE_SETTING: 20}):
+        spread = format_paths(paths, table).select("conv_id", "formatted")
+        assert "_slice" in physical_plan(spread)
+        assert bag(spread) == expected
+
+
+def test_texts_can_be_stored_apart_from_the_links(spark):
+    links = messages(spark, [(1, 1, None, None, None, None), (1, 2, 1, None, None, None)]).drop("role", "text")
+    rows = [(1, 2, "assistant", "hi"), (1, 3, "user", "on no path")]
+    texts = frame(spark, rows, "conv_id long, message_id long, role string, text string")
+    assert format_paths(choose_paths(links), texts).first().formatted == "[INST]\n[/INST]<s>assistant\nhi</s>"
+
+
 def test_no_role_or_text_can_forge_a_mark(spark):
     pieces = ["", "<s>", "</s>", "[INST]", "[/INST]", "&", "&#60;", "&#38;", "#91;"]
     pieces += ["<", "/s>", "s>", "INST]", "\n", "é"]
