@@ -1,10 +1,10 @@
 """Joins for keys that may be null, and for keys that may hold a large share of all rows."""
 
+import json
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,7 +128,9 @@ def _in_every_slice(rows: DataFrame, on: Sequence[str], hot: HotKeys) -> DataFra
 def _sliced(rows: DataFrame, on: Sequence[str], hot: HotKeys, number: Column) -> DataFrame:
     if not hot:
         return rows
-    slices = pa.table({"_bucket": pa.array(hot.keys(), pa.int64()), "_slices": pa.array(hot.values(), pa.int32())})
-    in_bucket = _bucket(rows, on) == F.col("_bucket")
-    marked = rows.join(F.broadcast(rows.sparkSession.createDataFrame(slices)), in_bucket, "left")
+    # One literal, however many keys are hot.
+    listed = F.lit(json.dumps([{"_bucket": bucket, "_slices": count} for bucket, count in hot.items()]))
+    entries = F.inline(F.from_json(listed, "array<struct<_bucket:long,_slices:int>>"))
+    slices = rows.sparkSession.range(1, numPartitions=1).select(entries)
+    marked = rows.join(F.broadcast(slices), _bucket(rows, on) == F.col("_bucket"), "left")
     return marked.fillna({"_slices": 1}).select(*rows.columns, number.alias("_slice"))
