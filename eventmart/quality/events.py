@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventmart import schemas
 from eventmart.functions.columns import first_row, or_zero, total_if
 from eventmart.functions.times import DAY, HOUR, epoch_micros, event_date, micros_between
+from eventmart.operators.joins import hot_keys, is_hot
 from eventmart.operators.staging import (
     BAD_TIME,
     NULL_ID,
@@ -62,13 +63,18 @@ def field_profile(raw: DataFrame, fields: Sequence[str] = PROFILED_FIELDS) -> Da
 def deduplicate_events(delivered: DataFrame) -> DataFrame:
     """The latest delivery of each event id, with the number of its ``deliveries`` and of their ``variants``.
 
-    Deliveries in the same batch are told apart by their payload, the smallest winning.
+    Deliveries in the same batch are told apart by their payload, the smallest winning. Ordinary ids are shuffled
+    once. An id with too many rows for a task, as the empty one may be, is first reduced per payload.
     """
-    variants = (
-        flatten_metadata(drop_null_ids(delivered))
-        .groupBy("event_id", *PAYLOAD)
-        .agg(F.max("batch_time").alias("batch_time"), F.count("*").alias("deliveries"))
-    )
+    events, key = flatten_metadata(drop_null_ids(delivered)), ["event_id"]
+    hot = hot_keys(events, key)
+    ordinary = _latest_deliveries(events.where(~is_hot(events, key, hot)).repartition(*key))
+    return ordinary.union(_latest_deliveries(events.where(is_hot(events, key, hot)))) if hot else ordinary
+
+
+def _latest_deliveries(events: DataFrame) -> DataFrame:
+    per_payload = events.groupBy("event_id", *PAYLOAD)
+    variants = per_payload.agg(F.max("batch_time").alias("batch_time"), F.count("*").alias("deliveries"))
     latest = first_row([*PAYLOAD, "batch_time"], [-epoch_micros("batch_time"), *PAYLOAD])
     return (
         variants.groupBy("event_id")

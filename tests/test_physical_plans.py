@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from eventmart.operators.joins import ROWS_PER_SLICE_SETTING
+from eventmart.quality.events import deduplicate_events
 from eventmart.registry import all_queries
-from eventmart.sources.datasets import read_star, read_table
+from eventmart.sources.datasets import TABLES, read_star, read_table
 from eventmart.sources.parquet import write_star
-from tests.support import settings, shared_dataset
+from tests.support import at, bag, frame, settings, shared_dataset
 
 
 @pytest.fixture
@@ -50,6 +52,16 @@ def test_ordinary_users_are_shuffled_once(plan, name):
     assert plan(name).count("Exchange") == 1
 
 
+def test_ordinary_deliveries_are_shuffled_once_and_a_hot_id_gets_the_same_result(spark, plan):
+    assert plan("deduplicate_events").count("Exchange") == 1
+    rows = [("" if n % 3 else f"e{n}", f"u{n % 7}", "like", "c", None, None, at(hours=n % 5)) for n in range(90)]
+    delivered = frame(spark, rows, TABLES["raw_events"])
+    with settings(spark, {ROWS_PER_SLICE_SETTING: 10}):
+        split = deduplicate_events(delivered)
+    assert bag(split) == bag(deduplicate_events(delivered))
+    assert bag(split.where("event_id = ''").select("deliveries", "variants")) == {(60, 7): 1}
+
+
 @pytest.mark.parametrize("name", ["approx_lag_quantiles", "approx_heavy_hitters"])
 def test_sketches_keep_the_scan_wide_and_merge_in_two_levels(plan, name):
     assert "Coalesce" not in plan(name) and plan(name).count("Exchange") == 2
