@@ -47,7 +47,12 @@ def fact_events(staged: DataFrame) -> DataFrame:
 
 def dim_users(staged: DataFrame) -> DataFrame:
     """One row per user and region seen, nulls included, with the region's segment."""
-    return user_segment(user_attributes(staged).drop("platform").distinct())
+    return users_and_regions(user_attributes(staged))
+
+
+def users_and_regions(sightings: DataFrame) -> DataFrame:
+    """The user dimension of any table with ``user_id`` and ``region``, such as the platform dimension."""
+    return user_segment(sightings.select("user_id", "region").distinct())
 
 
 def dim_user_platforms(staged: DataFrame) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql.types import StringType, StructType
 
 from eventmart import schemas
 from eventmart.operators.staging import stage_events
-from eventmart.operators.star import build_star, stack
+from eventmart.operators.star import dim_user_platforms, fact_events, stack, users_and_regions
 from eventmart.session import run_together
 from eventmart.sources.catalog import ensure_database, list_tables, quoted, register_table, replace_table, scan_table
-from eventmart.sources.changes import rebuild, require_settled
+from eventmart.sources.changes import Change, changing_all, require_settled
 from eventmart.sources.datasets import find_table
 from eventmart.sources.locations import require_apart
-from eventmart.sources.parquet import read_staging, scan_parquet, star_table, write_star
+from eventmart.sources.parquet import read_staging, scan_parquet, star_table, star_tables
 from eventmart.sources.scratch import scratch_path
 from eventmart.sources.tables import DAY_COLUMN, StoredTable
 
@@ -22,7 +22,9 @@ from eventmart.sources.tables import DAY_COLUMN, StoredTable
 def build_star_schema(spark: SparkSession, staging: str, warehouse: str) -> None:
     """Model the staged events and replace the three table folders under ``warehouse``."""
     require_apart(spark, staging, *(f"{warehouse}/{name}" for name in schemas.STAR))
-    write_star(build_star(read_staging(spark, staging)), warehouse)
+    staged = read_staging(spark, staging)
+    with changing_all(*star_tables(spark, warehouse).values()) as star:
+        _prepare_star(staged, *star)
 
 
 def rebuild_warehouse(raw: DataFrame, staging: str, warehouse: str) -> None:
@@ -30,10 +32,11 @@ def rebuild_warehouse(raw: DataFrame, staging: str, warehouse: str) -> None:
 
     An event with an id and a bad time fails the rebuild, with that time in the error.
     """
-    spark, staged = raw.sparkSession, stage_events(raw)
+    spark = raw.sparkSession
     require_apart(spark, staging, *(f"{warehouse}/{name}" for name in schemas.STAR))
-    star = ((star_table(spark, warehouse, name), rows) for name, rows in build_star(staged).items())
-    rebuild((StoredTable(spark, staging, schemas.STAGED), staged), *star)
+    tables = StoredTable(spark, staging, schemas.STAGED), *star_tables(spark, warehouse).values()
+    with changing_all(*tables) as (restaging, *star):
+        _prepare_star(restaging.start_afresh(stage_events(raw)).read(), *star)
 
 
 def load_warehouse(spark: SparkSession, path: str, db: str, location: str | None = None) -> DataFrame:
@@ -98,6 +101,16 @@ def describe_warehouse(spark: SparkSession, db: str) -> DataFrame:
     return stack({name: describe(scan_table(spark, db, name)) for name in names}, "name")
 
 
+def _prepare_star(staged: DataFrame, fact: Change, users: Change, platforms: Change) -> None:
+    """The user dimension comes from the written platform dimension, which saves a scan of the events."""
+
+    def dimensions() -> None:
+        written = platforms.start_afresh(dim_user_platforms(staged))
+        users.start_afresh(users_and_regions(written.read()))
+
+    run_together(lambda write: write(), [lambda: fact.start_afresh(fact_events(staged)), dimensions])
+
+
 def _open_source(spark: SparkSession, path: str, name: str) -> StoredTable:
     """The source with the columns that its files have. Only a day key in folder names needs declaring."""
     folder = find_table(spark, path, name)

@@ -83,13 +83,17 @@ class Change:
         elif days := days_of(touching):
             self.replace(transform(self._table.read().where(is_among(DAY_COLUMN, days))), days)
 
-    def start_afresh(self, rows: DataFrame) -> None:
-        """Switch the table to a new folder of ``rows``, by renaming. It forgets its loads, whose rows are gone."""
+    def start_afresh(self, rows: DataFrame) -> StoredTable:
+        """Switch the table to a new folder of ``rows``, by renaming. It forgets its loads, whose rows are gone.
+
+        Returns the prepared copy, which can be read until the change is carried out.
+        """
         table, rebuilds = self._table, _rebuilds(self._table)
         source = self._new_step("switch", table, earlier=str(_replaced_folder(table) / self._folder.name))
-        StoredTable(table.spark, source, table.schema, table.by_day).overwrite(rows)
+        prepared = StoredTable(table.spark, source, table.schema, table.by_day).overwrite(rows)
         if rebuilds.folder.exists():
             self.record(rebuilds)
+        return prepared
 
     def record(self, log: CommitLog, **entry: Any) -> None:
         """Add an entry to ``log`` if, and only if, this change is made."""
@@ -161,11 +165,18 @@ def append_once(table: StoredTable, rows: DataFrame, load_id: str) -> bool:
     return is_new
 
 
+@contextmanager
+def changing_all(*tables: StoredTable) -> Iterator[list[Change]]:
+    """Open a change of each table. None is carried out before the block ends, so an error in it changes no table."""
+    with ExitStack() as stack:
+        yield [stack.enter_context(changing(table)) for table in tables]
+
+
 def rebuild(*replacements: tuple[StoredTable, DataFrame]) -> None:
     """Start each table afresh from its rows. None is switched before all are written, so a failure changes none."""
-    with ExitStack() as stack:
-        changes = {stack.enter_context(changing(table)): rows for table, rows in replacements}
-        run_together(lambda change: change.start_afresh(changes[change]), changes)
+    with changing_all(*(table for table, _ in replacements)) as changes:
+        rows_of = {change: rows for change, (_, rows) in zip(changes, replacements)}
+        run_together(lambda change: change.start_afresh(rows_of[change]), changes)
 
 
 def _beside(table: StoredTable, suffix: str) -> Location:
