@@ -58,15 +58,9 @@ def assign_shards(documents: DataFrame, directory: DataFrame) -> DataFrame:
     So only a single text that is longer than the limit makes a shard too large, and it is alone there.
     Repeated rows all stay, and a row without an id is addressed by its text.
     """
-    size, depths = directory.agg(F.count("*"), F.collect_set("depth")).first()
-    entries = directory.select("bucket", "rows_per_page")
-    prefixes = F.array(*(_bucket_at(F.col("address"), F.lit(depth)) for depth in depths or [0]))
-    rows = documents.select(F.struct("*").alias("row"), _address().alias("address"))
-    found = rows.select("row", F.explode(prefixes).alias("bucket")).join(
-        F.broadcast(entries) if size <= BROADCAST_BUCKETS else entries, "bucket"
-    )
+    found = _look_up(documents.select(F.struct("*").alias("row"), _address().alias("address")), directory)
     assigned = found.where(F.col("rows_per_page").isNull()).withColumn("shard_id", F.col("bucket"))
-    if not entries.where(F.col("rows_per_page").isNotNull()).isEmpty():
+    if not directory.where(F.col("rows_per_page").isNotNull()).isEmpty():
         assigned = assigned.unionByName(_in_pages(found.where(F.col("rows_per_page").isNotNull())))
     whole = F.col("row").withField("bucket", F.col("bucket")).withField("shard_id", F.col("shard_id"))
     return assigned.select(whole.alias("row")).select("row.*")
@@ -132,6 +126,22 @@ def _leaves(weighed: DataFrame, max_bytes: int) -> DataFrame:
     )
 
 
+def _look_up(rows: DataFrame, directory: DataFrame) -> DataFrame:
+    """Each ``row`` with the ``bucket`` and ``rows_per_page`` of its ``address``.
+
+    A row is joined once, on the prefix that every bucket has, and picks its own of the buckets below that. They are
+    few, because hashed addresses fill all prefixes alike. Stored, they let adaptive execution split a skewed join.
+    """
+    size, shallowest = directory.agg(F.count("*"), F.min("depth")).first()
+    common = F.lit(shallowest or 0)
+    trunk = F.call_function("shiftright", F.col("bucket"), F.col("depth") - common).alias("trunk")
+    trunks = directory.groupBy(trunk).agg(F.collect_list(F.struct("bucket", "depth", "rows_per_page")).alias("below"))
+    trunks = F.broadcast(trunks) if size <= BROADCAST_BUCKETS else materialize(trunks, "shard-trunks")
+    joined = rows.withColumn("trunk", _bucket_at(F.col("address"), common)).join(trunks, "trunk")
+    own = F.filter("below", lambda entry: entry["bucket"] == _bucket_at(F.col("address"), entry["depth"]))
+    return joined.select("row", F.inline(own)).drop("depth")
+
+
 def _in_pages(overflow: DataFrame) -> DataFrame:
     """Each input task's rows fill pages of their own, so a much repeated id never meets in one task."""
     number = F.row_number().over(Window.partitionBy("bucket", "task").orderBy(F.xxhash64("row.text"))) - 1

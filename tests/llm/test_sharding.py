@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventmart.llm import sharding
 from tests.llm.corpus import CLASHING, documents, physical_plan, prose
-from tests.support import bag, data_files, ordered
+from tests.support import bag, data_files, ordered, settings
 
 ROWS = [(number, prose(number, number % 40)) for number in range(400)]
 
@@ -41,6 +41,21 @@ def test_a_growing_corpus_moves_documents_only_into_halves_of_their_bucket(spark
     assert len(after) == len(ROWS) and all(after[doc_id].startswith(bucket) for doc_id, bucket in before.items())
 
 
+def test_a_directory_too_large_to_broadcast_shuffles_each_text_once(spark, monkeypatch):
+    docs = documents(spark, ROWS)
+    directory = sharding.build_directory(docs, 900)
+    prefixes = ordered(directory.select("prefix", "bucket"))
+    hashed = ordered(docs.select("doc_id", F.xxhash64("doc_id")))
+    addresses = [(doc_id, f"{number % 2**64:064b}") for doc_id, number in hashed]
+    expected = [(doc_id, bucket) for doc_id, bits in addresses for start, bucket in prefixes if bits.startswith(start)]
+    monkeypatch.setattr(sharding, "BROADCAST_BUCKETS", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assigned = sharding.assign_shards(docs, directory)
+        _, join, below_the_join = physical_plan(assigned).partition("SortMergeJoin")
+        assert join and "Generate" not in below_the_join
+        assert bag(assigned.select("doc_id", "bucket")) == Counter(expected) and len(expected) == len(ROWS)
+
+
 def test_every_stored_shard_fits_whatever_the_rows(spark, tmp_path):
     odd = [(None, None), (None, "no id"), (500, None), (501, ""), (502, "x" * 50_000), (3, "a second text")]
     rows = ROWS + odd + [(7, "the same row again and again, " * 10)] * 200
