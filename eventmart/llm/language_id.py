@@ -5,6 +5,7 @@ for each language, and the mean over all bytes is the document's. It is trained
 rows; prediction is one pass without a shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from eventmart.llm.documents import whole_text
 from eventmart.llm.gru import PADDING, ByteGru
 from eventmart.llm.learning import Weights, descend
-from eventmart.llm.tasks import flat_bytes, offsets_of, ship_package
+from eventmart.llm.tasks import flat_bytes, offsets_of, send_small_batches, ship_package, task_memory
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 96
@@ -115,10 +116,12 @@ def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float
 
 
 def _verdict(documents: DataFrame, model: LanguageModel) -> Column:
-    def judge(texts: pa.Array) -> pa.Array:
-        return model.judge(texts)
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with task_memory():
+            yield from map(model.judge, batches)
 
     ship_package(documents.sparkSession)
+    send_small_batches(documents.sparkSession)
     return F.arrow_udf(judge, "lang_pred string, score double, byte_share double")(whole_text())
 
 

@@ -4,6 +4,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Hashable, Iterator
+from contextlib import contextmanager
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from itertools import pairwise
@@ -23,6 +24,8 @@ Built = TypeVar("Built")
 # A task works on about this much text at once. A longer text is a batch of its own.
 BATCH_BYTES = 3 << 20
 
+BATCH_LIMIT_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _kept: dict[Hashable, object] = {}
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
@@ -44,19 +47,37 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
-def map_texts(rows: DataFrame, work: Callable[[Batches], Batches], schema: str, keeps: Hashable = None) -> DataFrame:
-    """``mapInArrow`` whose batches are bounded by the bytes of their ``text``, not by their rows.
+def send_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python in batches that seldom need cutting again, unless the session has a limit.
 
-    Spark uses its Python workers again for later jobs. So a task first frees what was :func:`kept_between_tasks`
-    under any other key than ``keeps``, and at its end hands back Arrow's spare memory.
+    A batch exists several times outside the heap on its way. The setting stays, because a returned plan runs later.
     """
+    if spark.conf.get(BATCH_LIMIT_SETTING, None) is None:
+        spark.conf.set(BATCH_LIMIT_SETTING, BATCH_BYTES * 15 // 16)
+
+
+@contextmanager
+def task_memory(keeps: Hashable = None) -> Iterator[None]:
+    """The span of a task in a Python worker, which Spark uses again for later jobs.
+
+    It first frees what was :func:`kept_between_tasks` under any other key than ``keeps``, and at its end hands back
+    the spare memory of Arrow's allocator and of the system's.
+    """
+    _forget_all_but(keeps)
+    yield
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def map_texts(rows: DataFrame, work: Callable[[Batches], Batches], schema: str, keeps: Hashable = None) -> DataFrame:
+    """``mapInArrow`` whose batches are bounded by the bytes of their ``text``, within :func:`task_memory`."""
 
     def run(batches: Batches) -> Batches:
-        _forget_all_but(keeps)
-        yield from work(_small_batches(batches))
-        pa.default_memory_pool().release_unused()
+        with task_memory(keeps):
+            yield from work(_small_batches(batches))
 
     ship_package(rows.sparkSession)
+    send_small_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
