related_content: shuffle candidate pairs twice, not five times

Symptom: related_content wrote 408 MB and read 426 MB of shuffle for 44 MB of input.
Evidence: candidate pairs were shuffled to be counted (96 MB), for each withheld user (128 and 43 MB), and twice more for heavy accounts.
Fix: deal narrow pairs out by their first withheld user and then by partner, and bring the smaller tables to them; busy keys are sliced and the number of tasks grows with the pairs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 939 -> 1059 s, shuffle 4.68 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.77 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 654 -> 179 MB; at 6 GB of input CPU 4877 -> 4129 s, shuffle 33.74 -> 15.30 GB, spill 0.02 -> 0.00 GB, read 3.72 -> 4.96 GB, longest task 112 -> 9 s, peak JVM execution memory of a task 1143 -> 570 MB; with hot keys, at 1 GB of input CPU 1127 -> 1230 s, shuffle 4.43 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.81 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 1023 -> 201 MB.

@@ -6,6 +6,9 @@ Pairing all contents of each user would be quadratic in the most active accounts
 * Heavy accounts, however many there are, never pair contents. Each content lists its own, so what two contents
   share of them is an intersection. Contents that share nobody else are compared as classes of equal list.
 * A class looks only for partners that could still reach the last place of one of its contents.
+
+The remaining pairs still outnumber the input rows. So they are shuffled only twice, by a withheld user and then by
+partner, and the smaller tables are brought to them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +16,15 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.columns import or_zero
 from eventmart.functions.events import known
-from eventmart.operators.joins import HotKeys, expanding_join, hot_keys, salted_join
+from eventmart.operators.joins import (
+    HotKeys,
+    SharedShuffle,
+    expanding_join,
+    hot_keys,
+    is_hot,
+    salted_join,
+    shuffle_tasks,
+)
 from eventmart.operators.overlap import (
     engagements,
     largest_pairable_crowd,
@@ -24,8 +35,14 @@ from eventmart.operators.overlap import (
 )
 from eventmart.operators.ranking import largest_first, top_per_group
 from eventmart.operators.staging import union_batches
+from eventmart.session import joining_in_place
 from eventmart.sources.scratch import Store, intermediate_tables, materialize
 
+_RESULT = ["content_id", "position", "related_id", "shared_users"]
+
+# A task that counts and joins pairs fills this many buffers, so pairs go to as many times the usual number of tasks.
+_PAIR_BUFFERS = 4
+
 
 def related_content(fact: DataFrame, k: int = 5, min_shared: int = 3) -> DataFrame:
     """For each content, the ``k`` others with most users in common, if that is at least ``min_shared``."""
@@ -37,17 +54,20 @@ def related_content(fact: DataFrame, k: int = 5, min_shared: int = 3) -> DataFra
         members = store(_with_crowds(store(audiences), store))
         least_active_first = F.sort_array(F.collect_list(F.struct("crowd", "user_id")))["user_id"]
         heavy = store(members.where("is_heavy").groupBy("content_id").agg(least_active_first.alias("accounts")))
-        met = _pairs_with_an_ordinary_user(store(_offers(members, heavy, min_shared, viral)), members, min_shared)
-        counted = _add_heavy_accounts(met, heavy).where(F.col("shared_users") >= min_shared)
+        held_back = store(_held_back(members, heavy, min_shared))
+        offers = store(_offers(members, held_back, viral))
+        met = _pairs_with_an_ordinary_user(offers, held_back, members, heavy, min_shared, viral)
+        counted = _add_heavy_accounts(met).where(F.col("shared_users") >= min_shared)
         best = _best(counted.select(_both_ways("content_id", "related_id"), "shared_users"), "content_id", k)
         in_classes = heavy.where(F.size("accounts") >= min_shared)
-        if not in_classes.isEmpty():
+        with joining_in_place(fact.sparkSession):
+            if in_classes.isEmpty():
+                return materialize(best.select(_RESULT), "related")
             best = store(best)
-            # A pair in both lists has its full count in the first, and only its heavy accounts in the second.
-            both = union_batches(best, _best_by_heavy_accounts(in_classes, best, k, min_shared, store))
-            related = both.groupBy("content_id", "related_id").agg(F.max("shared_users").alias("shared_users"))
-            best = _best(related, "content_id", k)
-        return materialize(best.select("content_id", "position", "related_id", "shared_users"), "related")
+        # A pair in both lists has its full count in the first, and only its heavy accounts in the second.
+        both = union_batches(best, _best_by_heavy_accounts(in_classes, best, k, min_shared, store))
+        related = both.groupBy("content_id", "related_id").agg(F.max("shared_users").alias("shared_users"))
+        return materialize(_best(related, "content_id", k).select(_RESULT), "related")
 
 
 def _with_crowds(audiences: DataFrame, store: Store) -> DataFrame:
@@ -58,45 +78,89 @@ def _with_crowds(audiences: DataFrame, store: Store) -> DataFrame:
     return members.withColumn("is_heavy", crowd > largest_pairable_crowd(audiences.sparkSession))
 
 
-def _offers(members: DataFrame, heavy: DataFrame, min_shared: int, viral: HotKeys) -> DataFrame:
-    """The ordinary users on whom each content pairs, with those that it has ``withheld`` and its ``n_heavy``."""
+def _held_back(members: DataFrame, heavy: DataFrame, min_shared: int) -> DataFrame:
+    """Each content's ``cutoff``, the ordinary users that it has ``withheld``, and its ``n_heavy`` ``accounts``."""
     held_back = most_crowded_items(members, "content_id", "user_id", min_shared - 1).join(heavy, "content_id", "left")
     to_look_up = F.filter("withheld", lambda user: ~user["is_heavy"])
-    held_back = held_back.withColumns({"withheld": to_look_up, "n_heavy": or_zero(F.array_size("accounts"))})
+    return held_back.withColumns({"withheld": to_look_up, "n_heavy": or_zero(F.array_size("accounts"))})
+
+
+def _offers(members: DataFrame, held_back: DataFrame, viral: HotKeys) -> DataFrame:
+    """The ordinary users on whom each content pairs."""
     offers = withhold(members.where(~F.col("is_heavy")), held_back, "content_id", "user_id", viral)
-    return offers.select("user_id", "content_id", "cutoff", F.col("withheld.user_id").alias("withheld"), "n_heavy")
+    return offers.select("user_id", "crowd", "content_id", "cutoff", "n_heavy")
 
 
-def _pairs_with_an_ordinary_user(offers: DataFrame, members: DataFrame, min_shared: int) -> DataFrame:
+def _pairs_with_an_ordinary_user(
+    offers: DataFrame, held_back: DataFrame, members: DataFrame, heavy: DataFrame, min_shared: int, viral: HotKeys
+) -> DataFrame:
     """Every pair that shares an ordinary user and may be related, once, with those as ``shared_users``.
 
-    Withheld users are looked up one at a time, since the first miss rules out most pairs.
+    Withheld users are looked up one at a time, since the first miss rules out most pairs. Only the pairs that
+    are left get the other withheld users, and the heavy ``accounts`` of the content and ``theirs`` of its partner.
+    """
+    first, tasks = _first_withheld(min_shared), _PAIR_BUFFERS * shuffle_tasks(offers.sparkSession)
+    # An offer meets at most all contents of its user.
+    by_user = SharedShuffle(offers.select(first, "crowd"), "user_id", "crowd", slice_by="related_id", min_tasks=tasks)
+    partners = offers.withColumnRenamed("content_id", "related_id")
+    by_partner = SharedShuffle(partners, "related_id", "crowd", slice_by="user_id", min_tasks=tasks)
+    answers = members.where(~F.col("is_heavy")).select(F.col("content_id").alias("related_id"), "user_id")
+
+    met = by_user.deal(_meetings(offers, min_shared, viral))
+    pairs = met.groupBy(*met.drop("count").columns).agg(F.sum("count").alias("shared_users"))
+    pairs = _look_up(pairs, answers, by_user, min_shared)
+    others = F.array_remove("withheld.user_id", F.col("cutoff.user_id")).alias("others")
+    # A task has one such row for each of its contents. Hashing them takes less memory than sorting its pairs again.
+    details = by_user.deal(held_back.select("content_id", first, others, "accounts")).hint("shuffle_hash")
+    pairs = by_user.left_join(pairs, details, ["content_id", "user_id"])
+    # Even without other users there is one turn, which brings the pairs to their partners.
+    for turn in range(max(min_shared - 2, 1)):
+        asking = pairs.withColumn("user_id", F.coalesce(F.get("others", turn), "content_id"))
+        pairs = _look_up(by_partner.deal(asking), answers, by_partner, min_shared)
+    return by_partner.left_join(pairs, by_partner.deal(heavy.toDF("related_id", "theirs")), ["related_id"])
+
+
+def _first_withheld(min_shared: int) -> Column:
+    """A content's least active withheld user. If all are heavy it takes a key of its own, so pairs do not pile up."""
+    is_ordinary = F.col("n_heavy") < min_shared - 1
+    return F.when(is_ordinary, F.col("cutoff.user_id")).otherwise(F.col("content_id")).alias("user_id")
+
+
+def _meetings(offers: DataFrame, min_shared: int, viral: HotKeys) -> DataFrame:
+    """Pairs of contents, whose ``count`` adds up to the users that both offer, with the first ``user_id`` to look up.
+
+    Beyond those a pair can share the content's ``unasked`` withheld users and ``heavy_at_most`` heavy accounts.
     """
-    shared, withheld, heavy_at_most = F.col("shared_users"), F.col("withheld"), F.col("heavy_at_most")
-    pairs = (
-        meet(offers, ["user_id"], "content_id")
-        .groupBy("a.content_id", F.col("b.content_id").alias("related_id"), "a.withheld")
-        .agg(F.count("*").alias("shared_users"), F.max(F.least("a.n_heavy", "b.n_heavy")).alias("heavy_at_most"))
+    met = meet(offers, ["user_id"], "content_id").select("a.*", "b")
+    met = met.select(
+        "content_id",
+        _first_withheld(min_shared),
+        F.col("b.content_id").alias("related_id"),
+        F.greatest(min_shared - 1 - F.col("n_heavy"), F.lit(0)).alias("unasked"),
+        F.least("n_heavy", "b.n_heavy").alias("heavy_at_most"),
+    )
+    # Two viral contents can meet more often than one task should count, so their meetings are summed beforehand.
+    both_viral = is_hot(met, ["content_id"], viral) & is_hot(met, ["related_id"], viral)
+    summed = met.where(both_viral).groupBy(*met.columns).count()
+    return met.where(~both_viral).withColumn("count", F.lit(1)).unionByName(summed)
+
+
+def _look_up(pairs: DataFrame, answers: DataFrame, shuffle: SharedShuffle, min_shared: int) -> DataFrame:
+    """Count each pair's ``user_id`` if the partner has that user, and drop the pairs that can no longer be related."""
+    shared, unasked = F.col("shared_users"), F.col("unasked")
+    is_found = known("found") & (unasked > 0)
+    return (
+        shuffle.left_join(pairs, shuffle.deal(answers.withColumn("found", F.lit(True))), ["related_id", "user_id"])
+        .withColumns({"shared_users": shared + is_found.cast("int"), "unasked": F.greatest(unasked - 1, F.lit(0))})
+        .where(shared + unasked + F.col("heavy_at_most") >= min_shared)
+        .drop("found")
     )
-    answers = members.select(F.col("content_id").alias("related_id"), "user_id", F.lit(True).alias("found"))
-    is_found = known("found") & (F.size(withheld) > 0)
-    for _ in range(min_shared - 1):
-        pairs = (
-            pairs.where(shared + heavy_at_most + F.size(withheld) >= min_shared)
-            # A pair with nobody left to look up takes a key of its own, so that such pairs do not pile up.
-            .withColumn("user_id", F.coalesce(F.get(withheld, 0), "content_id"))
-            .join(answers, ["related_id", "user_id"], "left")
-            .withColumns({"shared_users": shared + is_found.cast("int"), "withheld": F.slice(withheld, 2, min_shared)})
-            .drop("user_id", "found")
-        )
-    return pairs.where(shared + heavy_at_most >= min_shared).select("content_id", "related_id", shared)
-
-
-def _add_heavy_accounts(pairs: DataFrame, heavy: DataFrame) -> DataFrame:
-    """Raise each pair's ``shared_users`` by the heavy accounts that both contents have."""
-    both = pairs.join(heavy, "content_id", "left").join(heavy.toDF("related_id", "theirs"), "related_id", "left")
+
+
+def _add_heavy_accounts(pairs: DataFrame) -> DataFrame:
+    """Raise each pair's ``shared_users`` by the heavy accounts that are among both its ``accounts`` and ``theirs``."""
     common = or_zero(F.array_size(F.array_intersect("accounts", "theirs")))
-    return both.withColumn("shared_users", F.col("shared_users") + common).select(*pairs.columns)
+    return pairs.withColumn("shared_users", F.col("shared_users") + common).drop("accounts", "theirs")
 
 
 def _best_by_heavy_accounts(contents: DataFrame, found: DataFrame, k: int, min_shared: int, store: Store) -> DataFrame:
@@ -114,7 +178,8 @@ def _best_by_heavy_accounts(contents: DataFrame, found: DataFrame, k: int, min_s
     hot = hot_keys(classes, ["accounts"], weight="size")
     named = store(salted_join(contents, classes, ["accounts"], hot=hot).select("content_id", "name"))
 
-    pairs = _add_heavy_accounts(_class_pairs(classes, min_shared).withColumn("shared_users", F.lit(0)), contents)
+    pairs = _class_pairs(classes, min_shared).withColumn("shared_users", F.lit(0)).join(contents, "content_id", "left")
+    pairs = _add_heavy_accounts(pairs.join(contents.toDF("related_id", "theirs"), "related_id", "left"))
     rivals = pairs.where(F.col("shared_users") >= F.col("bar")).withColumnRenamed("content_id", "name")
     stand_ins = top_per_group(named, ["name"], [F.asc("content_id")], k + 1)
     stand_ins = stand_ins.select(F.col("name").alias("related_id"), F.col("content_id").alias("stand_in"))

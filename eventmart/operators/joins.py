@@ -22,6 +22,7 @@ KEY_BUCKETS = 16_384
 # A key gets no more than its share of this many slices. So in a huge table a slice is a quarter of a task's
 # even share, and copying whole buckets grows the other side of a join by a half at most.
 SLICES = 4096
+SLICES_PER_TASK = SLICES // TASKS_PER_UNIT
 
 # The number of slices for each hash bucket that needs more than one. Empty if no key is hot.
 # It is valid for as long as the session's shuffle width stays the same.
@@ -97,6 +98,37 @@ def repeated_join(rows: DataFrame, on: Sequence[str], hot: HotKeys) -> Iterator[
         yield lambda other: arranged.join(_in_every_slice(other, on, hot), key).drop("_slice")
 
 
+class SharedShuffle:
+    """One way of dealing out tables by the column ``on``, so that a grouping and several joins share one shuffle.
+
+    The summed ``weight`` in ``load`` says how much work a key brings, and the number of tasks grows with its total.
+    Keys with more than a quarter of a task's even share are cut into slices by the value of ``slice_by``. Rows
+    without that column go to every slice.
+    """
+
+    def __init__(self, load: DataFrame, on: str, weight: str, slice_by: str, min_tasks: int):
+        spark, self._on, self._slice_by = load.sparkSession, [on], slice_by
+        sizes = dict(load.groupBy(_bucket(load, [on])).agg(F.sum(weight)).collect())
+        total = sum(sizes.values())
+        self._tasks = max(min_tasks, math.ceil(total / (SLICES_PER_TASK * rows_per_slice(spark))))
+        per_slice = total / min(SLICES_PER_TASK * self._tasks, SLICES * _units(spark))
+        self._hot = {bucket: math.ceil(size / per_slice) for bucket, size in sizes.items() if size > per_slice}
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Shuffle ``rows``. If any key is cut they gain the column ``_slice``, which a grouping must keep."""
+        rows = rows.drop("_slice")
+        if self._slice_by in rows.columns:
+            sliced = _sliced(rows, self._on, self._hot, F.pmod(F.hash(self._slice_by), "_slices"))
+        else:
+            sliced = _in_every_slice(rows, self._on, self._hot)
+        return sliced.repartition(self._tasks, *_sliced_key(self._on, self._hot))
+
+    def left_join(self, left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Join two tables that have been dealt out. Inside ``session.joining_in_place`` neither moves again."""
+        # With the slice in second place, a later join on the first column alone finds its rows sorted.
+        return left.join(right, [*_sliced_key(on[:1], self._hot), *on[1:]], "left")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join of any kind on equal column names, in which null matches null."""
     renamed = {name: f"_right_{name}" for name in on}

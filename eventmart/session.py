@@ -57,6 +57,14 @@ def reading_many_files(spark: SparkSession) -> AbstractContextManager[None]:
     return using_defaults(spark, defaults)
 
 
+def joining_in_place(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which tables that are dealt out by a part of a join's key are not shuffled again by all of it.
+
+    Run no ``salted_join`` in it, since Spark could then ignore the slices.
+    """
+    return using_defaults(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"})
+
+
 def run_together(job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8) -> list[Result]:
     """Run independent Spark jobs side by side, so that a small one does not leave the cluster idle."""
     inherit = inheritable_thread_target(SparkSession.active())

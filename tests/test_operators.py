@@ -19,6 +19,7 @@ from eventmart.operators.overlap import meet, most_crowded_items, with_group_siz
 from eventmart.operators.percentiles import exact_percentiles
 from eventmart.operators.ranking import largest_first, order_by_measure, with_position
 from eventmart.operators.windows import GroupWindow, per_timeline
+from eventmart.session import joining_in_place
 from tests.awkward import ODD_TEXT
 from tests.support import at, bag, fact_row, frame, ordered, settings
 
@@ -140,6 +141,18 @@ def test_percentiles_are_exact_for_any_spread_of_values(spark):
     }
 
 
+def test_a_shared_shuffle_spreads_a_hot_key_and_joins_like_plain_joins(spark, skewed):
+    rows = skewed.withColumn("weight", F.lit(1))
+    shuffle = joins.SharedShuffle(rows, "key", "weight", slice_by="id", min_tasks=2)
+    by_row, by_key = skewed.where("id % 2 = 0").withColumn("even", F.lit(True)), skewed.groupBy("key").count()
+    joined = shuffle.left_join(shuffle.deal(rows), shuffle.deal(by_row), ["key", "id"])
+    joined = shuffle.left_join(joined, shuffle.deal(by_key), ["key"])
+    plain = rows.join(by_row, ["key", "id"], "left").join(by_key, "key", "left")
+    with joining_in_place(spark):
+        assert bag(joined.select(*plain.columns)) == bag(plain)
+        assert max(bag(joined.select(F.spark_partition_id())).values()) < 500
+
+
 def test_an_item_that_everybody_holds_forms_no_pairs(spark):
     items = F.array(F.lit(-1), F.lit(-2), F.floor(F.col("id") / 2))
     members = with_group_size(spark.range(2000).withColumn("item", F.explode(items)), ["item"], "crowd")
@@ -159,6 +172,20 @@ def test_related_content_equals_counting_every_pair(spark, rows_per_slice, k, mi
         assert bag(related_content(frame(spark, rows, schemas.FACT_EVENTS), k, min_shared)) == Counter(expected)
 
 
+@pytest.mark.parametrize(("rows_per_slice", "min_shared"), [(40, 2), (100, 3), (100, 4)])
+def test_related_content_bears_viral_posts_missing_ids_and_users_named_like_posts(spark, rows_per_slice, min_shared):
+    likes = [(row[1][1:], row[3][1:]) for row in random_likes(7, users=120, contents=60, count=700)]
+    likes += [(str(user), content) for user in range(120) for content in ("0", "1", "", None)]
+    likes += [(user, str(content)) for user in ("", None) for content in range(60)]
+    audiences, expected = sets_by(filter(all, likes), owner=1, item=0), []
+    for content, audience in audiences.items():
+        others = sorted((-len(audience & users), other) for other, users in audiences.items() if other != content)
+        expected += [(content, n, other, -shared) for n, (shared, other) in enumerate(others, start=1)]
+    fact = frame(spark, likes + likes[::3], "user_id string, content_id string")
+    with settings(spark, {joins.ROWS_PER_SLICE_SETTING: rows_per_slice, **NO_SHORTCUTS}):
+        assert bag(related_content(fact, 60, min_shared)) == Counter(row for row in expected if row[3] >= min_shared)
+
+
 @pytest.mark.parametrize(("accounts", "contents"), [(5, 30_000), (200, 2000)])
 def test_a_ring_of_accounts_on_all_content_does_not_pair_all_of_it(spark, monkeypatch, accounts, contents):
     """Pairing each account's contents would give 2,250 and 400 million rows. Here one class meets itself."""

@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from eventmart.analytics import related
 from eventmart.operators.joins import ROWS_PER_SLICE_SETTING
 from eventmart.quality.events import deduplicate_events
 from eventmart.registry import all_queries
 from eventmart.sources.datasets import TABLES, read_star, read_table
 from eventmart.sources.parquet import write_star
+from eventmart.sources.scratch import materialize
 from tests.support import at, bag, frame, settings, shared_dataset
 
 
@@ -62,6 +64,17 @@ def test_ordinary_deliveries_are_shuffled_once_and_a_hot_id_gets_the_same_result
     assert bag(split.where("event_id = ''").select("deliveries", "variants")) == {(60, 7): 1}
 
 
+def test_pairs_of_contents_are_shuffled_twice_before_they_are_ranked(plan, monkeypatch):
+    def explaining(rows, label):
+        rows.explain()
+        return materialize(rows, label)
+
+    monkeypatch.setattr(related, "materialize", explaining)
+    above_the_pairing, _ = re.split(r"SortMergeJoin .*Inner", plan("related_content"))
+    keys = re.findall(r"Exchange hashpartitioning\((\w+)", above_the_pairing)
+    assert keys == ["content_id", "related_id", "user_id"]
+
+
 @pytest.mark.parametrize("name", ["approx_lag_quantiles", "approx_heavy_hitters"])
 def test_sketches_keep_the_scan_wide_and_merge_in_two_levels(plan, name):
     assert "Coalesce" not in plan(name) and plan(name).count("Exchange") == 2
