@@ -1,13 +1,13 @@
 """Bringing a load of staged events into the stored star schema without rebuilding it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from eventmart.operators.joins import hot_keys, null_safe_join, salted_join
+from eventmart.operators.joins import HotKeys, hot_keys, null_safe_join, salted_join
 from eventmart.operators.star import dim_user_platforms, fact_events, latest_versions, user_segment
 from eventmart.sources.changes import append_once, changing
 from eventmart.sources.scratch import cached, materialize
-from eventmart.sources.tables import StoredTable
+from eventmart.sources.tables import StoredTable, noted_days, noting_days
 
 
 def append_fact_days(fact: StoredTable, staged: DataFrame, load_id: str) -> bool:
@@ -18,21 +18,25 @@ def append_fact_days(fact: StoredTable, staged: DataFrame, load_id: str) -> bool
     return append_once(fact, fact_events(staged), load_id)
 
 
-def upsert_fact_events(fact: StoredTable, staged: DataFrame) -> DataFrame:
+def upsert_fact_events(fact: StoredTable, staged: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Put the latest staged version of each event in place of all its stored rows, or add it if it is new.
 
     Only the days that lose or gain a row are rewritten, and merging the same events again changes
     nothing. Returns each merged ``event_id`` with its ``action``, ``replaced`` or ``inserted``.
+
+    A caller who knows the table's ``hot`` event ids saves the scan that finds them.
     """
-    winners = materialize(latest_versions(fact_events(staged)), "winners")
+    notes = Observation()
+    winners = materialize(noting_days(latest_versions(fact_events(staged)), notes), "winners")
     with changing(fact) as change:
         stored_ids = fact.read().select("event_id", "date_key")
-        hot = hot_keys(stored_ids, ["event_id"])
+        hot = hot_keys(stored_ids, ["event_id"]) if hot is None else hot
         outdated = materialize(salted_join(stored_ids, winners, ["event_id"], "left_semi", hot).distinct(), "outdated")
         by_day = winners.hint("rebalance", "date_key")
         change.rewrite(
             lambda rows: salted_join(rows, outdated, ["event_id"], "left_anti", hot).unionByName(by_day),
-            touching=outdated.unionByName(winners.select(*outdated.columns)),
+            touching=outdated,
+            more_days=noted_days(notes),
         )
     replaced = outdated.select("event_id").distinct().withColumn("action", F.lit("replaced"))
     return winners.select("event_id").join(replaced, "event_id", "left").fillna({"action": "inserted"})

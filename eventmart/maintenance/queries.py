@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventmart import schemas
 from eventmart.maintenance import archive, merging, purge, repairs
 from eventmart.maintenance.region_report import RegionReport
-from eventmart.operators.joins import null_safe_join, salted_join
+from eventmart.operators.joins import hot_keys, null_safe_join, salted_join
 from eventmart.operators.star import fact_events, stack
 from eventmart.session import run_together
 from eventmart.sources.datasets import read_table
@@ -19,8 +19,10 @@ from eventmart.sources.tables import DAY_COLUMN, StoredTable
 def upsert_fact_events(spark: SparkSession, dataset: str) -> DataFrame:
     """The fact table after merging the staged events by id, with what happened to each row."""
     fact = _exact_copy(spark, dataset, "fact_events")
-    actions = merging.upsert_fact_events(fact, read_table(spark, dataset, "staged_events"))
-    return salted_join(fact.read(), actions, ["event_id"], "left").fillna({"action": "kept"})
+    # A merged id ends up with one row, so no id becomes hot that was not hot before.
+    hot = hot_keys(fact.read(), ["event_id"])
+    actions = merging.upsert_fact_events(fact, read_table(spark, dataset, "staged_events"), hot)
+    return salted_join(fact.read(), actions, ["event_id"], "left", hot).fillna({"action": "kept"})
 
 
 def merge_user_dimensions(spark: SparkSession, dataset: str) -> DataFrame:

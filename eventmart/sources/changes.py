@@ -19,14 +19,14 @@ from typing import Any
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventmart.functions.columns import is_among
 from eventmart.session import run_together
 from eventmart.sources.locations import CommitLog, Location, WorkFolder, input_files
-from eventmart.sources.tables import DAY_COLUMN, StoredTable, days_of
+from eventmart.sources.tables import DAY_COLUMN, StoredTable, days_of, noted_days, noting_days
 
 logger = logging.getLogger(__name__)
 
@@ -69,18 +69,27 @@ class Change:
         """
         layout = list(files_per_day.items()) if files_per_day else None
         source = self._new_step("replace", self._table, days=days, files_per_day=layout)
-        rows.select(*self._table.schema.names).write.parquet(source)
+        rows = rows.select(*self._table.schema.names)
+        if days is None:
+            rows.write.parquet(source)
+        else:
+            # A piece is what one task writes of one day. Readers of the copy ignore this column.
+            rows, notes = rows.withColumn("_piece", F.xxhash64(DAY_COLUMN, F.spark_partition_id())), Observation()
+            noting_days(rows, notes, F.approx_count_distinct("_piece").alias("pieces")).write.parquet(source)
+            self.steps[-1]["written"] = {"days": noted_days(notes), "pieces": notes.get["pieces"]}
         return self._table.spark.read.schema(self._table.schema).parquet(source)
 
-    def rewrite(self, transform: Callable[[DataFrame], DataFrame], touching: DataFrame) -> None:
-        """Pass the days that occur in ``touching`` through ``transform``; all rows, if there are no days.
+    def rewrite(
+        self, transform: Callable[[DataFrame], DataFrame], touching: DataFrame, more_days: Sequence[str | None] = ()
+    ) -> None:
+        """Pass the days in ``touching`` or ``more_days`` through ``transform``; all rows, if the table has no days.
 
-        Nothing is rewritten if ``touching`` is empty.
+        Nothing is rewritten if both are empty.
         """
         if not self._table.by_day:
-            if not touching.isEmpty():
+            if more_days or not touching.isEmpty():
                 self.replace(transform(self._table.read()))
-        elif days := days_of(touching):
+        elif days := list({*days_of(touching), *more_days}):
             self.replace(transform(self._table.read().where(is_among(DAY_COLUMN, days))), days)
 
     def start_afresh(self, rows: DataFrame) -> StoredTable:
@@ -216,7 +225,7 @@ def _run_step(spark: SparkSession, step: dict[str, Any]) -> None:
         _move_data_files(Location(spark, step["source"]), table.location.make_folder())
     elif step["action"] == "replace":
         prepared = spark.read.schema(table.schema).parquet(step["source"])
-        _replace(table, prepared, step["days"], step["files_per_day"])
+        _replace(table, prepared, step["days"], step["files_per_day"], step.get("written"))
     elif step["action"] == "switch":
         _switch(Location(spark, step["source"]), table.location, Location(spark, step["earlier"]))
     elif not (note := Location(spark, step["file"])).exists():
@@ -243,19 +252,22 @@ def _move_data_files(source: Location, target: Location) -> None:
             child.move_to(destination)
 
 
-def _replace(table: StoredTable, prepared: DataFrame, days: list | None, files_per_day: list | None) -> None:
+def _replace(
+    table: StoredTable, prepared: DataFrame, days: list | None, files_per_day: list | None, written: dict | None
+) -> None:
     if days is None:
         table.overwrite(prepared)
         return
-    pieces = dict(prepared.groupBy(DAY_COLUMN).agg(F.count_distinct("_metadata.file_name")).collect())
+    # A plan that an earlier version of the library left unfinished has no notes on what was written.
+    filled = written["days"] if written else days_of(prepared)
     # Rows that were only filtered still lie together by day, and need no shuffle to make few files.
-    is_scattered = sum(pieces.values()) > 2 * (len(pieces) + len(input_files(prepared)))
+    is_scattered = not written or written["pieces"] > 2 * (len(filled) + len(input_files(prepared)))
     if files_per_day:
         prepared = _in_files(prepared, files_per_day)
     elif is_scattered:
         prepared = prepared.hint("rebalance", DAY_COLUMN)
     table.overwrite_days(prepared)
-    if emptied := set(days) - set(pieces):
+    if emptied := set(days) - set(filled):
         table.empty_days(emptied)
 
 

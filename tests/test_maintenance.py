@@ -1,5 +1,6 @@
 """Jobs that change stored tables touch only what they must, and survive a crash at every step."""
 
+import re
 from collections import Counter
 from datetime import date
 
@@ -7,15 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventmart import schemas
-from eventmart.maintenance import archive, compaction, merging, purge, repairs
+from eventmart.maintenance import archive, compaction, merging, purge, queries, repairs
 from eventmart.maintenance.region_report import RegionReport
+from eventmart.operators.joins import ROWS_PER_SLICE_SETTING
 from eventmart.operators.star import build_star, dim_users, fact_events
 from eventmart.reports.dashboard import activity_by_region
-from eventmart.sources.changes import Change, append_once, changing, leftover_folders
+from eventmart.sources.changes import Change, append_once, changing, finish_changes, leftover_folders
 from eventmart.sources.locations import CommitLog, Location
 from eventmart.sources.parquet import star_tables, write_star
 from eventmart.sources.tables import StoredTable
-from tests.support import at, bag, data_files, fact_row, frame, ordered
+from tests.support import at, bag, data_files, fact_row, frame, ordered, settings, write_dataset
 
 OLD = [
     ("moved", "bot", "like", "c", at(days=0), ("Web", "US")),
@@ -111,6 +113,43 @@ def test_a_crash_that_loses_the_old_files_of_a_day_is_repaired_by_any_next_job(f
     assert bag(fact.read()) == bag(fact_events(old.join(new, "event_id", "left_anti").union(new).union(new)))
 
 
+def test_a_plan_without_notes_on_the_written_days_is_finished_too(fact, old, new, crashing):
+    with crashing(StoredTable, "overwrite_days"):
+        merging.upsert_fact_events(fact, new)
+    plan = leftover_folders(fact)[0] / "plan.json"
+    steps = [{key: value for key, value in step.items() if key != "written"} for step in plan.read_json()]
+    plan.move_to(plan.parent / "with-notes.json")
+    plan.write_json(steps)
+    finish_changes(fact)
+    assert bag(fact.read()) == bag(fact_events(old.join(new, "event_id", "left_anti").union(new)))
+
+
+def test_an_upsert_seeks_hot_ids_once_and_scans_only_outdated_rows_for_their_days(spark, old, tmp_path, monkeypatch):
+    dataset = write_dataset(tmp_path, {"fact_events": ordered(fact_events(old)), "staged_events": NEW})
+    collect, scanned = type(old).collect, []
+
+    def recording(rows):
+        scanned.extend(set(re.findall(r"/(\w+)-[0-9a-f]{32}/", " ".join(rows.inputFiles()))))
+        return collect(rows)
+
+    monkeypatch.setattr(type(old), "collect", recording)
+    queries.upsert_fact_events(spark, dataset)
+    assert scanned == ["copy", "outdated"]
+
+
+@pytest.mark.parametrize("is_empty", [False, True], ids=["odd load", "empty load"])
+def test_an_upsert_bears_null_empty_and_hot_ids_and_keeps_the_rows_of_days_that_only_gain(spark, tmp_path, is_empty):
+    kept = [fact_row("hot", "u", "like", "c", None)] * 20 + [fact_row(None, "u", "like", "c", at(days=1))]
+    outdated = [("", "u", "like", "c", None, "")] * 20
+    winners = [fact_row("", None, None, None, None), fact_row(None, "v", "like", "c", at(days=1))]
+    staged = [] if is_empty else [(*row[:5], None) for row in winners * 2]
+    actions = dict.fromkeys(outdated, "kept") if is_empty else dict(zip(winners, ["replaced", "kept"]))
+    dataset = write_dataset(tmp_path, {"fact_events": kept + outdated, "staged_events": staged})
+    with settings(spark, {ROWS_PER_SLICE_SETTING: 5}):
+        merged = bag(queries.upsert_fact_events(spark, dataset))
+    assert merged == Counter((*row, actions.get(row, "kept")) for row in kept + (outdated if is_empty else winners))
+
+
 @pytest.mark.parametrize("tasks", [None, 16], ids=["filtered", "scattered"])
 def test_a_rewrite_leaves_one_file_per_small_day(spark, tmp_path, tasks):
     rows = [fact_row(str(number), "u", "like", "c", at(days=number % 10)) for number in range(1000)]
